@@ -3,14 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pactline.functions.text import (
-    ColumnOrName,
-    as_column,
-    contains_any_case,
-    first_non_blank,
-    holds,
-    label_blank,
-)
+from pactline.functions.columns import ColumnOrName, as_column, holds
+from pactline.functions.text import contains_any_case, first_non_blank, label_blank
 from pactline.rules import Rules
 
 STRATEGIC = "Strategic"

@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pactline.functions.columns import ColumnOrName, as_column, holds
 from pactline.functions.dates import lenient_date, same_month
-from pactline.functions.text import ColumnOrName, as_column, first_non_blank, holds
+from pactline.functions.text import first_non_blank
 from pactline.rules import Rules
 
 NUMBER_LENGTH = 8
@@ -15,15 +16,14 @@ def contract_number(name: ColumnOrName) -> Column:
     return F.right(name, F.lit(NUMBER_LENGTH))
 
 
-def effective_start_text(deal_name: ColumnOrName, rules: Rules) -> Column:
+def effective_start_text(is_migration: ColumnOrName, rules: Rules) -> Column:
     """The date text on which a contract, joined to its deal, starts to count as business.
 
     A won deal counts from its close. A migration only restates older business, so there the
     contract's own start comes first. In both cases the other date fills in for a blank.
     """
-    is_migration = as_column(deal_name).contains(rules.migration_deal_phrase)
     return (
-        F.when(is_migration, first_non_blank("startdate", "closedate"))
+        F.when(as_column(is_migration), first_non_blank("startdate", "closedate"))
         .when(is_won(rules), first_non_blank("closedate", "startdate"))
         .otherwise(F.col("startdate"))
     )
@@ -62,10 +62,9 @@ def grace_cutoff(end: ColumnOrName, rules: Rules) -> Column:
     return F.add_months(end, rules.grace_months)
 
 
-def within_grace(rules: Rules) -> Column:
+def within_grace(end: ColumnOrName, rules: Rules) -> Column:
     """Whether a contract snapshot was loaded by 00:00:00 on the contract's cut-off day."""
-    cutoff = grace_cutoff(lenient_date(effective_end_text()), rules)
-    return F.col("cds_insert_ts") <= cutoff.cast("timestamp_ntz")
+    return F.col("cds_insert_ts") <= grace_cutoff(end, rules).cast("timestamp_ntz")
 
 
 def is_won(rules: Rules) -> Column:

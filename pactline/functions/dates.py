@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pactline.functions.text import ColumnOrName, as_column, is_filled
+from pactline.functions.columns import ColumnOrName, as_column
+from pactline.functions.text import is_filled
 
 # A cast alone would also accept "2021", "2021-3-4", padding and trailing times.
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

@@ -3,12 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+from pactline.functions.columns import ColumnOrName, as_column
 
 
 def is_filled(text: ColumnOrName) -> Column:
@@ -46,8 +41,3 @@ def label_blank(text: ColumnOrName, label: str = "Unknown") -> Column:
 def contains_any_case(text: ColumnOrName, phrase: str) -> Column:
     """Whether the text holds the phrase in any mix of upper and lower case; null for null."""
     return F.lower(text).contains(phrase.lower())
-
-
-def holds(condition: ColumnOrName) -> Column:
-    """The condition, with an undecided (null) outcome counted as false."""
-    return F.coalesce(condition, F.lit(False))

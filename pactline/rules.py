@@ -11,6 +11,7 @@ class Rules:
     # Account picklists.
     partner_type: str = "MSP"
     billing_types: tuple[str, ...] = ("Usage", "Upfront")
+    usage_billing_type: str = "Usage"
     strategic_types: tuple[str, ...] = ("Strategic Master", "Strategic Child")
     direct_types: tuple[str, ...] = ("Direct", "Non-Strategic Master", "Non-Strategic Child")
     child_type_phrase: str = "child"
@@ -22,6 +23,7 @@ class Rules:
     cancelled_status: str = "Cancelled"
     expired_status: str = "Expired"
     conversion_sub_status: str = "Converted to Evergreen"
+    renewal_sub_status: str = "Renewed"
     migration_sub_status: str = "Migration"
     transfer_sub_statuses: tuple[str, ...] = (
         "Moved to Direct to 2-Tier",

@@ -6,8 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pactline.functions.columns import ColumnOrName
 from pactline.functions.dates import strict_date
-from pactline.functions.text import ColumnOrName
 from pactline.sources.crm import table_path
 from pactline.sources.schemas import Table
 

@@ -6,9 +6,10 @@ from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pactline.functions.columns import ColumnOrName
 from pactline.sources import schemas
 from pactline.sources.schemas import LOAD_TS, SNAPSHOT_TS, Table
 
@@ -25,9 +26,28 @@ def with_days(history: DataFrame) -> DataFrame:
     )
 
 
+def read_stream(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """A history table as a stream of the files that appear in its folder, with both days added."""
+    reader = spark.readStream.schema(table.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return with_days(reader.parquet(table_path(folder, table)))
+
+
+def is_stale() -> Column:
+    """Whether a history row was loaded from the CRM on a day before its snapshot day."""
+    return F.col("load_day") < F.col("snapshot_day")
+
+
 def on_days(history: DataFrame, days: Collection[date]) -> DataFrame:
     """The rows of some snapshot days. Of a table stored by day, only these days are read."""
-    return history.where(F.col("snapshot_day").isin(sorted(days)))
+    if not days:
+        return history.where(F.lit(False))
+    # The range also reaches the timestamp statistics of files that are not stored by day.
+    day = F.col("snapshot_day")
+    return history.where(day.between(min(days), max(days)) & day.isin(sorted(days)))
 
 
 def snapshot_days(history: DataFrame) -> set[date]:
@@ -85,6 +105,11 @@ class Crm:
 
         return cls(spark, open_table)
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, tables: Mapping[Table, DataFrame]) -> Crm:
+        """Use DataFrames at hand. History tables must have been through ``with_days``."""
+        return cls(spark, lambda table: tables[table])
+
     def with_tables(self, tables: Mapping[Table, DataFrame]) -> Crm:
         """This CRM with some tables exchanged for other rows."""
         return Crm(self.spark, lambda table: tables[table] if table in tables else self[table])
@@ -95,3 +120,18 @@ class Crm:
             self.spark,
             lambda table: on_days(self[table], days) if table.is_history else self[table],
         )
+
+    def distinct_contracts(self, *columns: ColumnOrName) -> DataFrame:
+        """One row per current contract, with its id as ``contract_id`` and the given columns.
+
+        The table repeats some contracts, but only as exact copies.
+        """
+        return self.contracts.select(F.col("id").alias("contract_id"), *columns).distinct()
+
+
+Source = str | Crm
+
+
+def open_crm(spark: SparkSession, source: Source) -> Crm:
+    """The CRM that a report reads: the tables in a folder, or a CRM that is already open."""
+    return source if isinstance(source, Crm) else Crm.from_folder(spark, source)

@@ -1,29 +1,43 @@
 """The hand-kept list of one-off corrections, which keeps record ids out of the code."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+@dataclass(frozen=True)
+class OverrideKind:
+    """One kind of correction. It either sets a date or just lists a record."""
+
+    name: str
+    sets_date: bool
+
+    @property
+    def column(self) -> str:
+        """The column that ``with_override`` adds: the date, or true for a listed record."""
+        return f"{self.name}_override"
+
+    def entries(self, overrides: DataFrame) -> DataFrame:
+        """The rows of the override table that are of this kind."""
+        return overrides.where(F.col("kind") == self.name)
+
+
 # The start date reported for an account.
-EFFECTIVE_START = "effective_start"
+EFFECTIVE_START = OverrideKind("effective_start", sets_date=True)
 # A contract that counts as net-new although no rule says so.
-NET_NEW_CONTRACT = "net_new_contract"
+NET_NEW_CONTRACT = OverrideKind("net_new_contract", sets_date=False)
 # A parent whose children are Strategic unless their type says otherwise.
-STRATEGIC_PARENT = "strategic_parent"
+STRATEGIC_PARENT = OverrideKind("strategic_parent", sets_date=False)
 # The end date assumed for an account's dated contracts when ends are compared.
-MAX_END = "max_end"
-
-KINDS = (EFFECTIVE_START, NET_NEW_CONTRACT, STRATEGIC_PARENT, MAX_END)
+MAX_END = OverrideKind("max_end", sets_date=True)
 
 
-def with_override(rows: DataFrame, overrides: DataFrame, kind: str, key: str) -> DataFrame:
-    """Add the entry of one kind for the record that column ``key`` names.
+def with_override(rows: DataFrame, overrides: DataFrame, kind: OverrideKind, key: str) -> DataFrame:
+    """Add ``kind.column`` for the record that column ``key`` names; null without an entry.
 
-    ``<kind>_listed`` is true and ``<kind>_date`` is the entry's date; both are null for records
-    without an entry. A record has at most one entry of a kind, so no row is multiplied.
+    A record has at most one entry of a kind, so no row is multiplied.
     """
-    entries = overrides.where(F.col("kind") == kind).select(
-        F.col("record_id").alias(key),
-        F.lit(True).alias(f"{kind}_listed"),
-        F.col("override_date").alias(f"{kind}_date"),
-    )
+    value = F.col("override_date") if kind.sets_date else F.lit(True)
+    entries = kind.entries(overrides).select(F.col("record_id").alias(key), value.alias(kind.column))
     return rows.join(entries, key, "left")

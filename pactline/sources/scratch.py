@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pactline.sources.files import TemporaryFolder
 
@@ -37,6 +38,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
+    """Like ``materialize``, and count the written rows that meet each condition."""
+    written = materialize(rows)
+    return written, list(written.agg(*map(F.count_if, conditions)).first())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.

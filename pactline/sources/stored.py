@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pactline.sources.files import Folder
+from pactline.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict[str, Any] | None = None
-    folders: list[str] = field(default_factory=list)
+    kept: list[str] = field(default_factory=list)
+    written: list[str] = field(default_factory=list)
     steps: list[str] = field(default_factory=list)
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.kept, *self.written]
+
 
 class StoredTable:
     """A result table under ``path``, optionally partitioned by the date column ``day_column``.
@@ -50,59 +56,74 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders whose Parquet files make up the table."""
-        return [f"{self._data}/{folder}" for folder in self._current().folders]
+        return self._paths(self._current().folders)
+
+    def last_written_days(self) -> set[date]:
+        """The days to which the latest change wrote rows."""
+        return set(map(self._day_of, self._current().written))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes, for a retention job to clear."""
-        used = set(self._current().folders)
         writes = Folder(self.spark, self._data).names()
-        folders = [folder for write in writes for folder in self._folders_of(write)]
-        return [f"{self._data}/{folder}" for folder in folders if folder not in used]
+        folders = {folder for write in writes for folder in self._folders_of(write)}
+        return self._paths(sorted(folders.difference(self._current().folders)))
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later changes don't affect the returned DataFrame."""
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows stored now, or those of some days. Later changes don't affect the result."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = StructType.fromJson(version.schema)
-        if not version.folders:
+        folders = [f for f in version.folders if days is None or self._day_of(f) in days]
+        if not folders:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
             return self.spark.range(0).select(nulls)
         reader = self.spark.read.schema(schema).option("basePath", self._data)
-        rows = reader.parquet(*(f"{self._data}/{folder}" for folder in version.folders))
-        return rows.select(schema.fieldNames())
+        return reader.parquet(*self._paths(folders)).select(schema.fieldNames())
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with those stored so far, if there are any."""
+        return self.read().unionByName(rows) if self.exists() else rows
 
     def replace(self, rows: DataFrame, step: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._change(rows, step, keeps=lambda folder: False)
+        base = self._current()
+        self._commit(base, rows.schema, [], self._write(rows), step)
 
     def replace_days(
-        self, rows: DataFrame, days: Collection[date], step: str | None = None
+        self, rows: DataFrame, days: Collection[date] = (), step: str | None = None
     ) -> None:
-        """Put ``rows`` in place of the given days. A day that gets no rows becomes empty."""
-        if self.day_column is None:
-            raise ValueError(f"The table at {self.path} is not partitioned by day")
-        replaced = {f"{self.day_column}={day}" for day in days}
-        self._change(rows, step, keeps=lambda folder: folder.rpartition("/")[2] not in replaced)
+        """Replace the days that occur in ``rows``. Any other of ``days`` becomes empty."""
+        base, written = self._current(), self._write(rows)
+        replaced = {*days, *map(self._day_of, written)}
+        kept = [folder for folder in base.folders if self._day_of(folder) not in replaced]
+        self._commit(base, rows.schema, kept, written, step)
 
     def append(self, rows: DataFrame, step: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._change(rows, step, keeps=lambda folder: True)
-
-    def _change(self, rows: DataFrame, step: str | None, keeps: Callable[[str], bool]) -> None:
         base = self._current()
-        write = f"write={base.number + 1}-{uuid.uuid4().hex}"
+        self._commit(base, rows.schema, base.folders, self._write(rows), step)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = f"write=w{uuid.uuid4().hex}"
         writer = rows.write
         if self.day_column:
             # Rebalancing gives a small day one file and spreads a large one over many tasks.
             writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
         writer.parquet(f"{self._data}/{write}")
-        version = _Version(
-            number=base.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=[*filter(keeps, base.folders), *self._folders_of(write)],
-            steps=base.steps if step is None else [*base.steps, step],
-        )
+        return self._folders_of(write)
+
+    def _commit(
+        self,
+        base: _Version,
+        schema: StructType,
+        kept: list[str],
+        written: list[str],
+        step: str | None,
+    ) -> None:
+        """Fails if another writer has committed since ``base`` was read."""
+        steps = base.steps if step is None else [*base.steps, step]
+        version = _Version(base.number + 1, schema.jsonValue(), kept, written, steps)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _current(self) -> _Version:
@@ -114,9 +135,22 @@ class StoredTable:
         names = Folder(self.spark, f"{self._data}/{write}").names()
         return sorted({f"{write}/{name}" if "=" in name else write for name in names})
 
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self._data}/{folder}" for folder in folders]
+
+    def _day_of(self, folder: str) -> date:
+        if "/" not in folder:
+            raise ValueError(f"The table at {self.path} is not partitioned by day")
+        return date.fromisoformat(folder.rpartition("=")[2])
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job writes: ``output``, or for a trial run without one a new scratch folder."""
+    return output or scratch_folder(spark)
+
 
-def store(rows: DataFrame, path: str, day_column: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return them as read back from it."""
-    table = StoredTable(rows.sparkSession, path, day_column)
+def store(rows: DataFrame, output: str | None, day_column: str | None = None) -> DataFrame:
+    """Replace the table at ``output`` with ``rows`` and return them as read back from it."""
+    table = StoredTable(rows.sparkSession, output_folder(rows.sparkSession, output), day_column)
     table.replace(rows)
     return table.read()
