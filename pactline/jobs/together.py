@@ -1,0 +1,20 @@
+"""Independent Spark jobs, submitted side by side so that one's stragglers don't idle the rest."""
+
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Run ``job`` for each item at once. If one fails, the others still finish first."""
+    with ThreadPoolExecutor(len(items)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in started]
