@@ -8,25 +8,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import ColumnOrName, as_column, first_match, named
+from pactline.functions.columns import ColumnOrName, first_match
 from pactline.functions.contracts import has_loss_reason, is_active, is_open_deal, is_won
 from pactline.functions.dates import days_between, lenient_date
-from pactline.functions.text import label_blank
+from pactline.models.scorecard import categories, fit_scorecard
 from pactline.operators.joins import join_groups, with_match_flag
 from pactline.operators.snapshots import daily_states, record_timeline
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Source, on_days, open_crm
-from pactline.sources.scratch import materialize_counting
-
-_FEATURE_SLOTS = 2**12
-# The ridge penalty, as the precision of a normal prior on each weight: effects of about ±0.5.
-_PRIOR_PRECISION = 4.0
+from pactline.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -118,28 +111,17 @@ def deal_win_model(
 def _predict(
     cases: DataFrame, features: Mapping[str, ColumnOrName], events: DataFrame, horizon: Horizon
 ) -> DataFrame:
-    """Fit a logistic regression on the earlier cases: ``(id, probability, happened)`` at cut-off."""
-    categories = {name: label_blank(as_column(f).cast("string")) for name, f in features.items()}
-    examples = with_match_flag(
-        cases.select("id", "snapshot_day", *named(**categories)),
-        _days_followed_by(events, horizon),
-        "happened",
+    """Learn from the earlier cases; give those of the cut-off as ``(id, chance, happened)``."""
+    examples = materialize(
+        with_match_flag(
+            cases.select("id", "snapshot_day", categories(features).alias("categories")),
+            _days_followed_by(events, horizon),
+            "happened",
+        )
     )
     is_past = F.col("snapshot_day") < F.lit(horizon.cutoff)
-    examples, (seen, positive) = materialize_counting(examples, is_past, is_past & F.col("happened"))
-    if positive in (0, seen):
-        smoothed_rate = F.lit((positive + 1) / (seen + 2))
-        return examples.where(~is_past).select("id", smoothed_rate, "happened")
-
-    # Hashing needs no list of the categories, so stray values cannot make the model grow.
-    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features")
-    alike = examples.where(is_past).groupBy(*features, F.col("happened").cast("int").alias("label"))
-    regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / seen, standardization=False, tol=1e-4
-    )
-    model = regression.fit(hasher.transform(alike.count()))
-    scored = model.transform(hasher.transform(examples.where(~is_past)))
-    return scored.select("id", vector_to_array(F.col("probability"))[1], "happened")
+    scorecard = fit_scorecard(examples.where(is_past), "categories", "happened")
+    return examples.where(~is_past).select("id", scorecard.probability("categories"), "happened")
 
 
 def _days_followed_by(events: DataFrame, horizon: Horizon) -> DataFrame:

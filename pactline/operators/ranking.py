@@ -18,5 +18,6 @@ def top_ranked(
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group: its greatest ``columns``, compared in that order with null lowest."""
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("best"))
-    return best.select(*keys, "best.*")
+    # This aggregate sorts by its keys, and a hash in front spares it from comparing similar ids.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    return groups.agg(F.max(F.struct(*columns)).alias("best")).select(*keys, "best.*")

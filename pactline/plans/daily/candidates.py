@@ -141,9 +141,10 @@ def _candidates(crm: Crm, rules: Rules) -> DataFrame:
         require_readable_dates(crm.contract_history, "id", texts)
     eligible = crm.contract_history.where(all_of(_own_tests(rules).values()))
     ends = _latest_ends(crm, rules)
-    ending_last = eligible.where(is_filled("enddate")).join(ends, ends.columns, "left_semi")
-    open_ended = eligible.where(is_blank("enddate"))
-    return on_partner_days(open_ended.unionByName(ending_last), crm, rules)
+    compared = on_partner_days(eligible, crm, rules).join(
+        ends.withColumn("ends_last", F.lit(True)), ends.columns, "left"
+    )
+    return compared.where(is_blank("enddate") | F.col("ends_last"))
 
 
 def _latest_ends(crm: Crm, rules: Rules) -> DataFrame:
@@ -152,7 +153,9 @@ def _latest_ends(crm: Crm, rules: Rules) -> DataFrame:
     has_started = lenient_date("startdate") <= F.col("load_day")
     started = crm.contract_history.where(own["sub_status"] & own["created_date"] & has_started)
     alike = ["accountid", "status", "snapshot_day"]
-    terms = started.select("id", *alike, "enddate").distinct()
+    # Spark would infer this filter for one of the two uses of the terms, and then scan for each.
+    keyed = started.where(F.col("id").isNotNull() & F.col("snapshot_day").isNotNull())
+    terms = keyed.select("id", *alike, "enddate").distinct()
     dated_end = F.coalesce(F.col(MAX_END.column).cast("string"), "enddate")
     end = F.when(is_blank("enddate"), rules.open_end.isoformat()).otherwise(dated_end)
     compared = with_group_aggregates(

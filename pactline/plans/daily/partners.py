@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pactline.functions.accounts import is_partner
 from pactline.functions.columns import named
-from pactline.operators.joins import keep_matching
 from pactline.rules import Rules
 from pactline.sources.crm import Crm
 
@@ -20,20 +19,18 @@ def partner_days(crm: Crm, rules: Rules) -> DataFrame:
 
 def on_partner_days(snapshots: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
     """The contract or order snapshots whose account was a partner on their snapshot day."""
-    return keep_matching(snapshots, partner_days(crm, rules))
+    return snapshots.join(partner_days(crm, rules), ACCOUNT_DAY, "left_semi")
 
 
 def partner_details(crm: Crm, rules: Rules) -> DataFrame:
-    """Each partner's distinct details per snapshot day, with its owner's name on that day.
+    """Every snapshot of a partner account, with its owner's name on that day.
 
-    ``partner_copies`` says how many combinations of account and owner snapshots a row stands for,
-    so that repeated snapshots are counted rather than multiplied by the next join.
+    Repeated snapshots of the owner, who may own a great many accounts, don't repeat the row.
+    ``partner_copies`` counts them instead.
     """
     owners = crm.user_history.groupBy(*named(ownerid="id", owner_name="name"), "snapshot_day")
     accounts = crm.account_history.where(is_partner(rules))
-    with_owners = accounts.join(owners.count(), ["ownerid", "snapshot_day"], "left")
-    details = with_owners.groupBy(
-        "ownerid",
+    return accounts.join(owners.count(), ["ownerid", "snapshot_day"], "left").select(
         "snapshot_day",
         "owner_name",
         "geo",
@@ -48,6 +45,6 @@ def partner_details(crm: Crm, rules: Rules) -> DataFrame:
             parent_nebula_account_id="nebula_account_id",
             account_billing_type="mspbillingtype",
             partner_tier="partner_tier1",
+            partner_copies=F.coalesce("count", F.lit(1)),
         ),
     )
-    return details.agg(F.sum(F.coalesce("count", F.lit(1))).alias("partner_copies"))

@@ -1,8 +1,19 @@
 """The business vocabulary, cut-off dates and periods that every job takes as parameters."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
+_READERS = {
+    str: str,
+    int: int,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(text.split(",")),
+}
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -81,5 +92,18 @@ class Rules:
         """Statuses of contracts that are or once were in force."""
         return (self.active_status, *self.ended_statuses)
 
+    def with_settings(self, settings: Iterable[str]) -> Rules:
+        """These rules, changed by texts of the form ``name=value``. Lists are comma-separated."""
+        present, changes = asdict(self), {}
+        for setting in settings:
+            name, equals, text = setting.partition("=")
+            if not equals or name not in present:
+                raise ValueError(f"'{setting}' doesn't set one of: {', '.join(present)}")
+            try:
+                changes[name] = _READERS[type(present[name])](text)
+            except (KeyError, ValueError):
+                raise ValueError(f"'{text}' is not a value like {name}={present[name]}") from None
+        return replace(self, **changes)
+
 
 DEFAULT_RULES = Rules()

@@ -4,3 +4,20 @@ Snapshots can be late by weeks and none may be dropped, so there are no watermar
 store is used where the state is one row per record. Where it would be one row per record and day,
 it is kept in a table stored by day, of which each batch reads only the days that it touches.
 """
+
+from pactline.streaming.days import (
+    stream_contract_status_counts,
+    stream_daily_history,
+    stream_pending_orders,
+    stream_snapshot_dedup,
+)
+from pactline.streaming.records import stream_account_state, stream_churn_alerts
+
+__all__ = [
+    "stream_account_state",
+    "stream_churn_alerts",
+    "stream_contract_status_counts",
+    "stream_daily_history",
+    "stream_pending_orders",
+    "stream_snapshot_dedup",
+]
