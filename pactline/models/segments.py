@@ -14,7 +14,7 @@ from pactline.operators.snapshots import daily_states, record_timeline
 from pactline.plans.lifecycle.coverage import partner_terms
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Crm, Source, open_crm
-from pactline.sources.scratch import materialize_counting
+from pactline.sources.scratch import materialize
 
 # What a segment is called if it stands out most by a low or a high value of a trait.
 _TRAITS = {
@@ -37,11 +37,11 @@ def partner_segments(
     renewals doesn't set the scale. Segments are numbered from 1 by rising tenure and named after
     the trait in which they stand out most.
     """
-    traits, (partners,) = materialize_counting(
-        partner_traits(open_crm(spark, source), rules), F.lit(True)
-    )
-    if not partners:
-        return traits.select("*", *named(segment=F.lit(1).cast("long"), segment_name=F.lit("")))
+    traits = materialize(partner_traits(open_crm(spark, source), rules))
+    # Equal partners become one weighted point. Sorting makes the seeded start repeatable.
+    points = traits.groupBy(*_TRAITS).count().sortWithinPartitions(*_TRAITS)
+    if points.count() < 2:
+        return traits.select("*", *named(segment=F.lit(1).cast("long"), segment_name=F.lit("all")))
 
     logs = {f"log_{name}": F.log1p(name) for name in _TRAITS}
     scaling = Pipeline(
@@ -50,8 +50,6 @@ def partner_segments(
             StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         ]
     ).fit(traits.withColumns(logs))
-    # Equal partners become one weighted point. Sorting makes the seeded start repeatable.
-    points = traits.groupBy(*_TRAITS).count().sortWithinPartitions(*_TRAITS)
     k_means = KMeans(k=segments, seed=_SEED, weightCol="count")
     model = k_means.fit(scaling.transform(points.withColumns(logs)))
 

@@ -20,6 +20,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     )
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan. Once the rows have been collected, it is the one that was carried out."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a copy of each source table."""
     connection = duckdb.connect()
