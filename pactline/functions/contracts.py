@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import ColumnOrName, as_column, holds
-from pactline.functions.dates import lenient_date, same_month
+from pactline.functions.dates import same_month
 from pactline.functions.text import first_non_blank
 from pactline.rules import Rules
 

@@ -54,7 +54,8 @@ def _comparable_rows(crm: Crm, table: Table) -> DataFrame:
     stamps = [SNAPSHOT_TS, LOAD_TS]
     values = [F.col(name).cast("string") for name in table.columns if name not in ["id", *stamps]]
     when = ["snapshot_day", F.array(stamps).alias("stamps")] if table.is_history else []
-    return crm[table].select(*named(table_name=F.lit(table.name), content=F.array(values)), "id", *when)
+    shared = named(table_name=F.lit(table.name), id="id", content=F.array(values))
+    return crm[table].select(*shared, *when)
 
 
 def _repeated_keys(rows: DataFrame) -> DataFrame:
@@ -62,7 +63,9 @@ def _repeated_keys(rows: DataFrame) -> DataFrame:
     keys = rows.groupBy(_KEY).count().where(F.col("count") > 1).select(_KEY)
     copies = join_groups(rows, keys, _KEY, "left_semi").groupBy(*_KEY, "content", "stamps").count()
     return copies.groupBy(_KEY).agg(
-        *named(rows=F.sum("count"), distinct_rows=F.count("*"), versions=F.count_distinct("content"))
+        F.sum("count").alias("rows"),
+        F.count("*").alias("distinct_rows"),
+        F.count_distinct("content").alias("versions"),
     )
 
 

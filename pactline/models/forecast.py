@@ -40,6 +40,7 @@ def active_partner_forecast(
     active = active.join(partner_days(crm, rules).distinct(), ACCOUNT_DAY)
     counts = materialize(active.groupBy("snapshot_day").count())
 
+    # From here on there is one row per day.
     offset = days_between(F.lit(cutoff), "snapshot_day")
     usual = F.percentile("count", 0.5).over(Window.orderBy(offset).rangeBetween(-7, 7))
     past = counts.where(offset <= 0).withColumn("usual", usual)

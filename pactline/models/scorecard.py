@@ -32,7 +32,7 @@ class Scorecard:
             F.lit(list(self.weights.values())).cast("array<double>"),
         )
         log_odds = F.aggregate(
-            column, F.lit(self.base), lambda total, category: total + zero_if_null(weights[category])
+            column, F.lit(self.base), lambda total, one: total + zero_if_null(weights[one])
         )
         return 1 / (1 + F.exp(-log_odds))
 

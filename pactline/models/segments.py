@@ -81,11 +81,9 @@ def partner_traits(crm: Crm, rules: Rules) -> DataFrame:
         (F.col("level") > 0) & (F.col("snapshot_day") <= F.lit(rules.as_of))
     )
     step = F.col("level") - F.lag("level").over(record_timeline())
-    moves = (
-        daily_states(tiered, ["level"])
-        .withColumn("step", step)
-        .groupBy(F.col("id").alias("account_id"))
-        .agg(*named(tier_ups=F.count_if(F.col("step") > 0), tier_downs=F.count_if(F.col("step") < 0)))
+    steps = daily_states(tiered, ["level"]).select(*named(account_id="id", step=step))
+    moves = steps.groupBy("account_id").agg(
+        *named(tier_ups=F.count_if(F.col("step") > 0), tier_downs=F.count_if(F.col("step") < 0))
     )
     return partners.join(moves, "account_id", "left").fillna(0, ["tier_ups", "tier_downs"])
 

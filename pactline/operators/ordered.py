@@ -144,7 +144,7 @@ def with_window_values(
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: value.over(group) for name, value in values.items()})
 
-    # Range bounds are sampled. Writing the slices fixes them, even if tasks are run again later.
+    # Range bounds are sampled. Writing the slices gives both of their readers the same ones.
     slices = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     ).withColumn("_group", F.struct(*keys))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import ColumnOrName, all_of, named
 from pactline.functions.text import is_filled
-from pactline.operators.joins import join_groups
+from pactline.operators.joins import join_groups, keep_matching
 from pactline.operators.ranking import greatest_row, top_ranked
 from pactline.sources.schemas import SNAPSHOT_TS
 
@@ -72,5 +72,5 @@ def lookup_on_day(
     the days asked for before anything else. That reads ``rows`` twice, so they should be stored.
     """
     snapshots = history.select(*named(**{key: "id", day: history_day}, **columns))
-    wanted = snapshots.join(rows.select(key, day).distinct(), [key, day], "left_semi")
+    wanted = keep_matching(snapshots, rows.select(key, day))
     return join_groups(rows, wanted.distinct(), [key, day], "left")

@@ -1,4 +1,4 @@
-"""The reports. Each takes a session and a folder of tables or a ``Crm``, and returns a DataFrame."""
+"""The reports: each takes a session and a source (a folder or a ``Crm``) to a DataFrame."""
 
 from pactline.plans.accounts.classes import account_class, first_filled_account_type
 from pactline.plans.accounts.duplicates import duplicate_account_groups, similar_account_names
@@ -48,7 +48,6 @@ from pactline.plans.net_new.contracts import (
     churn_flags,
     contract_base,
     contract_effective_dates,
-    first_activated_orders,
     uncontracted_deals,
 )
 from pactline.plans.net_new.figures import (
@@ -59,15 +58,21 @@ from pactline.plans.net_new.figures import (
     parent_company_scorecard,
 )
 from pactline.plans.net_new.report import net_new_churn_report, net_new_flags
+from pactline.plans.orders import first_activated_orders
 from pactline.plans.quality.contracts import contract_number_audit, overlapping_contracts
+from pactline.plans.quality.drift import account_history_drift, contract_history_drift
 from pactline.plans.quality.loads import (
-    account_history_drift,
     account_snapshot_gaps,
     backfilled_contracts,
     snapshot_join_coverage,
     snapshot_load_health,
 )
-from pactline.plans.quality.reconciliation import churned_but_still_active, override_impact
+from pactline.plans.quality.overrides import override_audit, override_impact
+from pactline.plans.quality.reconciliation import (
+    backdated_churn,
+    churned_but_still_active,
+    net_new_of_known_companies,
+)
 from pactline.plans.quality.values import date_text_audit, orphan_references, picklist_variants
 
 __all__ = [
@@ -79,6 +84,7 @@ __all__ = [
     "account_ultimate_parent",
     "account_versions",
     "active_partners_daily",
+    "backdated_churn",
     "backfilled_contracts",
     "churn_flags",
     "churn_reasons_by_tier",
@@ -91,6 +97,7 @@ __all__ = [
     "contract_chain",
     "contract_change_feed",
     "contract_effective_dates",
+    "contract_history_drift",
     "contract_number_audit",
     "contract_status_changes",
     "contract_survival_curve",
@@ -115,9 +122,11 @@ __all__ = [
     "net_new_churn_report",
     "net_new_flags",
     "net_new_gap_sensitivity",
+    "net_new_of_known_companies",
     "opportunity_stage_funnel",
     "orphan_references",
     "overlapping_contracts",
+    "override_audit",
     "override_impact",
     "owner_net_new_ranking",
     "parent_company_scorecard",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import first_match, named, zero_if_null
 from pactline.functions.contracts import is_active
-from pactline.functions.text import is_filled
+from pactline.functions.text import blank_to_null, is_filled
 from pactline.operators.hierarchy import find_roots, sum_over_descendants
 from pactline.operators.joins import lookup
 from pactline.rules import DEFAULT_RULES, Rules
@@ -19,7 +19,7 @@ def account_ultimate_parent(spark: SparkSession, source: Source) -> DataFrame:
     the chain runs in a circle and so has no top.
     """
     accounts = open_crm(spark, source).accounts
-    roots = find_roots(accounts.select("id", "parentid"))
+    roots = find_roots(accounts.select("id", blank_to_null("parentid").alias("parentid")))
     tops = lookup(roots, accounts, "root", top_account_name="name", dangles=is_filled("parentid"))
     state = first_match([(F.col("root").isNull(), "loop"), (F.col("dangles"), "dangling")], "ok")
     return tops.select(
@@ -45,7 +45,9 @@ def hierarchy_contract_rollup(
         "contracts": zero_if_null("count"),
         "active_accounts": F.col("count").isNotNull().cast("long"),
     }
-    nodes = crm.accounts.join(counts, "id", "left").select("id", "parentid", *named(**amounts))
+    nodes = crm.accounts.join(counts, "id", "left").select(
+        "id", *named(parentid=blank_to_null("parentid"), **amounts)
+    )
     return sum_over_descendants(nodes, list(amounts)).select(
         *named(
             account_id="id",

@@ -16,7 +16,7 @@ from pactline.functions.contracts import (
     within_grace,
 )
 from pactline.functions.dates import lenient_date
-from pactline.functions.text import is_blank, is_filled
+from pactline.functions.text import is_blank
 from pactline.operators.joins import join_groups, with_group_aggregates, with_match_flag
 from pactline.operators.ordered import DenseRank, has_large_group, with_window_values
 from pactline.operators.ranking import top_ranked

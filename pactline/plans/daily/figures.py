@@ -77,6 +77,7 @@ def partner_base_rollforward(
 
     last_seen = F.lag("month_end").over(Window.partitionBy("accountid").orderBy("month_end"))
     moves = base.distinct().withColumn("last_seen", last_seen).groupBy("month_end", "last_seen")
+    # From here on there is at most one row per pair of month ends.
     by_day_number = Window.orderBy(F.unix_date("month_end"))
     previous = F.max("month_end").over(by_day_number.rangeBetween(Window.unboundedPreceding, -1))
     groups = {

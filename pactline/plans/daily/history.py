@@ -14,7 +14,7 @@ from pactline.plans.daily.candidates import current_snapshots
 from pactline.plans.daily.load_days import LoadDays
 from pactline.plans.daily.partners import ACCOUNT_DAY, partner_details
 from pactline.plans.daily.pending import pending_snapshots
-from pactline.plans.net_new.contracts import with_first_orders
+from pactline.plans.orders import with_first_orders
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Crm, Source, on_days, open_crm, snapshot_days
 

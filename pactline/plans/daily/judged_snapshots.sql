@@ -29,4 +29,6 @@ WITH tested AS (
 )
 SELECT *, if(failure IS NULL, dense_rank() OVER competition, NULL) AS contract_rank
 FROM tested
-WINDOW competition AS (PARTITION BY failure, accountid, load_day ORDER BY name[-8:] DESC NULLS FIRST)
+WINDOW competition AS (
+    PARTITION BY failure, accountid, load_day ORDER BY name[-8:] DESC NULLS FIRST
+)

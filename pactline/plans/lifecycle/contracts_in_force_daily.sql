@@ -1,7 +1,8 @@
 -- Contracts and partners in force on every calendar day.
 -- uses: covered_days
 WITH calendar AS (
-    SELECT unnest(generate_series(min(day), DATE '2021-05-12', INTERVAL 1 DAY))::DATE AS calendar_day
+    SELECT unnest(generate_series(min(day), DATE '2021-05-12', INTERVAL 1 DAY))::DATE
+        AS calendar_day
     FROM covered_days
 )
 SELECT

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pactline.functions.accounts import is_real_partner
-from pactline.functions.columns import holds, named, zero_if_null
+from pactline.functions.columns import ColumnOrName, holds, named, zero_if_null
 from pactline.functions.contracts import effective_end_text
 from pactline.functions.dates import days_between, lenient_date, month_start, months_apart
 from pactline.operators.calendar import each_day
@@ -80,7 +80,7 @@ def cohort_retention(
     )
     sizes = in_cohorts.groupBy("cohort_month").agg(F.count_if("is_first").alias("cohort_accounts"))
     months = sizes.withColumn("months_since", _each_month_end("cohort_month", F.lit(rules.as_of)))
-    covered = in_cohorts.withColumn("months_since", _each_month_end("start_date", F.col("end_date")))
+    covered = in_cohorts.withColumn("months_since", _each_month_end("start_date", "end_date"))
     retained = zero_if_null("count")
     cell = ["cohort_month", "months_since"]
     return months.join(covered.groupBy(cell).count(), cell, "left").select(
@@ -128,7 +128,7 @@ def _in_force(started: str, ended: str) -> Column:
     return F.sum(started).over(calendar) - zero_if_null(F.sum(ended).over(before(calendar)))
 
 
-def _each_month_end(first: str, last: Column) -> Column:
+def _each_month_end(first: ColumnOrName, last: ColumnOrName) -> Column:
     """A row for each month end from ``first`` through ``last``, in months since the cohort's."""
     since = months_apart("cohort_month", first)
     until = months_apart("cohort_month", F.date_add(last, 1)) - 1

@@ -15,8 +15,9 @@ from pactline.functions.contracts import (
 )
 from pactline.functions.dates import lenient_date
 from pactline.functions.text import blank_to_null, contains_any_case, is_blank
-from pactline.operators.joins import join_groups, lookup
+from pactline.operators.joins import lookup
 from pactline.operators.ordered import Previous, has_large_group, with_window_values
+from pactline.plans.orders import with_first_orders
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.checks import require_readable_dates
 from pactline.sources.crm import Crm, Source, open_crm
@@ -41,37 +42,6 @@ BASE_COLUMNS = (
 )
 
 
-def first_activated_orders(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The earliest activated new order of each partner account and contract; ties all stay.
-
-    Orders without a readable activation date count only where there is no other. Accounts must be
-    marked as real: one whose test flag is unset is left out.
-    """
-    crm = open_crm(spark, source)
-    partners = crm.accounts.where(is_partner(rules) & ~F.col("test_account"))
-    new_orders = crm.orders.where(
-        (F.col("status") == rules.active_order_status) & (F.col("type") == rules.new_order_type)
-    )
-    orders = lookup(new_orders, partners, "accountid", "left_semi").select(
-        F.col("id").alias("orderid"),
-        "accountid",
-        "contract_id",
-        lenient_date("activateddate").alias("activated_date"),
-    )
-    earliest = orders.groupBy("accountid", "contract_id").agg(
-        F.min("activated_date").alias("activated_date")
-    )
-    return join_groups(orders, earliest, earliest.columns, "left_semi")
-
-
-def with_first_orders(contracts: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
-    """Add ``orderid``, with one row for each first order of the contract, or null without any."""
-    orders = first_activated_orders(crm.spark, crm, rules).select("contract_id", "orderid")
-    return contracts.join(orders, "contract_id", "left")
-
-
 def contract_effective_dates(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

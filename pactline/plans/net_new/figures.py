@@ -7,7 +7,7 @@ that it counts. No count is then a distinct count, and a hot group is summed up
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.functions.accounts import STRATEGIC
@@ -15,6 +15,7 @@ from pactline.functions.columns import named, share_of
 from pactline.functions.dates import days_between, month_start
 from pactline.functions.net_new import deciding_rule, is_net_new
 from pactline.functions.text import blank_to_null, label_blank
+from pactline.operators.ordered import DenseRank, has_large_group, with_window_values
 from pactline.plans.net_new.report import net_new_churn_report, reported_links
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Source, open_crm
@@ -60,7 +61,8 @@ def owner_net_new_ranking(
 
     Also counts the bookings that have churned since, and those on the owner's own accounts.
     """
-    wins = net_new_churn_report(spark, source, rules).where(
+    crm = open_crm(spark, source)
+    wins = net_new_churn_report(spark, crm, rules).where(
         F.col("net_new_qualify") & F.col("effective_startdate").isNotNull()
     )
     is_own = blank_to_null("opportunity_owner_name") == F.col("account_owner_name")
@@ -78,8 +80,14 @@ def owner_net_new_ranking(
             own_account_bookings=F.count_if("own"),
         )
     )
-    best_first = Window.partitionBy("quarter_start").orderBy(F.desc("bookings"))
-    return owners.withColumn("owner_rank", F.dense_rank().over(best_first).cast("long"))
+    best_first = F.desc("bookings")
+    return with_window_values(
+        owners,
+        ["quarter_start"],
+        [best_first, "owner_name"],
+        has_large_group(crm.users, []),
+        owner_rank=DenseRank("bookings", best_first),
+    )
 
 
 def parent_company_scorecard(
@@ -156,8 +164,9 @@ def net_new_gap_sensitivity(
         for gap in gaps
     ]
     change = F.col("net_new_bookings") - F.col(f"at_{rules.return_gap_days}")
-    return months.select("*", F.inline(F.array(by_gap))).select(
-        "gap_days", "month_start", "bookings", "net_new_bookings", *named(change_from_default=change)
+    rows = months.select("*", F.inline(F.array(by_gap))).withColumn("change_from_default", change)
+    return rows.select(
+        "gap_days", "month_start", "bookings", "net_new_bookings", "change_from_default"
     )
 
 

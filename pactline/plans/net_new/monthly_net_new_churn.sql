@@ -1,7 +1,9 @@
 -- Partners won and lost per month, class and region, with subtotals.
 -- uses: net_new_churn_report
 WITH events AS (
-    SELECT *, effective_startdate AS day, true AS won FROM net_new_churn_report WHERE net_new_qualify
+    SELECT *, effective_startdate AS day, true AS won
+    FROM net_new_churn_report
+    WHERE net_new_qualify
     UNION ALL
     SELECT *, contract_enddate, false FROM net_new_churn_report WHERE churn_qualify
 ),

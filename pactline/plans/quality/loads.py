@@ -1,16 +1,15 @@
-"""Whether the nightly snapshots are complete, and agree with each other and the current state."""
+"""Whether the nightly snapshots are complete and agree with each other."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import first_match, named, sum_if, zero_if_null
 from pactline.functions.dates import days_between, lenient_date
-from pactline.functions.text import blank_to_null
 from pactline.operators.calendar import each_day, with_calendar_position
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import before
-from pactline.operators.snapshots import latest_state, record_timeline
+from pactline.operators.snapshots import record_timeline
 from pactline.sources.crm import Source, is_stale, open_crm
 from pactline.sources.schemas import HISTORY_TABLES
 from pactline.sources.scratch import materialize
@@ -19,8 +18,6 @@ from pactline.sources.scratch import materialize
 SHORT_LOAD_SHARE = 0.5
 DOUBLED_LOAD_ROWS_PER_ID = 1.5
 
-_RECONCILED_COLUMNS = ("parentid", "name", "ownerid", "partner_type", "mspbillingtype")
-
 
 def snapshot_load_health(spark: SparkSession, source: Source) -> DataFrame:
     """For every history table and calendar day, whether its load is missing, short or doubled."""
@@ -120,27 +117,3 @@ def backfilled_contracts(spark: SparkSession, source: Source) -> DataFrame:
             max_days_ahead=F.max(days_between("load_day", "created")),
         )
     )
-
-
-def account_history_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Where current accounts disagree with their latest snapshots; the reports mix the two.
-
-    A ``finding`` is the name of a differing column, or says that the account is ``only_current``
-    or ``only_history``. Null and the empty string count as equal.
-    """
-    crm = open_crm(spark, source)
-    values = F.struct(*(blank_to_null(name).alias(name) for name in _RECONCILED_COLUMNS))
-    latest = latest_state(crm.account_history, _RECONCILED_COLUMNS)
-    both = crm.accounts.select("id", values.alias("now")).join(
-        latest.select("id", values.alias("then")), "id", "full"
-    )
-    now, then, null = F.col("now"), F.col("then"), F.lit(None)
-    absence = first_match([(then.isNull(), "only_current"), (now.isNull(), "only_history")], None)
-    absent = F.struct(*named(finding=absence, current_value=null, snapshot_value=null))
-    compared = [
-        F.struct(*named(finding=F.lit(name), current_value=now[name], snapshot_value=then[name]))
-        for name in _RECONCILED_COLUMNS
-    ]
-    differing = F.filter(F.array(compared), lambda c: ~c.current_value.eqNullSafe(c.snapshot_value))
-    findings = F.when(absence.isNotNull(), F.array(absent)).otherwise(differing)
-    return both.select(F.col("id").alias("account_id"), F.inline(findings))

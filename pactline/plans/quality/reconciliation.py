@@ -1,26 +1,25 @@
-"""Checks of the two reports against each other, and against themselves without overrides."""
+"""Wins and losses in the net-new report on which other data casts doubt."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import named, sum_if
-from pactline.functions.contracts import is_active
+from pactline.functions.columns import named
+from pactline.functions.contracts import has_loss_reason, is_active
+from pactline.functions.dates import days_between
+from pactline.functions.net_new import NetNewRule
 from pactline.operators.calendar import each_day
-from pactline.operators.joins import keep_matching
-from pactline.operators.multisets import labels, row_differences, union_padded
+from pactline.operators.intervals import join_nearest_day, merge_intervals
+from pactline.operators.joins import join_groups
 from pactline.operators.ranking import top_ranked
+from pactline.plans.accounts.duplicates import duplicate_account_groups
 from pactline.plans.daily.candidates import current_snapshots
-from pactline.plans.daily.history import current_contract_daily
 from pactline.plans.daily.partners import ACCOUNT_DAY
-from pactline.plans.net_new.report import churned_contracts, report_rows, reported_links
+from pactline.plans.lifecycle.coverage import partner_terms
+from pactline.plans.net_new.report import churned_contracts, net_new_flags
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.sources.crm import Crm, Source, open_crm
-from pactline.sources.overrides import EFFECTIVE_START, MAX_END, NET_NEW_CONTRACT, STRATEGIC_PARENT
-from pactline.sources.schemas import ACCOUNT_HISTORY, CONTRACT_HISTORY, OVERRIDES
+from pactline.sources.crm import Source, open_crm
 from pactline.sources.scratch import materialize
 
-_NET_NEW_KINDS = (EFFECTIVE_START, NET_NEW_CONTRACT, STRATEGIC_PARENT)
-
 
 def churned_but_still_active(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
@@ -48,72 +47,53 @@ def churned_but_still_active(
     )
 
 
-def override_impact(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """For each kind of manual override, how many report rows would differ without its entries.
+def backdated_churn(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Churned contracts whose loss was first recorded after the month in which it counts.
 
-    A changed row counts as both added and removed. A kind that changes nothing can be retired.
+    Each of them changed a churn figure that had already been reported. A contract that was lost
+    before its first snapshot is not listed, as it is unknown when that was recorded.
     """
     crm = open_crm(spark, source)
-    kinds = [kind.name for kind in (*_NET_NEW_KINDS, MAX_END)]
-    facts = union_padded(
-        [
-            labels(spark, [[kind] for kind in kinds], ["kind"]),
-            crm.overrides.where(F.col("kind").isin(kinds)),
-            *_net_new_differences(crm, rules),
-            _daily_differences(crm, rules),
-        ]
-    )
-    surplus = F.col("surplus")
-    return facts.groupBy("kind").agg(
+    sightings = crm.contract_history.groupBy(F.col("id").alias("contract_id")).agg(
         *named(
-            entry_count=F.count("record_id"),
-            rows_added=sum_if(surplus > 0, surplus),
-            rows_removed=sum_if(surplus < 0, -surplus),
-            accounts_affected=F.count_distinct("sf_account_id"),
+            first_seen=F.min("snapshot_day"),
+            recorded_on=F.min(F.when(has_loss_reason(rules), F.col("snapshot_day"))),
         )
     )
+    churned = churned_contracts(crm, rules)
+    is_late = F.col("recorded_on") > F.greatest("first_seen", F.last_day("contract_enddate"))
+    days_late = days_between("contract_enddate", "recorded_on").alias("days_late")
+    late = churned.join(sightings, "contract_id").where(is_late)
+    return late.select(*churned.columns, "recorded_on", days_late)
 
 
-def _net_new_differences(crm: Crm, rules: Rules) -> list[DataFrame]:
-    """These overrides act on single links, so the chains are built once for all of them."""
-    columns = [kind.column for kind in _NET_NEW_KINDS]
-    links = materialize(reported_links(crm, rules).dropna(how="all", subset=columns))
-    as_reported = report_rows(links, rules)
-    differences = []
-    for kind in _NET_NEW_KINDS:
-        without = links.withColumn(kind.column, F.lit(None).cast(links.schema[kind.column].dataType))
-        differences.append(_differences(kind.name, as_reported, report_rows(without, rules)))
-    return differences
-
-
-def _daily_differences(crm: Crm, rules: Rules) -> DataFrame:
-    """Compare the current contracts of only those accounts that an overridden end can reach.
+def net_new_of_known_companies(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Accounts that count as new by their first contract or deal, though their company is not.
 
-    It reaches another account through a contract that is seen under both. Ranking that account
-    in turn takes the accounts with which it shares contracts.
+    The company is the account's group of duplicates. It is known if it had been under contract
+    since an earlier day, and had not been away for long enough to count as new again.
     """
-    holders = materialize(crm.contract_history.select("id", "accountid").distinct())
-
-    def with_sharers(accounts: DataFrame) -> DataFrame:
-        contracts = keep_matching(holders, accounts).select("id")
-        return keep_matching(holders, contracts).select("accountid")
-
-    overridden = MAX_END.entries(crm.overrides).select(F.col("record_id").alias("accountid"))
-    accounts = materialize(with_sharers(with_sharers(overridden)).distinct())
-    nearby = crm.with_tables(
-        {
-            CONTRACT_HISTORY: materialize(keep_matching(crm.contract_history, accounts)),
-            ACCOUNT_HISTORY: materialize(keep_matching(crm.account_history, accounts.toDF("id"))),
-        }
+    crm = open_crm(spark, source)
+    groups = duplicate_account_groups(spark, crm).select(*named(accountid="account_id"), "group_id")
+    terms = join_groups(partner_terms(crm, rules), groups, ["accountid"])
+    first_rules = [NetNewRule.FIRST_CONTRACT.value, NetNewRule.FIRST_DEAL.value]
+    firsts = net_new_flags(spark, crm, rules).where(F.col("rule_number").isin(first_rules))
+    wins = firsts.groupBy(*named(accountid="sf_account_id")).agg(
+        F.min("effective_startdate").alias("won_on")
     )
-    without = nearby.with_tables({OVERRIDES: crm.overrides.where(F.col("kind") != MAX_END.name)})
-    return _differences(
-        MAX_END.name,
-        current_contract_daily(crm.spark, nearby, rules),
-        current_contract_daily(crm.spark, without, rules),
+    own_starts = terms.groupBy("accountid").agg(F.min("start_date").alias("own_start"))
+    # Cover that began before the account's own first day must be that of another account.
+    eve = F.date_sub(F.least("won_on", "own_start"), 1)
+    suspects = wins.join(groups, "accountid").join(own_starts, "accountid", "left")
+    covered = join_nearest_day(
+        materialize(suspects.withColumn("eve", eve)),
+        merge_intervals(terms, "group_id"),
+        "group_id",
+        "eve",
+        "start_date",
+    )
+    return covered.where(days_between("end_date", "won_on") < rules.return_gap_days).select(
+        *named(sf_account_id="accountid"), "group_id", "won_on", *named(partner_since="start_date")
     )
-
-
-def _differences(kind: str, rows: DataFrame, baseline: DataFrame) -> DataFrame:
-    differing = row_differences(rows, baseline)
-    return differing.select(F.lit(kind).alias("kind"), "sf_account_id", "surplus")

@@ -47,7 +47,8 @@ def date_text_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = [table for table in CRM_TABLES if table.date_texts]
     cells = union_padded(_cells(crm[table], table, table.date_texts) for table in tables)
     audited = [(table.name, column) for table in tables for column in table.date_texts]
-    texts = union_padded([cells.groupBy(*_COLUMN, "value").count(), labels(spark, audited, _COLUMN)])
+    counts = cells.groupBy(*_COLUMN, "value").count()
+    texts = union_padded([counts, labels(spark, audited, _COLUMN)])
     text, day = F.col("value"), lenient_date("value")
     return texts.groupBy(_COLUMN).agg(
         *named(

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import ColumnOrName
+from pactline.functions.columns import ColumnOrName, any_of
 from pactline.sources import schemas
 from pactline.sources.schemas import LOAD_TS, SNAPSHOT_TS, Table
 
+_ONE_DAY = timedelta(days=1)
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a table lies in a folder of Parquet tables."""
@@ -42,12 +44,16 @@ def is_stale() -> Column:
 
 
 def on_days(history: DataFrame, days: Collection[date]) -> DataFrame:
-    """The rows of some snapshot days. Of a table stored by day, only these days are read."""
-    if not days:
-        return history.where(F.lit(False))
-    # The range also reaches the timestamp statistics of files that are not stored by day.
-    day = F.col("snapshot_day")
-    return history.where(day.between(min(days), max(days)) & day.isin(sorted(days)))
+    """The rows of some snapshot days.
+
+    They are asked for as runs of days. That prunes the folders of a table stored by day, and also
+    reaches the timestamp statistics of files that are not.
+    """
+    days = set(days)
+    firsts = sorted(day for day in days if day - _ONE_DAY not in days)
+    lasts = sorted(day for day in days if day + _ONE_DAY not in days)
+    runs = [F.col("snapshot_day").between(first, last) for first, last in zip(firsts, lasts)]
+    return history.where(any_of([F.lit(False), *runs]))
 
 
 def snapshot_days(history: DataFrame) -> set[date]:

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pactline.sources.schemas import ACCOUNT_HISTORY, ACCOUNTS, CONTRACTS, Table
+
 
 @dataclass(frozen=True)
 class OverrideKind:
-    """One kind of correction. It either sets a date or just lists a record."""
+    """One kind of correction. It either sets a date for a record of ``table`` or just lists it."""
 
     name: str
+    table: Table
     sets_date: bool
 
     @property
@@ -24,13 +27,15 @@ class OverrideKind:
 
 
 # The start date reported for an account.
-EFFECTIVE_START = OverrideKind("effective_start", sets_date=True)
+EFFECTIVE_START = OverrideKind("effective_start", ACCOUNTS, sets_date=True)
 # A contract that counts as net-new although no rule says so.
-NET_NEW_CONTRACT = OverrideKind("net_new_contract", sets_date=False)
+NET_NEW_CONTRACT = OverrideKind("net_new_contract", CONTRACTS, sets_date=False)
 # A parent whose children are Strategic unless their type says otherwise.
-STRATEGIC_PARENT = OverrideKind("strategic_parent", sets_date=False)
+STRATEGIC_PARENT = OverrideKind("strategic_parent", ACCOUNTS, sets_date=False)
 # The end date assumed for an account's dated contracts when ends are compared.
-MAX_END = OverrideKind("max_end", sets_date=True)
+MAX_END = OverrideKind("max_end", ACCOUNT_HISTORY, sets_date=True)
+
+KINDS = (EFFECTIVE_START, NET_NEW_CONTRACT, STRATEGIC_PARENT, MAX_END)
 
 
 def with_override(rows: DataFrame, overrides: DataFrame, kind: OverrideKind, key: str) -> DataFrame:
@@ -39,5 +44,5 @@ def with_override(rows: DataFrame, overrides: DataFrame, kind: OverrideKind, key
     A record has at most one entry of a kind, so no row is multiplied.
     """
     value = F.col("override_date") if kind.sets_date else F.lit(True)
-    entries = kind.entries(overrides).select(F.col("record_id").alias(key), value.alias(kind.column))
+    entries = kind.entries(overrides).select("record_id", value).toDF(key, kind.column)
     return rows.join(entries, key, "left")

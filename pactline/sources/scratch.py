@@ -64,6 +64,6 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
     return tempfile.gettempdir()

@@ -22,7 +22,8 @@ def test_run_stores_a_report_under_changed_rules(spark, messy, tmp_path):
 
 
 def test_deliver_restates_the_named_day(spark, messy, tmp_path):
-    assert main(["deliver", "late", "2021-05-12", "--source", messy, "--output", str(tmp_path)]) == 0
+    where = ["--source", messy, "--output", str(tmp_path)]
+    assert main(["deliver", "late", "2021-05-12", *where]) == 0
     table = StoredTable(spark, str(tmp_path))
     assert (table.steps(), table.last_written_days()) == (["late"], {date(2021, 5, 12)})
 
@@ -30,7 +31,8 @@ def test_deliver_restates_the_named_day(spark, messy, tmp_path):
 def test_stream_catches_up_and_stops(spark, messy, tmp_path):
     name, output = "sf_contract_cds_history.parquet", str(tmp_path / "alerts")
     spark.read.parquet(f"{messy}/{name}").write.parquet(str(tmp_path / name))
-    assert main(["stream", "stream_churn_alerts", "--source", str(tmp_path), "--output", output]) == 0
+    where = ["--source", str(tmp_path), "--output", output]
+    assert main(["stream", "stream_churn_alerts", *where]) == 0
     assert_matches_definition(StoredTable(spark, output).read(), "churn_alerts", messy)
 
 

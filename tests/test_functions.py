@@ -83,7 +83,7 @@ def test_the_core_name_drops_accents_and_legal_forms(spark):
 
 
 def test_settings_are_read_by_the_type_of_their_rule():
-    settings = ["grace_months=3", "as_of=2022-01-31", "strict_dates=True", "expired_loss_reasons=A,"]
+    settings = "grace_months=3 as_of=2022-01-31 strict_dates=True expired_loss_reasons=A,".split()
     assert DEFAULT_RULES.with_settings(settings) == Rules(
         grace_months=3, as_of=date(2022, 1, 31), strict_dates=True, expired_loss_reasons=("A", "")
     )

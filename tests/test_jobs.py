@@ -65,12 +65,12 @@ def test_the_nightly_run_writes_nothing_if_a_source_is_missing(spark, tmp_path):
 
 
 def test_a_stopped_nightly_run_keeps_the_last_reports_and_resumes(spark, tmp_path):
-    def deliver(*account_ids: str) -> str:
+    def deliver(*ids: str) -> str:
         tables = {
-            schemas.ACCOUNTS: [account(id) for id in account_ids],
-            schemas.CONTRACTS: [contract(id, 1) for id in account_ids],
-            schemas.ACCOUNT_HISTORY: [account_snapshot(id, "2021-03-01") for id in account_ids],
-            schemas.CONTRACT_HISTORY: [contract_snapshot(id, 1, "2021-03-01") for id in account_ids],
+            schemas.ACCOUNTS: [account(id) for id in ids],
+            schemas.CONTRACTS: [contract(id, 1) for id in ids],
+            schemas.ACCOUNT_HISTORY: [account_snapshot(id, "2021-03-01") for id in ids],
+            schemas.CONTRACT_HISTORY: [contract_snapshot(id, 1, "2021-03-01") for id in ids],
         }
         return write_tables(tmp_path / "source", tables)
 
@@ -134,7 +134,7 @@ def test_reports_run_on_landed_history(spark, messy, tmp_path):
     assert_matches_definition(rows, "month_end_contract_history", messy)
 
 
-def test_partner_estimates_hold_when_overlapping_deliveries_are_merged(spark, large_sample, tmp_path):
+def test_partner_estimates_hold_across_overlapping_deliveries(spark, large_sample, tmp_path):
     crm = Crm.from_folder(spark, large_sample)
     days = sorted(snapshot_days(crm.contract_history))
     for delivery in (days[:100], days[80:]):

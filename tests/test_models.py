@@ -48,7 +48,8 @@ def test_a_loss_counts_only_within_the_horizon(spark, tmp_path):
     ends = {"last_day": "2021-05-12", "too_late": "2021-05-13", "same_day": "2021-03-31"}
     history = [contract_snapshot(id, 1, "2021-03-31", startdate=None) for id in ends] * 2
     history += [contract_snapshot(id, 1, day, status="Expired") for id, day in ends.items()]
-    rows = models.churn_risk_model(spark, write_tables(tmp_path, {schemas.CONTRACT_HISTORY: history}))
+    folder = write_tables(tmp_path, {schemas.CONTRACT_HISTORY: history})
+    rows = models.churn_risk_model(spark, folder)
     assert bag(rows) == bag((f"{id}/1", 0.5, id == "last_day") for id in ends)
 
 

@@ -21,7 +21,9 @@ CONTRACTS = [
     contract("migrated", 1, sub_status="Migration"),
     contract("transferred", 1, sub_status="2-Tier Parent Switch"),
     contract("short_lived", 1, status="Cancelled", date_of_cancellation="2021-01-31"),
-    contract("lost", 1, status="Cancelled", date_of_cancellation="2021-02-01", enddate="2022-01-09"),
+    contract(
+        "lost", 1, status="Cancelled", date_of_cancellation="2021-02-01", enddate="2022-01-09"
+    ),
     contract("refunded_late", 1, status="Expired", sub_status="Refunded", enddate="2021-03-01"),
     contract("gap_89", 1, startdate="2020-01-01", enddate="2020-10-13"),
     contract("gap_89", 2),
@@ -94,8 +96,12 @@ TABLES = {
         ),
     ],
     schemas.ACCOUNT_HISTORY: [
-        account_snapshot("child_with_tier", "2021-03-01", msp_type="X CHILD", dynamicusage_tier="Gold"),
-        account_snapshot("child_with_tier", "2021-03-02", msp_type="Direct", dynamicusage_tier="Silver"),
+        account_snapshot(
+            "child_with_tier", "2021-03-01", msp_type="X CHILD", dynamicusage_tier="Gold"
+        ),
+        account_snapshot(
+            "child_with_tier", "2021-03-02", msp_type="Direct", dynamicusage_tier="Silver"
+        ),
         account_snapshot(
             "child_without_tier", "2021-01-10", msp_type="Strategic Child", partner_tier1="Gold"
         ),
@@ -109,7 +115,11 @@ TABLES = {
         {"kind": "net_new_contract", "record_id": "overridden/2"},
         {"kind": "net_new_contract", "record_id": "migrated/1"},
         {"kind": "effective_start", "record_id": "overridden", "override_date": date(2021, 4, 1)},
-        {"kind": "effective_start", "record_id": "converted_first", "override_date": date(2020, 5, 5)},
+        {
+            "kind": "effective_start",
+            "record_id": "converted_first",
+            "override_date": date(2020, 5, 5),
+        },
     ],
 }
 
@@ -167,7 +177,8 @@ def test_a_won_deal_sets_the_start_unless_it_is_a_migration(reported):
 
 def test_a_conversion_inherits_its_start_even_against_an_override(reported):
     assert reported("converted_later", "effective_startdate")[1:] == [date(2020, 9, 1)] * 2
-    assert reported("converted_first", "effective_startdate") == [date(2020, 5, 5), date(2020, 6, 1)]
+    override, inherited = date(2020, 5, 5), date(2020, 6, 1)
+    assert reported("converted_first", "effective_startdate") == [override, inherited]
     assert reported("overridden", "effective_startdate") == [date(2021, 4, 1)] * 2
 
 
@@ -213,7 +224,8 @@ def test_rules_are_parameters(spark, folder):
 
 
 def test_strict_mode_names_the_contract_with_an_unreadable_start(spark, folder):
-    with pytest.raises(SparkRuntimeException, match="'2020-12-32' in effective start of deal_dates/4"):
+    message = "'2020-12-32' in effective start of deal_dates/4"
+    with pytest.raises(SparkRuntimeException, match=message):
         plans.net_new_churn_report(spark, folder, Rules(strict_dates=True))
 
 

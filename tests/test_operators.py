@@ -42,9 +42,9 @@ def components_of(links) -> dict:
 
 @pytest.mark.parametrize("slices", [None, 3, 50], ids=["whole", "long_slices", "tiny_slices"])
 def test_window_values_are_the_same_however_groups_are_sliced(spark, slices):
-    chance = random.Random(1)
+    pick = random.Random(1).choice
     keys, names, amounts = ["hot"] * 4 + ["a", "b", None], ["x", "y", "z", None], [1, 2, 5, None]
-    rows = [(chance.choice(keys), chance.choice(names), n, chance.choice(amounts)) for n in range(70)]
+    rows = [(pick(keys), pick(names), n, pick(amounts)) for n in range(70)]
     rows.sort(key=lambda row: (row[1] is None, row[1] or "", row[2]))
     expected = []
     for place, row in enumerate(rows):

@@ -13,7 +13,7 @@ from pactline.sources.checks import SourceError, require_declared_schemas
 from pactline.sources.files import Folder
 from pactline.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from pactline.sources.stored import StoredTable
-from tests.support.compare import bag
+from tests.support.compare import assert_matches_definition, bag
 from tests.support.settings import session_with
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2021, 3, day) for day in (1, 2, 3))
@@ -48,7 +48,7 @@ def test_a_catalog_serves_as_a_source(spark, messy):
     shouting.createOrReplaceGlobalTempView(schemas.CONTRACT_HISTORY.name)
     crm = Crm.from_catalog(spark, "global_temp")
     assert crm.contract_history.dtypes == history.dtypes
-    assert bag(plans.backfilled_contracts(spark, crm)) == bag(plans.backfilled_contracts(spark, messy))
+    assert_matches_definition(plans.backfilled_contracts(spark, crm), "backfilled_contracts", messy)
 
 
 def test_replacing_days_leaves_the_files_of_other_days(spark, by_day):
