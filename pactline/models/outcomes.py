@@ -48,15 +48,14 @@ def churn_risk_model(
 ) -> DataFrame:
     """Each contract that is activated on the cut-off day, with its chance of being lost.
 
-    It is judged by how near its end is, its age, how it is paid, and its account on that day.
+    It is judged by how near its end is, its age and term, how it is paid, and its account.
     """
     crm = open_crm(spark, source)
     observed = crm.on_days(horizon.observed_days)
-    terms = ["paymentmethod", "mspbillingtype"]
-    traits = ["partner_tier1", "dynamicusage_tier", "geo"]
+    traits = ["partner_tier1", "geo"]
     contracts = daily_states(
         observed.contract_history.where(is_active(rules)),
-        ["accountid", "startdate", "enddate", "date_of_cancellation", *terms],
+        ["accountid", "startdate", "enddate", "date_of_cancellation", "paymentmethod"],
     )
     accounts = daily_states(observed.account_history, traits).withColumnRenamed("id", "accountid")
     within = [0, horizon.days // 2, horizon.days, 2 * horizon.days]
@@ -64,7 +63,8 @@ def churn_risk_model(
         "ends_in": _band(_days_until("enddate"), within),
         "cancelled_in": _band(_days_until("date_of_cancellation"), [horizon.days]),
         "age": _band(-_days_until("startdate"), [0, 90, 365]),
-        **{name: name for name in (*terms, *traits)},
+        "term": _band(_days_until("enddate") - _days_until("startdate"), [45, 100, 200]),
+        **{name: name for name in ("paymentmethod", *traits)},
     }
     cases = join_groups(contracts, accounts, ["accountid", "snapshot_day"], "left")
     losses = crm.contract_history.where(has_loss_reason(rules))

@@ -14,8 +14,9 @@ from pactline.functions.text import label_blank
 
 # Only the commonest categories get a weight, so that stray values cannot make the model grow.
 _MOST_WEIGHTS = 256
-# The ridge penalty, as the precision of a normal prior: weights are expected to be about ±0.5.
-_PRIOR_PRECISION = 4.0
+# The ridge penalty, as the precision of a normal prior. It is firm because a record that is
+# observed week after week gives several cases but only one outcome.
+_PRIOR_PRECISION = 16.0
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ def partner_segments(
 
     Traits are compared as standardized logarithms, so that a distributor with thousands of
     renewals doesn't set the scale. Segments are numbered from 1 by rising tenure and named after
-    the trait in which they stand out most.
+    the traits in which they stand out most.
     """
     traits = materialize(partner_traits(open_crm(spark, source), rules))
     # Equal partners become one weighted point. Sorting makes the seeded start repeatable.
@@ -89,6 +89,6 @@ def partner_traits(crm: Crm, rules: Rules) -> DataFrame:
 
 
 def _name(centre: Sequence[float]) -> str:
-    """The name of the trait in which a centre lies furthest from the average partner."""
-    value, (low, high) = max(zip(centre, _TRAITS.values()), key=lambda pair: abs(pair[0]))
-    return high if value > 0 else low
+    """The names of the two traits in which a centre lies furthest from the average partner."""
+    furthest = sorted(zip(centre, _TRAITS.values()), key=lambda pair: -abs(pair[0]))[:2]
+    return ", ".join(high if value > 0 else low for value, (low, high) in furthest)
