@@ -7,6 +7,7 @@ from pactline.operators.joins import join_groups
 from pactline.operators.ordered import SumBefore, has_large_group, with_window_values
 from pactline.plans.daily.history import HISTORY_DAY, daily_contract_history
 from pactline.rules import DEFAULT_RULES, Rules
+from pactline.session import shuffle_partitions
 from pactline.sources.crm import Source
 from pactline.sources.scratch import materialize, scratch_scope
 from pactline.sources.stored import output_folder, store
@@ -36,7 +37,7 @@ def daily_history_sorted_export(
             has_large_group(ties, []),
             rows_before=SumBefore("count"),
         ).select(*sort_key, (F.col("rows_before") + 1).alias("sort_position"))
-        files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_FILES)
+        files = min(shuffle_partitions(spark), _MOST_FILES)
         in_order = (
             join_groups(history, positions, sort_key)
             .repartitionByRange(files, "sort_position", "contract_id", "orderid")

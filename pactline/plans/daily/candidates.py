@@ -7,7 +7,7 @@ Contracts compete on its ``load_day``, which is earlier if the snapshot was take
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import all_of, first_match, holds, named
+from pactline.functions.columns import first_match, holds, named
 from pactline.functions.contracts import (
     contract_number,
     effective_end_text,
@@ -17,10 +17,17 @@ from pactline.functions.contracts import (
 )
 from pactline.functions.dates import lenient_date
 from pactline.functions.text import is_blank
-from pactline.operators.joins import join_groups, with_group_aggregates, with_match_flag
 from pactline.operators.ordered import DenseRank, has_large_group, with_window_values
-from pactline.operators.ranking import top_ranked
-from pactline.plans.daily.partners import on_partner_days, partner_days
+from pactline.operators.packed import (
+    greatest_by_day,
+    join_by_day,
+    merge_days,
+    pack_days,
+    shift_days,
+    unpack_days,
+    with_day_flag,
+)
+from pactline.plans.daily.partners import partner_days
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.checks import require_readable_dates
 from pactline.sources.crm import Crm, Source, open_crm
@@ -28,8 +35,6 @@ from pactline.sources.overrides import MAX_END, with_override
 from pactline.sources.schemas import CONTRACT_HISTORY
 from pactline.sources.scratch import materialize
 
-_COMPETITION = ["accountid", "load_day"]
-
 
 def latest_open_end(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per started contract and snapshot day, the latest end of its account's like contracts.
@@ -37,8 +42,9 @@ def latest_open_end(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
     Those are the started contracts of the same status. Ends compare as text, and a blank end is
     an open one. A contract that starts later or was backfilled cannot push out a running one.
     """
-    ends = _latest_ends(open_crm(spark, source), rules)
-    return ends.withColumnsRenamed({"id": "contract_id", "enddate": "max_end_dt"}).distinct()
+    crm = open_crm(spark, source)
+    ends = unpack_days(_latest_ends(_versions(crm, rules), crm, rules))
+    return ends.select(*named(contract_id="id", snapshot_day="snapshot_day", max_end_dt="enddate"))
 
 
 def current_contract_candidates(
@@ -49,18 +55,21 @@ def current_contract_candidates(
     ``daily_exclusion_reasons`` names the tests that a snapshot must pass to be listed.
     """
     crm = open_crm(spark, source)
-    candidates = _candidates(crm, rules).select(
-        "id", "accountid", "snapshot_day", "load_day", "status", _number().alias("number")
+    versions = _versions(crm, rules)
+    listed = merge_days(
+        _candidates(versions, crm, rules), "id", "accountid", "status", *_entry_columns()
     )
     highest_first = F.desc_nulls_first("number")
     ranked = with_window_values(
-        candidates.distinct(),
-        _COMPETITION,
+        unpack_days(listed).withColumn("load_day", F.date_sub("snapshot_day", "days_stale")),
+        ["accountid", "load_day"],
         [highest_first, "id", "snapshot_day", "status"],
-        has_large_group(crm.contract_history, _COMPETITION),
+        has_large_group(versions, ["accountid"]),
         contract_rank=DenseRank("number", highest_first),
     )
-    return ranked.drop("number").withColumnRenamed("id", "contract_id")
+    return ranked.select(
+        *named(contract_id="id"), "accountid", "snapshot_day", "load_day", "status", "contract_rank"
+    )
 
 
 def daily_exclusion_reasons(
@@ -78,8 +87,14 @@ def daily_exclusion_reasons(
     Snapshots that pass them all are ``current`` or, with a lower number, ``outranked``.
     """
     crm = open_crm(spark, source)
-    snapshots = with_match_flag(crm.contract_history, partner_days(crm, rules), "is_partner")
-    snapshots = with_match_flag(snapshots, _latest_ends(crm, rules), "ends_last")
+    versions = _versions(crm, rules)
+    snapshots = crm.contract_history.withColumns(_entry_columns())
+    snapshots = with_day_flag(snapshots, _packed_partners(crm, rules), "is_partner")
+    snapshots = with_day_flag(snapshots, _latest_ends(versions, crm, rules), "ends_last")
+    winners = _winners(_candidates(versions, crm, rules))
+    snapshots = with_day_flag(
+        snapshots, merge_days(winners, "accountid", *_entry_columns()), "is_current"
+    )
     own = _own_tests(rules)
     tests = {
         "sub_status": own["sub_status"],
@@ -88,39 +103,25 @@ def daily_exclusion_reasons(
         "not_partner": F.col("is_partner"),
         "status_or_grace": own["status_or_grace"],
         "not_latest_end": is_blank("enddate") | F.col("ends_last"),
+        "outranked": F.col("is_current"),
     }
-    failure = first_match([(~holds(test), name) for name, test in tests.items()], None)
-    # Of two standings the greater wins, and a missing number beats any other.
-    standing = F.struct(*named(missing=_number().isNull(), number=_number()))
-    verdict = named(failure=failure, standing=standing)
-    judged = materialize(snapshots.select("id", "snapshot_day", *_COMPETITION, *verdict))
-    passed = judged.where(F.col("failure").isNull())
-    best = passed.groupBy(*_COMPETITION).agg(F.max("standing").alias("best"))
-    placing = F.when(F.col("standing") == F.col("best"), "current").otherwise("outranked")
-    contracts = (
-        join_groups(judged, best, _COMPETITION, "left")
-        .groupBy("snapshot_day", F.coalesce("failure", placing).alias("outcome"), "id")
-        .count()
-    )
-    return contracts.groupBy("snapshot_day", "outcome").agg(
-        *named(row_count=F.sum("count"), contract_count=F.count("*"))
+    outcome = first_match([(~holds(test), name) for name, test in tests.items()], "current")
+    return snapshots.groupBy("snapshot_day", outcome.alias("outcome")).agg(
+        *named(row_count=F.count("*"), contract_count=F.count_distinct("id"))
     )
 
 
-def current_snapshots(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
-    """The winning snapshots: ``id``, ``accountid``, ``snapshot_day`` and the ``columns`` asked for.
+def current_contracts(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
+    """The winning snapshots, packed by day. A contract may win a day in more than one version.
 
-    Copies are merged first. They would all tie, and so all be sent to the task that ranks them.
+    They hold ``id``, ``accountid``, ``status`` and ``enddate``, and any further ``columns``.
     """
-    candidates = _candidates(crm, rules).select(
-        "id", "snapshot_day", *_COMPETITION, _number().alias("number"), *columns
-    )
-    winners = top_ranked(candidates.distinct(), _COMPETITION, F.desc_nulls_first("number"))
-    return winners.drop("number", "load_day")
+    return _winners(_candidates(_versions(crm, rules, *columns), crm, rules))
 
 
-def _number() -> Column:
-    return contract_number("name")
+def _entry_columns() -> dict[str, Column]:
+    """What a snapshot competes with, and how many days before its snapshot day it does so."""
+    return {"number": contract_number("name"), "days_stale": F.datediff("snapshot_day", "load_day")}
 
 
 def _own_tests(rules: Rules) -> dict[str, Column]:
@@ -135,30 +136,50 @@ def _own_tests(rules: Rules) -> dict[str, Column]:
     }
 
 
-def _candidates(crm: Crm, rules: Rules) -> DataFrame:
+def _versions(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
+    """The contract history, tested and packed in a single scan, with any further columns."""
     if rules.strict_dates:
         texts = {name: name for name in CONTRACT_HISTORY.date_texts}
         require_readable_dates(crm.contract_history, "id", texts)
-    eligible = crm.contract_history.where(all_of(_own_tests(rules).values()))
-    ends = _latest_ends(crm, rules)
-    compared = on_partner_days(eligible, crm, rules).join(
-        ends.withColumn("ends_last", F.lit(True)), ends.columns, "left"
+    own = _own_tests(rules)
+    derived = named(
+        **_entry_columns(),
+        has_started=lenient_date("startdate") <= F.col("load_day"),
+        is_eligible=own["test_account"] & own["status_or_grace"],
     )
-    return compared.where(is_blank("enddate") | F.col("ends_last"))
+    kept = dict.fromkeys(["id", "accountid", "status", "enddate", *columns])
+    relevant = crm.contract_history.where(own["sub_status"] & own["created_date"])
+    return materialize(pack_days(relevant.select("snapshot_day", *kept, *derived)))
 
 
-def _latest_ends(crm: Crm, rules: Rules) -> DataFrame:
-    """The ``enddate`` that contract ``id`` must have on ``snapshot_day`` to end last."""
-    own = _own_tests(rules)
-    has_started = lenient_date("startdate") <= F.col("load_day")
-    started = crm.contract_history.where(own["sub_status"] & own["created_date"] & has_started)
-    alike = ["accountid", "status", "snapshot_day"]
-    # Spark would infer this filter for one of the two uses of the terms, and then scan for each.
-    keyed = started.where(F.col("id").isNotNull() & F.col("snapshot_day").isNotNull())
-    terms = keyed.select("id", *alike, "enddate").distinct()
+def _candidates(versions: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
+    """The versions on those days on which they pass all tests."""
+    eligible, is_open = versions.where("is_eligible"), is_blank("enddate")
+    ends = _latest_ends(versions, crm, rules)
+    ending_last = join_by_day(eligible.where(~is_open), ends, ["id", "enddate"])
+    passed = eligible.where(is_open).unionByName(ending_last)
+    return join_by_day(passed, _packed_partners(crm, rules), ["accountid"])
+
+
+def _winners(candidates: DataFrame) -> DataFrame:
+    """The candidates with the highest number of their load day. A missing number beats all."""
+    standing = F.struct(*named(missing=F.col("number").isNull(), number="number"))
+    by_load_day = shift_days(candidates.withColumn("standing", standing), -F.col("days_stale"))
+    best = greatest_by_day(by_load_day, ["accountid"], "standing")
+    winners = join_by_day(by_load_day, best, ["accountid", "standing"])
+    return shift_days(winners.drop("standing"), F.col("days_stale"))
+
+
+def _latest_ends(versions: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
+    """The ``enddate`` that contract ``id`` must have in order to end last, packed by day."""
+    started = with_override(versions.where("has_started"), crm.overrides, MAX_END, "accountid")
     dated_end = F.coalesce(F.col(MAX_END.column).cast("string"), "enddate")
     end = F.when(is_blank("enddate"), rules.open_end.isoformat()).otherwise(dated_end)
-    compared = with_group_aggregates(
-        with_override(terms, crm.overrides, MAX_END, "accountid"), alike, latest=F.max(end)
-    )
-    return compared.select("id", "snapshot_day", F.col("latest").alias("enddate"))
+    alike = ["accountid", "status"]
+    latest = greatest_by_day(started.withColumn("latest", end), alike, "latest")
+    compared = join_by_day(versions.where("has_started"), latest, alike)
+    return merge_days(compared, "id", F.col("latest").alias("enddate"))
+
+
+def _packed_partners(crm: Crm, rules: Rules) -> DataFrame:
+    return pack_days(partner_days(crm, rules))

@@ -7,23 +7,29 @@ the joins with owners and first orders, which never add or remove an account.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pactline.functions.accounts import is_partner
 from pactline.functions.columns import named, sum_if, zero_if_null
 from pactline.functions.contracts import is_active
 from pactline.functions.dates import is_month_end
 from pactline.functions.text import filled_or, label_blank
 from pactline.operators.calendar import with_calendar_position
 from pactline.operators.multisets import union_padded
-from pactline.plans.daily.candidates import current_snapshots
+from pactline.operators.packed import (
+    greatest_by_day,
+    join_by_day,
+    merge_days,
+    pack_days,
+    unpack_days,
+)
+from pactline.plans.daily.candidates import current_contracts
 from pactline.plans.daily.load_days import LoadDays
-from pactline.plans.daily.partners import ACCOUNT_DAY, on_partner_days
+from pactline.plans.daily.partners import ACCOUNT_DAY, on_partner_days, partner_snapshots
 from pactline.plans.daily.pending import pending_snapshots
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Source, on_days, open_crm, snapshot_days
 from pactline.sources.scratch import materialize
 
-# An account counts under the best standing that it has on a day.
-_ACTIVE, _IN_GRACE, _PENDING = range(3)
+# An account counts under the highest standing that it has on a day.
+_PENDING, _IN_GRACE, _ACTIVE = range(3)
 
 
 def active_partners_daily(
@@ -31,30 +37,22 @@ def active_partners_daily(
 ) -> DataFrame:
     """Partners per day, region and billing type: active, else in grace, else pending."""
     crm = open_crm(spark, source)
-    contracts = current_snapshots(crm, rules, "status", "mspbillingtype").select(
-        *ACCOUNT_DAY,
-        F.col("mspbillingtype").alias("own_billing_type"),
-        F.when(is_active(rules), _ACTIVE).otherwise(_IN_GRACE).alias("standing"),
+    contracts = current_contracts(crm, rules, "mspbillingtype").withColumn(
+        "standing", F.when(is_active(rules), _ACTIVE).otherwise(_IN_GRACE)
     )
     orders = pending_snapshots(crm, rules).select(
-        *ACCOUNT_DAY, *named(own_billing_type="msp_billing_type", standing=F.lit(_PENDING))
-    )
-    partners = crm.account_history.where(is_partner(rules)).select(
-        F.col("id").alias("accountid"), "snapshot_day", "geo", "mspbillingtype"
+        "id", *ACCOUNT_DAY, *named(mspbillingtype="msp_billing_type", standing=F.lit(_PENDING))
     )
+    partners = partner_snapshots(crm, rules).select(*ACCOUNT_DAY, "geo", "account_billing_type")
     segment = {
-        "cds_insert_date": "snapshot_day",
         "geo": label_blank("geo"),
-        "billing_type": label_blank(filled_or("own_billing_type", "mspbillingtype")),
+        "billing_type": label_blank(filled_or("mspbillingtype", "account_billing_type")),
     }
-    accounts = (
-        contracts.unionByName(orders)
-        .join(partners.distinct(), ACCOUNT_DAY)
-        .groupBy(*named(**segment), "accountid")
-        .agg(F.min("standing").alias("standing"))
-    )
+    entries = union_padded([contracts, pack_days(orders)])
+    segmented = join_by_day(entries, pack_days(partners), ["accountid"]).withColumns(segment)
+    accounts = unpack_days(greatest_by_day(segmented, ["accountid", *segment], "standing"))
     counts = {"active_accounts": _ACTIVE, "grace_accounts": _IN_GRACE, "pending_accounts": _PENDING}
-    return accounts.groupBy(*segment).agg(
+    return accounts.groupBy(*named(cds_insert_date="snapshot_day"), *segment).agg(
         *(F.count_if(F.col("standing") == value).alias(name) for name, value in counts.items())
     )
 
@@ -71,7 +69,7 @@ def partner_base_rollforward(
     month_ends = snapshot_days(snapshots.where(is_month_end("snapshot_day")))
     at_month_ends = crm.on_days(month_ends)
     with_rivals = crm.on_days(LoadDays.of(crm.contract_history).with_rivals(month_ends))
-    contracts = on_days(current_snapshots(with_rivals, rules), month_ends)
+    contracts = on_days(unpack_days(current_contracts(with_rivals, rules)), month_ends)
     orders = on_partner_days(pending_snapshots(at_month_ends, rules), at_month_ends, rules)
     base = union_padded([contracts, orders]).select("accountid", *named(month_end="snapshot_day"))
 
@@ -110,13 +108,12 @@ def current_contract_spells(
 
     A day on which nobody has a current contract, such as one without a load, breaks no spell.
     """
-    current = materialize(current_snapshots(open_crm(spark, source), rules))
+    contracts = current_contracts(open_crm(spark, source), rules)
+    current = unpack_days(materialize(merge_days(contracts, "accountid", "id")))
     days = with_calendar_position(current, current, "snapshot_day")
     pair = named(sf_account_id="accountid", contract_id="id")
-    own_number = F.dense_rank().over(Window.partitionBy("accountid", "id").orderBy("snapshot_day"))
+    own_number = F.row_number().over(Window.partitionBy("accountid", "id").orderBy("snapshot_day"))
     # The number of days that a contract has missed so far is the same throughout a spell.
     spells = days.withColumn("missed", F.col("day_number") - own_number).groupBy(*pair, "missed")
-    length = (F.max("day_number") - F.min("day_number") + 1).cast("long")
-    return spells.agg(
-        *named(first_day=F.min("snapshot_day"), last_day=F.max("snapshot_day"), day_count=length)
-    ).drop("missed")
+    bounds = named(first_day=F.min("snapshot_day"), last_day=F.max("snapshot_day"))
+    return spells.agg(*bounds, F.count("*").alias("day_count")).drop("missed")

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 from pactline.functions.columns import named
 from pactline.functions.dates import is_month_end_or_running, lenient_date
 from pactline.functions.text import filled_or
-from pactline.operators.multisets import repeat_rows, union_padded
-from pactline.plans.daily.candidates import current_snapshots
+from pactline.operators.multisets import union_padded
+from pactline.operators.packed import (
+    join_by_day,
+    left_join_by_day,
+    merge_days,
+    pack_days,
+    unpack_days,
+)
+from pactline.plans.daily.candidates import current_contracts
 from pactline.plans.daily.load_days import LoadDays
-from pactline.plans.daily.partners import ACCOUNT_DAY, partner_details
+from pactline.plans.daily.partners import ACCOUNT_DAY, owner_snapshots, partner_snapshots
 from pactline.plans.daily.pending import pending_snapshots
 from pactline.plans.orders import with_first_orders
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.sources.crm import Crm, Source, on_days, open_crm, snapshot_days
+from pactline.sources.crm import Crm, Source, open_crm, snapshot_days
 
 # Despite its name, this column holds the snapshot day and not the load day.
 HISTORY_DAY = "cds_insert_date"
@@ -67,8 +74,7 @@ def current_contract_daily(
     orders, conflicting snapshots and differing load days give more.
     """
     crm = open_crm(spark, source)
-    contracts = _with_partners(_current_contracts(crm, rules), crm, rules)
-    return contracts.select(*HISTORY_COLUMNS).distinct()
+    return _contract_rows(crm, crm, rules)
 
 
 def pending_orders_daily(
@@ -79,9 +85,22 @@ def pending_orders_daily(
     Repeated snapshots of the order, its deal, its account or the owner each repeat the row.
     """
     crm = open_crm(spark, source)
-    orders = _with_partners(_pending_orders(crm, rules), crm, rules)
+    orders = (
+        pending_snapshots(crm, rules)
+        .join(partner_snapshots(crm, rules), ACCOUNT_DAY)
+        .join(owner_snapshots(crm), ["ownerid", "snapshot_day"], "left")
+    )
+    reported = named(
+        cds_insert_date="snapshot_day",
+        sf_account_id="accountid",
+        latest_contract_start_date="effective_date",
+        paymentmethod="payment_method",
+        paymentterms="sbqq__paymentterm",
+        mspbillingtype1=filled_or("msp_billing_type", "account_billing_type"),
+        orderid="id",
+    )
     columns = [name for name in HISTORY_COLUMNS if name not in _CONTRACT_ONLY_COLUMNS]
-    return repeat_rows(orders, F.col("partner_copies")).select(columns)
+    return orders.select("*", *reported).select(columns)
 
 
 def daily_contract_history(
@@ -89,7 +108,7 @@ def daily_contract_history(
 ) -> DataFrame:
     """The rows of ``current_contract_daily`` together with those of ``pending_orders_daily``."""
     crm = open_crm(spark, source)
-    return _history(_current_contracts(crm, rules), crm, rules)
+    return _history(crm, crm, rules)
 
 
 def month_end_contract_history(
@@ -110,57 +129,36 @@ def history_of_days(
     crm: Crm, rules: Rules, days: Collection[date], load_days: LoadDays
 ) -> DataFrame:
     """Some days of the daily contract history, reading only the snapshots that bear on them."""
-    contracts = _current_contracts(crm.on_days(load_days.with_rivals(days)), rules)
-    return _history(on_days(contracts, days), crm.on_days(days), rules)
-
-
-def _history(contracts: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
-    """Both kinds of row share one join with the account history, which is nearly as large."""
-    rows = _with_partners(union_padded([contracts, _pending_orders(crm, rules)]), crm, rules)
-    counted = rows.groupBy(*HISTORY_COLUMNS).agg(F.sum("partner_copies").alias("copies"))
-    times = F.when(F.col("contract_id").isNull(), F.col("copies")).otherwise(1)
-    return repeat_rows(counted, times).drop("copies")
-
-
-def _current_contracts(crm: Crm, rules: Rules) -> DataFrame:
-    copied = ["status", "createddate", "currencyisocode", "paymentmethod", "paymentterms"]
-    reshaped = ["name", "mspbillingtype", "startdate", "enddate", "date_of_cancellation"]
-    contracts = current_snapshots(crm, rules, *copied, *reshaped).select(
-        *ACCOUNT_DAY,
-        *copied,
-        *named(
-            contract_id="id",
-            contract_name="name",
-            own_billing_type="mspbillingtype",
-            latest_contract_start_date=lenient_date("startdate"),
-            latest_contract_end_date=lenient_date("enddate"),
-            date_of_cancellation=lenient_date("date_of_cancellation"),
-        ),
-    )
-    return with_first_orders(contracts, crm, rules)
-
-
-def _pending_orders(crm: Crm, rules: Rules) -> DataFrame:
-    return pending_snapshots(crm, rules).select(
-        *ACCOUNT_DAY,
-        "currencyisocode",
-        *named(
-            orderid="id",
-            latest_contract_start_date="effective_date",
-            paymentmethod="payment_method",
-            paymentterms="sbqq__paymentterm",
-            own_billing_type="msp_billing_type",
-        ),
-    )
+    return _history(crm.on_days(load_days.with_rivals(days)), crm.on_days(days), rules)
 
 
-def _with_partners(rows: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
-    return rows.join(partner_details(crm, rules), ACCOUNT_DAY).select(
-        "*",
-        *named(
-            cds_insert_date="snapshot_day",
-            sf_account_id="accountid",
-            mspbillingtype1=filled_or("own_billing_type", "account_billing_type"),
-            contract_rank=F.lit(1).cast("long"),
-        ),
+def _history(competing: Crm, wanted: Crm, rules: Rules) -> DataFrame:
+    orders = pending_orders_daily(wanted.spark, wanted, rules).withColumn("contract_rank", F.lit(1))
+    return union_padded([_contract_rows(competing, wanted, rules), orders])
+
+
+def _contract_rows(competing: Crm, wanted: Crm, rules: Rules) -> DataFrame:
+    """The winners among the ``competing`` snapshots, on the days that are in ``wanted``.
+
+    Everything is joined while it is packed. Only the finished rows are expanded into days.
+    """
+    copied = ["createddate", "currencyisocode", "paymentmethod", "paymentterms"]
+    reshaped = ["name", "mspbillingtype", "startdate", "date_of_cancellation"]
+    contracts = current_contracts(competing, rules, *copied, *reshaped)
+    partners = left_join_by_day(
+        pack_days(partner_snapshots(wanted, rules)), pack_days(owner_snapshots(wanted)), ["ownerid"]
+    )
+    described = join_by_day(contracts, partners, ["accountid"]).withColumns(
+        {
+            "contract_id": F.col("id"),
+            "sf_account_id": F.col("accountid"),
+            "contract_name": F.col("name"),
+            "latest_contract_start_date": lenient_date("startdate"),
+            "latest_contract_end_date": lenient_date("enddate"),
+            "date_of_cancellation": lenient_date("date_of_cancellation"),
+            "mspbillingtype1": filled_or("mspbillingtype", "account_billing_type"),
+            "contract_rank": F.lit(1).cast("long"),
+        }
     )
+    rows = merge_days(with_first_orders(described, wanted, rules), *HISTORY_COLUMNS[1:])
+    return unpack_days(rows).withColumnRenamed("snapshot_day", HISTORY_DAY).select(*HISTORY_COLUMNS)

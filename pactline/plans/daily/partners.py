@@ -1,7 +1,6 @@
 """Partner accounts and their owners as they were on each snapshot day."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pactline.functions.accounts import is_partner
 from pactline.functions.columns import named
@@ -14,8 +13,7 @@ ACCOUNT_DAY = ["accountid", "snapshot_day"]
 
 def partner_days(crm: Crm, rules: Rules) -> DataFrame:
     """The ``accountid`` and ``snapshot_day`` of every snapshot that shows a partner."""
-    partners = crm.account_history.where(is_partner(rules))
-    return partners.select(F.col("id").alias("accountid"), "snapshot_day")
+    return partner_snapshots(crm, rules).select(ACCOUNT_DAY)
 
 
 def on_partner_days(snapshots: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
@@ -23,17 +21,11 @@ def on_partner_days(snapshots: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
     return keep_matching(snapshots, partner_days(crm, rules))
 
 
-def partner_details(crm: Crm, rules: Rules) -> DataFrame:
-    """Every snapshot of a partner account, with its owner's name on that day.
-
-    Repeated snapshots of the owner, who may own a great many accounts, don't repeat the row.
-    ``partner_copies`` counts them instead.
-    """
-    owners = crm.user_history.groupBy(*named(ownerid="id", owner_name="name"), "snapshot_day")
-    accounts = crm.account_history.where(is_partner(rules))
-    return accounts.join(owners.count(), ["ownerid", "snapshot_day"], "left").select(
+def partner_snapshots(crm: Crm, rules: Rules) -> DataFrame:
+    """Every snapshot that shows a partner, with its columns named as in the daily history."""
+    return crm.account_history.where(is_partner(rules)).select(
         "snapshot_day",
-        "owner_name",
+        "ownerid",
         "geo",
         "partner_consultant",
         "partner_consultant_assigned_date",
@@ -46,6 +38,10 @@ def partner_details(crm: Crm, rules: Rules) -> DataFrame:
             parent_nebula_account_id="nebula_account_id",
             account_billing_type="mspbillingtype",
             partner_tier="partner_tier1",
-            partner_copies=F.coalesce("count", F.lit(1)),
         ),
     )
+
+
+def owner_snapshots(crm: Crm) -> DataFrame:
+    """Every snapshot of a user, as the ``owner_name`` that goes with an ``ownerid``."""
+    return crm.user_history.select("snapshot_day", *named(ownerid="id", owner_name="name"))

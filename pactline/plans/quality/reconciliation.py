@@ -10,9 +10,10 @@ from pactline.functions.net_new import NetNewRule
 from pactline.operators.calendar import each_day
 from pactline.operators.intervals import join_nearest_day, merge_intervals
 from pactline.operators.joins import join_groups
+from pactline.operators.packed import unpack_days
 from pactline.operators.ranking import top_ranked
 from pactline.plans.accounts.duplicates import duplicate_account_groups
-from pactline.plans.daily.candidates import current_snapshots
+from pactline.plans.daily.candidates import current_contracts
 from pactline.plans.daily.partners import ACCOUNT_DAY
 from pactline.plans.lifecycle.coverage import partner_terms
 from pactline.plans.net_new.report import churned_contracts, net_new_flags
@@ -34,7 +35,7 @@ def churned_but_still_active(
     days_after = each_day(
         churned, F.date_add(end, 1), F.date_add(end, rules.return_gap_days - 1), "snapshot_day"
     ).withColumn("accountid", F.col("sf_account_id"))
-    active = current_snapshots(crm, rules, "status").where(is_active(rules))
+    active = unpack_days(current_contracts(crm, rules).where(is_active(rules)))
     # Of two ids one is not the churned contract itself, so further tied ones need not be joined.
     witnesses = top_ranked(active, ACCOUNT_DAY, "id", ranks=2)
     evidence = days_after.join(witnesses, ACCOUNT_DAY).where(F.col("id") != F.col("contract_id"))

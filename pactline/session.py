@@ -36,3 +36,8 @@ def build_session(
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given; larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a large table."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

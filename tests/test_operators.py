@@ -12,7 +12,7 @@ from pactline.operators.components import connected_components, link_by_key
 from pactline.operators.hierarchy import find_roots, sum_over_descendants
 from pactline.operators.intervals import join_nearest_day, merge_intervals, with_overlap_count
 from pactline.operators.joins import drop_matching, keep_matching, with_group_aggregates
-from pactline.operators.multisets import repeat_rows, row_differences
+from pactline.operators.multisets import row_differences
 from pactline.operators.ordered import (
     DenseRank,
     MaxBefore,
@@ -90,12 +90,6 @@ def test_group_joins_match_null_with_null_and_never_multiply(spark):
     assert bag(totals) == bag([(1, 3), (2, 3), (3, 3), (4, 4)])
 
 
-def test_rows_repeat_across_the_array_size(spark):
-    times = [1, 9_999, 10_000, 10_001, 25_000]
-    rows = spark.createDataFrame([(n,) for n in times], "times long")
-    assert bag(repeat_rows(rows, F.col("times")).groupBy("times").count()) == bag(zip(times, times))
-
-
 def test_row_differences_count_copies(spark):
     def table(*values):
         return spark.createDataFrame([(value,) for value in values], "value string")
