@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from pactline import jobs, models, plans, streaming
+from pactline.jobs.landing import with_landed_history
 from pactline.jobs.updates import update_daily_history
 from pactline.rules import DEFAULT_RULES
 from pactline.session import build_session
@@ -61,6 +62,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
     crm = Crm.from_folder(spark, options.source)
+    if options.landing:
+        crm = with_landed_history(crm, options.landing)
     update_daily_history(crm, options.days, options.output, options.delivery, options.rules)
 
 
@@ -108,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     deliver = command("deliver", "update the stored daily history for new or late snapshot days")
     deliver.add_argument("delivery", help="a name of its own; a known name is skipped")
     deliver.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY")
+    deliver.add_argument("--landing", help="read the history from this output of land_snapshots")
     deliver.set_defaults(action=_deliver)
 
     stream = command("stream", "keep a table up to date as snapshot files arrive")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import ColumnOrName, holds, zero_if_null
+from pactline.functions.columns import ColumnOrName, zero_if_null
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import before
@@ -31,13 +31,17 @@ def merge_days(packed: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return packed.groupBy(*columns, _BLOCK).agg(F.bit_or(_DAYS).alias(_DAYS))
 
 
-def unpack_days(packed: DataFrame) -> DataFrame:
-    """One row for each ``snapshot_day`` of a packed row. The rows are spread before they grow."""
+def unpack_days(packed: DataFrame, *spread_by: str) -> DataFrame:
+    """One row for each ``snapshot_day`` of a packed row.
+
+    The rows are spread over all tasks before they grow. If that is done by the keys of a window
+    that follows, the window needs no shuffle of its own.
+    """
+    spread = packed.repartition(shuffle_partitions(packed.sparkSession), *spread_by)
     offsets = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1)))
-    spread = packed.repartition(shuffle_partitions(packed.sparkSession))
-    day = F.date_from_unix_date(F.col(_BLOCK) * _BLOCK_LENGTH + F.col("_offset"))
     seen = spread.withColumn("_offset", offsets).where(F.bit_get(_DAYS, "_offset") == 1)
-    return seen.withColumn("snapshot_day", day).drop(_BLOCK, _DAYS, "_offset")
+    day = F.date_from_unix_date(F.col(_BLOCK) * _BLOCK_LENGTH + F.col("_offset"))
+    return seen.select(*_values(packed), day.alias("snapshot_day"))
 
 
 def join_by_day(packed: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,9 +75,12 @@ def greatest_by_day(packed: DataFrame, keys: Sequence[str], column: str) -> Data
     A group is first judged in parts, split by ``id``. At most one row per day survives in each
     part, so the final judgement is small however many records the group has.
     """
+    # Of equal values the one with most days goes first, which leaves the fewest rows. The order is
+    # total, so that a task that is run again gives the same rows.
+    order = [F.desc(column), F.bit_count(_DAYS).desc(), _DAYS]
 
     def unbeaten(rows: DataFrame, *part: Column) -> DataFrame:
-        greatest_first = Window.partitionBy(*keys, _BLOCK, *part).orderBy(F.desc(column))
+        greatest_first = Window.partitionBy(*keys, _BLOCK, *part).orderBy(*order)
         beaten_on = zero_if_null(F.bit_or(_DAYS).over(before(greatest_first)))
         return _only_on(rows, F.bitwise_not(beaten_on)).select(*keys, column, _BLOCK, _DAYS)
 
@@ -81,12 +88,13 @@ def greatest_by_day(packed: DataFrame, keys: Sequence[str], column: str) -> Data
     return unbeaten(unbeaten(packed, salt))
 
 
-def with_day_flag(snapshots: DataFrame, packed: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the packed row with the snapshot's values includes its day."""
-    in_blocks = snapshots.withColumn(_BLOCK, _own_block())
-    joined = _side_by_side(in_blocks, packed, _values(packed), "left")
-    is_included = holds(F.col("_other_days").bitwiseAND(_own_day()) != 0)
-    return joined.select(*snapshots.columns, is_included.alias(flag))
+def flag_by_day(packed: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Split each row into the days that its match among the distinct ``keys`` has, and the rest."""
+    joined = _side_by_side(packed, keys, _values(keys), "left")
+    halves = joined.withColumn(flag, F.explode(F.lit([True, False])))
+    matched = zero_if_null("_other_days")
+    days = F.when(F.col(flag), matched).otherwise(F.bitwise_not(matched))
+    return _only_on(halves, days).drop("_other_days")
 
 
 def _values(packed: DataFrame) -> list[str]:

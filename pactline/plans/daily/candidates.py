@@ -17,15 +17,16 @@ from pactline.functions.contracts import (
 )
 from pactline.functions.dates import lenient_date
 from pactline.functions.text import is_blank
+from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import DenseRank, has_large_group, with_window_values
 from pactline.operators.packed import (
+    flag_by_day,
     greatest_by_day,
     join_by_day,
     merge_days,
     pack_days,
     shift_days,
     unpack_days,
-    with_day_flag,
 )
 from pactline.plans.daily.partners import partner_days
 from pactline.rules import DEFAULT_RULES, Rules
@@ -87,27 +88,32 @@ def daily_exclusion_reasons(
     Snapshots that pass them all are ``current`` or, with a lower number, ``outranked``.
     """
     crm = open_crm(spark, source)
+    own = {f"passes_{name}": test for name, test in _own_tests(rules).items()}
+    snapshots = crm.contract_history.groupBy(
+        "id", "accountid", "enddate", "snapshot_day", *named(**_entry_columns(), **own)
+    )
     versions = _versions(crm, rules)
-    snapshots = crm.contract_history.withColumns(_entry_columns())
-    snapshots = with_day_flag(snapshots, _packed_partners(crm, rules), "is_partner")
-    snapshots = with_day_flag(snapshots, _latest_ends(versions, crm, rules), "ends_last")
     winners = _winners(_candidates(versions, crm, rules))
-    snapshots = with_day_flag(
-        snapshots, merge_days(winners, "accountid", *_entry_columns()), "is_current"
-    )
-    own = _own_tests(rules)
+    tested = flag_by_day(pack_days(snapshots.count()), _packed_partners(crm, rules), "is_partner")
+    tested = flag_by_day(tested, _latest_ends(versions, crm, rules), "ends_last")
+    tested = flag_by_day(tested, merge_days(winners, "accountid", *_entry_columns()), "wins")
     tests = {
-        "sub_status": own["sub_status"],
-        "test_account": own["test_account"],
-        "created_date": own["created_date"],
-        "not_partner": F.col("is_partner"),
-        "status_or_grace": own["status_or_grace"],
+        "sub_status": "passes_sub_status",
+        "test_account": "passes_test_account",
+        "created_date": "passes_created_date",
+        "not_partner": "is_partner",
+        "status_or_grace": "passes_status_or_grace",
         "not_latest_end": is_blank("enddate") | F.col("ends_last"),
-        "outranked": F.col("is_current"),
+        "outranked": "wins",
     }
     outcome = first_match([(~holds(test), name) for name, test in tests.items()], "current")
-    return snapshots.groupBy("snapshot_day", outcome.alias("outcome")).agg(
-        *named(row_count=F.count("*"), contract_count=F.count_distinct("id"))
+    judged = materialize(tested.withColumn("outcome", outcome))
+    rows = unpack_days(judged).withColumnRenamed("count", "rows")
+    contracts = unpack_days(merge_days(judged, "outcome", F.col("id").alias("contract")))
+    return (
+        union_padded([rows, contracts])
+        .groupBy("snapshot_day", "outcome")
+        .agg(*named(row_count=F.sum("rows"), contract_count=F.count("contract")))
     )
 
 

@@ -109,10 +109,10 @@ def current_contract_spells(
     A day on which nobody has a current contract, such as one without a load, breaks no spell.
     """
     contracts = current_contracts(open_crm(spark, source), rules)
-    current = unpack_days(materialize(merge_days(contracts, "accountid", "id")))
+    pair = {"sf_account_id": "accountid", "contract_id": "id"}
+    current = unpack_days(materialize(merge_days(contracts, *named(**pair))), *pair)
     days = with_calendar_position(current, current, "snapshot_day")
-    pair = named(sf_account_id="accountid", contract_id="id")
-    own_number = F.row_number().over(Window.partitionBy("accountid", "id").orderBy("snapshot_day"))
+    own_number = F.row_number().over(Window.partitionBy(*pair).orderBy("snapshot_day"))
     # The number of days that a contract has missed so far is the same throughout a spell.
     spells = days.withColumn("missed", F.col("day_number") - own_number).groupBy(*pair, "missed")
     bounds = named(first_day=F.min("snapshot_day"), last_day=F.max("snapshot_day"))

@@ -13,7 +13,8 @@ ACCOUNT_DAY = ["accountid", "snapshot_day"]
 
 def partner_days(crm: Crm, rules: Rules) -> DataFrame:
     """The ``accountid`` and ``snapshot_day`` of every snapshot that shows a partner."""
-    return partner_snapshots(crm, rules).select(ACCOUNT_DAY)
+    partners = crm.account_history.where(is_partner(rules))
+    return partners.select("id", "snapshot_day").toDF(*ACCOUNT_DAY)
 
 
 def on_partner_days(snapshots: DataFrame, crm: Crm, rules: Rules) -> DataFrame:

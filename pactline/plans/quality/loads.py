@@ -9,6 +9,7 @@ from pactline.operators.calendar import each_day, with_calendar_position
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import before
+from pactline.operators.packed import pack_days, unpack_days
 from pactline.operators.snapshots import record_timeline
 from pactline.sources.crm import Source, is_stale, open_crm
 from pactline.sources.schemas import HISTORY_TABLES
@@ -84,9 +85,8 @@ def account_snapshot_gaps(spark: SparkSession, source: Source) -> DataFrame:
     ``outage_days`` are those on which no account has a snapshot.
     """
     history = open_crm(spark, source).account_history
-    days = with_calendar_position(
-        history.select("id", "snapshot_day").distinct(), history, "snapshot_day"
-    )
+    seen = unpack_days(pack_days(history.select("id", "snapshot_day")), "id")
+    days = with_calendar_position(seen, history, "snapshot_day")
     timeline = record_timeline()
     last_seen = F.lag("snapshot_day").over(timeline)
     missed = days_between(last_seen, "snapshot_day") - 1

@@ -44,11 +44,8 @@ def is_stale() -> Column:
 
 
 def on_days(history: DataFrame, days: Collection[date]) -> DataFrame:
-    """The rows of some snapshot days.
-
-    They are asked for as runs of days. That prunes the folders of a table stored by day, and also
-    reaches the timestamp statistics of files that are not.
-    """
+    """The rows of some snapshot days. Of a table stored by day, only these days are read."""
+    # Asking for runs of days keeps the filter short even for years of them.
     days = set(days)
     firsts = sorted(day for day in days if day - _ONE_DAY not in days)
     lasts = sorted(day for day in days if day + _ONE_DAY not in days)

@@ -34,8 +34,8 @@ def stream_daily_history(
 ) -> StreamJob:
     """Publish the daily contract history as contract and order snapshots arrive.
 
-    A late snapshot can displace a published contract. All other tables come from ``source``; a
-    folder is opened anew for each batch, so it may go on growing too.
+    A late snapshot can displace a published contract. All other tables come from ``source``. A
+    folder is opened anew for each batch, and must hold a day's accounts, deals and users by then.
     """
     streams = {CONTRACT_HISTORY: contracts, ORDER_HISTORY: orders.where(is_waiting_order(rules))}
     history = StoredTable(contracts.sparkSession, output, HISTORY_DAY)

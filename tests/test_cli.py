@@ -21,10 +21,12 @@ def test_run_stores_a_report_under_changed_rules(spark, messy, tmp_path):
     assert max(days).calendar_day == date(2021, 1, 5)
 
 
-def test_deliver_restates_the_named_day(spark, messy, tmp_path):
-    where = ["--source", messy, "--output", str(tmp_path)]
+def test_deliver_restates_the_named_day_from_landed_history(spark, messy, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "history")
+    assert main(["run", "land_snapshots", "--source", messy, "--output", landing]) == 0
+    where = ["--source", messy, "--landing", landing, "--output", output]
     assert main(["deliver", "late", "2021-05-12", *where]) == 0
-    table = StoredTable(spark, str(tmp_path))
+    table = StoredTable(spark, output)
     assert (table.steps(), table.last_written_days()) == (["late"], {date(2021, 5, 12)})
 
 

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pactline.operators.packed import (
+    flag_by_day,
     greatest_by_day,
     join_by_day,
     left_join_by_day,
     pack_days,
     shift_days,
     unpack_days,
-    with_day_flag,
 )
 from tests.support.compare import bag
 
@@ -74,7 +74,8 @@ def test_each_group_has_one_greatest_value_per_day(snapshots):
     assert bag(found) == bag(expected.select(found.columns))
 
 
-def test_flags_keep_every_snapshot(snapshots, others):
+def test_flags_keep_every_day(snapshots, others):
     seen = {(key, day) for key, _, day in OTHERS}
-    flagged = with_day_flag(snapshots, pack_days(others.drop("other")), "is_seen")
-    assert bag(flagged) == bag((key, value, day, (key, day) in seen) for key, value, day in ROWS)
+    flagged = flag_by_day(pack_days(snapshots), pack_days(others.drop("other")), "is_seen")
+    expected = [(key, value, (key, day) in seen, day) for key, value, day in set(ROWS)]
+    assert bag(unpack_days(flagged)) == bag(expected)
