@@ -20,9 +20,9 @@ def join_groups(
 ) -> DataFrame:
     """Join rows to facts about their group. As in a grouping, a null key equals a null key.
 
-    This is also the join to use where ``groups`` has just been aggregated by ``keys`` and one key
-    may be hot. Adaptive execution only splits a hot key if both sides come straight from a
-    shuffle. A plain join would reuse the aggregate's partitioning and leave the key in one task.
+    This is also the join to use next to an aggregate by the same ``keys``, if one key may be hot.
+    A plain join would share its partitioning with that aggregate, and adaptive execution could
+    then not split the key. Null-safe keys are partitioned differently and get their own shuffle.
     """
     theirs = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
@@ -34,6 +34,11 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return join_groups(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys)
 
 
+def keep_known(rows: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The rows whose column ``key`` holds the ``id`` of one of the records."""
+    return join_groups(rows, records.select(F.col("id").alias(key)), [key], "left_semi")
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all its columns, null with null."""
     return join_groups(rows, keys.distinct(), keys.columns, "left_semi")

@@ -22,8 +22,8 @@ _BLOCK_LENGTH = 64
 
 def pack_days(snapshots: DataFrame) -> DataFrame:
     """The distinct rows apart from ``snapshot_day``, each with the days on which it occurs."""
-    single_days = snapshots.withColumns({_BLOCK: _own_block(), _DAYS: _own_day()})
-    return merge_days(single_days, *snapshots.drop("snapshot_day").columns)
+    own_day = {_BLOCK: _block_of("snapshot_day"), _DAYS: _bit_of("snapshot_day")}
+    return merge_days(snapshots.withColumns(own_day), *snapshots.drop("snapshot_day").columns)
 
 
 def merge_days(packed: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -40,8 +40,26 @@ def unpack_days(packed: DataFrame, *spread_by: str) -> DataFrame:
     spread = packed.repartition(shuffle_partitions(packed.sparkSession), *spread_by)
     offsets = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1)))
     seen = spread.withColumn("_offset", offsets).where(F.bit_get(_DAYS, "_offset") == 1)
-    day = F.date_from_unix_date(F.col(_BLOCK) * _BLOCK_LENGTH + F.col("_offset"))
-    return seen.select(*_values(packed), day.alias("snapshot_day"))
+    return seen.select(*_values(packed), _day_at(F.col("_offset")))
+
+
+def first_days(packed: DataFrame) -> DataFrame:
+    """Like ``unpack_days``, but with only the earliest day of each packed row."""
+    offset = F.instr(F.reverse(F.bin(_DAYS)), "1") - 1
+    return packed.select(*_values(packed), _day_at(offset))
+
+
+def lookup_on_day(rows: DataFrame, packed: DataFrame, key: str, day: str) -> DataFrame:
+    """Add the values that record ``key`` had on exactly ``day``, or nulls if it had none.
+
+    ``packed`` names the record as ``id``. Conflicting versions of that day give a row each.
+    """
+    is_match = [
+        F.col(key) == F.col("id"),
+        _block_of(day) == F.col(_BLOCK),
+        F.col(_DAYS).bitwiseAND(_bit_of(day)) != 0,
+    ]
+    return rows.join(packed, is_match, "left").drop("id", _BLOCK, _DAYS)
 
 
 def join_by_day(packed: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,15 +123,19 @@ def _whole_blocks(days: Column) -> Column:
     return F.floor(days / _BLOCK_LENGTH).cast("int")
 
 
-def _own_block() -> Column:
-    return _whole_blocks(F.unix_date("snapshot_day"))
+def _block_of(day: str) -> Column:
+    return _whole_blocks(F.unix_date(day))
 
 
-def _own_day() -> Column:
-    offset = F.pmod(F.unix_date("snapshot_day"), _BLOCK_LENGTH)
+def _bit_of(day: str) -> Column:
+    offset = F.pmod(F.unix_date(day), _BLOCK_LENGTH)
     return F.call_function("shiftleft", F.lit(1).cast("long"), offset)
 
 
+def _day_at(offset: Column) -> Column:
+    return F.date_from_unix_date(F.col(_BLOCK) * _BLOCK_LENGTH + offset).alias("snapshot_day")
+
+
 def _side_by_side(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return join_groups(rows, other.withColumnRenamed(_DAYS, "_other_days"), [*keys, _BLOCK], how)
 

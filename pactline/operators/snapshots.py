@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import ColumnOrName, all_of, named
+from pactline.functions.columns import all_of
 from pactline.functions.text import is_filled
-from pactline.operators.joins import join_groups, keep_matching
 from pactline.operators.ranking import greatest_row, top_ranked
 from pactline.sources.schemas import SNAPSHOT_TS
 
@@ -55,22 +54,3 @@ def first_filled(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     filled = history.where(all_of(map(is_filled, columns)))
     first_seen = filled.groupBy("id", *columns).agg(F.min("snapshot_day").alias("first_day"))
     return top_ranked(first_seen, ["id"], "first_day")
-
-
-def lookup_on_day(
-    rows: DataFrame,
-    history: DataFrame,
-    key: str,
-    day: str,
-    history_day: str = "snapshot_day",
-    /,
-    **columns: ColumnOrName,
-) -> DataFrame:
-    """Add ``columns`` from the snapshots of record ``key`` on exactly ``day``; nulls without any.
-
-    Repeated snapshots count once and conflicting ones give a row each. The history is cut down to
-    the days asked for before anything else. That reads ``rows`` twice, so they should be stored.
-    """
-    snapshots = history.select(*named(**{key: "id", day: history_day}, **columns))
-    wanted = keep_matching(snapshots, rows.select(key, day))
-    return join_groups(rows, wanted.distinct(), [key, day], "left")

@@ -11,6 +11,8 @@ from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Crm, Source, open_crm
 from pactline.sources.overrides import STRATEGIC_PARENT, with_override
 
+TYPE_AND_TIER = ("msp_type", "dynamicusage_tier")
+
 
 def first_filled_account_type(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's type and usage tier on the first snapshot day on which both were filled.
@@ -19,8 +21,7 @@ def first_filled_account_type(spark: SparkSession, source: Source) -> DataFrame:
     If that day's snapshots disagree, each version gets a row.
     """
     history = open_crm(spark, source).account_history
-    first = first_filled(history, ["msp_type", "dynamicusage_tier"])
-    return first.withColumnRenamed("id", "account_id")
+    return first_filled(history, TYPE_AND_TIER).withColumnRenamed("id", "account_id")
 
 
 def account_class(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

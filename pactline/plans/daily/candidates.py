@@ -31,7 +31,7 @@ from pactline.operators.packed import (
 from pactline.plans.daily.partners import partner_days
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.checks import require_readable_dates
-from pactline.sources.crm import Crm, Source, open_crm
+from pactline.sources.crm import Crm, Source, days_stale, open_crm
 from pactline.sources.overrides import MAX_END, with_override
 from pactline.sources.schemas import CONTRACT_HISTORY
 from pactline.sources.scratch import materialize
@@ -127,7 +127,7 @@ def current_contracts(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
 
 def _entry_columns() -> dict[str, Column]:
     """What a snapshot competes with, and how many days before its snapshot day it does so."""
-    return {"number": contract_number("name"), "days_stale": F.datediff("snapshot_day", "load_day")}
+    return {"number": contract_number("name"), "days_stale": days_stale()}
 
 
 def _own_tests(rules: Rules) -> dict[str, Column]:

@@ -9,7 +9,7 @@ from pactline.functions.contracts import effective_end_text
 from pactline.functions.dates import days_between, lenient_date, month_start, months_apart
 from pactline.operators.calendar import each_day
 from pactline.operators.intervals import interval_edges, merge_intervals
-from pactline.operators.joins import lookup
+from pactline.operators.joins import keep_known
 from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import before
 from pactline.rules import DEFAULT_RULES, Rules
@@ -111,7 +111,7 @@ def partner_terms(crm: Crm, rules: Rules) -> DataFrame:
     start, end = F.col("start_date"), F.col("agreed_end")
     is_signed = F.col("status").isin(*rules.signed_statuses)
     begun = contracts.where(is_signed & (start <= as_of) & (F.col("is_open") | (start <= end)))
-    terms = lookup(begun, crm.accounts.where(is_real_partner(rules)), "accountid", "inner")
+    terms = keep_known(begun, crm.accounts.where(is_real_partner(rules)), "accountid")
     return terms.select(
         "contract_id",
         "accountid",

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.functions.accounts import resolve_tier, resolve_type
+from pactline.functions.columns import named
 from pactline.functions.net_new import follows_conversion
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import DenseRank, Previous, with_window_values
-from pactline.operators.snapshots import lookup_on_day
-from pactline.plans.accounts.classes import first_filled_account_type
+from pactline.operators.packed import first_days, lookup_on_day, merge_days, pack_days, shift_days
+from pactline.operators.snapshots import first_filled
+from pactline.plans.accounts.classes import TYPE_AND_TIER
 from pactline.plans.net_new.contracts import (
     BASE_COLUMNS,
     base_rows,
@@ -17,7 +19,7 @@ from pactline.plans.net_new.contracts import (
     uncontracted_deals,
 )
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.sources.crm import Crm, Source, open_crm
+from pactline.sources.crm import Crm, Source, days_stale, open_crm
 from pactline.sources.scratch import materialize
 
 # Tells the links of a chain apart, and so breaks ties in every order.
@@ -71,26 +73,33 @@ def contract_chain(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
 
 
 def _links(crm: Crm, rules: Rules, sliced: bool) -> DataFrame:
-    contracts = base_rows(crm, rules, sliced)
-    rows = materialize(union_padded([contracts, uncontracted_deals(crm.spark, crm, rules)]))
-    rows = lookup_on_day(
-        rows,
-        crm.account_history,
-        "sf_account_id",
-        "effective_startdate",
-        "load_day",
-        type_on_effective_start="msp_type",
-        program_tier="partner_tier1",
-        geo="geo",
+    rows = union_padded([base_rows(crm, rules, sliced), uncontracted_deals(crm.spark, crm, rules)])
+    typed = _with_account_snapshots(rows, crm).withColumn(
+        "msp_type_new", resolve_type("first_type", "type_when_effective", "type_when_started")
     )
-    rows = lookup_on_day(
-        rows, crm.account_history, "sf_account_id", "contract_startdate", type_on_start="msp_type"
-    )
-    first_filled = first_filled_account_type(crm.spark, crm).withColumnsRenamed(
-        {"account_id": "sf_account_id", "msp_type": "first_type", "dynamicusage_tier": "usage_tier"}
+    tier = resolve_tier("msp_type_new", "first_usage_tier", "partner_tier1", rules)
+    return typed.select(*BASE_COLUMNS, "msp_type_new", tier.alias("partner_tier"), "geo").distinct()
+
+
+def _with_account_snapshots(rows: DataFrame, crm: Crm) -> DataFrame:
+    """Look the account up on three days. Its history is scanned and packed once for all of them.
+
+    The effective start is matched by load day, and the contract's own start by snapshot day.
+    """
+    details = [*TYPE_AND_TIER, "partner_tier1", "geo"]
+    history = crm.account_history.select("id", "snapshot_day", *details, *named(lag=days_stale()))
+    versions = materialize(pack_days(history))
+    by_load_day = merge_days(
+        shift_days(versions, -F.col("lag")),
+        "id",
+        "partner_tier1",
+        "geo",
+        *named(type_when_effective="msp_type"),
     )
-    rows = join_groups(rows, first_filled, ["sf_account_id"], "left").withColumn(
-        "msp_type_new", resolve_type("first_type", "type_on_effective_start", "type_on_start")
+    by_snapshot_day = merge_days(versions, "id", *named(type_when_started="msp_type"))
+    first = first_filled(first_days(versions), TYPE_AND_TIER).select(
+        *named(sf_account_id="id", first_type="msp_type", first_usage_tier="dynamicusage_tier")
     )
-    tier = resolve_tier("msp_type_new", "usage_tier", "program_tier", rules)
-    return rows.select(*BASE_COLUMNS, "msp_type_new", tier.alias("partner_tier"), "geo").distinct()
+    rows = lookup_on_day(rows, by_load_day, "sf_account_id", "effective_startdate")
+    rows = lookup_on_day(rows, by_snapshot_day, "sf_account_id", "contract_startdate")
+    return join_groups(rows, first, ["sf_account_id"], "left")

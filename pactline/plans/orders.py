@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.accounts import is_partner
 from pactline.functions.dates import lenient_date
-from pactline.operators.joins import join_groups, lookup
+from pactline.operators.joins import join_groups, keep_known
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Crm, Source, open_crm
 
@@ -23,7 +23,7 @@ def first_activated_orders(
     new_orders = crm.orders.where(
         (F.col("status") == rules.active_order_status) & (F.col("type") == rules.new_order_type)
     )
-    orders = lookup(new_orders, partners, "accountid", "left_semi").select(
+    orders = keep_known(new_orders, partners, "accountid").select(
         F.col("id").alias("orderid"),
         "accountid",
         "contract_id",

@@ -11,7 +11,7 @@ from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import before
 from pactline.operators.packed import pack_days, unpack_days
 from pactline.operators.snapshots import record_timeline
-from pactline.sources.crm import Source, is_stale, open_crm
+from pactline.sources.crm import Source, days_stale, open_crm
 from pactline.sources.schemas import HISTORY_TABLES
 from pactline.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def snapshot_load_health(spark: SparkSession, source: Source) -> DataFrame:
     counts = {
         "row_count": F.count("*"),
         "id_count": F.count_distinct("id"),
-        "stale_rows": F.count_if(is_stale()),
+        "stale_rows": F.count_if(days_stale() > 0),
     }
     loads = materialize(snapshots.groupBy(load).agg(*named(**counts)))
     span = loads.agg(*named(first=F.min("snapshot_day"), last=F.max("snapshot_day")))

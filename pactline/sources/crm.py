@@ -38,9 +38,9 @@ def read_stream(
     return with_days(reader.parquet(table_path(folder, table)))
 
 
-def is_stale() -> Column:
-    """Whether a history row was loaded from the CRM on a day before its snapshot day."""
-    return F.col("load_day") < F.col("snapshot_day")
+def days_stale() -> Column:
+    """How many days before its snapshot day a history row was loaded from the CRM; mostly 0."""
+    return F.datediff("snapshot_day", "load_day")
 
 
 def on_days(history: DataFrame, days: Collection[date]) -> DataFrame:

@@ -13,7 +13,7 @@ from pactline.plans.daily.history import HISTORY_DAY
 from pactline.plans.daily.partners import on_partner_days
 from pactline.plans.daily.pending import is_waiting_order, pending_snapshots
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.sources.crm import Crm, Source, is_stale, open_crm, snapshot_days
+from pactline.sources.crm import Crm, Source, days_stale, open_crm, snapshot_days
 from pactline.sources.schemas import (
     ACCOUNT_HISTORY,
     CONTRACT_HISTORY,
@@ -105,7 +105,7 @@ def stream_snapshot_dedup(contracts: DataFrame, output: str) -> StreamJob:
 def stream_contract_status_counts(contracts: DataFrame, output: str) -> StreamJob:
     """Keep exact counts of snapshots and distinct contracts per snapshot day and status."""
     snapshots = contracts.select(
-        "id", "snapshot_day", LOAD_TS, *named(status=label_blank("status"), stale=is_stale())
+        "id", "snapshot_day", LOAD_TS, *named(status=label_blank("status"), stale=days_stale() > 0)
     )
     counts = StoredTable(contracts.sparkSession, output)
     arrivals = Arrivals(counts)

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pactline.operators.packed import (
+    first_days,
     flag_by_day,
     greatest_by_day,
     join_by_day,
     left_join_by_day,
+    lookup_on_day,
     pack_days,
     shift_days,
     unpack_days,
@@ -60,6 +62,26 @@ def test_joins_match_on_key_and_day(snapshots, others, join, unmatched):
     assert bag(unpack_days(join(pack_days(snapshots), pack_days(others), ["key"]))) == bag(expected)
 
 
+def test_a_lookup_finds_each_version_of_the_exact_day(spark, others):
+    asked = [*ROWS, ("hot", 1, None)]
+    known = {row for row in OTHERS if row[0] is not None}
+    expected = [
+        (key, value, day, other)
+        for key, value, day in asked
+        for other in [row[1] for row in known if (row[0], row[2]) == (key, day)] or [None]
+    ]
+    rows = spark.createDataFrame(asked, "key string, value int, start date")
+    packed = pack_days(others.withColumnRenamed("key", "id"))
+    assert bag(lookup_on_day(rows, packed, "key", "start")) == bag(expected)
+
+
+def test_the_first_day_is_found_at_every_place_in_a_block(spark):
+    seen = [(first, day) for first in DAYS for day in DAYS if day >= first]
+    packed = pack_days(spark.createDataFrame(seen, "first date, snapshot_day date"))
+    earliest = first_days(packed).groupBy("first").agg(F.min("snapshot_day"))
+    assert bag(earliest) == bag(zip(DAYS, DAYS))
+
+
 def test_days_shift_by_any_amount_in_either_direction(snapshots):
     amounts = [0, 1, -1, 63, 64, -64, -65, 400]
     packed = pack_days(snapshots).withColumn("by", F.explode(F.lit(amounts)))
