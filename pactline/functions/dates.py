@@ -45,7 +45,7 @@ def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    """The number of days from one day to another, negative if they are the other way about."""
+    """The number of days from one day to another, negative if they are in reverse order."""
     return F.datediff(later, earlier).cast("long")
 
 

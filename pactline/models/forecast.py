@@ -14,7 +14,7 @@ from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Source, open_crm
 from pactline.sources.scratch import materialize
 
-# A day this far below the median of the fortnight about it was loaded short.
+# A day this far below the median of the fortnight around it was loaded short.
 _FULL_LOAD_SHARE = 0.9
 # The part of one day's growth that is expected again on the next.
 _DAMPING = 0.98

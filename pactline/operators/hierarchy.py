@@ -97,7 +97,7 @@ def _pass_totals_up(reach: DataFrame, totals: Sequence[str]) -> DataFrame:
 
 
 def _settle_loops(reach: DataFrame, totals: dict[str, str]) -> DataFrame:
-    """Totals have gone about each loop many times; give its nodes the sum of all that leads in."""
+    """Totals have circled each loop many times; give its nodes the sum of all that leads in."""
     labelled = lookup(reach, reach, "ancestor", "inner", loop="least_seen")
     sums = F.struct(*(F.sum(amount).alias(total) for total, amount in totals.items()))
     loops = labelled.groupBy("loop").agg(sums.alias("of_loop"))

@@ -73,7 +73,7 @@ def test_the_name_key_keeps_accents_and_legal_forms(spark):
 def test_the_core_name_drops_accents_and_legal_forms(spark):
     cores = {
         "Café  Nørd, Inc.": "cafenord",
-        "Café-Nord S.A. Group": "cafenord",
+        "Cafe\N{COMBINING ACUTE ACCENT}-Nord S.A. Group": "cafenord",
         "Café Nord Corporate GmbH & Co. KG": "cafenordcorporate",
         "Group Ltd": "group",
         "北 情報技術 Pty Ltd": "北情報技術",

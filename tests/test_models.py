@@ -109,7 +109,8 @@ def test_planted_kinds_of_partner_become_segments(spark, tmp_path):
     rows = models.partner_segments(spark, write_tables(tmp_path, tables), segments=3).collect()
     found = bag((row.account_id[:-1], row.segment, row.tier_ups) for row in rows)
     assert found == {("new", 1, 0): 8, ("rising", 2, 1): 8, ("loyal", 3, 0): 8}
-    assert {row.segment_name for row in rows if row.segment < 3} == {"newcomers", "rising"}
+    names = {row.segment: row.segment_name for row in rows}
+    assert (names[1], names[2]) == ("newcomers, billed by usage", "rising, billed by usage")
 
 
 @pytest.mark.parametrize("partners", [[], ["alone"]])

@@ -213,7 +213,9 @@ def test_typo_links_connect_exactly_the_texts_that_are_one_slip_apart(spark):
         return False
 
     slips = {(two, one) for one, two in combinations(texts, 2) if is_slip(one, two)}
-    links = set(bag(typo_links(spark.createDataFrame([(text,) for text in texts], "text string"))))
+    found = bag(typo_links(spark.createDataFrame(zip(texts, texts), "id string, text string")))
+    links = {(one, two) for one, two, _ in found}
+    assert all(length == max(len(one), len(two)) for one, two, length in found)
     assert len(slips) > 30
     assert links <= slips
     assert components_of(links) == components_of(slips)

@@ -41,7 +41,7 @@ def deliver(source: str, inbox: str, tables: list[Table], number: int) -> None:
 
 
 @pytest.mark.parametrize("definition", STREAMS)
-def test_no_row_is_lost_or_doubled_by_stops_about_a_commit(spark, messy, tmp_path, definition):
+def test_no_row_is_lost_or_doubled_by_stops_at_a_commit(spark, messy, tmp_path, definition):
     build, tables = STREAMS[definition]
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     static = [messy] if build is streaming.stream_daily_history else []
