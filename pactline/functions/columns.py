@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -31,8 +31,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether at least one of the conditions is true."""
-    return reduce(or_, conditions)
+    """Whether at least one condition is true. Halving keeps even a long list shallow for Spark."""
+    conditions = list(conditions) or [F.lit(False)]
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
 
 
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object) -> Column:

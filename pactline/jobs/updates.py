@@ -29,7 +29,8 @@ def update_daily_history(
 
     The days may be new, late or corrected. They are replaced together with the days that compete
     with them. A small table beside the history remembers which those are, so that no update
-    reads the snapshots of any other days.
+    reads the snapshots of any other days. Those keep the first orders and overrides that were
+    current when they were last restated.
     """
     history = StoredTable(crm.spark, output, HISTORY_DAY)
     if delivery not in history.steps():

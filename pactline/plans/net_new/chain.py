@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pactline.functions.accounts import resolve_tier, resolve_type
 from pactline.functions.columns import named
 from pactline.functions.net_new import follows_conversion
+from pactline.functions.text import first_non_blank
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import DenseRank, Previous, with_window_values
@@ -100,6 +101,9 @@ def _with_account_snapshots(rows: DataFrame, crm: Crm) -> DataFrame:
     first = first_filled(first_days(versions), TYPE_AND_TIER).select(
         *named(sf_account_id="id", first_type="msp_type", first_usage_tier="dynamicusage_tier")
     )
+    rows = join_groups(rows, first, ["sf_account_id"], "left")
     rows = lookup_on_day(rows, by_load_day, "sf_account_id", "effective_startdate")
-    rows = lookup_on_day(rows, by_snapshot_day, "sf_account_id", "contract_startdate")
-    return join_groups(rows, first, ["sf_account_id"], "left")
+    # The last resort is only looked up where it is needed, as its conflicts would multiply rows.
+    is_untyped = first_non_blank("first_type", "type_when_effective").isNull()
+    rows = rows.withColumn("last_resort", F.when(is_untyped, F.col("contract_startdate")))
+    return lookup_on_day(rows, by_snapshot_day, "sf_account_id", "last_resort")

@@ -16,6 +16,7 @@ from pactline.functions.contracts import (
 from pactline.functions.dates import lenient_date
 from pactline.functions.text import blank_to_null, contains_any_case, is_blank
 from pactline.operators.joins import lookup
+from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import Previous, has_large_group, with_window_values
 from pactline.plans.orders import with_first_orders
 from pactline.rules import DEFAULT_RULES, Rules
@@ -173,12 +174,17 @@ def with_churn_flag(contracts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def may_have_long_chains(crm: Crm) -> bool:
-    """Whether one account's chain could outgrow a task.
+    """Whether one account's contracts and orders could outgrow a task.
 
-    An order can join the chain of an account other than its own, so the only bound that needs no
-    join is all contracts and orders together.
+    An order joins the chain of its contract or deal, whatever its own account. Following that
+    takes two joins, which are spared if all contracts and orders together are few enough.
     """
-    return has_large_group(crm.contracts.select("id").union(crm.orders.select("id")), [])
+    if not has_large_group(crm.contracts.select("id").union(crm.orders.select("id")), []):
+        return False
+    contracts, orders = crm.distinct_contracts("accountid"), crm.orders.drop("accountid")
+    by_contract = orders.join(contracts, "contract_id")
+    by_deal = lookup(orders, crm.opportunities, "opportunityid", "inner", accountid="accountid")
+    return has_large_group(union_padded([contracts, by_contract, by_deal]), ["accountid"])
 
 
 def reportable_contracts(crm: Crm, rules: Rules) -> DataFrame:

@@ -50,7 +50,7 @@ def on_days(history: DataFrame, days: Collection[date]) -> DataFrame:
     firsts = sorted(day for day in days if day - _ONE_DAY not in days)
     lasts = sorted(day for day in days if day + _ONE_DAY not in days)
     runs = [F.col("snapshot_day").between(first, last) for first, last in zip(firsts, lasts)]
-    return history.where(any_of([F.lit(False), *runs]))
+    return history.where(any_of(runs))
 
 
 def snapshot_days(history: DataFrame) -> set[date]:

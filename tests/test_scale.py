@@ -1,7 +1,7 @@
 """Properties of the plans that small results would not reveal."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +63,11 @@ def test_only_the_wanted_days_of_a_table_stored_by_day_are_opened(spark, messy,
         file.write_bytes(b"deliberately corrupted by the test")
     march = [date(2021, 3, day) for day in (1, 17, 18)]
     assert on_days(stored, march).count() == on_days(history, march).count() > 0
+
+
+@pytest.mark.parametrize("count", [0, 1000])
+def test_any_number_of_scattered_days_can_be_asked_for(spark, count):
+    first = date(2010, 1, 1)
+    day = F.date_add(F.lit(first), F.col("id").cast("int"))
+    calendar = spark.range(3000).select(day.alias("snapshot_day"))
+    assert on_days(calendar, [first + timedelta(2 * n) for n in range(count)]).count() == count
