@@ -21,11 +21,11 @@ from pactline.operators.packed import (
     unpack_days,
 )
 from pactline.plans.daily.candidates import current_contracts
-from pactline.plans.daily.load_days import LoadDays
+from pactline.plans.daily.load_days import days_bearing_on
 from pactline.plans.daily.partners import ACCOUNT_DAY, on_partner_days, partner_snapshots
 from pactline.plans.daily.pending import pending_snapshots
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.sources.crm import Source, on_days, open_crm, snapshot_days
+from pactline.sources.crm import Source, open_crm
 from pactline.sources.scratch import materialize
 
 # An account counts under the highest standing that it has on a day.
@@ -65,16 +65,37 @@ def partner_base_rollforward(
     The base is every account in the daily history on that day, pending orders included.
     """
     crm = open_crm(spark, source)
-    snapshots = union_padded([crm.contract_history, crm.order_history])
-    month_ends = snapshot_days(snapshots.where(is_month_end("snapshot_day")))
-    at_month_ends = crm.on_days(month_ends)
-    with_rivals = crm.on_days(LoadDays.of(crm.contract_history).with_rivals(month_ends))
-    contracts = on_days(unpack_days(current_contracts(with_rivals, rules)), month_ends)
+    is_wanted = is_month_end("snapshot_day")
+    at_month_ends = crm.where_history(is_wanted)
+    competing = crm.on_days(days_bearing_on(crm.contract_history, is_wanted))
+    contracts = unpack_days(current_contracts(competing, rules)).where(is_wanted)
     orders = on_partner_days(pending_snapshots(at_month_ends, rules), at_month_ends, rules)
     base = union_padded([contracts, orders]).select("accountid", *named(month_end="snapshot_day"))
+    return _roll_forward(base.distinct())
 
+
+def current_contract_spells(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The unbroken periods in which a contract was its account's current one.
+
+    A day on which nobody has a current contract, such as one without a load, breaks no spell.
+    """
+    contracts = current_contracts(open_crm(spark, source), rules)
+    pair = {"sf_account_id": "accountid", "contract_id": "id"}
+    current = unpack_days(materialize(merge_days(contracts, *named(**pair))), *pair)
+    days = with_calendar_position(current, current, "snapshot_day")
+    own_number = F.row_number().over(Window.partitionBy(*pair).orderBy("snapshot_day"))
+    # The number of days that a contract has missed so far is the same throughout a spell.
+    spells = days.withColumn("missed", F.col("day_number") - own_number).groupBy(*pair, "missed")
+    bounds = named(first_day=F.min("snapshot_day"), last_day=F.max("snapshot_day"))
+    return spells.agg(*bounds, F.count("*").alias("day_count")).drop("missed")
+
+
+def _roll_forward(base: DataFrame) -> DataFrame:
+    """Count each month end's accounts by when they were last in the base."""
     last_seen = F.lag("month_end").over(Window.partitionBy("accountid").orderBy("month_end"))
-    moves = base.distinct().withColumn("last_seen", last_seen).groupBy("month_end", "last_seen")
+    moves = base.withColumn("last_seen", last_seen).groupBy("month_end", "last_seen")
     # From here on there is at most one row per pair of month ends.
     by_day_number = Window.orderBy(F.unix_date("month_end"))
     previous = F.max("month_end").over(by_day_number.rangeBetween(Window.unboundedPreceding, -1))
@@ -99,21 +120,3 @@ def partner_base_rollforward(
         (opening - F.col("kept_accounts")).alias("lost_accounts"),
         "closing_accounts",
     )
-
-
-def current_contract_spells(
-    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The unbroken periods in which a contract was its account's current one.
-
-    A day on which nobody has a current contract, such as one without a load, breaks no spell.
-    """
-    contracts = current_contracts(open_crm(spark, source), rules)
-    pair = {"sf_account_id": "accountid", "contract_id": "id"}
-    current = unpack_days(materialize(merge_days(contracts, *named(**pair))), *pair)
-    days = with_calendar_position(current, current, "snapshot_day")
-    own_number = F.row_number().over(Window.partitionBy(*pair).orderBy("snapshot_day"))
-    # The number of days that a contract has missed so far is the same throughout a spell.
-    spells = days.withColumn("missed", F.col("day_number") - own_number).groupBy(*pair, "missed")
-    bounds = named(first_day=F.min("snapshot_day"), last_day=F.max("snapshot_day"))
-    return spells.agg(*bounds, F.count("*").alias("day_count")).drop("missed")

@@ -18,12 +18,12 @@ from pactline.operators.packed import (
     unpack_days,
 )
 from pactline.plans.daily.candidates import current_contracts
-from pactline.plans.daily.load_days import LoadDays
+from pactline.plans.daily.load_days import LoadDays, days_bearing_on
 from pactline.plans.daily.partners import ACCOUNT_DAY, owner_snapshots, partner_snapshots
 from pactline.plans.daily.pending import pending_snapshots
 from pactline.plans.orders import with_first_orders
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.sources.crm import Crm, Source, open_crm, snapshot_days
+from pactline.sources.crm import Crm, Source, open_crm
 
 # Despite its name, this column holds the snapshot day and not the load day.
 HISTORY_DAY = "cds_insert_date"
@@ -119,10 +119,9 @@ def month_end_contract_history(
     No nearby day stands in for a month end without a snapshot.
     """
     crm = open_crm(spark, source)
-    load_days = LoadDays.of(crm.contract_history)
-    snapshots = union_padded([crm.contract_history, crm.order_history])
-    days = snapshot_days(snapshots.where(is_month_end_or_running("snapshot_day", rules.as_of)))
-    return history_of_days(crm, rules, days, load_days)
+    is_wanted = is_month_end_or_running("snapshot_day", rules.as_of)
+    competing = crm.on_days(days_bearing_on(crm.contract_history, is_wanted))
+    return _history(competing, crm.where_history(is_wanted), rules)
 
 
 def history_of_days(

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 DAY_PAIR = ("snapshot_day", "load_day")
 
@@ -30,3 +30,10 @@ class LoadDays:
         """These snapshot days, and all that share a load day with one of them."""
         loads = {load for snapshot, load in self.pairs if snapshot in days}
         return {*days, *(snapshot for snapshot, load in self.pairs if load in loads)}
+
+
+def days_bearing_on(snapshots: DataFrame, is_wanted: Column) -> set[date]:
+    """The snapshot days that meet a condition on ``snapshot_day``, together with their rivals."""
+    pairs = snapshots.select(*DAY_PAIR).distinct().withColumn("is_wanted", is_wanted).collect()
+    wanted = {pair.snapshot_day for pair in pairs if pair.is_wanted}
+    return LoadDays(frozenset(pair[:2] for pair in pairs)).with_rivals(wanted)

@@ -43,14 +43,17 @@ def days_stale() -> Column:
     return F.datediff("snapshot_day", "load_day")
 
 
-def on_days(history: DataFrame, days: Collection[date]) -> DataFrame:
-    """The rows of some snapshot days. Of a table stored by day, only these days are read."""
-    # Asking for runs of days keeps the filter short even for years of them.
+def is_on_days(days: Collection[date]) -> Column:
+    """Whether the snapshot day is one of these. Asking for runs keeps even years of them short."""
     days = set(days)
     firsts = sorted(day for day in days if day - _ONE_DAY not in days)
     lasts = sorted(day for day in days if day + _ONE_DAY not in days)
-    runs = [F.col("snapshot_day").between(first, last) for first, last in zip(firsts, lasts)]
-    return history.where(any_of(runs))
+    return any_of(F.col("snapshot_day").between(first, last) for first, last in zip(firsts, lasts))
+
+
+def on_days(history: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows of some snapshot days. Of a table stored by day, only these days are read."""
+    return history.where(is_on_days(days))
 
 
 def snapshot_days(history: DataFrame) -> set[date]:
@@ -117,13 +120,17 @@ class Crm:
         """This CRM with some tables exchanged for other rows."""
         return Crm(self.spark, lambda table: tables[table] if table in tables else self[table])
 
-    def on_days(self, days: Collection[date]) -> Crm:
-        """This CRM with its history tables cut down to some snapshot days."""
+    def where_history(self, condition: Column) -> Crm:
+        """This CRM with only those history rows that meet a condition on their days."""
         return Crm(
             self.spark,
-            lambda table: on_days(self[table], days) if table.is_history else self[table],
+            lambda table: self[table].where(condition) if table.is_history else self[table],
         )
 
+    def on_days(self, days: Collection[date]) -> Crm:
+        """This CRM with its history tables cut down to some snapshot days."""
+        return self.where_history(is_on_days(days))
+
     def distinct_contracts(self, *columns: ColumnOrName) -> DataFrame:
         """One row per current contract, with its id as ``contract_id`` and the given columns.
 
