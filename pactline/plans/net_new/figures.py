@@ -95,7 +95,9 @@ def parent_company_scorecard(
 ) -> DataFrame:
     """For each parent company, how many of its direct children were won, lost or are Strategic."""
     rows = net_new_churn_report(spark, source, rules).where(F.col("parentid").isNotNull())
-    children = rows.groupBy("parentid", "parent_company_name", "sf_account_id").agg(
+    # Grouping by the bare id would stop Spark from splitting a distributor in the join before.
+    parent = F.struct("parentid", "parent_company_name").alias("parent")
+    children = rows.groupBy(parent, "sf_account_id").agg(
         *named(
             strategic=F.bool_or(F.col("msp_account_type") == STRATEGIC),
             won=F.bool_or("net_new_qualify"),
@@ -103,7 +105,7 @@ def parent_company_scorecard(
             last_won=F.max(F.when(F.col("net_new_qualify"), F.col("effective_startdate"))),
         )
     )
-    return children.groupBy("parentid", "parent_company_name").agg(
+    return children.groupBy("parent.parentid", "parent.parent_company_name").agg(
         *named(
             child_accounts=F.count("*"),
             strategic_accounts=F.count_if("strategic"),

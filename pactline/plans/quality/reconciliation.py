@@ -9,7 +9,6 @@ from pactline.functions.dates import days_between
 from pactline.functions.net_new import NetNewRule
 from pactline.operators.calendar import each_day
 from pactline.operators.intervals import join_nearest_day, merge_intervals
-from pactline.operators.joins import join_groups
 from pactline.operators.packed import unpack_days
 from pactline.operators.ranking import top_ranked
 from pactline.plans.accounts.duplicates import duplicate_account_groups
@@ -78,19 +77,19 @@ def net_new_of_known_companies(
     """
     crm = open_crm(spark, source)
     groups = duplicate_account_groups(spark, crm).select(*named(accountid="account_id"), "group_id")
-    terms = join_groups(partner_terms(crm, rules), groups, ["accountid"])
+    periods = merge_intervals(partner_terms(crm, rules), "accountid").join(groups, "accountid")
     first_rules = [NetNewRule.FIRST_CONTRACT.value, NetNewRule.FIRST_DEAL.value]
     firsts = net_new_flags(spark, crm, rules).where(F.col("rule_number").isin(first_rules))
     wins = firsts.groupBy(*named(accountid="sf_account_id")).agg(
         F.min("effective_startdate").alias("won_on")
     )
-    own_starts = terms.groupBy("accountid").agg(F.min("start_date").alias("own_start"))
+    own_starts = periods.groupBy("accountid").agg(F.min("start_date").alias("own_start"))
     # Cover that began before the account's own first day must be that of another account.
     eve = F.date_sub(F.least("won_on", "own_start"), 1)
     suspects = wins.join(groups, "accountid").join(own_starts, "accountid", "left")
     covered = join_nearest_day(
         materialize(suspects.withColumn("eve", eve)),
-        merge_intervals(terms, "group_id"),
+        merge_intervals(periods, "group_id"),
         "group_id",
         "eve",
         "start_date",
