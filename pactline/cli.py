@@ -36,8 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, function in {**_BATCH, **_STREAMING}.items():
-            print(f"{name}\n    {inspect.getdoc(function).splitlines()[0]}")
+        sys.stdout.write(_listing())
         return 0
     try:
         options.rules = DEFAULT_RULES.with_settings(options.rule)
@@ -51,6 +50,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _listing() -> str:
+    return "".join(
+        f"{name}\n    {inspect.getdoc(function).splitlines()[0]}\n"
+        for name, function in (_BATCH | _STREAMING).items()
+    )
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     function = _BATCH[options.name]
     arguments = _wanted_by(function, rules=options.rules, output=options.output)
