@@ -41,6 +41,13 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that Spark has just written here the suffix of their real format."""
+        for name in self.names():
+            target = self._hadoop_path(self._location, name.removesuffix(old) + new)
+            if not self._system.rename(self._hadoop_path(self._location, name), target):
+                raise OSError(f"Cannot rename {self.path}/{name}")
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent``, removed at the latest when Spark exits."""
