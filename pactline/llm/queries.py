@@ -2,10 +2,11 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import named
+from pactline.llm.jaccard import jaccard_classes
 from pactline.llm.license_templates import TEMPLATES
 from pactline.llm.licenses import scan_licenses
 from pactline.llm.mixing import plan_mix
@@ -14,8 +15,11 @@ from pactline.llm.passages import remove_repeated_passages
 from pactline.llm.search import quantize, top_inner_products
 from pactline.llm.sharding import assign_shards
 from pactline.llm.tables import whole_text
+from pactline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
+from pactline.llm.warc import assemble_captures, metadata_field, read_records, write_archives
 from pactline.llm.words import words_of
 from pactline.operators.ordered import SumBefore, with_window_values
+from pactline.sources.scratch import scratch_folder
 
 _BASE_LICENSES = ("mit", "apache-2", "cc-by-nc")
 
@@ -33,6 +37,16 @@ def rotating_weights(documents: DataFrame) -> DataFrame:
     return placed.select("source", (F.col("place") % 3 + 1).alias("weight"))
 
 
+def is_held_out() -> Column:
+    """Whether a document is of the third whose labels are kept for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model learned from the labels that are not held out."""
+    return fit_toxicity(documents, labels.where(~is_held_out()))
+
+
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents packed into sequences of 2,048 tokens of the word-level vocabulary."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -81,6 +95,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether it reaches 0.7."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity_model(documents, read_table(spark, folder, "labels"))
+    scores = named(held_out=is_held_out(), score=toxicity_score("text", model))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return documents.select("doc_id", *scores).withColumn("predicted", predicted)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words, and a digest of the rest."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -93,6 +116,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and links among those that share 90 percent of their word triples."""
+    documents = read_table(spark, folder, "documents")
+    classes = jaccard_classes(documents, shingle_words=3, threshold=0.9, count_links=True)
+    return classes.drop("row_hash")
+
+
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive the pages, storing equal ones once, and list what the archives then hold."""
+    output = output or f"{scratch_folder(spark)}/archives"
+    write_archives(read_table(spark, folder, "pages"), output, min_revisit_bytes=0)
+    captures = assemble_captures(read_records(spark, output, payloads=False))
+    stored = F.coalesce("original.response", "response")
+    return captures.select(
+        *named(
+            page_id=metadata_field("metadata", "page-id").cast("long"),
+            payload_bytes=stored["payload_bytes"],
+            payload_digest=stored["payload_digest"],
+            record_type="response.type",
+            refers_to=metadata_field("original.metadata", "page-id").cast("long"),
+            n_requests=F.size("requests"),
+        )
+    )
+
+
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes, with equal texts together."""
     manifest = assign_shards(read_table(spark, folder, "documents"), shards=40, row_overhead=16)
