@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import named, zero_if_null
@@ -26,15 +26,16 @@ def active_partner_forecast(
     rules: Rules = DEFAULT_RULES,
     cutoff: date = date(2021, 4, 14),
     days_ahead: int = 28,
-    days_back: int = 42,
+    half_life_days: float = 10,
 ) -> DataFrame:
     """Partners with an activated contract on each day after the cut-off: forecast and actual.
 
-    A straight line is fitted to the recent days that were loaded in full, and continued with
-    slowly fading growth. Snapshots after the cut-off serve only for the actual numbers.
+    A straight line is fitted to all days through the cut-off that were loaded in full, each
+    weighing half as much as one ``half_life_days`` later, and continued with slowly fading growth.
+    Snapshots after the cut-off serve only for the actual numbers.
     """
-    days = [cutoff + timedelta(days=n) for n in range(1 - days_back, days_ahead + 1)]
-    crm = open_crm(spark, source).on_days(days)
+    last_day = cutoff + timedelta(days=days_ahead)
+    crm = open_crm(spark, source).where_history(F.col("snapshot_day") <= last_day)
     contracted = crm.contract_history.where(is_active(rules) & is_real_snapshot())
     active = contracted.select(ACCOUNT_DAY).distinct()
     active = active.join(partner_days(crm, rules).distinct(), ACCOUNT_DAY)
@@ -44,15 +45,11 @@ def active_partner_forecast(
     offset = days_between(F.lit(cutoff), "snapshot_day")
     usual = F.percentile("count", 0.5).over(Window.orderBy(offset).rangeBetween(-7, 7))
     past = counts.where(offset <= 0).withColumn("usual", usual)
-    line = past.where(F.col("count") >= F.col("usual") * _FULL_LOAD_SHARE).agg(
-        *named(
-            level=F.coalesce(F.regr_intercept("count", offset), F.avg("count"), F.lit(0.0)),
-            growth=F.coalesce(F.regr_slope("count", offset), F.lit(0.0)),
-        )
-    )
+    full = past.where(F.col("count") >= F.col("usual") * _FULL_LOAD_SHARE)
+    line = full.agg(*_weighted_line(offset, F.col("count"), F.pow(2, offset / half_life_days)))
     growth_days = _DAMPING * (1 - F.pow(_DAMPING, offset)) / (1 - _DAMPING)
     forecast = F.greatest(F.col("level") + F.col("growth") * growth_days, F.lit(0.0))
-    ahead = each_day(line, F.lit(cutoff + timedelta(days=1)), F.lit(days[-1]), "snapshot_day")
+    ahead = each_day(line, F.lit(cutoff + timedelta(days=1)), F.lit(last_day), "snapshot_day")
     return ahead.join(counts, "snapshot_day", "left").select(
         *named(
             forecast_day="snapshot_day",
@@ -60,3 +57,14 @@ def active_partner_forecast(
             actual_accounts=zero_if_null("count"),
         )
     )
+
+
+def _weighted_line(x: Column, y: Column, weight: Column) -> list[Column]:
+    """Aggregates for the least-squares ``level`` at 0 and ``growth``; flat without two points."""
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    slope = F.try_divide(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x))
+    growth = zero_if_null(F.when(F.count("*") > 1, slope))
+    return named(level=zero_if_null(mean(y) - growth * mean(x)), growth=growth)

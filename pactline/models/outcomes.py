@@ -4,17 +4,17 @@ Both models learn from the same question asked on earlier days, whose answers we
 cut-off. Later snapshots serve only to show what then really happened.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import ColumnOrName, first_match
+from pactline.functions.columns import first_match
 from pactline.functions.contracts import has_loss_reason, is_active, is_open_deal, is_won
 from pactline.functions.dates import days_between, lenient_date
-from pactline.models.scorecard import categories, fit_scorecard
+from pactline.models.scorecard import describe_case, with_probability
 from pactline.operators.joins import join_groups, with_match_flag
 from pactline.operators.snapshots import daily_states, record_timeline
 from pactline.rules import DEFAULT_RULES, Rules
@@ -59,13 +59,13 @@ def churn_risk_model(
     )
     accounts = daily_states(observed.account_history, traits).withColumnRenamed("id", "accountid")
     within = [0, horizon.days // 2, horizon.days, 2 * horizon.days]
-    features = {
+    bands = {
         "ends_in": _band(_days_until("enddate"), within),
         "cancelled_in": _band(_days_until("date_of_cancellation"), [horizon.days]),
         "age": _band(-_days_until("startdate"), [0, 90, 365]),
         "term": _band(_days_until("enddate") - _days_until("startdate"), [45, 100, 200]),
-        **{name: name for name in ("paymentmethod", *traits)},
     }
+    features = describe_case(bands, {name: name for name in ("paymentmethod", *traits)})
     cases = join_groups(contracts, accounts, ["accountid", "snapshot_day"], "left")
     losses = crm.contract_history.where(has_loss_reason(rules))
     scored = _predict(cases, features, losses, horizon)
@@ -99,29 +99,30 @@ def deal_win_model(
             "slipped": week_before("closedate") < F.col("closedate"),
         }
     )
-    features = {
+    bands = {
         "closes_in": _band(_days_until("closedate"), [0, 14, 28, 42, 56]),
-        "stage_and_type": F.concat_ws("/", "stagename", "type"),
-        **{name: name for name in ("stagename", "type", "stalled", "slipped")},
+        **{name: name for name in ("stagename", "stalled", "slipped")},
     }
+    texts = {"type": "type", "stage_and_type": F.concat_ws("/", "stagename", "type")}
+    features = describe_case(bands, texts)
     scored = _predict(on_days(moved, days), features, history.where(is_won(rules)), horizon)
     return scored.toDF("opportunity_id", "win_probability", "was_won")
 
 
 def _predict(
-    cases: DataFrame, features: Mapping[str, ColumnOrName], events: DataFrame, horizon: Horizon
+    cases: DataFrame, features: Sequence[Column], events: DataFrame, horizon: Horizon
 ) -> DataFrame:
     """Learn from the earlier cases; give those of the cut-off as ``(id, chance, happened)``."""
     examples = materialize(
         with_match_flag(
-            cases.select("id", "snapshot_day", categories(features).alias("categories")),
+            cases.select("id", "snapshot_day", *features),
             _days_followed_by(events, horizon),
             "happened",
         )
     )
     is_past = F.col("snapshot_day") < F.lit(horizon.cutoff)
-    scorecard = fit_scorecard(examples.where(is_past), "categories", "happened")
-    return examples.where(~is_past).select("id", scorecard.probability("categories"), "happened")
+    scored = with_probability(examples.where(~is_past), examples.where(is_past), "happened")
+    return scored.select("id", "chance", "happened")
 
 
 def _days_followed_by(events: DataFrame, horizon: Horizon) -> DataFrame:

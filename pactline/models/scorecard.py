@@ -1,63 +1,57 @@
-"""A logistic regression on categories, whose result is one readable weight for each."""
+"""A logistic regression on categories, in which every value counts and the model stays bounded."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from math import log
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import ColumnOrName, as_column, zero_if_null
+from pactline.functions.columns import ColumnOrName, as_column, named
 from pactline.functions.text import label_blank
 
-# Only the commonest categories get a weight, so that stray values cannot make the model grow.
-_MOST_WEIGHTS = 256
+Features = Mapping[str, ColumnOrName]
+
+_TEXT_WEIGHTS = 1 << 14
 # The ridge penalty, as the precision of a normal prior. It is firm because a record that is
 # observed week after week gives several cases but only one outcome.
 _PRIOR_PRECISION = 16.0
 
 
-@dataclass(frozen=True)
-class Scorecard:
-    """The log-odds of a case are ``base`` plus the ``weights`` of its categories."""
-
-    base: float
-    weights: Mapping[str, float]
+def describe_case(bands: Features, texts: Features) -> list[Column]:
+    """A case as two arrays of categories such as ``geo=EMEA``. A blank is one like any other.
 
-    def probability(self, column: str) -> Column:
-        """The chance of the outcome, for a column made by ``categories``."""
-        weights = F.map_from_arrays(
-            F.lit(list(self.weights)).cast("array<string>"),
-            F.lit(list(self.weights.values())).cast("array<double>"),
-        )
-        log_odds = F.aggregate(
-            column, F.lit(self.base), lambda total, one: total + zero_if_null(weights[one])
-        )
-        return 1 / (1 + F.exp(-log_odds))
+    ``bands`` have a few fixed values, each with a weight of its own. ``texts`` come from the CRM
+    and may hold anything, so their values are hashed onto a fixed number of other weights.
+    """
+    return named(bands=_categories(bands), texts=_categories(texts))
 
 
-def categories(features: Mapping[str, ColumnOrName]) -> Column:
-    """A case as an array of texts such as ``geo=EMEA``. A blank is a category like any other."""
-    values = {name: label_blank(as_column(f).cast("string")) for name, f in features.items()}
-    return F.array([F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
+def with_probability(cases: DataFrame, past: DataFrame, outcome: str) -> DataFrame:
+    """Add the ``chance`` of the outcome, learned from all ``past`` cases.
 
-
-def fit_scorecard(cases: DataFrame, column: str, outcome: str) -> Scorecard:
-    """Fit weights to all cases. Unless both outcomes occur, there is only a smoothed base rate."""
-    seen, positive = cases.agg(F.count("*"), F.count_if(outcome)).first()
+    Unless both outcomes occur in those, it is only a smoothed base rate.
+    """
+    seen, positive = past.agg(F.count("*"), F.count_if(outcome)).first()
     if positive in (0, seen):
-        return Scorecard(log((positive + 1) / (seen - positive + 1)), {})
+        return cases.withColumn("chance", F.lit((positive + 1) / (seen + 2)))
 
-    counts = cases.select(F.explode(column).alias("category")).groupBy("category").count()
-    commonest = counts.orderBy(F.desc("count"), "category").take(_MOST_WEIGHTS)
-    known = [row.category for row in commonest]
-    flags = F.transform(F.lit(known), lambda one: F.array_contains(column, one).cast("double"))
     # Equal cases become one weighted example, so the solver's passes don't grow with the data.
-    alike = cases.groupBy(column, F.col(outcome).cast("int").alias("label")).count()
-    regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / seen, standardization=False, tol=1e-4
-    )
-    model = regression.fit(alike.withColumn("features", array_to_vector(flags)))
-    return Scorecard(model.intercept, dict(zip(known, model.coefficients.toArray().tolist())))
+    alike = past.groupBy("bands", "texts", F.col(outcome).cast("int").alias("label")).count()
+    stages = [
+        CountVectorizer(inputCol="bands", outputCol="band_flags"),
+        HashingTF(inputCol="texts", outputCol="text_flags", numFeatures=_TEXT_WEIGHTS),
+        VectorAssembler(inputCols=["band_flags", "text_flags"], outputCol="features"),
+        LogisticRegression(
+            weightCol="count", regParam=_PRIOR_PRECISION / seen, standardization=False, tol=1e-4
+        ),
+    ]
+    scored = Pipeline(stages=stages).fit(alike).transform(cases)
+    return scored.select(*cases.columns, vector_to_array("probability")[1].alias("chance"))
+
+
+def _categories(features: Features) -> Column:
+    values = {name: label_blank(as_column(f).cast("string")) for name, f in features.items()}
+    return F.array([F.concat(F.lit(f"{name}="), value) for name, value in values.items()])

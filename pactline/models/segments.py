@@ -13,6 +13,7 @@ from pactline.functions.dates import months_apart
 from pactline.operators.snapshots import daily_states, record_timeline
 from pactline.plans.lifecycle.coverage import partner_terms
 from pactline.rules import DEFAULT_RULES, Rules
+from pactline.session import run_together
 from pactline.sources.crm import Crm, Source, open_crm
 from pactline.sources.scratch import materialize
 
@@ -25,7 +26,8 @@ _TRAITS = {
     "tier_ups": ("not rising", "rising"),
     "tier_downs": ("not falling", "falling"),
 }
-_SEED = 1
+_SEEDS = (1, 2, 3)
+_POINT_PARTITIONS = 8
 
 
 def partner_segments(
@@ -38,8 +40,10 @@ def partner_segments(
     the traits in which they stand out most.
     """
     traits = materialize(partner_traits(open_crm(spark, source), rules))
-    # Equal partners become one weighted point. Sorting makes the seeded start repeatable.
-    points = traits.groupBy(*_TRAITS).count().sortWithinPartitions(*_TRAITS)
+    # Equal partners become one weighted point. A seeded start is drawn partition by partition, so
+    # it is repeatable only if the points are divided and sorted by their values alone.
+    distinct = traits.groupBy(*_TRAITS).count()
+    points = distinct.repartition(_POINT_PARTITIONS, *_TRAITS).sortWithinPartitions(*_TRAITS)
     if points.count() < 2:
         return traits.select("*", *named(segment=F.lit(1).cast("long"), segment_name=F.lit("all")))
 
@@ -50,8 +54,10 @@ def partner_segments(
             StandardScaler(inputCol="logs", outputCol="features", withMean=True),
         ]
     ).fit(traits.withColumns(logs))
-    k_means = KMeans(k=segments, seed=_SEED, weightCol="count")
-    model = k_means.fit(scaling.transform(points.withColumns(logs)))
+    scaled = scaling.transform(points.withColumns(logs))
+    starts = [KMeans(k=segments, seed=seed, weightCol="count") for seed in _SEEDS]
+    fits = run_together(spark, lambda start: start.fit(scaled), starts)
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     centres = [centre.tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])

@@ -1,11 +1,21 @@
 """Spark settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 MAX_GROUP_ROWS = "spark.pactline.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
+KEY_BUCKETS = "spark.pactline.keyBuckets"
+_DEFAULT_KEY_BUCKETS = 32
+_JOBS_AT_ONCE = 8
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +30,10 @@ _SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # The reports are built from more generated classes than the default of 100 would keep compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep a row of state per record, which must not all lie on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +52,26 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def key_buckets(spark: SparkSession) -> int:
+    """The number of parts into which a new table is divided if it is updated by key."""
+    return int(spark.conf.get(KEY_BUCKETS, str(_DEFAULT_KEY_BUCKETS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a large table."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent jobs side by side, so that one's stragglers don't idle the cluster.
+
+    If one fails, the others still finish first.
+    """
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as threads:
+        started = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
+    return [future.result() for future in started]

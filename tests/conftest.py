@@ -1,9 +1,11 @@
 import os
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import SparkSession
 
 from pactline.session import build_session
+from pactline.sources import schemas
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
 
@@ -37,3 +39,14 @@ def large_sample() -> str:
 def messy(tmp_path_factory) -> str:
     """The folder of a small CRM that is full of blanks, junk, ties and conflicts."""
     return write_tables(tmp_path_factory.mktemp("messy"), messy_tables(seed=7))
+
+
+@pytest.fixture
+def crm_of(tmp_path_factory) -> Callable[..., str]:
+    """Writes a new CRM from rows by table, such as ``contracts=[...]``, and gives its folder."""
+
+    def write(**rows: list[dict]) -> str:
+        tables = {getattr(schemas, name.upper()): records for name, records in rows.items()}
+        return write_tables(tmp_path_factory.mktemp("crm"), tables)
+
+    return write

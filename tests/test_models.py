@@ -6,9 +6,11 @@ import pytest
 
 from pactline import Crm, models
 from pactline.models.outcomes import DEFAULT_HORIZON
+from pactline.models.scorecard import describe_case, with_probability
 from pactline.sources import schemas
 from pactline.sources.crm import snapshot_days
 from tests.support.compare import bag
+from tests.support.settings import session_with
 from tests.support.tables import (
     account,
     account_snapshot,
@@ -121,3 +123,31 @@ def test_fewer_partners_than_segments(spark, tmp_path, partners):
     }
     rows = models.partner_segments(spark, write_tables(tmp_path, tables))
     assert bag(rows.select("account_id", "segment")) == bag((id, 1) for id in partners)
+
+
+def test_segments_do_not_depend_on_partitioning(spark, large_sample):
+    settings = [{"spark.sql.shuffle.partitions": count} for count in ("4", "7")]
+    settings[1]["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    first, second = (models.partner_segments(session_with(spark, s), large_sample) for s in settings)
+    assert bag(first) == bag(second)
+
+
+def test_rare_categories_count_among_hundreds_of_common_ones(spark):
+    rows = [("far", f"region {n}", False) for n in range(300) for _ in range(60)]
+    rows += [("near", f"region {n}", True) for n in range(50)] + [("far", "island", True)] * 50
+    cases = spark.createDataFrame(rows, "end string, geo string, lost boolean")
+    cases = cases.select("*", *describe_case({"end": "end"}, {"geo": "geo"}))
+    scored = with_probability(cases.distinct(), cases, "lost").collect()
+    chances = {(row.end, row.geo): row.chance for row in scored}
+    usual = chances["far", "region 0"]
+    assert min(chances["near", "region 0"], chances["far", "island"]) > 5 * usual
+
+
+def test_days_long_before_the_cut_off_feed_the_forecast(spark, crm_of):
+    seen = [(id, day) for id in "abc" for day in ("2020-12-01", "2020-12-02")]
+    crm = crm_of(
+        account_history=[account_snapshot(id, day) for id, day in seen],
+        contract_history=[contract_snapshot(id, 1, day) for id, day in seen],
+    )
+    forecast = models.active_partner_forecast(spark, crm).collect()
+    assert [row.forecast_accounts for row in forecast] == pytest.approx([3] * 28)
