@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 from pactline import jobs, models, plans, streaming
 from pactline.jobs.landing import with_landed_history
+from pactline.jobs.nightly import publish_to_catalog, retire_replaced
 from pactline.jobs.updates import update_daily_history
 from pactline.rules import DEFAULT_RULES
 from pactline.session import build_session
 from pactline.sources import schemas
+from pactline.sources.catalog import publish_name
 from pactline.sources.checks import SourceError
-from pactline.sources.crm import Crm, read_stream
+from pactline.sources.crm import Source, open_crm, read_stream
 from pactline.sources.stored import store
 
 _BATCH = {name: getattr(part, name) for part in (plans, models, jobs) for name in part.__all__}
@@ -59,18 +61,34 @@ def _listing() -> str:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     function = _BATCH[options.name]
-    arguments = _wanted_by(function, rules=options.rules, output=options.output)
-    rows = function(spark, options.source, **arguments)
+    if options.landing and inspect.signature(function).parameters["source"].annotation is str:
+        raise SourceError(f"{options.name} checks the source tables and cannot read --landing")
+    offered = {"rules": options.rules, "output": options.output, "as_of": options.rules.as_of}
+    arguments = _wanted_by(function, **offered)
+    rows = function(spark, _source(spark, options), **arguments)
     if options.output and "output" not in arguments:
         rows = store(rows, options.output)
     rows.show(truncate=40)
 
 
+def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = options.rules, options.output, options.month_ends
+    jobs.nightly_run(spark, options.source, *settings).show(truncate=40)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = options.rules, options.output, options.month_ends
+    publish_to_catalog(spark, options.source, options.target, *settings).show(truncate=40)
+    if options.retire:
+        for folder in retire_replaced(spark, options.target, options.output):
+            print(f"No longer needed: {folder}")
+
+
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
-    crm = Crm.from_folder(spark, options.source)
-    if options.landing:
-        crm = with_landed_history(crm, options.landing)
-    update_daily_history(crm, options.days, options.output, options.delivery, options.rules)
+    crm = open_crm(spark, _source(spark, options))
+    table = update_daily_history(crm, options.days, options.output, options.delivery, options.rules)
+    if options.table:
+        publish_name(table, options.table)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,6 +101,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     function(**streams, **others, output=options.output).start(options.every).awaitTermination()
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    if options.landing:
+        return with_landed_history(open_crm(spark, options.source), options.landing)
+    return options.source
+
+
 def _wanted_by(function: Callable, **offered: Any) -> dict[str, Any]:
     parameters = inspect.signature(function).parameters
     return {name: value for name, value in offered.items() if name in parameters}
@@ -95,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, purpose: str, needs_output: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.add_argument("--source", required=True, help="folder of the source tables")
+        added.add_argument("--source", required=True, help="folder, or catalog:DATABASE")
         added.add_argument("--output", required=needs_output, help="folder for the result")
         added.add_argument("--master", help="Spark master, unless spark-submit names it")
         added.add_argument(
@@ -108,7 +132,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     nightly = command("nightly", "check the sources and publish both reports")
-    nightly.set_defaults(action=_run, name="nightly_run")
+    nightly.set_defaults(action=_nightly)
+
+    publish = command("publish", "publish both reports under catalog names", needs_output=False)
+    publish.add_argument("--target", required=True, help="database for the reports")
+    publish.add_argument("--retire", action="store_true", help="unlist the replaced copies")
+    publish.set_defaults(action=_publish)
+    for whole in (nightly, publish):
+        whole.add_argument("--month-ends", action="store_true", help="add the month-end history")
 
     run = command("run", "run one report or job and show its first rows", needs_output=False)
     run.add_argument("name", choices=_BATCH, metavar="NAME", help="a name from the list command")
@@ -117,8 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     deliver = command("deliver", "update the stored daily history for new or late snapshot days")
     deliver.add_argument("delivery", help="a name of its own; a known name is skipped")
     deliver.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY")
-    deliver.add_argument("--landing", help="read the history from this output of land_snapshots")
+    deliver.add_argument("--table", help="DATABASE.TABLE, under which others then query it")
     deliver.set_defaults(action=_deliver)
+    for reader in (run, deliver):
+        reader.add_argument("--landing", help="read landed or repaired history from this folder")
 
     stream = command("stream", "keep a table up to date as snapshot files arrive")
     stream.add_argument("name", choices=_STREAMING, metavar="NAME", help="one of: %(choices)s")

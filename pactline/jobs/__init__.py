@@ -9,9 +9,11 @@ from pactline.jobs.nightly import nightly_run
 from pactline.jobs.publish import (
     publish_account_versions,
     publish_daily_history,
+    publish_month_end_history,
     publish_net_new_report,
     thin_account_snapshots,
 )
+from pactline.jobs.repair import repair_snapshots
 from pactline.jobs.sketches import approx_distinct_partners
 from pactline.jobs.validation import validate_source_keys
 
@@ -22,7 +24,9 @@ __all__ = [
     "nightly_run",
     "publish_account_versions",
     "publish_daily_history",
+    "publish_month_end_history",
     "publish_net_new_report",
+    "repair_snapshots",
     "thin_account_snapshots",
     "validate_source_keys",
 ]

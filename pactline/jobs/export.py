@@ -10,7 +10,7 @@ from pactline.rules import DEFAULT_RULES, Rules
 from pactline.session import shuffle_partitions
 from pactline.sources.crm import Source
 from pactline.sources.scratch import materialize, scratch_scope
-from pactline.sources.stored import output_folder, store
+from pactline.sources.stored import output_folder, store_plainly
 
 # Spark numbers its files with five digits, so more files would no longer sort by name.
 _MOST_FILES = 100_000
@@ -24,6 +24,7 @@ def daily_history_sorted_export(
     Within a day, pending orders come first and then the contracts by falling creation date.
     ``sort_position`` is a row's rank in the whole export; rows that tie share it. It is summed
     from the sizes of the ties, so the rows themselves never pass through a single task.
+    ``output`` becomes a plain Parquet folder, which a rerun replaces.
     """
     output = output_folder(spark, output)
     sort_key = [HISTORY_DAY, "createddate"]
@@ -43,4 +44,4 @@ def daily_history_sorted_export(
             .repartitionByRange(files, "sort_position", "contract_id", "orderid")
             .sortWithinPartitions("sort_position")
         )
-        return store(in_order, output)
+        return store_plainly(in_order, output)

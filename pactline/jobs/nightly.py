@@ -1,83 +1,108 @@
-"""The nightly run, which publishes both reports."""
+"""The nightly run, which publishes both reports to folders and, if asked, to a catalog."""
 
 import hashlib
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import named
-from pactline.jobs.together import run_together
+from pactline.jobs.reports import Report, published_reports, row_counts
 from pactline.operators.multisets import union_padded
-from pactline.plans.daily.history import HISTORY_DAY, daily_contract_history
-from pactline.plans.net_new.report import net_new_churn_report
 from pactline.rules import DEFAULT_RULES, Rules
+from pactline.session import run_together
+from pactline.sources.catalog import publish_name, retire_copies
 from pactline.sources.checks import require_declared_schemas
-from pactline.sources.crm import table_path
-from pactline.sources.schemas import ALL_TABLES
+from pactline.sources.crm import CATALOG, open_as_stored, table_path
+from pactline.sources.schemas import REPORT_TABLES
 from pactline.sources.scratch import scratch_scope
 from pactline.sources.stored import StoredTable, output_folder
 
 RUN_RECORD = "run_record"
 
 
-@dataclass(frozen=True)
-class _Output:
-    name: str
-    build: Callable[[SparkSession, str, Rules], DataFrame]
-    day: str
-    partitioned: bool
-
-
-_OUTPUTS = (
-    _Output("net_new_churn_report", net_new_churn_report, "effective_startdate", partitioned=False),
-    _Output("daily_contract_history", daily_contract_history, HISTORY_DAY, partitioned=True),
-)
-
-
 def nightly_run(
-    spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    month_ends: bool = False,
 ) -> DataFrame:
     """Check the sources, store both reports under ``output``, and record what they now hold.
 
     A run is known by its source files and rules. Started again with the same, it skips the
     reports that it has finished. Until a report is complete, its last version stays readable.
+    ``month_ends`` adds the month-end history as a third table.
     """
-    require_declared_schemas(spark, source, ALL_TABLES)
+    require_declared_schemas(spark, source, REPORT_TABLES)
     output, run = output_folder(spark, output), _run_name(spark, source, rules)
 
-    def ensure(table: StoredTable, build: Callable[[], DataFrame]) -> DataFrame:
-        if table.steps()[-1:] != [run]:
-            with scratch_scope():
-                table.replace(build(), run)
-        return table.read()
+    def publish(report: Report) -> DataFrame:
+        table = report.table(spark, f"{output}/{report.name}")
+        rows = _ensure(table, run, lambda: report.build(spark, source, rules))
+        span = named(first_day=F.min(report.day), last_day=F.max(report.day))
+        return rows.agg(F.lit(report.name).alias("output_name"), *row_counts(), *span)
+
+    summaries = run_together(spark, publish, published_reports(month_ends))
+    record = StoredTable(spark, f"{output}/{RUN_RECORD}")
+    return _ensure(record, f"{run} of {len(summaries)}", lambda: union_padded(summaries))
+
+
+def publish_to_catalog(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    month_ends: bool = False,
+) -> DataFrame:
+    """Do the nightly run, give its tables their names in database ``target``, and count by day.
+
+    The files lie under ``output``, by default in the database's folder. No name changes before all
+    tables are written, so a run that fails leaves the last published rows readable.
+    """
+    output = output or _folder_of(spark, target)
+    nightly_run(spark, source, rules, output, month_ends)
+    counts = []
+    for report in published_reports(month_ends):
+        publish_name(report.table(spark, f"{output}/{report.name}"), f"{target}.{report.name}")
+        keys = named(table_name=F.lit(report.name), report_day=report.day)
+        counts.append(spark.table(f"{target}.{report.name}").groupBy(*keys).agg(*row_counts()))
+    return union_padded(counts)
+
+
+def retire_replaced(spark: SparkSession, target: str, output: str | None = None) -> list[str]:
+    """Take replaced copies out of database ``target``, and list the folders that may now go."""
+    output, folders = output or _folder_of(spark, target), []
+    for report in published_reports(month_ends=True):
+        if spark.catalog.tableExists(name := f"{target}.{report.name}"):
+            folders += retire_copies(report.table(spark, f"{output}/{report.name}"), name)
+    return folders
+
+
+def _folder_of(spark: SparkSession, database: str) -> str:
+    return f"{spark.catalog.getDatabase(database).locationUri}/pactline"
 
-    def publish(report: _Output) -> DataFrame:
-        day_column = report.day if report.partitioned else None
-        table = StoredTable(spark, f"{output}/{report.name}", day_column)
-        return _summary(report, ensure(table, lambda: report.build(spark, source, rules)))
 
-    summaries = run_together(spark, publish, _OUTPUTS)
-    return ensure(StoredTable(spark, f"{output}/{RUN_RECORD}"), lambda: union_padded(summaries))
+def _ensure(table: StoredTable, run: str, build: Callable[[], DataFrame]) -> DataFrame:
+    if table.steps()[-1:] != [run]:
+        with scratch_scope():
+            table.replace(build(), run)
+    return table.read()
 
 
 def _run_name(spark: SparkSession, source: str, rules: Rules) -> str:
-    """A digest of the rules and of the names, sizes and change times of all source files."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = listing.load([table_path(source, table) for table in ALL_TABLES])
+    """A digest of the rules and of the names, sizes and change times of all source files.
+
+    A catalog table that shows no files may have changed unseen, so such a run is always new.
+    """
+    paths = [table_path(source, table) for table in REPORT_TABLES]
+    if source.startswith(CATALOG):
+        by_table = [open_as_stored(spark, source, table).inputFiles() for table in REPORT_TABLES]
+        if not all(by_table):
+            return uuid.uuid4().hex
+        paths = [path for files in by_table for path in files]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256(f"{state} {rules}".encode()).hexdigest()[:16]
-
-
-def _summary(report: _Output, rows: DataFrame) -> DataFrame:
-    return rows.agg(
-        *named(
-            output_name=F.lit(report.name),
-            row_count=F.count("*"),
-            account_count=F.count_distinct("sf_account_id"),
-            uncontracted_rows=F.count_if(F.col("contract_id").isNull()),
-            first_day=F.min(report.day),
-            last_day=F.max(report.day),
-        )
-    )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pactline.functions.dates import is_month_end_or_running
+from pactline.jobs.reports import DAILY, MONTH_ENDS, NET_NEW, Report
 from pactline.plans.changes.accounts import account_versions
-from pactline.plans.daily.history import HISTORY_DAY, daily_contract_history
-from pactline.plans.net_new.report import net_new_churn_report
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Source, open_crm
-from pactline.sources.stored import store
+from pactline.sources.scratch import scratch_scope
+from pactline.sources.stored import output_folder, store
 
 
 def publish_net_new_report(
@@ -19,9 +19,10 @@ def publish_net_new_report(
     view: str = "net_new_churn_report",
 ) -> DataFrame:
     """Publish the net-new and churn report as a view of the session, and store it at ``output``."""
-    report = net_new_churn_report(spark, source, rules)
     if output:
-        report = store(report, output)
+        report = _publish(NET_NEW, spark, source, rules, output)
+    else:
+        report = NET_NEW.build(spark, source, rules)
     report.createOrReplaceTempView(view)
     return spark.table(view)
 
@@ -30,7 +31,14 @@ def publish_daily_history(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
     """Store the whole daily contract history, partitioned by day."""
-    return store(daily_contract_history(spark, source, rules), output, HISTORY_DAY)
+    return _publish(DAILY, spark, source, rules, output)
+
+
+def publish_month_end_history(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """Store the contract history of month ends and of the running month, partitioned by day."""
+    return _publish(MONTH_ENDS, spark, source, rules, output)
 
 
 def publish_account_versions(
@@ -50,3 +58,12 @@ def thin_account_snapshots(
     history = open_crm(spark, source).account_history
     kept = history.where(is_month_end_or_running("snapshot_day", rules.as_of))
     return store(kept.drop("load_day").distinct(), output, "snapshot_day")
+
+
+def _publish(
+    report: Report, spark: SparkSession, source: Source, rules: Rules, output: str | None
+) -> DataFrame:
+    table = report.table(spark, output_folder(spark, output))
+    with scratch_scope():
+        table.replace(report.build(spark, source, rules))
+    return table.read()

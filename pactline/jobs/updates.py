@@ -1,7 +1,8 @@
 """Jobs that bring a stored table up to date with one delivery.
 
 Every delivery has a name, which is saved in the same step as the rows that it changes. A delivery
-that is applied again is skipped, and one that was interrupted has left no trace in the table.
+that is applied again is skipped, or if it is long past changes nothing, and one that was
+interrupted has left no trace in the table.
 """
 
 from collections.abc import Collection
@@ -9,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from pactline.jobs.reports import NET_NEW
 from pactline.operators.joins import drop_matching, keep_matching
 from pactline.operators.multisets import union_padded
 from pactline.operators.snapshots import latest_state
@@ -16,9 +18,10 @@ from pactline.plans.daily.history import HISTORY_DAY, history_of_days
 from pactline.plans.daily.load_days import DAY_PAIR, LoadDays
 from pactline.plans.net_new.report import net_new_churn_report
 from pactline.rules import DEFAULT_RULES, Rules
+from pactline.sources import schemas
 from pactline.sources.crm import Crm, on_days
-from pactline.sources.schemas import ACCOUNT_HISTORY, CONTRACT_HISTORY, CONTRACTS, LOAD_TS
-from pactline.sources.scratch import materialize, scratch_scope
+from pactline.sources.schemas import CONTRACT_HISTORY, LOAD_TS
+from pactline.sources.scratch import materialize, materialize_all, scratch_scope
 from pactline.sources.stored import StoredTable
 
 
@@ -39,7 +42,9 @@ def update_daily_history(
         pairs.replace(pairs.with_stored(arrived).distinct())
         load_days = LoadDays.of(pairs.read())
         affected = load_days.with_rivals(days)
-        history.replace_days(history_of_days(crm, rules, affected, load_days), affected, delivery)
+        with scratch_scope():
+            rows = history_of_days(crm, rules, affected, load_days)
+            history.replace_days(rows, affected, delivery)
     return history
 
 
@@ -54,20 +59,19 @@ def update_net_new_report(
     """Restate the report at ``output`` after new ``contracts`` and ``orders`` arrived in ``crm``.
 
     An arrival shifts ranks and neighbours in its whole chain, so the rows of its account are
-    built anew. Those of all other accounts are carried over as they are.
+    built anew. Only the buckets of those accounts are rewritten; all other files stay.
     """
-    report = StoredTable(crm.spark, output)
+    report = NET_NEW.table(crm.spark, output)
     if delivery not in report.steps():
         with scratch_scope():
             accounts = materialize(_affected_accounts(crm, contracts, orders))
-            their_tables = {
-                CONTRACTS: keep_matching(crm.contracts, accounts),
-                ACCOUNT_HISTORY: keep_matching(crm.account_history, accounts.toDF("id")),
-            }
-            restated = net_new_churn_report(crm.spark, crm.with_tables(their_tables), rules)
+            restated = net_new_churn_report(crm.spark, _of_accounts(crm, accounts), rules)
             keys = accounts.toDF("sf_account_id")
-            merged = drop_matching(report.read(), keys).unionByName(keep_matching(restated, keys))
-            report.replace(merged, delivery)
+
+            def in_place(stored: DataFrame, rows: DataFrame) -> DataFrame:
+                return drop_matching(stored, keys).unionByName(rows)
+
+            report.merge(keep_matching(restated, keys), in_place, delivery, keys)
     return report
 
 
@@ -76,14 +80,40 @@ def update_latest_contracts(snapshots: DataFrame, output: str, delivery: str) ->
 
     The newest row wins whichever delivery brings it, so their order doesn't matter.
     """
-    contracts = StoredTable(snapshots.sparkSession, output)
-    if delivery not in contracts.steps():
-        rows = contracts.with_stored(snapshots.select(CONTRACT_HISTORY.columns))
+    contracts = StoredTable(snapshots.sparkSession, output, key="id")
+
+    def newest(*tables: DataFrame) -> DataFrame:
         tie_breakers = [LOAD_TS, *(name for name in CONTRACT_HISTORY.texts if name != "id")]
-        contracts.replace(latest_state(rows, tie_breakers).select(rows.columns), delivery)
+        return latest_state(union_padded(tables), tie_breakers).select(CONTRACT_HISTORY.columns)
+
+    if delivery not in contracts.steps():
+        with scratch_scope():
+            contracts.merge(materialize(newest(snapshots)), newest, delivery)
     return contracts
 
 
+def _of_accounts(crm: Crm, accounts: DataFrame) -> Crm:
+    """The CRM cut down to the records from which the chains of these accounts are built."""
+    contracts, own_deals = materialize_all(
+        keep_matching(crm.contracts, accounts),
+        keep_matching(crm.opportunities, accounts).select("id"),
+    )
+    deal_ids = own_deals.union(contracts.select("sbqq__opportunity"))
+    by_contract = keep_matching(crm.orders, contracts.select("id").toDF("contract_id"))
+    by_deal = keep_matching(crm.orders, own_deals.toDF("opportunityid"))
+    deals, orders = materialize_all(
+        keep_matching(crm.opportunities, deal_ids), by_contract.union(by_deal).distinct()
+    )
+    return crm.with_tables(
+        {
+            schemas.CONTRACTS: contracts,
+            schemas.OPPORTUNITIES: deals,
+            schemas.ORDERS: orders,
+            schemas.ACCOUNT_HISTORY: keep_matching(crm.account_history, accounts.toDF("id")),
+        }
+    )
+
+
 def _affected_accounts(crm: Crm, contracts: DataFrame, orders: DataFrame) -> DataFrame:
     """An order counts for the account of its contract or of its deal, and not for its own."""
     touched = [

@@ -7,7 +7,7 @@ from pactline.functions.columns import first_match, named, zero_if_null
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import labels, union_padded
 from pactline.sources.checks import require_declared_schemas
-from pactline.sources.crm import Crm
+from pactline.sources.crm import Crm, open_crm
 from pactline.sources.schemas import CRM_TABLES, LOAD_TS, SNAPSHOT_TS, Table
 from pactline.sources.scratch import materialize
 from pactline.sources.stored import store
@@ -23,7 +23,7 @@ def validate_source_keys(spark: SparkSession, source: str, output: str | None =
     job; a missing or mistyped column does.
     """
     require_declared_schemas(spark, source, CRM_TABLES)
-    crm = Crm.from_folder(spark, source)
+    crm = open_crm(spark, source)
     rows = union_padded(_comparable_rows(crm, table) for table in CRM_TABLES)
     repeated = materialize(_repeated_keys(rows))
     conflicts = F.col("versions") > 1

@@ -77,6 +77,8 @@ class Rules:
     grace_months: int = 2
     # How far ahead the list of expiring partners looks.
     expiry_notice_days: int = 90
+    # A repair fills in a record's snapshots only where at most this many days are missing.
+    max_gap_days: int = 3
     # Stands in for today, so that no result depends on the clock.
     as_of: date = date(2021, 5, 12)
     # Stop on unreadable contract dates instead of reading them as null.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import ColumnOrName
 from pactline.functions.dates import strict_date
-from pactline.sources.crm import table_path
+from pactline.sources.crm import open_as_stored
 from pactline.sources.schemas import Table
 
 
@@ -16,13 +16,13 @@ class SourceError(Exception):
     """A source table is missing or is not laid out as declared."""
 
 
-def require_declared_schemas(spark: SparkSession, folder: str, tables: Iterable[Table]) -> None:
+def require_declared_schemas(spark: SparkSession, source: str, tables: Iterable[Table]) -> None:
     """Raise one error that lists every missing table and every missing or mistyped column.
 
     Reading with a declared schema would silently fill a missing column with nulls.
     Extra columns are allowed, and column names may differ in case.
     """
-    problems = [problem for table in tables for problem in _schema_problems(spark, folder, table)]
+    problems = [problem for table in tables for problem in _schema_problems(spark, source, table)]
     if problems:
         raise SourceError("; ".join(problems))
 
@@ -39,9 +39,9 @@ def require_readable_dates(rows: DataFrame, key: str, texts: Mapping[str, Column
     rows.agg(*map(F.count, dates)).collect()
 
 
-def _schema_problems(spark: SparkSession, folder: str, table: Table) -> list[str]:
+def _schema_problems(spark: SparkSession, source: str, table: Table) -> list[str]:
     try:
-        stored = spark.read.parquet(table_path(folder, table)).dtypes
+        stored = open_as_stored(spark, source, table).dtypes
     except AnalysisException as error:
         return [f"{table.name} cannot be read ({error.getCondition()})"]
     types = {name.lower(): type_name for name, type_name in stored}

@@ -13,6 +13,9 @@ from pactline.functions.columns import ColumnOrName, any_of
 from pactline.sources import schemas
 from pactline.sources.schemas import LOAD_TS, SNAPSHOT_TS, Table
 
+# A source that begins like this names a catalog database instead of a folder.
+CATALOG = "catalog:"
+
 _ONE_DAY = timedelta(days=1)
 
 
@@ -21,10 +24,21 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
+def open_as_stored(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """A table of a folder or catalog database, with the columns and types that it really has."""
+    if source.startswith(CATALOG):
+        return spark.table(f"{source.removeprefix(CATALOG)}.{table.name}")
+    return spark.read.parquet(table_path(source, table))
+
+
 def with_days(history: DataFrame) -> DataFrame:
-    """Add ``snapshot_day`` and ``load_day``, the dates of a history row's two timestamps."""
+    """Add ``snapshot_day`` and ``load_day``, the dates of a history row's two timestamps.
+
+    A table that is partitioned by ``snapshot_day`` keeps that column, so that filters skip folders.
+    """
+    snapshot = "snapshot_day" if "snapshot_day" in history.columns else SNAPSHOT_TS
     return history.withColumns(
-        {"snapshot_day": F.col(SNAPSHOT_TS).cast("date"), "load_day": F.col(LOAD_TS).cast("date")}
+        {"snapshot_day": F.col(snapshot).cast("date"), "load_day": F.col(LOAD_TS).cast("date")}
     )
 
 
@@ -61,6 +75,15 @@ def snapshot_days(history: DataFrame) -> set[date]:
     return {row.snapshot_day for row in history.select("snapshot_day").distinct().collect()}
 
 
+def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
+    """The declared columns and types, and for a history table the two days."""
+    if rows.schema != table.schema:
+        declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema]
+        is_by_day = table.is_history and "snapshot_day" in map(str.lower, rows.columns)
+        rows = rows.select(*declared, *["snapshot_day"] * is_by_day)
+    return with_days(rows) if table.is_history else rows
+
+
 def _accessor(table: Table) -> property:
     return property(lambda crm: crm[table], doc=f"The rows of ``{table.name}``.")
 
@@ -82,6 +105,7 @@ class Crm:
     order_history = _accessor(schemas.ORDER_HISTORY)
     user_history = _accessor(schemas.USER_HISTORY)
     overrides = _accessor(schemas.OVERRIDES)
+    field_changes = _accessor(schemas.FIELD_CHANGES)
 
     def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
         self.spark = spark
@@ -96,7 +120,7 @@ class Crm:
 
         def open_table(table: Table) -> DataFrame:
             rows = spark.read.schema(table.schema).parquet(table_path(folder, table))
-            return with_days(rows) if table.is_history else rows
+            return _as_declared(rows, table)
 
         return cls(spark, open_table)
 
@@ -105,9 +129,7 @@ class Crm:
         """Read each table from a catalog database, cast to its declared schema."""
 
         def open_table(table: Table) -> DataFrame:
-            declared = [F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema]
-            rows = spark.table(f"{database}.{table.name}").select(declared)
-            return with_days(rows) if table.is_history else rows
+            return _as_declared(spark.table(f"{database}.{table.name}"), table)
 
         return cls(spark, open_table)
 
@@ -143,5 +165,9 @@ Source = str | Crm
 
 
 def open_crm(spark: SparkSession, source: Source) -> Crm:
-    """The CRM that a report reads: the tables in a folder, or a CRM that is already open."""
-    return source if isinstance(source, Crm) else Crm.from_folder(spark, source)
+    """The CRM that a report reads: a folder, ``catalog:<database>``, or one already open."""
+    if isinstance(source, Crm):
+        return source
+    if source.startswith(CATALOG):
+        return Crm.from_catalog(spark, source.removeprefix(CATALOG))
+    return Crm.from_folder(spark, source)

@@ -21,6 +21,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._system.exists(self._hadoop_path(self._location, name))
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._hadoop_path(self._location, name))
@@ -44,9 +48,15 @@ class Folder:
     def change_suffix(self, old: str, new: str) -> None:
         """Give the files that Spark has just written here the suffix of their real format."""
         for name in self.names():
-            target = self._hadoop_path(self._location, name.removesuffix(old) + new)
-            if not self._system.rename(self._hadoop_path(self._location, name), target):
-                raise OSError(f"Cannot rename {self.path}/{name}")
+            self._rename(f"{self.path}/{name}", f"{self.path}/{name.removesuffix(old)}{new}")
+
+    def move_to(self, path: str) -> None:
+        """Give the folder another path, which must not exist yet."""
+        self._rename(self.path, path)
+
+    def _rename(self, source: str, target: str) -> None:
+        if not self._system.rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"Cannot rename {source} to {target}")
 
 
 class TemporaryFolder(Folder):

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import (
     BooleanType,
     DateType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -102,6 +103,12 @@ ORDER_HISTORY = _table(
 )
 USER_HISTORY = _table("sf_user_cds_history", "id name", *_TIMESTAMPS)
 OVERRIDES = _table("manual_overrides", "record_id kind", StructField("override_date", DateType()))
+FIELD_CHANGES = _table(
+    "sf_field_changes",
+    "table_name record_id field old_value new_value",
+    StructField("change_id", LongType()),
+    StructField("changed_ts", TimestampNTZType()),
+)
 
 CURRENT_TABLES = (CONTRACTS, OPPORTUNITIES, ACCOUNTS, USERS, ORDERS)
 HISTORY_TABLES = (
@@ -112,4 +119,5 @@ HISTORY_TABLES = (
     USER_HISTORY,
 )
 CRM_TABLES = (*CURRENT_TABLES, *HISTORY_TABLES)
-ALL_TABLES = (*CRM_TABLES, OVERRIDES)
+REPORT_TABLES = (*CRM_TABLES, OVERRIDES)
+ALL_TABLES = (*REPORT_TABLES, FIELD_CHANGES)

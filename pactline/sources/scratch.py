@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pactline.session import run_together
 from pactline.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -38,6 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Like ``materialize``, for several tables that are computed side by side."""
+    return run_together(tables[0].sparkSession, materialize, tables)
+
+
 def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
     """Like ``materialize``, and count the written rows that meet each condition."""
     written = materialize(rows)

@@ -2,18 +2,24 @@
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pactline.session import key_buckets
 from pactline.sources.files import Folder
 from pactline.sources.scratch import scratch_folder
 
+_BUCKET = "key_bucket"
+_REMEMBERED_STEPS = 100
+_FOLDERS_PER_DAY = 8
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -22,6 +28,7 @@ class _Version:
     kept: list[str] = field(default_factory=list)
     written: list[str] = field(default_factory=list)
     steps: list[str] = field(default_factory=list)
+    buckets: int | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -29,7 +36,7 @@ class _Version:
 
 
 class StoredTable:
-    """A result table under ``path``, optionally partitioned by the date column ``day_column``.
+    """A result table under ``path``, partitioned by ``day_column``, by a hash of ``key``, or not.
 
     Spark writes every change to a new folder under ``data``. A small file under ``versions`` then
     names the folders that now make up the table, so readers see a change whole or not at all.
@@ -37,49 +44,56 @@ class StoredTable:
     in the same file, which is how a restarted job knows what it has finished.
 
     Nothing is overwritten or removed; see ``unused_folders``. There is one writer at a time.
+    ``catalog.publish_name`` makes the table readable without this class.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, day_column: str | None = None, key: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.day_column = day_column
-        self._data = f"{path}/data"
+        self.key = key
+        self.data_folder = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
+        self._latest = _Version()
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been stored."""
-        return bool(self._versions.names())
+        return self._current().number > 0
 
     def steps(self) -> list[str]:
-        """The labels of the finished changes, oldest first."""
+        """The labels of the last hundred finished changes, oldest first."""
         return self._current().steps
 
     def folders(self) -> list[str]:
         """The folders whose Parquet files make up the table."""
         return self._paths(self._current().folders)
 
+    def partitions(self) -> list[dict[str, str]]:
+        """The same folders, as values of the columns by which ``data_folder`` is partitioned."""
+        folders = self._current().folders
+        return [dict(level.split("=") for level in folder.split("/")) for folder in folders]
+
     def last_written_days(self) -> set[date]:
         """The days to which the latest change wrote rows."""
         return set(map(self._day_of, self._current().written))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes, for a retention job to clear."""
-        writes = Folder(self.spark, self._data).names()
+        writes = Folder(self.spark, self.data_folder).names()
         folders = {folder for write in writes for folder in self._folders_of(write)}
         return self._paths(sorted(folders.difference(self._current().folders)))
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(
+        self, days: Collection[date] | None = None, with_folder_columns: bool = False
+    ) -> DataFrame:
         """The rows stored now, or those of some days. Later changes don't affect the result."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        schema = StructType.fromJson(version.schema)
         folders = [f for f in version.folders if days is None or self._day_of(f) in days]
-        if not folders:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-            return self.spark.range(0).select(nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*self._paths(folders)).select(schema.fieldNames())
+        return self._read(StructType.fromJson(version.schema), folders, with_folder_columns)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with those stored so far, if there are any."""
@@ -87,8 +101,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, step: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        base = self._current()
-        self._commit(base, rows.schema, [], self._write(rows), step)
+        base, buckets = self._current(), key_buckets(self.spark) if self.key else None
+        self._commit(base, rows.schema, [], self._write(rows, buckets), step, buckets)
 
     def replace_days(
         self, rows: DataFrame, days: Collection[date] = (), step: str | None = None
@@ -99,18 +113,52 @@ class StoredTable:
         kept = [folder for folder in base.folders if self._day_of(folder) not in replaced]
         self._commit(base, rows.schema, kept, written, step)
 
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        step: str | None = None,
+        keys: DataFrame | None = None,
+    ) -> None:
+        """Store ``combine(stored, rows)``, reading and writing only the buckets of some keys.
+
+        Those are the keys of ``rows`` unless ``keys`` are given, which must then include them.
+        """
+        base = self._current()
+        buckets = base.buckets or key_buckets(self.spark)
+        numbers = (rows if keys is None else keys).select(self._bucket(buckets)).distinct()
+        touched = {f"{_BUCKET}={number}" for (number,) in numbers.collect()}
+        kept = [f for f in base.folders if base.buckets and f.partition("/")[2] not in touched]
+        stored = self._read(rows.schema, sorted({*base.folders} - {*kept}))
+        merged = combine(stored, rows)
+        self._commit(base, merged.schema, kept, self._write(merged, buckets), step, buckets)
+
     def append(self, rows: DataFrame, step: str | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to a table stored by day. A day that lies in many folders is gathered."""
         base = self._current()
-        self._commit(base, rows.schema, base.folders, self._write(rows), step)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
-        writer = rows.write
-        if self.day_column:
-            # Rebalancing gives a small day one file and spreads a large one over many tasks.
-            writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
-        writer.parquet(f"{self._data}/{write}")
+        folders = Counter(map(self._day_of, base.folders))
+        kept = [f for f in base.folders if folders[self._day_of(f)] < _FOLDERS_PER_DAY]
+        if scattered := sorted({*base.folders} - {*kept}):
+            rows = rows.unionByName(self._read(rows.schema, scattered))
+        self._commit(base, rows.schema, kept, self._write(rows), step)
+
+    def _read(
+        self, schema: StructType, folders: list[str], with_folder_columns: bool = False
+    ) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+            return self.spark.range(0).select(nulls)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_folder)
+        rows = reader.parquet(*self._paths(folders))
+        return rows if with_folder_columns else rows.select(schema.fieldNames())
+
+    def _write(self, rows: DataFrame, buckets: int | None = None) -> list[str]:
+        write, column = f"write=w{uuid.uuid4().hex}", self.day_column
+        if buckets:
+            rows, column = rows.withColumn(_BUCKET, self._bucket(buckets)), _BUCKET
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        writer.parquet(f"{self.data_folder}/{write}")
         return self._folders_of(write)
 
     def _commit(
@@ -120,33 +168,45 @@ class StoredTable:
         kept: list[str],
         written: list[str],
         step: str | None,
+        buckets: int | None = None,
     ) -> None:
         """Fails if another writer has committed since ``base`` was read."""
-        steps = base.steps if step is None else [*base.steps, step]
-        version = _Version(base.number + 1, schema.jsonValue(), kept, written, steps)
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        steps = base.steps if step is None else [*base.steps, step][-_REMEMBERED_STEPS:]
+        version = _Version(base.number + 1, schema.jsonValue(), kept, written, steps, buckets)
+        self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
+        self._latest = version
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+        number, stride = self._latest.number, 1
+        while self._versions.has(_file_name(number + stride)):
+            number, stride = number + stride, 2 * stride
+        while stride := stride // 2:
+            number += stride * self._versions.has(_file_name(number + stride))
+        if number != self._latest.number:
+            self._latest = _Version(**json.loads(self._versions.read_text(_file_name(number))))
+        return self._latest
 
     def _folders_of(self, write: str) -> list[str]:
-        """The folders of one write that hold files: one per day, or the write's own."""
-        names = Folder(self.spark, f"{self._data}/{write}").names()
+        """The folders of one write that hold files: one per partition, or the write's own."""
+        names = Folder(self.spark, f"{self.data_folder}/{write}").names()
         return sorted({f"{write}/{name}" if "=" in name else write for name in names})
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self._data}/{folder}" for folder in folders]
+        return [f"{self.data_folder}/{folder}" for folder in folders]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets))
 
     def _day_of(self, folder: str) -> date:
-        if "/" not in folder:
+        if "/" not in folder or f"/{_BUCKET}=" in folder:
             raise ValueError(f"The table at {self.path} is not partitioned by day")
         return date.fromisoformat(folder.rpartition("=")[2])
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: ``output``, or for a trial run without one a new scratch folder."""
-    return output or scratch_folder(spark)
+    return output or f"{scratch_folder(spark)}/output"
 
 
 def store(rows: DataFrame, output: str | None, day_column: str | None = None) -> DataFrame:
@@ -154,3 +214,22 @@ def store(rows: DataFrame, output: str | None, day_column: str | None = None) ->
     table = StoredTable(rows.sparkSession, output_folder(rows.sparkSession, output), day_column)
     table.replace(rows)
     return table.read()
+
+
+def store_plainly(rows: DataFrame, output: str) -> DataFrame:
+    """Make ``output`` one plain folder of the rows' Parquet files, for readers of any kind.
+
+    The files are written beside it first. What ``output`` held before is not removed, but set
+    aside as ``<output>.replaced-<id>``.
+    """
+    spark, output, write = rows.sparkSession, output.rstrip("/"), uuid.uuid4().hex
+    draft, target = Folder(spark, f"{output}.draft-{write}"), Folder(spark, output)
+    rows.write.parquet(draft.path)
+    if target.has("."):
+        target.move_to(f"{output}.replaced-{write}")
+    draft.move_to(output)
+    return spark.read.schema(rows.schema).parquet(output)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -52,13 +52,13 @@ def stream_churn_alerts(
 
 
 def _upserting(updates: DataFrame, key: str, output: str) -> StreamJob:
-    table = StoredTable(updates.sparkSession, output)
+    table = StoredTable(updates.sparkSession, output, key=key)
+
+    def in_place(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.join(rows, key, "left_anti").unionByName(rows)
 
     def upsert(batch: DataFrame, step: str) -> None:
-        if table.exists():
-            # The batch is needed twice, and reading it runs the stateful aggregate.
-            batch = materialize(batch)
-            batch = table.read().join(batch, key, "left_anti").unionByName(batch)
-        table.replace(batch, step)
+        # The batch is needed several times, and reading it runs the stateful aggregate.
+        table.merge(materialize(batch), in_place, step)
 
     return StreamJob(updates, table, upsert, output_mode="update")

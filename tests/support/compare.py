@@ -40,3 +40,13 @@ def assert_matches_definition(rows: DataFrame, name: str, folder: str) -> Counte
     assert rows.columns == expected.columns
     assert found == bag(expected.fetchall())
     return found
+
+
+def assert_rows(rows: DataFrame, expected: str) -> None:
+    """Compare with rows that are written one to a line, values between bars and null as a dash."""
+
+    def written(value: object) -> str:
+        return "-" if value is None else f"{value:.3g}" if isinstance(value, float) else str(value)
+
+    found = [" | ".join(map(written, row)).strip() for row in rows.collect()]
+    assert sorted(found) == sorted(line.strip() for line in expected.strip().splitlines())

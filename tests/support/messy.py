@@ -71,6 +71,7 @@ def messy_tables(seed: int) -> dict[Table, list[dict]]:
     tables[schemas.CONTRACTS] += chance.choices(tables[schemas.CONTRACTS], k=20)
     tables |= {table: _snapshots(chance, table) for table in schemas.HISTORY_TABLES}
     tables[schemas.OVERRIDES] = _overrides(chance)
+    tables[schemas.FIELD_CHANGES] = _field_changes(chance)
     return tables
 
 
@@ -124,3 +125,22 @@ def _overrides(chance: random.Random) -> list[dict]:
         for kind, ids in targets.items()
         for id in ids
     ]
+
+
+def _field_changes(chance: random.Random) -> list[dict]:
+    fields = [(schemas.ORDERS, name) for name in ("contract_id", "type", "activateddate")]
+    fields.append((schemas.CONTRACTS, "sbqq__opportunity"))
+    changes = []
+    for number, (table, field) in enumerate(chance.choices(fields, k=600)):
+        is_creation = chance.random() < 0.05
+        changes.append(
+            {
+                "change_id": number,
+                "table_name": table.name,
+                "record_id": chance.choice(_IDS[_entity(table)]),
+                "field": "created" if is_creation else field,
+                "old_value": None if is_creation else _value(chance, table, field),
+                "changed_ts": datetime.fromisoformat(chance.choice(_SNAPSHOT_DAYS[:5])),
+            }
+        )
+    return chance.sample(changes, len(changes)) + changes[:20]

@@ -18,7 +18,7 @@ from pactline.sources import schemas
 from pactline.sources.checks import SourceError
 from pactline.sources.crm import snapshot_days
 from pactline.sources.stored import StoredTable
-from tests.support.compare import assert_matches_definition, bag, connect
+from tests.support.compare import assert_matches_definition, assert_rows, bag, connect
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import (
     account,
@@ -50,9 +50,12 @@ def test_account_versions_are_replaced_by_a_rerun(spark, messy, tmp_path):
     assert_matches_definition(rows, "account_versions", messy)
 
 
-def test_the_exported_files_are_in_reading_order(spark, messy, tmp_path):
-    jobs.daily_history_sorted_export(spark, messy, output=str(tmp_path))
-    files = sorted(tmp_path.rglob("*.parquet"))
+def test_the_exported_files_are_in_reading_order_after_a_rerun(spark, messy, tmp_path):
+    for _ in range(2):
+        jobs.daily_history_sorted_export(spark, messy, output=str(tmp_path / "export"))
+    plain = spark.read.parquet(str(tmp_path / "export"))
+    assert_matches_definition(plain, "daily_history_sorted_export", messy)
+    files = sorted((tmp_path / "export").rglob("*.parquet"))
     positions = [n for file in files for n in pq.read_table(file)["sort_position"].to_pylist()]
     assert len(files) > 1
     assert positions == sorted(positions)
@@ -195,3 +198,48 @@ def test_the_newest_contract_row_wins_in_any_order_of_deliveries(spark, messy, t
         delivery = history.where(F.month("snapshot_day").isin(*months))
         table = update_latest_contracts(delivery, str(tmp_path), f"delivery-{number}")
     assert_matches_definition(table.read(), "latest_contracts", messy)
+
+
+def test_a_delivery_for_one_account_leaves_the_other_buckets(spark, crm_of, tmp_path):
+    ids = [f"a{n}" for n in range(40)]
+    accounts, contracts = [account(id) for id in ids], [contract(id, 1) for id in ids]
+    output = str(tmp_path)
+    jobs.publish_net_new_report(spark, crm_of(accounts=accounts, contracts=contracts), output=output)
+    before = set(StoredTable(spark, output).folders())
+    crm = Crm.from_folder(spark, crm_of(accounts=accounts, contracts=[*contracts, contract("a7", 2)]))
+    arrived = crm.contracts.where("id = 'a7/2'")
+    table = update_net_new_report(crm, arrived, crm.orders, output, "one")
+    assert table.read().count() == 41
+    assert len(before) > 10 and len(before - set(table.folders())) == 1
+
+
+def test_repair_drops_repeats_and_fills_only_short_gaps(spark, crm_of, tmp_path):
+    crm = crm_of(
+        account_history=[
+            account_snapshot("a", "2021-03-01 04:00", "2021-02-28 23:00", geo="NA"),
+            account_snapshot("a", "2021-03-01 04:00", geo="APAC"),
+            account_snapshot("a", "2021-03-03"),
+            account_snapshot("a", "2021-03-06"),
+        ],
+        contract_history=[contract_snapshot("a", 1, f"2021-03-0{day}") for day in (1, 1, 2)],
+    )
+    output, rules = str(tmp_path / "repaired"), Rules(max_gap_days=1)
+    assert_rows(
+        jobs.repair_snapshots(spark, crm, rules, output),
+        """
+        sf_account_cds_history | 2021-03-01 | 2 | 1 | 0 | 1
+        sf_account_cds_history | 2021-03-02 | 0 | 1 | 1 | 0
+        sf_account_cds_history | 2021-03-03 | 1 | 1 | 0 | 0
+        sf_account_cds_history | 2021-03-06 | 1 | 1 | 0 | 0
+        sf_contract_cds_history | 2021-03-01 | 2 | 1 | 0 | 1
+        sf_contract_cds_history | 2021-03-02 | 1 | 1 | 0 | 0
+        daily_contract_history | 2021-03-01 | 2 | 1 | 0 | 1
+        daily_contract_history | 2021-03-02 | 0 | 1 | 1 | 0
+        """,
+    )
+    repaired = with_landed_history(Crm.from_folder(spark, crm), output)
+    filled = repaired.account_history.where("snapshot_day = '2021-03-02'")
+    stamps = filled.select("geo", schemas.SNAPSHOT_TS, schemas.LOAD_TS)
+    assert_rows(stamps, "NA | 2021-03-02 04:00:00 | 2021-03-01 23:00:00")
+    again = jobs.repair_snapshots(spark, repaired, rules, output)
+    assert bag(again.select("rows_after", "rows_added", "rows_removed")) == {(1, 0, 0): 8}

@@ -1,6 +1,8 @@
 """Reading the CRM, checking it, and storing tables."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -99,3 +101,25 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
         files = materialize(session.range(3)).inputFiles()
         assert files and all(str(tmp_path) in file for file in files)
     assert [entry.name for entry in tmp_path.iterdir()] == ["not-ours"]
+
+
+def test_the_current_version_is_found_without_listing_thousands(spark, by_day, monkeypatch):
+    versions = Path(by_day.path, "versions")
+    first = json.loads((versions / f"{1:010d}.json").read_text())
+    for number in range(2, 2001):
+        steps = [f"batch-{n}" for n in range(number - 100, number)]
+        version = first | {"number": number, "steps": steps}
+        (versions / f"{number:010d}.json").write_text(json.dumps(version))
+    by_day.append(day_rows(spark), "last")
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.delattr(Folder, "names")
+    assert (len(by_day.steps()), len(probes)) == (100, 1)
+    assert StoredTable(spark, by_day.path).steps()[-1] == "last" and len(probes) < 25
+
+
+def test_a_day_that_is_appended_to_again_and_again_is_gathered(spark, by_day):
+    for number in range(9):
+        by_day.append(day_rows(spark, (MONDAY, str(number))))
+    assert sorted(row.text for row in by_day.read([MONDAY]).collect()) == ["", *"012345678"]
+    assert len(by_day.folders()) == 4
