@@ -5,7 +5,7 @@ Where that would be too much, the ordered rows are cut into slices of even size.
 its own window, and one carry row tells it what the group's earlier slices ended with.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import ColumnOrName, named, zero_if_null
+from pactline.operators.joins import drop_matching, keep_matching
 from pactline.session import max_group_rows
 from pactline.sources.scratch import materialize
 
@@ -128,6 +129,19 @@ def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return (largest or 0) > max_group_rows(rows.sparkSession)
 
 
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], add_values: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Apply ``add_values(rows, sliced)`` so that only the groups that need it are sliced."""
+    rows = materialize(rows)
+    is_large = F.col("count") > max_group_rows(rows.sparkSession)
+    large = materialize(rows.groupBy(*keys).count().where(is_large).drop("count"))
+    if large.isEmpty():
+        return add_values(rows, False)
+    plain = add_values(drop_matching(rows, large), False)
+    return plain.unionByName(add_values(keep_matching(rows, large), True))
+
+
 def with_window_values(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,6 +6,7 @@ from pactline.plans.accounts.hierarchy import account_ultimate_parent, hierarchy
 from pactline.plans.changes.accounts import (
     account_as_of_contract_start,
     account_versions,
+    partner_transfers,
     tier_migration_matrix,
 )
 from pactline.plans.changes.contracts import (
@@ -57,6 +58,7 @@ from pactline.plans.net_new.figures import (
     owner_net_new_ranking,
     parent_company_scorecard,
 )
+from pactline.plans.net_new.past import net_new_report_as_of, net_new_restatements
 from pactline.plans.net_new.report import net_new_churn_report, net_new_flags
 from pactline.plans.orders import first_activated_orders
 from pactline.plans.quality.contracts import contract_number_audit, overlapping_contracts
@@ -123,6 +125,8 @@ __all__ = [
     "net_new_flags",
     "net_new_gap_sensitivity",
     "net_new_of_known_companies",
+    "net_new_report_as_of",
+    "net_new_restatements",
     "opportunity_stage_funnel",
     "orphan_references",
     "overlapping_contracts",
@@ -131,6 +135,7 @@ __all__ = [
     "owner_net_new_ranking",
     "parent_company_scorecard",
     "partner_base_rollforward",
+    "partner_transfers",
     "pending_order_outcomes",
     "pending_orders_daily",
     "picklist_variants",

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pactline.functions.accounts import is_partner
-from pactline.functions.columns import named, share_of
+from pactline.functions.columns import first_match, named, share_of
+from pactline.functions.contracts import effective_end_text
 from pactline.functions.dates import days_between, lenient_date, month_start
-from pactline.functions.text import label_blank
+from pactline.functions.text import blank_to_null, label_blank
 from pactline.operators.intervals import join_nearest_day
 from pactline.operators.snapshots import daily_states, latest_state, record_timeline, state_runs
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Source, open_crm
+from pactline.sources.scratch import materialize_all
 
 VERSIONED_COLUMNS = (
     "parentid",
@@ -42,6 +44,49 @@ def account_versions(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def partner_transfers(
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each move of a partner to, from or between parent companies, which is no win and no loss.
+
+    It comes with the account's transfer contract that ends nearest to the move, before or after;
+    of equally near ones, that with the least id.
+    """
+    crm = open_crm(spark, source)
+    parent = blank_to_null("parentid")
+    earlier = F.lag(parent).over(Window.partitionBy("account_id").orderBy("valid_from"))
+    versions = account_versions(spark, crm).withColumn("from_parentid", earlier)
+    is_move = (F.col("version_number") > 1) & ~parent.eqNullSafe(F.col("from_parentid"))
+    transfers = crm.contracts.where(F.col("sub_status").isin(*rules.transfer_sub_statuses))
+    ends = transfers.groupBy(*named(account_id="accountid", end=lenient_date(effective_end_text())))
+    moves, ends = materialize_all(
+        versions.where(is_move & is_partner(rules)).select(
+            "account_id", *named(moved_on="valid_from"), "from_parentid", *named(to_parentid=parent)
+        ),
+        ends.agg(F.min("id").alias("contract_id")).dropna(),
+    )
+
+    days_after = days_between("end", "moved_on")
+    match = F.struct(F.abs(days_after).alias("away"), "contract_id", days_after.alias("days_after"))
+    matched = moves
+    for side, forward in {"before": False, "after": True}.items():
+        found = join_nearest_day(matched, ends, "account_id", "moved_on", "end", forward)
+        matched = found.select(*matched.columns, F.when(F.isnotnull("end"), match).alias(side))
+    directions = [
+        (F.isnull("from_parentid"), "direct_to_two_tier"),
+        (F.isnull("to_parentid"), "two_tier_to_direct"),
+    ]
+    nearest = F.least("before", "after")
+    return matched.select(
+        *moves.columns,
+        *named(
+            direction=first_match(directions, "parent_switch"),
+            contract_id=nearest["contract_id"],
+            days_after_end=nearest["days_after"],
+        ),
+    )
+
+
 def account_as_of_contract_start(spark: SparkSession, source: Source) -> DataFrame:
     """Each contract with its account's last snapshot on or before its start, and that one's age.
 

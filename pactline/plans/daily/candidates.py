@@ -57,9 +57,8 @@ def current_contract_candidates(
     """
     crm = open_crm(spark, source)
     versions = _versions(crm, rules)
-    listed = merge_days(
-        _candidates(versions, crm, rules), "id", "accountid", "status", *_entry_columns()
-    )
+    candidates = _candidates(versions, _packed_partners(crm, rules), crm, rules)
+    listed = merge_days(candidates, "id", "accountid", "status", *_entry_columns())
     highest_first = F.desc_nulls_first("number")
     ranked = with_window_values(
         unpack_days(listed).withColumn("load_day", F.date_sub("snapshot_day", "days_stale")),
@@ -92,9 +91,9 @@ def daily_exclusion_reasons(
     snapshots = crm.contract_history.groupBy(
         "id", "accountid", "enddate", "snapshot_day", *named(**_entry_columns(), **own)
     )
-    versions = _versions(crm, rules)
-    winners = _winners(_candidates(versions, crm, rules))
-    tested = flag_by_day(pack_days(snapshots.count()), _packed_partners(crm, rules), "is_partner")
+    versions, partners = _versions(crm, rules), _packed_partners(crm, rules)
+    winners = winning_versions(versions, partners, crm, rules)
+    tested = flag_by_day(pack_days(snapshots.count()), partners, "is_partner")
     tested = flag_by_day(tested, _latest_ends(versions, crm, rules), "ends_last")
     tested = flag_by_day(tested, merge_days(winners, "accountid", *_entry_columns()), "wins")
     tests = {
@@ -122,7 +121,29 @@ def current_contracts(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
 
     They hold ``id``, ``accountid``, ``status`` and ``enddate``, and any further ``columns``.
     """
-    return _winners(_candidates(_versions(crm, rules, *columns), crm, rules))
+    versions = _versions(crm, rules, *columns)
+    return winning_versions(versions, _packed_partners(crm, rules), crm, rules)
+
+
+def winning_versions(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
+    """``current_contracts`` from stored ``packed_contracts`` and the packed days of partners."""
+    return _winners(_candidates(versions, partners, crm, rules))
+
+
+def packed_contracts(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
+    """The contract history, tested and packed in a single scan, with any further columns."""
+    if rules.strict_dates:
+        texts = {name: name for name in CONTRACT_HISTORY.date_texts}
+        require_readable_dates(crm.contract_history, "id", texts)
+    own = _own_tests(rules)
+    derived = named(
+        **_entry_columns(),
+        has_started=lenient_date("startdate") <= F.col("load_day"),
+        is_eligible=own["test_account"] & own["status_or_grace"],
+    )
+    kept = dict.fromkeys(["id", "accountid", "status", "enddate", *columns])
+    relevant = crm.contract_history.where(own["sub_status"] & own["created_date"])
+    return pack_days(relevant.select("snapshot_day", *kept, *derived))
 
 
 def _entry_columns() -> dict[str, Column]:
@@ -143,28 +164,16 @@ def _own_tests(rules: Rules) -> dict[str, Column]:
 
 
 def _versions(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
-    """The contract history, tested and packed in a single scan, with any further columns."""
-    if rules.strict_dates:
-        texts = {name: name for name in CONTRACT_HISTORY.date_texts}
-        require_readable_dates(crm.contract_history, "id", texts)
-    own = _own_tests(rules)
-    derived = named(
-        **_entry_columns(),
-        has_started=lenient_date("startdate") <= F.col("load_day"),
-        is_eligible=own["test_account"] & own["status_or_grace"],
-    )
-    kept = dict.fromkeys(["id", "accountid", "status", "enddate", *columns])
-    relevant = crm.contract_history.where(own["sub_status"] & own["created_date"])
-    return materialize(pack_days(relevant.select("snapshot_day", *kept, *derived)))
+    return materialize(packed_contracts(crm, rules, *columns))
 
 
-def _candidates(versions: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
+def _candidates(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
     """The versions on those days on which they pass all tests."""
     eligible, is_open = versions.where("is_eligible"), is_blank("enddate")
     ends = _latest_ends(versions, crm, rules)
     ending_last = join_by_day(eligible.where(~is_open), ends, ["id", "enddate"])
     passed = eligible.where(is_open).unionByName(ending_last)
-    return join_by_day(passed, _packed_partners(crm, rules), ["accountid"])
+    return join_by_day(passed, partners, ["accountid"])
 
 
 def _winners(candidates: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import named
@@ -17,13 +17,14 @@ from pactline.operators.packed import (
     pack_days,
     unpack_days,
 )
-from pactline.plans.daily.candidates import current_contracts
+from pactline.plans.daily.candidates import packed_contracts, winning_versions
 from pactline.plans.daily.load_days import LoadDays, days_bearing_on
 from pactline.plans.daily.partners import ACCOUNT_DAY, owner_snapshots, partner_snapshots
 from pactline.plans.daily.pending import pending_snapshots
 from pactline.plans.orders import with_first_orders
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.sources.crm import Crm, Source, open_crm
+from pactline.sources.crm import Crm, Source, is_on_days, open_crm
+from pactline.sources.scratch import materialize, materialize_all
 
 # Despite its name, this column holds the snapshot day and not the load day.
 HISTORY_DAY = "cds_insert_date"
@@ -74,7 +75,7 @@ def current_contract_daily(
     orders, conflicting snapshots and differing load days give more.
     """
     crm = open_crm(spark, source)
-    return _contract_rows(crm, crm, rules)
+    return _contract_rows(*materialize_all(*_packed(crm, rules)), crm, F.lit(True), rules)
 
 
 def pending_orders_daily(
@@ -85,30 +86,14 @@ def pending_orders_daily(
     Repeated snapshots of the order, its deal, its account or the owner each repeat the row.
     """
     crm = open_crm(spark, source)
-    orders = (
-        pending_snapshots(crm, rules)
-        .join(partner_snapshots(crm, rules), ACCOUNT_DAY)
-        .join(owner_snapshots(crm), ["ownerid", "snapshot_day"], "left")
-    )
-    reported = named(
-        cds_insert_date="snapshot_day",
-        sf_account_id="accountid",
-        latest_contract_start_date="effective_date",
-        paymentmethod="payment_method",
-        paymentterms="sbqq__paymentterm",
-        mspbillingtype1=filled_or("msp_billing_type", "account_billing_type"),
-        orderid="id",
-    )
-    columns = [name for name in HISTORY_COLUMNS if name not in _CONTRACT_ONLY_COLUMNS]
-    return orders.select("*", *reported).select(columns)
+    return _pending_rows(materialize(_waiting(crm, rules)), crm, rules)
 
 
 def daily_contract_history(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows of ``current_contract_daily`` together with those of ``pending_orders_daily``."""
-    crm = open_crm(spark, source)
-    return _history(crm, crm, rules)
+    return _history(open_crm(spark, source), F.lit(True), rules)
 
 
 def month_end_contract_history(
@@ -121,32 +106,39 @@ def month_end_contract_history(
     crm = open_crm(spark, source)
     is_wanted = is_month_end_or_running("snapshot_day", rules.as_of)
     competing = crm.on_days(days_bearing_on(crm.contract_history, is_wanted))
-    return _history(competing, crm.where_history(is_wanted), rules)
+    return _history(competing, is_wanted, rules)
 
 
 def history_of_days(
     crm: Crm, rules: Rules, days: Collection[date], load_days: LoadDays
 ) -> DataFrame:
     """Some days of the daily contract history, reading only the snapshots that bear on them."""
-    return _history(crm.on_days(load_days.with_rivals(days)), crm.on_days(days), rules)
+    return _history(crm.on_days(load_days.with_rivals(days)), is_on_days(days), rules)
 
 
-def _history(competing: Crm, wanted: Crm, rules: Rules) -> DataFrame:
-    orders = pending_orders_daily(wanted.spark, wanted, rules).withColumn("contract_rank", F.lit(1))
-    return union_padded([_contract_rows(competing, wanted, rules), orders])
+def _history(competing: Crm, is_wanted: Column, rules: Rules) -> DataFrame:
+    """The rows of the wanted days, among the snapshots of all the days that compete with them."""
+    wanted = competing.where_history(is_wanted)
+    *packed, waiting = materialize_all(*_packed(competing, rules), _waiting(wanted, rules))
+    orders = _pending_rows(waiting, wanted, rules).withColumn("contract_rank", F.lit(1))
+    return union_padded([_contract_rows(*packed, competing, is_wanted, rules), orders])
 
 
-def _contract_rows(competing: Crm, wanted: Crm, rules: Rules) -> DataFrame:
-    """The winners among the ``competing`` snapshots, on the days that are in ``wanted``.
-
-    Everything is joined while it is packed. Only the finished rows are expanded into days.
-    """
+def _packed(crm: Crm, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The versions of contracts, and those of partners with their owners."""
     copied = ["createddate", "currencyisocode", "paymentmethod", "paymentterms"]
     reshaped = ["name", "mspbillingtype", "startdate", "date_of_cancellation"]
-    contracts = current_contracts(competing, rules, *copied, *reshaped)
     partners = left_join_by_day(
-        pack_days(partner_snapshots(wanted, rules)), pack_days(owner_snapshots(wanted)), ["ownerid"]
+        pack_days(partner_snapshots(crm, rules)), pack_days(owner_snapshots(crm)), ["ownerid"]
     )
+    return packed_contracts(crm, rules, *copied, *reshaped), partners
+
+
+def _contract_rows(
+    versions: DataFrame, partners: DataFrame, crm: Crm, is_wanted: Column, rules: Rules
+) -> DataFrame:
+    """Everything is joined while it is packed. Only the finished rows are expanded into days."""
+    contracts = winning_versions(versions, merge_days(partners, "accountid"), crm, rules)
     described = join_by_day(contracts, partners, ["accountid"]).withColumns(
         {
             "contract_id": F.col("id"),
@@ -159,5 +151,34 @@ def _contract_rows(competing: Crm, wanted: Crm, rules: Rules) -> DataFrame:
             "contract_rank": F.lit(1).cast("long"),
         }
     )
-    rows = merge_days(with_first_orders(described, wanted, rules), *HISTORY_COLUMNS[1:])
-    return unpack_days(rows).withColumnRenamed("snapshot_day", HISTORY_DAY).select(*HISTORY_COLUMNS)
+    rows = unpack_days(merge_days(with_first_orders(described, crm, rules), *HISTORY_COLUMNS[1:]))
+    dated = rows.where(is_wanted).withColumnRenamed("snapshot_day", HISTORY_DAY)
+    return dated.select(*HISTORY_COLUMNS)
+
+
+def _waiting(crm: Crm, rules: Rules) -> DataFrame:
+    """The pending orders before their accounts are looked up.
+
+    Once they are stored Spark knows their size. If they are few, it sends them to the account
+    snapshots instead of shuffling all of those.
+    """
+    reported = named(
+        orderid="id",
+        latest_contract_start_date="effective_date",
+        paymentmethod="payment_method",
+        paymentterms="sbqq__paymentterm",
+    )
+    orders = pending_snapshots(crm, rules)
+    return orders.select(*ACCOUNT_DAY, "currencyisocode", "msp_billing_type", *reported)
+
+
+def _pending_rows(waiting: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
+    orders = waiting.join(partner_snapshots(crm, rules), ACCOUNT_DAY)
+    owned = orders.join(owner_snapshots(crm), ["ownerid", "snapshot_day"], "left")
+    reported = named(
+        cds_insert_date="snapshot_day",
+        sf_account_id="accountid",
+        mspbillingtype1=filled_or("msp_billing_type", "account_billing_type"),
+    )
+    columns = [name for name in HISTORY_COLUMNS if name not in _CONTRACT_ONLY_COLUMNS]
+    return owned.select("*", *reported).select(columns)

@@ -1,6 +1,6 @@
 """An account's contracts and deals in order, each with the account as it was at the time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.functions.accounts import resolve_tier, resolve_type
@@ -15,8 +15,10 @@ from pactline.operators.snapshots import first_filled
 from pactline.plans.accounts.classes import TYPE_AND_TIER
 from pactline.plans.net_new.contracts import (
     BASE_COLUMNS,
+    along_chains,
     base_rows,
     may_have_long_chains,
+    reportable_contracts,
     uncontracted_deals,
 )
 from pactline.rules import DEFAULT_RULES, Rules
@@ -35,7 +37,7 @@ def contract_attributes(
     Only snapshots of the exact day are used. Where they conflict, each version gets a row.
     """
     crm = open_crm(spark, source)
-    return _links(crm, rules, may_have_long_chains(crm))
+    return _links(crm, rules, F.lit(True), may_have_long_chains(crm))
 
 
 def contract_chain(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -45,9 +47,19 @@ def contract_chain(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
     of the contract before the converted one. By start date, it sees the next tier and region.
     Deals have no number and so come after all contracts.
     """
-    crm = open_crm(spark, source)
-    sliced = may_have_long_chains(crm)
-    links = _links(crm, rules, sliced)
+    return chains_of(open_crm(spark, source), rules, F.lit(True))
+
+
+def chains_of(crm: Crm, rules: Rules, accounts: Column) -> DataFrame:
+    """The ``contract_chain`` of the accounts that meet a condition on their ``partner_type``."""
+    may_be_long = may_have_long_chains(crm)
+    chain = along_chains(_links(crm, rules, accounts, may_be_long), may_be_long, _with_neighbours)
+    skipping = F.when(follows_conversion(rules), F.col("earlier_enddate"))
+    chain = chain.withColumn("previous_enddate", skipping.otherwise(F.col("previous_enddate")))
+    return chain.drop("earlier_enddate")
+
+
+def _with_neighbours(links: DataFrame, sliced: bool) -> DataFrame:
     latest_first = [F.desc_nulls_first(name) for name in ("effective_startdate", *LINK_KEY)]
     by_number = [F.asc_nulls_last(name) for name in ("contract_name", *LINK_KEY)]
     with_next = with_window_values(
@@ -58,7 +70,7 @@ def contract_chain(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
         next_partner_tier=Previous("partner_tier"),
         next_geo=Previous("geo"),
     )
-    chain = with_window_values(
+    return with_window_values(
         with_next,
         ["sf_account_id"],
         by_number,
@@ -68,13 +80,11 @@ def contract_chain(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
         earlier_enddate=Previous("contract_enddate", steps=2),
         contract_rank=DenseRank("contract_name", by_number[0]),
     )
-    skipping = F.when(follows_conversion(rules), F.col("earlier_enddate"))
-    chain = chain.withColumn("previous_enddate", skipping.otherwise(F.col("previous_enddate")))
-    return chain.drop("earlier_enddate")
 
 
-def _links(crm: Crm, rules: Rules, sliced: bool) -> DataFrame:
-    rows = union_padded([base_rows(crm, rules, sliced), uncontracted_deals(crm.spark, crm, rules)])
+def _links(crm: Crm, rules: Rules, accounts: Column, may_be_long: bool) -> DataFrame:
+    contracts = base_rows(reportable_contracts(crm, rules).where(accounts), crm, rules, may_be_long)
+    rows = union_padded([contracts, uncontracted_deals(crm.spark, crm, rules).where(accounts)])
     typed = _with_account_snapshots(rows, crm).withColumn(
         "msp_type_new", resolve_type("first_type", "type_when_effective", "type_when_started")
     )

@@ -1,5 +1,7 @@
 """The rows that the net-new report starts from: contracts, and won deals that lack one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,7 @@ from pactline.functions.contracts import (
 from pactline.functions.dates import lenient_date
 from pactline.functions.text import blank_to_null, contains_any_case, is_blank
 from pactline.operators.joins import lookup
-from pactline.operators.multisets import union_padded
-from pactline.operators.ordered import Previous, has_large_group, with_window_values
+from pactline.operators.ordered import Previous, by_group_size, has_large_group, with_window_values
 from pactline.plans.orders import with_first_orders
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.checks import require_readable_dates
@@ -81,7 +82,7 @@ def contract_base(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RU
     ended before the cut-off. A contract whose account or deal is missing stays.
     """
     crm = open_crm(spark, source)
-    return base_rows(crm, rules, may_have_long_chains(crm))
+    return base_rows(reportable_contracts(crm, rules), crm, rules, may_have_long_chains(crm))
 
 
 def uncontracted_deals(
@@ -174,17 +175,17 @@ def with_churn_flag(contracts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def may_have_long_chains(crm: Crm) -> bool:
-    """Whether one account's contracts and orders could outgrow a task.
+    """Whether there are so many contracts and orders that one account's could outgrow a task."""
+    return has_large_group(crm.contracts.select("id").union(crm.orders.select("id")), [])
 
-    An order joins the chain of its contract or deal, whatever its own account. Following that
-    takes two joins, which are spared if all contracts and orders together are few enough.
-    """
-    if not has_large_group(crm.contracts.select("id").union(crm.orders.select("id")), []):
-        return False
-    contracts, orders = crm.distinct_contracts("accountid"), crm.orders.drop("accountid")
-    by_contract = orders.join(contracts, "contract_id")
-    by_deal = lookup(orders, crm.opportunities, "opportunityid", "inner", accountid="accountid")
-    return has_large_group(union_padded([contracts, by_contract, by_deal]), ["accountid"])
+
+def along_chains(
+    rows: DataFrame, may_be_long: bool, add_values: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Add window values by account. If chains may be long, measure them and slice the long."""
+    if may_be_long:
+        return by_group_size(rows, ["sf_account_id"], add_values)
+    return add_values(rows, False)
 
 
 def reportable_contracts(crm: Crm, rules: Rules) -> DataFrame:
@@ -201,16 +202,18 @@ def reportable_contracts(crm: Crm, rules: Rules) -> DataFrame:
     ).where(~holds("test_account"))
 
 
-def base_rows(crm: Crm, rules: Rules, sliced: bool) -> DataFrame:
-    """The rows of ``contract_base``, for callers that know whether chains must be sliced."""
-    rows = with_first_orders(_with_owner_names(reportable_contracts(crm, rules), crm), crm, rules)
-    return with_window_values(
-        rows.select([column for column in BASE_COLUMNS if column != "previous_substatus"]),
-        ["sf_account_id"],
-        [F.asc_nulls_last(column) for column in ("contract_name", "contract_id", "orderid")],
-        sliced,
-        previous_substatus=Previous("sub_status"),
-    )
+def base_rows(contracts: DataFrame, crm: Crm, rules: Rules, may_be_long: bool) -> DataFrame:
+    """The rows of ``contract_base`` for the ``reportable_contracts`` of some or all accounts."""
+    order = [F.asc_nulls_last(column) for column in ("contract_name", "contract_id", "orderid")]
+
+    def with_previous(rows: DataFrame, sliced: bool) -> DataFrame:
+        return with_window_values(
+            rows, ["sf_account_id"], order, sliced, previous_substatus=Previous("sub_status")
+        )
+
+    rows = with_first_orders(_with_owner_names(contracts, crm), crm, rules)
+    columns = [column for column in BASE_COLUMNS if column != "previous_substatus"]
+    return along_chains(rows.select(columns), may_be_long, with_previous)
 
 
 def _with_owner_names(rows: DataFrame, crm: Crm) -> DataFrame:

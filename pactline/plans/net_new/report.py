@@ -7,7 +7,7 @@ from pactline.functions.accounts import is_partner, resolve_class
 from pactline.functions.columns import named
 from pactline.functions.net_new import deciding_rule, is_net_new, reported_start
 from pactline.plans.accounts.classes import with_parent
-from pactline.plans.net_new.chain import LINK_KEY, contract_chain
+from pactline.plans.net_new.chain import LINK_KEY, chains_of
 from pactline.plans.net_new.contracts import reportable_contracts, with_churn_flag
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Crm, Source, open_crm
@@ -43,9 +43,10 @@ def net_new_churn_report(
 def reported_links(crm: Crm, rules: Rules) -> DataFrame:
     """The links of partners' chains that are reported, with their parents and overrides.
 
-    Other billing types are dropped only here, as they count for ranks and neighbours.
+    Other accounts are dropped before the chains are built. Other billing types are dropped only
+    afterwards, as they count for ranks and neighbours.
     """
-    links = contract_chain(crm.spark, crm, rules).where(_is_reported(rules))
+    links = chains_of(crm, rules, is_partner(rules)).where(_is_reported(rules))
     links = with_override(links, crm.overrides, NET_NEW_CONTRACT, "contract_id")
     links = with_override(links, crm.overrides, EFFECTIVE_START, "sf_account_id")
     return with_parent(links, crm)

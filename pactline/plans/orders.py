@@ -7,8 +7,11 @@ from pactline.functions.accounts import is_partner
 from pactline.functions.dates import lenient_date
 from pactline.operators.joins import join_groups, keep_known
 from pactline.rules import DEFAULT_RULES, Rules
+from pactline.session import shuffle_partitions
 from pactline.sources.crm import Crm, Source, open_crm
 
+_PARTS_PER_TASK = 8
+
 
 def first_activated_orders(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES
@@ -36,6 +39,15 @@ def first_activated_orders(
 
 
 def with_first_orders(contracts: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
-    """Add ``orderid``, with one row for each first order of the contract, or null without any."""
-    orders = first_activated_orders(crm.spark, crm, rules).select("contract_id", "orderid")
-    return contracts.join(orders, "contract_id", "left")
+    """Add ``orderid``, with one row for each first order of the contract, or null without any.
+
+    Orders without a contract all have the empty id, and Spark cannot split the right side of a
+    left join. So they are spread over many parts, and a contract with that id looks into each.
+    """
+    parts, is_empty = shuffle_partitions(crm.spark) * _PARTS_PER_TASK, F.col("contract_id") == ""
+    own_part = F.when(is_empty, F.pmod(F.hash("orderid"), F.lit(parts))).otherwise(0)
+    all_parts = F.explode(F.sequence(F.lit(0), F.when(is_empty, parts - 1).otherwise(0)))
+    orders = first_activated_orders(crm.spark, crm, rules)
+    spread = orders.select("contract_id", own_part.alias("_part"), "orderid")
+    asking = contracts.withColumn("_part", all_parts)
+    return asking.join(spread, ["contract_id", "_part"], "left").drop("_part")

@@ -1,24 +1,16 @@
--- Accounts that are new by their first contract or deal while their duplicates were under contract.
+-- Accounts that are new by their first contract or deal soon after a duplicate was under contract.
 -- uses: net_new_flags, duplicate_account_groups, covered_days
-WITH group_days AS (
-    SELECT *, day - (row_number() OVER (PARTITION BY group_id ORDER BY day))::INT AS run
-    FROM (
-        SELECT DISTINCT group_id, day
-        FROM covered_days JOIN duplicate_account_groups ON account_id = accountid
-    )
-),
-periods AS (SELECT group_id, min(day) AS since, max(day) AS until FROM group_days GROUP BY 1, run),
-wins AS (
+WITH wins AS (
     SELECT sf_account_id, min(effective_startdate) AS won_on
     FROM net_new_flags
     WHERE rule_number IN (3, 4)
     GROUP BY sf_account_id
 )
-SELECT sf_account_id, group_id, won_on, max(since) AS partner_since
+SELECT sf_account_id, own.group_id, won_on, max(day) AS last_covered_on
 FROM wins
-JOIN duplicate_account_groups ON account_id = sf_account_id
-JOIN periods USING (group_id)
-WHERE since < won_on
-  AND won_on - until < 90
-  AND NOT EXISTS (FROM partner_terms WHERE accountid = sf_account_id AND start_date <= since)
+JOIN duplicate_account_groups AS own ON own.account_id = sf_account_id
+JOIN duplicate_account_groups AS other
+    ON other.group_id = own.group_id AND other.account_id <> own.account_id
+JOIN covered_days ON accountid = other.account_id
+WHERE won_on - day BETWEEN 1 AND 89
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """Wins and losses in the net-new report on which other data casts doubt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import named
@@ -9,6 +9,7 @@ from pactline.functions.dates import days_between
 from pactline.functions.net_new import NetNewRule
 from pactline.operators.calendar import each_day
 from pactline.operators.intervals import join_nearest_day, merge_intervals
+from pactline.operators.ordered import before
 from pactline.operators.packed import unpack_days
 from pactline.operators.ranking import top_ranked
 from pactline.plans.accounts.duplicates import duplicate_account_groups
@@ -72,8 +73,8 @@ def net_new_of_known_companies(
 ) -> DataFrame:
     """Accounts that count as new by their first contract or deal, though their company is not.
 
-    The company is the account's group of duplicates. It is known if it had been under contract
-    since an earlier day, and had not been away for long enough to count as new again.
+    The company is the account's group of duplicates. It is known if another account of the group
+    was under contract before the win, last on a day too recent for the company to be new again.
     """
     crm = open_crm(spark, source)
     groups = duplicate_account_groups(spark, crm).select(*named(accountid="account_id"), "group_id")
@@ -83,17 +84,34 @@ def net_new_of_known_companies(
     wins = firsts.groupBy(*named(accountid="sf_account_id")).agg(
         F.min("effective_startdate").alias("won_on")
     )
-    own_starts = periods.groupBy("accountid").agg(F.min("start_date").alias("own_start"))
-    # Cover that began before the account's own first day must be that of another account.
-    eve = F.date_sub(F.least("won_on", "own_start"), 1)
-    suspects = wins.join(groups, "accountid").join(own_starts, "accountid", "left")
-    covered = join_nearest_day(
-        materialize(suspects.withColumn("eve", eve)),
-        merge_intervals(periods, "group_id"),
+    suspects = wins.join(groups, "accountid").withColumn("eve", F.date_sub("won_on", 1))
+    reach = _two_latest_ends(periods)
+    covered = join_nearest_day(materialize(suspects), reach, "group_id", "eve", "start_date")
+    is_own = F.col("latest.accountid") == F.col("accountid")
+    others_end = F.when(is_own, F.col("runner_up")).otherwise(F.col("latest.end_date"))
+    known = covered.where(others_end.isNotNull()).select(
+        *named(sf_account_id="accountid"),
         "group_id",
-        "eve",
-        "start_date",
+        "won_on",
+        F.least(others_end, "eve").alias("last_covered_on"),
     )
-    return covered.where(days_between("end_date", "won_on") < rules.return_gap_days).select(
-        *named(sf_account_id="accountid"), "group_id", "won_on", *named(partner_since="start_date")
+    return known.where(days_between("last_covered_on", "won_on") < rules.return_gap_days)
+
+
+def _two_latest_ends(periods: DataFrame) -> DataFrame:
+    """How far a group's periods reach that began by each ``start_date``, without pairing them.
+
+    ``latest`` is the last end with its account, and ``runner_up`` that of any other account.
+    """
+    period = F.struct("end_date", "accountid")
+    contenders = top_ranked(periods, ["group_id", "start_date"], period.desc(), ranks=2)
+    in_order = Window.partitionBy("group_id").orderBy("start_date", period)
+    met = contenders.withColumn("leader", F.max(period).over(before(in_order)))
+    is_rival = F.col("leader.accountid") != F.col("accountid")
+    beaten = F.when(is_rival, F.least("leader.end_date", "end_date"))
+    running = met.withColumns(
+        {"latest": F.greatest("leader", period), "runner_up": F.max(beaten).over(in_order)}
+    )
+    return running.groupBy("group_id", "start_date").agg(
+        *named(latest=F.max("latest"), runner_up=F.max("runner_up"))
     )

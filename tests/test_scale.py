@@ -6,12 +6,17 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from pactline import Crm, plans
+from pactline import Crm, Rules, plans, streaming
 from pactline.operators.joins import drop_matching, keep_matching, with_group_aggregates
-from pactline.sources.crm import on_days
+from pactline.operators.ordered import by_group_size
+from pactline.plans.orders import with_first_orders
+from pactline.session import MAX_GROUP_ROWS
+from pactline.sources.crm import on_days, open_crm, read_stream, table_path
+from pactline.sources.schemas import ALL_TABLES, CONTRACT_HISTORY, ORDER_HISTORY
 from pactline.sources.stored import store
-from tests.support.compare import plan_of
+from tests.support.compare import bag, plan_of
 from tests.support.settings import AS_IF_HUGE, session_with
+from tests.support.tables import account, order
 
 _FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
 _TINY_SKEW_LIMITS = {
@@ -52,8 +57,9 @@ def test_filters_and_columns_reach_the_scan(spark, sample):
 
 def test_the_daily_history_never_returns_to_the_contract_history_once_packed(spark, sample):
     plan = plan_of(plans.daily_contract_history(session_with(spark, _FULL_PLAN_TEXT), sample))
-    assert scans_of(plan, "sf_order_cds_history")
+    assert not scans_of(plan, "sf_order_cds_history")
     assert not scans_of(plan, "sf_contract_cds_history")
+    assert len(scans_of(plan, "sf_account_cds_history")) == 1
 
 
 def test_only_the_wanted_days_of_a_table_stored_by_day_are_opened(spark, messy, tmp_path):
@@ -71,3 +77,62 @@ def test_any_number_of_scattered_days_can_be_asked_for(spark, count):
     day = F.date_add(F.lit(first), F.col("id").cast("int"))
     calendar = spark.range(3000).select(day.alias("snapshot_day"))
     assert on_days(calendar, [first + timedelta(2 * n) for n in range(count)]).count() == count
+
+
+def largest_shuffle_share(node) -> float:
+    """Of all large shuffles in an executed plan, the most that one task reads of any."""
+    share, kind = 0, node.getClass().getSimpleName()
+    if kind == "ShuffleQueryStageExec":
+        sizes = list(node.mapStats().get().bytesByPartitionId())
+        share = max(sizes) / max(sum(sizes), 100_000)
+    children = [node.children().apply(n) for n in range(node.children().size())]
+    inner = [node.plan()] if kind.endswith("QueryStageExec") else children
+    return max([share, *map(largest_shuffle_share, inner)])
+
+
+def test_no_task_gets_all_first_orders_without_a_contract(spark, crm_of):
+    ids = [str(n) for n in range(30_000)]
+    orders = [order(id, id, type="New", contract_id=id if int(id) % 3 else "") for id in ids]
+    session = session_with(spark, AS_IF_HUGE | {"spark.sql.shuffle.partitions": "16"})
+    crm = Crm.from_folder(session, crm_of(accounts=list(map(account, ids)), orders=orders))
+    contracts = session.createDataFrame([("1",), ("3",), ("",)], "contract_id string")
+    joined = with_first_orders(contracts, crm, Rules())
+    found = bag(row[:1] for row in joined.collect())
+    assert found == {("1",): 1, ("3",): 1, ("",): 10_000}
+    assert largest_shuffle_share(joined._jdf.queryExecution().executedPlan().executedPlan()) < 0.12
+
+
+def test_only_oversized_groups_are_sliced(spark):
+    session = session_with(spark, {MAX_GROUP_ROWS: "2"})
+    rows = session.createDataFrame([(None,)] * 3 + [("a",)] * 2, "key string")
+    marked = by_group_size(rows, ["key"], lambda part, sliced: part.withColumn("s", F.lit(sliced)))
+    assert bag(marked) == {(None, True): 3, ("a", False): 2}
+
+
+@pytest.mark.parametrize("in_catalog", [False, True], ids=["folder", "catalog"])
+def test_a_stream_batch_opens_only_its_days_of_partitioned_sources(
+    spark, messy, tmp_path, in_catalog
+):
+    crm, day = Crm.from_folder(spark, messy), date(2021, 3, 31)
+    source, inbox = str(tmp_path / "source"), str(tmp_path / "inbox")
+    for table in ALL_TABLES:
+        writer = crm[table].drop("load_day").write
+        writer.parquet(table_path(source, table), partitionBy=["snapshot_day"] * table.is_history)
+    if in_catalog:
+        spark.sql("CREATE DATABASE by_day")
+        for table in ALL_TABLES:
+            spark.catalog.createTable(f"by_day.{table.name}", table_path(source, table), "parquet")
+            if table.is_history:
+                spark.catalog.recoverPartitions(f"by_day.{table.name}")
+        source = "catalog:by_day"
+    for file in tmp_path.glob("source/*/snapshot_day=*/*.parquet"):
+        if str(day) not in file.parent.name:
+            file.write_bytes(b"deliberately corrupted by the test")
+    assert "PartitionFilters: []" not in plan_of(open_crm(spark, source).on_days([day]).user_history)
+
+    streams = []
+    for table in (CONTRACT_HISTORY, ORDER_HISTORY):
+        on_days(crm[table], [day]).select(table.columns).write.parquet(table_path(inbox, table))
+        streams.append(read_stream(spark, inbox, table))
+    published = bag(streaming.stream_daily_history(*streams, source, f"{tmp_path}/out").catch_up())
+    assert published and published == bag(plans.daily_contract_history(spark, crm.on_days([day])))
