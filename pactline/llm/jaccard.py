@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -70,10 +70,8 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One unchanged row of each class, that with the least id, and all rows that have no id."""
     classes = jaccard_classes(documents, **options)
     least = classes.where(F.col("doc_id") == F.col("component_id"))
-    kept = keyed_rows(documents).join(least, ROW_KEY, "left_semi")
-    repeat = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.hash(F.to_json("row"))))
-    once = kept.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("row.*")
-    return once.union(documents.where(F.col("doc_id").isNull()))
+    kept = keyed_rows(documents).dropDuplicates(ROW_KEY).join(least, ROW_KEY, "left_semi")
+    return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
 
 @dataclass(frozen=True)
@@ -186,9 +184,9 @@ def _commonness(texts: DataFrame, measure: _Jaccard) -> np.ndarray:
         yield pa.record_batch({"block": key, "counts": [sum(parts).tobytes()]})
 
     schema = "block long, counts binary"
-    summed = texts.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema)
+    by_task = texts.select("text").mapInArrow(count, schema)
     counts = np.zeros((2, _COUNTERS), np.float32)
-    for block, data in summed.collect():
+    for block, data in by_task.groupBy("block").applyInArrow(add, schema).collect():
         counts.reshape(_COUNTER_BLOCKS, -1)[block] = np.frombuffer(data, np.float32)
     # Most shingles are unique and fill the counters evenly. Only what stands out of that counts.
     usual, high = np.quantile(counts[1], [0.5, 0.75])
