@@ -82,18 +82,21 @@ def pack_documents(
 
     Only a longer document is cut, into full pieces and a rest. Returns for each piece ``doc_id``,
     ``piece``, ``start`` (the document's tokens before it), ``length``, ``ids`` (little-endian
-    32-bit), ``sequence_id`` and ``offset``. Every executor must be able to open
-    ``vocabulary_file``. Set ``by_word`` for a tokenizer that drops white space; see ``WordEncoder``.
+    32-bit), ``sequence_id`` and ``offset``. Every executor must be able to open the vocabulary.
+    Set ``by_word`` for a tokenizer that drops white space; see ``WordEncoder``.
 
     A null or empty text is the end token alone. Every row is packed, also a repeated one or one
     without an id. Partitions are sorted first, so that a retried task makes the same sequences.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")
+    # A Python worker keeps a broadcast value between tasks, and in it the words that it has seen.
+    per_worker = documents.sparkSession.sparkContext.broadcast([])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (WordEncoder if by_word else TextEncoder)(vocabulary_file)
-        bins = OpenBins(capacity, open_bins)
+        if not per_worker.value:
+            per_worker.value.append((WordEncoder if by_word else TextEncoder)(vocabulary_file))
+        encoder, bins = per_worker.value[0], OpenBins(capacity, open_bins)
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
         for portion in text_portions(batches, _PORTION_BYTES):
             pieces = _cut(portion["doc_id"], encoder.encode(portion["text"]), capacity, end_id)

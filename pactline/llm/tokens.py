@@ -1,10 +1,12 @@
 """Token ids of many texts at once, from a ``tokenizers`` vocabulary file."""
 
 import os
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pactline.llm.batches import portions
@@ -12,7 +14,9 @@ from pactline.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 48 << 20
+_DIVIDER = "\x01"
+_WORDS_PER_CALL = 512
 _CHARACTERS_PER_CALL = 1 << 16
 
 
@@ -37,22 +41,46 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(np.cumsum(counts), np.concatenate(ids))
 
 
-class WordEncoder(TextEncoder):
+class WordEncoder:
     """Encodes each distinct word once, which is several times faster.
 
     It gives the same ids as ``TextEncoder`` if the tokenizer splits at white space and drops it.
     """
 
     def __init__(self, vocabulary_file: str):
-        super().__init__(vocabulary_file)
+        self._encoder = TextEncoder(vocabulary_file)
         self._words = pa.array([], pa.large_string())
-        self._ids = super().encode(self._words)
+        self._ids = self._encoder.encode(self._words)
+        self._divider = self._encoder.encode(pa.array([_DIVIDER])).values.to_numpy()
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        words, known = split_words(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, words.strings()]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, super().encode(coded.dictionary[known:])])
-        # The words that were met first are the common ones, so they are the ones to keep.
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        by_word = ids.take(coded.indices[known:])
+        """The ids of each text. A null has none."""
+        words = split_words(texts)
+        coded = words.strings().dictionary_encode()
+        by_word = self._look_up(coded.dictionary).take(coded.indices)
         return pa.LargeListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+
+    def _look_up(self, distinct: pa.Array) -> pa.LargeListArray:
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *self._encode_new(new)])
+        # The words that were met first are the common ones, so they are the ones to keep.
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.LargeListArray]:
+        """A call costs more than a word, so words go in as one text with a divider after each."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            text = f" {_DIVIDER} ".join([*some.to_numpy(zero_copy_only=False), ""])
+            ids = self._encoder.encode(pa.array([text])).values.to_numpy()
+            ends = np.flatnonzero(np.isin(ids, self._divider))
+            if len(ends) == len(some):
+                offsets = np.append(0, ends - np.arange(len(ends)))
+                yield pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
+            else:
+                yield self._encoder.encode(some)

@@ -20,6 +20,7 @@ ODD_TEXTS = [
     "",
     " \n",
     "It's ΟΔΟΣ é ́x\x0bİ b\x85c\x1cd 12,5 😀",
+    "\x01 a\x01",
     "a<|endoftext|>b <|startoftext|>",
 ]
 
@@ -58,7 +59,7 @@ def test_the_bitset_chooses_as_a_list_of_bins_would(limit):
 
 
 def test_encoding_by_word_gives_the_same_ids_when_memory_is_full(monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2000)
     whole, by_word = tokens.TextEncoder(vocabulary()), tokens.WordEncoder(vocabulary())
     rng = random.Random(0)
     for texts in ([None], ODD_TEXTS, [prose(300, rng, 80)], [prose(300, rng, 80), *ODD_TEXTS]):
