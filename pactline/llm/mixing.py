@@ -3,7 +3,9 @@
 A source's target implies a fractional number of copies for each of its documents. Rounding each
 on its own would miss the target by a random amount. The pivotal method (Deville and Tillé, 1998)
 pairs two fractions and moves words from one to the other until one is whole, in a direction drawn
-so that both expectations stay the same. The words of a source are thereby conserved.
+so that both expectations stay the same. The words of a source are thereby conserved, up to the one
+fraction that is left at the end. The long documents are rounded first, and the short ones take up
+what their last fraction leaves, so that the final one is small.
 """
 
 from functools import reduce
@@ -36,8 +38,8 @@ def plan_mix(
 
     The sources divide ``share`` times the words of the corpus by ``weights (source, weight)``. No
     target exceeds ``max_copies`` times its source; the excess goes to the others by weight. The
-    words taken from a source miss its target by at most half of one document. The result depends
-    only on the rows and the arguments, not on partitioning.
+    words taken from a source miss its target by at most half of one document, as a rule a short
+    one. The result depends only on the rows and the arguments, not on partitioning.
 
     Gives each input row its ``doc_id``, ``row_hash``, ``source``, ``size`` in words,
     ``source_size``, ``target`` and ``copies``. Null is a source like any other, and one without a
@@ -57,11 +59,10 @@ def plan_mix(
     ticket = F.xxhash64(F.lit(seed), *_UNIT)
     fractions = join_groups(units, sources, ["source"]).select(
         *units.columns,
-        "source_size",
-        "target",
+        *("source_size", "target", "units"),
         *named(whole=F.floor(rate), chance=rate % 1, ticket=ticket, node=F.pmod(ticket, leaves)),
     )
-    rounded = _round_through_tree(fractions, sources.agg(F.max(leaves)).first()[0] or 1, fan_in)
+    rounded = _round_long_first(fractions, sources.agg(F.max(leaves)).first()[0] or 1, fan_in)
     copies = (F.col("whole") + F.round("chance")).cast("int").alias("copies")
     return _repeated(rounded, "rows").select(*_UNIT, "size", "source_size", "target", copies)
 
@@ -112,6 +113,20 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
         level = words / weight
 
 
+def _round_long_first(fractions: DataFrame, nodes: int, fan_in: int) -> DataFrame:
+    words, chance = F.col("size") * F.col("rows"), F.col("chance")
+    is_long = words > F.col("source_size") / F.col("units")
+    long = materialize(_round_through_tree(fractions.where(is_long), nodes, fan_in))
+    short_words = F.max("source_size") - F.sum(words)
+    shifts = long.groupBy("source").agg(
+        F.try_divide(F.sum((chance - F.round(chance)) * words), short_words).alias("shift")
+    )
+    shift = zero_if_null(F.when(words > 0, F.col("shift")))
+    short = join_groups(fractions.where(~is_long), shifts, ["source"], "left")
+    shifted = short.withColumn("chance", F.least(F.greatest(chance + shift, F.lit(0)), F.lit(1)))
+    return long.unionByName(_round_through_tree(shifted.drop("shift"), nodes, fan_in))
+
+
 def _round_through_tree(fractions: DataFrame, nodes: int, fan_in: int) -> DataFrame:
     """Each node settles about ``fan_in`` fractions and hands the one left over to its parent."""
     decided, is_whole = [], F.col("chance").isin(0.0, 1.0)

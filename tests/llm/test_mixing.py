@@ -74,3 +74,4 @@ def test_the_sample_corpus(spark, sample):
     assert mix.doc_id.is_unique and (mix.taken <= 3 * mix["size"]).all()
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
+    assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.03)
