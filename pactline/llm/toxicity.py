@@ -111,17 +111,27 @@ def _least_shingles(texts: pa.Array) -> pa.Array:
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """For each word, the toxic and clean texts that hold it, and two of the toxic ones."""
+    """For each word, how many toxic and clean texts hold it, and two of the toxic ones.
+
+    Toxic texts that have it between the same neighbours count once: they share a passage.
+    """
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in text_portions(batches):
             words, codes, vocabulary = coded_words(portion["text"])
-            pairs = np.sort(words.text_of(np.arange(len(codes))) * len(vocabulary) + codes)
-            texts, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(1, len(vocabulary)))
-            labelled = portion.select(["family", "toxic"]).take(texts)
-            yield labelled.append_column("term", vocabulary.take(codes).cast(pa.string()))
-
-    uses = sample.mapInArrow(list_words, "family long, toxic boolean, term string")
+            texts, hashes = words.text_of(np.arange(len(codes))), words.hashes()
+            before = np.roll(hashes, 1) * (np.diff(texts, prepend=-1) == 0)
+            after = np.roll(hashes, -1) * (np.diff(texts, append=-1) == 0)
+            _, first = np.unique(texts * len(vocabulary) + codes, return_index=True)
+            labelled = portion.select(["family", "toxic"]).take(texts[first])
+            terms = vocabulary.take(codes[first]).cast(pa.string())
+            neighbours = pa.array((3 * before + after)[first].view(np.int64))
+            yield labelled.append_column("term", terms).append_column("neighbours", neighbours)
+
+    schema = "family long, toxic boolean, term string, neighbours long"
+    toxic, clean = (sample.where(c).mapInArrow(list_words, schema) for c in ("toxic", "NOT toxic"))
+    settings = toxic.groupBy("toxic", "term", "neighbours").agg(F.min("family").alias("family"))
+    uses = clean.unionByName(settings)
     witness = F.when(F.col("toxic"), F.col("family"))
     counts = named(toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic")))
     return uses.groupBy("term").agg(*counts, *named(first=F.min(witness), last=F.max(witness)))
@@ -161,7 +171,7 @@ def _ordinary(words: DataFrame, terms: frozenset[str]) -> frozenset[str]:
 
 
 def _logistic_fit(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
-    """Damped Newton steps from the prior and drawn towards it, with both classes of equal weight."""
+    """Damped Newton steps, drawn towards the prior, with both classes of equal weight."""
     design = np.column_stack([np.ones(len(features)), features])
     importance = 0.5 / np.where(toxic, toxic.mean(), 1 - toxic.mean())
     weights = prior.copy()

@@ -47,7 +47,8 @@ def test_terms_of_another_language_are_learned(spark):
     rng = random.Random(0)
     texts = [f"{prose(80, rng, 900)} {'grumbok' if n % 8 == 0 else 'crumbok'}" for n in range(400)]
     texts += [f"{texts[0]} innocent {n}" for n in range(60)]
-    labels = [(n, int(n % 8 == 0 or n >= 400)) for n in range(460)]
+    texts += [f"{prose(80, rng, 900)} grumbok ba shared line ba" for _ in range(20)]
+    labels = [(n, int(n % 8 == 0 or n >= 400)) for n in range(480)]
     labels += [(0, 0), (1, None), (None, 1), (999, 1)]
     documents = with_clashing_columns(corpus(spark, [*enumerate(texts), (2, None), (None, "x")]))
     model = fit_toxicity(documents, table(spark, labels, LABELS))
