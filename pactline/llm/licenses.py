@@ -67,7 +67,7 @@ def scan_licenses(
 
 
 def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The templates' words by their frequency in the corpus. No other word can add to an overlap."""
+    """The templates' words by their frequency in the corpus. No other can add to an overlap."""
     words = texts.select(F.explode_outer("words").alias("word"))
     counted = words.where(F.col("word").isin(sorted(vocabulary))).groupBy("word").count()
     counts = dict(counted.collect())
