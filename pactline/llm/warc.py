@@ -19,7 +19,7 @@ from pactline.functions.columns import holds, named, zero_if_null
 from pactline.llm import warc_format
 from pactline.llm.batches import map_rows
 from pactline.llm.tables import leaves_only_its_result
-from pactline.operators.joins import join_groups, with_group_aggregates
+from pactline.operators.joins import with_group_aggregates
 from pactline.sources.files import Folder
 from pactline.sources.scratch import materialize, scratch_scope
 
@@ -94,7 +94,7 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
     usable = records.where(F.col("record_id").isNotNull() & ~is_header)
     records = materialize(usable.select(StructType.fromDDL(_RECORDS).names))
     is_capture, is_request = holds(F.col("type").isin(*_CAPTURE_TYPES)), F.col("type") == "request"
-    attached = materialize(_attachments(records, is_capture))
+    attached = _attachments(records, is_capture)
     parts = F.ceil(F.count("*") / records_per_row)
     divided = with_group_aggregates(attached, ["capture_id"], parts=parts)
     companions = records.where(~is_capture).join(divided, "record_id", "left")
@@ -133,7 +133,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
 
 def _transactions(date: str, pages: Iterator[tuple]) -> Iterator[tuple[bytes]]:
     for page in pages:
-        members = b"".join(_gzip_member(record) for record in _page_records(page, date))
+        members = b"".join(map(warc_format.gzip_member, _page_records(page, date)))
         # A member ends with its record's length, whose top byte is zero in a metadata record.
         yield (members[:-1],)
 
@@ -156,7 +156,8 @@ def _page_records(page: tuple, date: str) -> Iterator[bytes]:
     fields = [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(body))]
     if page.original:
         kind, body = "revisit", b""
-        headers += [("WARC-Refers-To", _record_id(page.original, 0)), ("WARC-Profile", _SAME_PAYLOAD)]
+        headers.append(("WARC-Refers-To", _record_id(page.original, 0)))
+        headers.append(("WARC-Profile", _SAME_PAYLOAD))
     response = warc_format.format_message("HTTP/1.1 200 OK", fields, body)
     yield record(0, kind, "application/http; msgtype=response", response, *headers)
 
@@ -168,17 +169,12 @@ def _record_id(key: bytes, number: int) -> str:
     return f"<{uuid.UUID(int=int.from_bytes(key, 'big') ^ number, version=4).urn}>"
 
 
-def _gzip_member(record: bytes) -> bytes:
-    compressor = zlib.compressobj(level=3, wbits=16 + zlib.MAX_WBITS)
-    return compressor.compress(record) + compressor.flush()
-
-
 def _parse_files(payloads: bool, files: Iterator[tuple]) -> Iterator[tuple]:
     for path, content in files:
         try:
             for headers, block in warc_format.parse_records(content):
                 yield _record_row(headers, block, payloads)
-        except (ValueError, EOFError, OSError, zlib.error) as error:
+        except (ValueError, zlib.error) as error:
             raise ValueError(f"{path} is not a sound WARC file: {error}") from error
 
 
@@ -206,12 +202,11 @@ def _attachments(records: DataFrame, is_capture: Column) -> DataFrame:
     links = stated.union(stated.select("via", "record_id"))
     captures = records.where(is_capture).select(F.col("record_id").alias("via"))
     linked = links.join(captures, "via", "left_semi").groupBy("record_id")
-    direct = linked.agg(F.min("via").alias("capture_id"))
-    indirect = join_groups(links, direct.withColumnRenamed("record_id", "via"), ["via"]).drop("via")
-    ways = direct.withColumn("steps", F.lit(1)).unionByName(indirect.withColumn("steps", F.lit(2)))
-    others = ways.where(F.col("record_id") != F.col("capture_id"))
-    nearest = F.min_by("capture_id", F.struct("steps", "capture_id"))
-    return others.groupBy("record_id").agg(nearest.alias("capture_id"))
+    direct = materialize(linked.agg(F.min("via").alias("capture_id")))
+    placed = direct.select("record_id").union(captures)
+    onward = links.join(placed, "record_id", "left_anti")
+    indirect = onward.join(direct.withColumnRenamed("record_id", "via"), "via").groupBy("record_id")
+    return direct.union(materialize(indirect.agg(F.min("capture_id").alias("capture_id"))))
 
 
 def _with_originals(captures: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """Single records of the WARC format (ISO 28500), to and from bytes."""
 
 import base64
-import gzip
 import hashlib
-import io
+import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 Fields = list[tuple[str, str]]
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP = 16 + zlib.MAX_WBITS
+_PIECE_BYTES = 1 << 14
+_LONGEST_HEAD = 1 << 20
 _BLANK_LINE = b"\r\n\r\n"
+_RECORD_HEAD = re.compile(rb"\s*WARC/.*\n((?:[^\r\n].*\n)*)\r?\n")
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\n[ \t]+")
 
 
 def sha1_base32(data: bytes) -> str:
@@ -33,42 +39,63 @@ def format_record(headers: Iterable[tuple[str, object]], block: bytes) -> bytes:
     return format_message("WARC/1.1", headers, block + _BLANK_LINE)
 
 
-def parse_fields(lines: Iterable[bytes]) -> Fields:
+def gzip_member(record: bytes) -> bytes:
+    """The record compressed on its own, so that a reader can start at it."""
+    compressor = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=_GZIP, memLevel=6)
+    return compressor.compress(record) + compressor.flush()
+
+
+def parse_fields(lines: bytes) -> Fields:
     """Names in lower case with their values, in order. An indented line continues a value."""
-    fields: Fields = []
-    for line in (raw.decode(errors="replace") for raw in lines):
-        name, colon, value = line.partition(":")
-        if fields and line.startswith((" ", "\t")):
-            fields[-1] = fields[-1][0], f"{fields[-1][1]} {line.strip()}".strip()
-        elif colon:
-            fields.append((name.strip().lower(), value.strip()))
-    return fields
+    unfolded = _FOLD.sub(" ", lines.decode(errors="replace").replace("\r", ""))
+    parts = (line.partition(":") for line in unfolded.split("\n"))
+    return [(name.strip().lower(), value.strip()) for name, colon, value in parts if colon]
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
     """The headers and block of each record of a plain or gzipped archive, one at a time."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
-    while line := stream.readline():
-        if line.isspace():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError("a record does not begin with its version")
-        headers = parse_fields(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
-        length = int(dict(headers).get("content-length", -1))
-        if len(block := stream.read(length)) != length:
-            raise ValueError("a record is not of its stated length")
-        yield headers, block
+    pending, headers, length = bytearray(), None, 0
+    for chunk in _chunks(archive):
+        pending += chunk
+        while True:
+            if headers is None and (head := _RECORD_HEAD.match(pending)):
+                headers = parse_fields(head[1])
+                length = int(dict(headers).get("content-length", -1))
+                del pending[: head.end()]
+            if headers is None or not 0 <= length <= len(pending):
+                break
+            yield headers, bytes(pending[:length])
+            headers = None
+            del pending[:length]
+        if length < 0 or headers is None and len(pending) > _LONGEST_HEAD:
+            raise ValueError("a record has no proper header")
+    if headers is not None or pending.strip():
+        raise ValueError("the last record is incomplete")
 
 
 def parse_block(content_type: str, block: bytes) -> tuple[str | None, Fields, bytes]:
     """The HTTP request or status line, the named fields, and the payload as it was transferred."""
     if content_type.startswith("application/warc-fields"):
-        return None, parse_fields(block.splitlines()), b""
+        return None, parse_fields(block), b""
     if not content_type.startswith("application/http"):
         return None, [], block
-    stream = io.BytesIO(block)
-    first_line = stream.readline().decode(errors="replace").strip()
-    fields = parse_fields(iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
-    return first_line, fields, stream.read()
+    head, *payload = _END_OF_HEAD.split(block, maxsplit=1)
+    first_line, _, lines = head.partition(b"\n")
+    return first_line.decode(errors="replace").strip(), parse_fields(lines), b"".join(payload)
+
+
+def _chunks(archive: bytes) -> Iterator[bytes]:
+    """The archive in small pieces, decompressed if it is a series of gzip members."""
+    pieces = (archive[at : at + _PIECE_BYTES] for at in range(0, len(archive), _PIECE_BYTES))
+    if not archive.startswith(_GZIP_MAGIC):
+        yield from pieces
+        return
+    member = zlib.decompressobj(_GZIP)
+    for piece in pieces:
+        while piece:
+            if member.eof:
+                member = zlib.decompressobj(_GZIP)
+            yield member.decompress(piece)
+            piece = member.unused_data
+    if not member.eof:
+        raise ValueError("the last gzip member is incomplete")
