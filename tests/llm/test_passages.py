@@ -80,7 +80,8 @@ def test_what_is_left_keeps_its_layout_and_columns(spark):
 
 def test_spans_are_merged(spark):
     documents = corpus(spark, [(1, "a b c d x e f"), (2, "a b y c d z e f")])
-    found = {r.doc_id: list(map(tuple, r.spans)) for r in find_repeated_spans(documents, 2).collect()}
+    rows = find_repeated_spans(documents, 2).collect()
+    found = {row.doc_id: list(map(tuple, row.spans)) for row in rows}
     assert found == {1: [(0, 4), (5, 7)], 2: [(0, 2), (3, 5), (6, 8)]}
 
 
