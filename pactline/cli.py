@@ -18,7 +18,7 @@ from pactline.session import build_session
 from pactline.sources import schemas
 from pactline.sources.catalog import publish_name
 from pactline.sources.checks import SourceError
-from pactline.sources.crm import Source, open_crm, read_stream
+from pactline.sources.crm import Crm, open_crm, read_stream
 from pactline.sources.stored import store
 
 _BATCH = {name: getattr(part, name) for part in (plans, models, jobs) for name in part.__all__}
@@ -61,23 +61,23 @@ def _listing() -> str:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     function = _BATCH[options.name]
-    if options.landing and inspect.signature(function).parameters["source"].annotation is str:
-        raise SourceError(f"{options.name} checks the source tables and cannot read --landing")
-    offered = {"rules": options.rules, "output": options.output, "as_of": options.rules.as_of}
-    arguments = _wanted_by(function, **offered)
-    rows = function(spark, _source(spark, options), **arguments)
+    offered = {"rules": options.rules, "output": options.output, "landing": options.landing}
+    arguments = _wanted_by(function, **offered, as_of=options.rules.as_of)
+    # Jobs that check how the sources are stored take their name, and not an open CRM.
+    takes_name = inspect.signature(function).parameters["source"].annotation is str
+    rows = function(spark, options.source if takes_name else _crm(spark, options), **arguments)
     if options.output and "output" not in arguments:
         rows = store(rows, options.output)
     rows.show(truncate=40)
 
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = options.rules, options.output, options.month_ends
+    settings = options.rules, options.output, options.month_ends, options.landing
     jobs.nightly_run(spark, options.source, *settings).show(truncate=40)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = options.rules, options.output, options.month_ends
+    settings = options.rules, options.output, options.month_ends, options.landing
     publish_to_catalog(spark, options.source, options.target, *settings).show(truncate=40)
     if options.retire:
         for folder in retire_replaced(spark, options.target, options.output):
@@ -85,7 +85,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
-    crm = open_crm(spark, _source(spark, options))
+    crm = _crm(spark, options)
     table = update_daily_history(crm, options.days, options.output, options.delivery, options.rules)
     if options.table:
         publish_name(table, options.table)
@@ -97,14 +97,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         name: read_stream(spark, options.source, table, options.files_per_batch)
         for name, table in _wanted_by(function, **_STREAMS).items()
     }
-    others = _wanted_by(function, source=options.source, rules=options.rules)
+    offered = {"source": options.source, "rules": options.rules, "landing": options.landing}
+    others = _wanted_by(function, **offered)
     function(**streams, **others, output=options.output).start(options.every).awaitTermination()
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    if options.landing:
-        return with_landed_history(open_crm(spark, options.source), options.landing)
-    return options.source
+def _crm(spark: SparkSession, options: argparse.Namespace) -> Crm:
+    return with_landed_history(open_crm(spark, options.source), options.landing)
 
 
 def _wanted_by(function: Callable, **offered: Any) -> dict[str, Any]:
@@ -121,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("--source", required=True, help="folder, or catalog:DATABASE")
         added.add_argument("--output", required=needs_output, help="folder for the result")
+        added.add_argument("--landing", help="read landed or repaired history from this folder")
         added.add_argument("--master", help="Spark master, unless spark-submit names it")
         added.add_argument(
             "--rule",
@@ -150,8 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY")
     deliver.add_argument("--table", help="DATABASE.TABLE, under which others then query it")
     deliver.set_defaults(action=_deliver)
-    for reader in (run, deliver):
-        reader.add_argument("--landing", help="read landed or repaired history from this folder")
 
     stream = command("stream", "keep a table up to date as snapshot files arrive")
     stream.add_argument("name", choices=_STREAMING, metavar="NAME", help="one of: %(choices)s")

@@ -58,8 +58,10 @@ def review_table(spark: SparkSession, landing: str) -> StoredTable:
     return StoredTable(spark, f"{landing}/review", "snapshot_day")
 
 
-def with_landed_history(crm: Crm, landing: str) -> Crm:
-    """The CRM with its history read from the landed tables. Any report takes it as its source."""
+def with_landed_history(crm: Crm, landing: str | None) -> Crm:
+    """The CRM with its history read from landed tables, if given. Any report takes it as source."""
+    if landing is None:
+        return crm
     return Crm(
         crm.spark,
         lambda table: (

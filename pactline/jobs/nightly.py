@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import named
+from pactline.jobs.landing import landed_table, with_landed_history
 from pactline.jobs.reports import Report, published_reports, row_counts
 from pactline.operators.multisets import union_padded
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.session import run_together
 from pactline.sources.catalog import publish_name, retire_copies
 from pactline.sources.checks import require_declared_schemas
-from pactline.sources.crm import CATALOG, open_as_stored, table_path
-from pactline.sources.schemas import REPORT_TABLES
+from pactline.sources.crm import CATALOG, open_as_stored, open_crm, table_path
+from pactline.sources.schemas import HISTORY_TABLES, REPORT_TABLES, Table
 from pactline.sources.scratch import scratch_scope
 from pactline.sources.stored import StoredTable, output_folder
 
@@ -28,19 +29,24 @@ def nightly_run(
     rules: Rules = DEFAULT_RULES,
     output: str | None = None,
     month_ends: bool = False,
+    landing: str | None = None,
 ) -> DataFrame:
     """Check the sources, store both reports under ``output``, and record what they now hold.
 
     A run is known by its source files and rules. Started again with the same, it skips the
     reports that it has finished. Until a report is complete, its last version stays readable.
-    ``month_ends`` adds the month-end history as a third table.
+    ``month_ends`` adds the month-end history as a third table. With ``landing``, the history tables
+    are those that were landed or repaired there.
     """
-    require_declared_schemas(spark, source, REPORT_TABLES)
-    output, run = output_folder(spark, output), _run_name(spark, source, rules)
+    tables = [table for table in REPORT_TABLES if not (landing and table.is_history)]
+    require_declared_schemas(spark, source, tables)
+    landed = [landed_table(spark, landing, table).folders() for table in HISTORY_TABLES if landing]
+    output, run = output_folder(spark, output), _run_name(spark, source, tables, (rules, landed))
+    crm = with_landed_history(open_crm(spark, source), landing)
 
     def publish(report: Report) -> DataFrame:
         table = report.table(spark, f"{output}/{report.name}")
-        rows = _ensure(table, run, lambda: report.build(spark, source, rules))
+        rows = _ensure(table, run, lambda: report.build(spark, crm, rules))
         span = named(first_day=F.min(report.day), last_day=F.max(report.day))
         return rows.agg(F.lit(report.name).alias("output_name"), *row_counts(), *span)
 
@@ -56,6 +62,7 @@ def publish_to_catalog(
     rules: Rules = DEFAULT_RULES,
     output: str | None = None,
     month_ends: bool = False,
+    landing: str | None = None,
 ) -> DataFrame:
     """Do the nightly run, give its tables their names in database ``target``, and count by day.
 
@@ -63,7 +70,7 @@ def publish_to_catalog(
     tables are written, so a run that fails leaves the last published rows readable.
     """
     output = output or _folder_of(spark, target)
-    nightly_run(spark, source, rules, output, month_ends)
+    nightly_run(spark, source, rules, output, month_ends, landing)
     counts = []
     for report in published_reports(month_ends):
         publish_name(report.table(spark, f"{output}/{report.name}"), f"{target}.{report.name}")
@@ -92,17 +99,17 @@ def _ensure(table: StoredTable, run: str, build: Callable[[], DataFrame]) -> Dat
     return table.read()
 
 
-def _run_name(spark: SparkSession, source: str, rules: Rules) -> str:
-    """A digest of the rules and of the names, sizes and change times of all source files.
+def _run_name(spark: SparkSession, source: str, tables: list[Table], settings: tuple) -> str:
+    """A digest of the settings and of the names, sizes and change times of all source files.
 
     A catalog table that shows no files may have changed unseen, so such a run is always new.
     """
-    paths = [table_path(source, table) for table in REPORT_TABLES]
+    paths = [table_path(source, table) for table in tables]
     if source.startswith(CATALOG):
-        by_table = [open_as_stored(spark, source, table).inputFiles() for table in REPORT_TABLES]
+        by_table = [open_as_stored(spark, source, table).inputFiles() for table in tables]
         if not all(by_table):
             return uuid.uuid4().hex
         paths = [path for files in by_table for path in files]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(f"{state} {rules}".encode()).hexdigest()[:16]
+    return hashlib.sha256(f"{state} {settings}".encode()).hexdigest()[:16]

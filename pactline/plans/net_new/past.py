@@ -68,7 +68,8 @@ def net_new_restatements(
     sightings = dict(zip(_HISTORY_OF, materialize_all(*_last_sightings(crm, days).values())))
 
     def counted_then(day: date) -> DataFrame:
-        counted = _counted(net_new_churn_report(spark, _rewound(crm, sightings, day), rules), "then")
+        report = net_new_churn_report(spark, _rewound(crm, sightings, day), rules)
+        counted = _counted(report, "then")
         return materialize(counted.where(F.col("month_start") == day.replace(day=1)))
 
     keys = ["month_start", "measure"]

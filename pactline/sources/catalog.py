@@ -7,8 +7,6 @@ a view of the latest one, and so changes in a single step.
 import re
 import uuid
 
-from pyspark.sql import SparkSession
-
 from pactline.sources.stored import StoredTable
 
 _NAME = re.compile(r"\w+(\.\w+)+")

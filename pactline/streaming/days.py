@@ -7,6 +7,7 @@ from pactline.functions.accounts import is_partner
 from pactline.functions.columns import named
 from pactline.functions.contracts import is_won_new_business
 from pactline.functions.text import label_blank
+from pactline.jobs.landing import with_landed_history
 from pactline.jobs.updates import update_daily_history
 from pactline.operators.joins import join_groups
 from pactline.plans.daily.history import HISTORY_DAY
@@ -31,11 +32,13 @@ def stream_daily_history(
     source: Source,
     output: str,
     rules: Rules = DEFAULT_RULES,
+    landing: str | None = None,
 ) -> StreamJob:
     """Publish the daily contract history as contract and order snapshots arrive.
 
-    A late snapshot can displace a published contract. All other tables come from ``source``. A
-    folder is opened anew for each batch, and must hold a day's accounts, deals and users by then.
+    A late snapshot can displace a published contract. All other tables come from ``source`` or,
+    for histories, ``landing``. They are opened anew for each batch, and must hold a day's accounts,
+    deals and users by then. Of those stored by day, a batch reads only the days that bear on it.
     """
     streams = {CONTRACT_HISTORY: contracts, ORDER_HISTORY: orders.where(is_waiting_order(rules))}
     history = StoredTable(contracts.sparkSession, output, HISTORY_DAY)
@@ -43,7 +46,8 @@ def stream_daily_history(
 
     def restate(batch: DataFrame, step: str) -> None:
         days = arrivals.add(batch, step)
-        crm = open_crm(history.spark, source).with_tables(split_streams(arrivals.read(), streams))
+        static = with_landed_history(open_crm(history.spark, source), landing)
+        crm = static.with_tables(split_streams(arrivals.read(), streams))
         update_daily_history(crm, days, output, step, rules)
 
     return StreamJob(merge_streams(streams), history, restate)

@@ -51,7 +51,7 @@ def test_status_changes_and_the_change_feed(spark, crm_of):
             contract_snapshot("a", 1, "2021-03-01"),
             contract_snapshot("a", 1, "2021-03-02", sub_status=None),
             contract_snapshot("a", 1, "2021-03-05 04:00", status="Expired"),
-            contract_snapshot("a", 1, "2021-03-05 05:00", status="Cancelled", sub_status="Refunded"),
+            contract_snapshot("a", 1, "2021-03-05 05:00", status="Cancelled", sub_status="Renewed"),
             contract_snapshot("b", 1, "2021-03-06"),
             contract_snapshot("a", 1, "2021-03-07", status=None, sub_status=None),
             contract_snapshot("b", 1, "2021-03-07", "2021-03-04"),
@@ -60,7 +60,7 @@ def test_status_changes_and_the_change_feed(spark, crm_of):
     assert_rows(
         plans.contract_status_changes(spark, crm),
         """
-        a/1 | 2021-03-05 | Activated | Cancelled | Refunded | 4
+        a/1 | 2021-03-05 | Activated | Cancelled | Renewed | 4
         a/1 | 2021-03-07 | Cancelled | - | - | 2
         """,
     )

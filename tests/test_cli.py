@@ -47,3 +47,13 @@ def test_an_unknown_rule_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["run", "churn_flags", "--source", "anywhere", "--rule", "gap=3"])
     assert "return_gap_days" in capsys.readouterr().err
+
+
+def test_nightly_publishes_the_month_ends_by_day_from_landed_history(spark, messy, tmp_path):
+    landing, output, name = str(tmp_path / "in"), tmp_path / "out", "month_end_contract_history"
+    assert main(["run", "land_snapshots", "--source", messy, "--output", landing]) == 0
+    where = ["--source", messy, "--landing", landing, "--output", str(output)]
+    assert main(["nightly", *where, "--month-ends"]) == 0
+    table = StoredTable(spark, str(output / name))
+    assert date(2021, 3, 31) in table.last_written_days()
+    assert_matches_definition(table.read(), name, messy)

@@ -20,7 +20,7 @@ def business(crm_of) -> str:
     """Three partners are won in January. One is lost in February and back after 60 days."""
     return crm_of(
         users=[{"id": "u", "name": "Ute"}],
-        accounts=[account("a", parentid="p", ownerid="u"), account("b", parentid="p"), account("c")],
+        accounts=[*(account(id, parentid="p", ownerid="u") for id in "ab"), account("c")],
         opportunities=[deal("d", ownerid="u", closedate="2021-01-10")],
         contracts=[
             contract("a", 1, status="Expired", enddate="2021-02-09", sbqq__opportunity="d"),
@@ -159,7 +159,8 @@ def test_the_first_failed_test_is_the_reason_for_an_exclusion(spark, crm_of):
 
 def test_what_became_of_pending_orders(spark, crm_of):
     days = ["2021-03-01", "2021-03-04"]
-    starts = dict.fromkeys(["gone", "draft", "signed", "due"], "2021-05-12") | {"next": "2021-05-13"}
+    starts = dict.fromkeys(["gone", "draft", "signed", "due"], "2021-05-12")
+    starts["next"] = "2021-05-13"
     crm = crm_of(
         account_history=[account_snapshot("a", day) for day in days],
         opportunity_history=[snapshot(deal("d", closedate="2021-02-01"), day) for day in days],

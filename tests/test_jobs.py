@@ -203,10 +203,11 @@ def test_the_newest_contract_row_wins_in_any_order_of_deliveries(spark, messy, t
 def test_a_delivery_for_one_account_leaves_the_other_buckets(spark, crm_of, tmp_path):
     ids = [f"a{n}" for n in range(40)]
     accounts, contracts = [account(id) for id in ids], [contract(id, 1) for id in ids]
-    output = str(tmp_path)
-    jobs.publish_net_new_report(spark, crm_of(accounts=accounts, contracts=contracts), output=output)
+    output, earlier = str(tmp_path), crm_of(accounts=accounts, contracts=contracts)
+    jobs.publish_net_new_report(spark, earlier, output=output)
     before = set(StoredTable(spark, output).folders())
-    crm = Crm.from_folder(spark, crm_of(accounts=accounts, contracts=[*contracts, contract("a7", 2)]))
+    contracts.append(contract("a7", 2))
+    crm = Crm.from_folder(spark, crm_of(accounts=accounts, contracts=contracts))
     arrived = crm.contracts.where("id = 'a7/2'")
     table = update_net_new_report(crm, arrived, crm.orders, output, "one")
     assert table.read().count() == 41

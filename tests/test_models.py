@@ -128,7 +128,8 @@ def test_fewer_partners_than_segments(spark, tmp_path, partners):
 def test_segments_do_not_depend_on_partitioning(spark, large_sample):
     settings = [{"spark.sql.shuffle.partitions": count} for count in ("4", "7")]
     settings[1]["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
-    first, second = (models.partner_segments(session_with(spark, s), large_sample) for s in settings)
+    sessions = [session_with(spark, own) for own in settings]
+    first, second = (models.partner_segments(session, large_sample) for session in sessions)
     assert bag(first) == bag(second)
 
 

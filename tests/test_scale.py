@@ -128,7 +128,8 @@ def test_a_stream_batch_opens_only_its_days_of_partitioned_sources(
     for file in tmp_path.glob("source/*/snapshot_day=*/*.parquet"):
         if str(day) not in file.parent.name:
             file.write_bytes(b"deliberately corrupted by the test")
-    assert "PartitionFilters: []" not in plan_of(open_crm(spark, source).on_days([day]).user_history)
+    users = open_crm(spark, source).on_days([day]).user_history
+    assert "PartitionFilters: [isnotnull(snapshot_day" in plan_of(users)
 
     streams = []
     for table in (CONTRACT_HISTORY, ORDER_HISTORY):

@@ -112,7 +112,7 @@ def test_the_current_version_is_found_without_listing_thousands(spark, by_day, m
         (versions / f"{number:010d}.json").write_text(json.dumps(version))
     by_day.append(day_rows(spark), "last")
     probes, has = [], Folder.has
-    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.setattr(Folder, "has", lambda *asked: probes.append(asked) or has(*asked))
     monkeypatch.delattr(Folder, "names")
     assert (len(by_day.steps()), len(probes)) == (100, 1)
     assert StoredTable(spark, by_day.path).steps()[-1] == "last" and len(probes) < 25
