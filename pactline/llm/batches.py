@@ -8,16 +8,28 @@ from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 
+BATCH_BYTES = 3 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PORTION_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has a limit of its own.
+
+    Whole texts fill Spark's default of 64 MB, which a task then holds several times off the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def portions(
     items: Iterable[Item], weight: Callable[[Item], int], limit: int
 ) -> Iterator[list[Item]]:

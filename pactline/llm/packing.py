@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pactline.functions.columns import named
-from pactline.llm.batches import text_portions, to_batch
+from pactline.llm.batches import BATCH_BYTES, text_portions, to_batch, use_small_batches
 from pactline.llm.tables import keyed_texts
 from pactline.llm.tokens import ID_TYPE, TextEncoder, WordEncoder
 
@@ -30,7 +30,6 @@ _PIECES = pa.schema(
         "offset": pa.int64(),
     }
 )
-_PORTION_BYTES = 3 << 20
 _SEQUENCE_BITS = 36
 
 
@@ -90,6 +89,7 @@ def pack_documents(
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")
+    use_small_batches(documents.sparkSession)
     # A Python worker keeps a broadcast value between tasks, and in it the words that it has seen.
     per_worker = documents.sparkSession.sparkContext.broadcast([])
 
@@ -98,7 +98,7 @@ def pack_documents(
             per_worker.value.append((WordEncoder if by_word else TextEncoder)(vocabulary_file))
         encoder, bins = per_worker.value[0], OpenBins(capacity, open_bins)
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        for portion in text_portions(batches, _PORTION_BYTES):
+        for portion in text_portions(batches, BATCH_BYTES):
             pieces = _cut(portion["doc_id"], encoder.encode(portion["text"]), capacity, end_id)
             placed = []
             # Of the pieces that are tokenized together, the short ones come last to fill the gaps.

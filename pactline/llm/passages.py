@@ -76,7 +76,8 @@ def remove_repeated_passages(
     spans = find_repeated_spans(documents, window, **options)
     marked = join_groups(keyed_rows(documents), spans, ROW_KEY, "left")
     affected = F.when(F.col("spans").isNotNull(), F.col("row.text"))
-    cut = F.arrow_udf(_cut_out, "string")(affected, F.col("spans"))
+    # So marked, the cut is not copied into later filters, each of which would need another worker.
+    cut = F.arrow_udf(_cut_out, "string").asNondeterministic()(affected, F.col("spans"))
     removed = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
     )

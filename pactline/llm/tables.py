@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import ColumnOrName, named
+from pactline.llm.batches import use_small_batches
 from pactline.sources.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,6 +45,7 @@ def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
     @wraps(operator)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
+        use_small_batches(spark)
         path = f"{scratch_folder(spark)}/rows"
         setting = spark.conf.get(_SHUFFLE_CLEANUP)
         spark.conf.set(_SHUFFLE_CLEANUP, "true")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import ColumnOrName, named
 from pactline.llm.abuse import AbuseMeter, coded_words
-from pactline.llm.batches import map_rows, text_portions
+from pactline.llm.batches import map_rows, text_portions, use_small_batches
 from pactline.llm.lexicon import STEM_MARK, LexiconAutomaton
 from pactline.llm.tables import keyed_texts
 from pactline.llm.words import ngram_hashes, split_words
@@ -50,6 +50,7 @@ def toxicity_score(text: ColumnOrName, model: ToxicityModel = ToxicityModel()) -
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows that score below the threshold, unchanged. Each row is judged on its own."""
+    use_small_batches(documents.sparkSession)
     return documents.where(toxicity_score("text", model) < threshold)
 
 
@@ -65,6 +66,7 @@ def fit_toxicity(
     Labels that are null or name no document are ignored; one that says 1 overrules one that says
     0. Near copies count once. Unless both classes occur, ``start`` is returned.
     """
+    use_small_batches(documents.sparkSession)
     with scratch_scope():
         sample = materialize(_sample(documents, labels, max_labelled_rows))
         if sample.select("toxic").distinct().count() < 2:

@@ -9,7 +9,7 @@ import pytest
 from pactline.llm import passages, queries
 from pactline.llm.passages import find_repeated_spans, remove_repeated_passages
 from tests.llm.support import corpus, prose, with_clashing_columns, words
-from tests.support.compare import bag
+from tests.support.compare import bag, plan_of
 
 
 def kept_words(texts: list[str | None], window: int) -> list[list[bytes]]:
@@ -68,6 +68,7 @@ def test_what_is_left_keeps_its_layout_and_columns(spark):
     documents = with_clashing_columns(corpus(spark, [*rows, (4, None)]))
     cleaned = remove_repeated_passages(documents, 3)
     assert cleaned.columns == [*documents.columns, "n_removed"]
+    assert plan_of(cleaned.where("text <> ''")).count("EvalPython") == 1
     assert bag(cleaned.select("doc_id", "text", "n_removed", "spans")) == bag(
         [
             (1, "Top\n\nEnd \n", 3, "extra"),
