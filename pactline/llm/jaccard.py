@@ -37,7 +37,7 @@ def jaccard_classes(
     shingle_words: int = 5,
     threshold: float = 0.8,
     count_links: bool = False,
-    block_rows: int = 512,
+    block_rows: int = 192,
 ) -> DataFrame:
     """Link documents whose shingle sets have at least that Jaccard similarity, and follow links.
 
