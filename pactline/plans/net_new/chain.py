@@ -22,6 +22,7 @@ from pactline.plans.net_new.contracts import (
     uncontracted_deals,
 )
 from pactline.rules import DEFAULT_RULES, Rules
+from pactline.session import run_together
 from pactline.sources.crm import Crm, Source, days_stale, open_crm
 from pactline.sources.scratch import materialize
 
@@ -82,24 +83,31 @@ def _with_neighbours(links: DataFrame, sliced: bool) -> DataFrame:
     )
 
 
-def _links(crm: Crm, rules: Rules, accounts: Column, may_be_long: bool) -> DataFrame:
-    contracts = base_rows(reportable_contracts(crm, rules).where(accounts), crm, rules, may_be_long)
-    rows = union_padded([contracts, uncontracted_deals(crm.spark, crm, rules).where(accounts)])
-    typed = _with_account_snapshots(rows, crm).withColumn(
+def _links(crm: Crm, rules: Rules, wanted: Column, may_be_long: bool) -> DataFrame:
+    parts = [
+        lambda: _account_versions(crm),
+        lambda: base_rows(reportable_contracts(crm, rules).where(wanted), crm, rules, may_be_long),
+        lambda: uncontracted_deals(crm.spark, crm, rules).where(wanted),
+    ]
+    versions, *branches = run_together(crm.spark, lambda build: build(), parts)
+    typed = _with_account_snapshots(union_padded(branches), versions).withColumn(
         "msp_type_new", resolve_type("first_type", "type_when_effective", "type_when_started")
     )
     tier = resolve_tier("msp_type_new", "first_usage_tier", "partner_tier1", rules)
     return typed.select(*BASE_COLUMNS, "msp_type_new", tier.alias("partner_tier"), "geo").distinct()
 
 
-def _with_account_snapshots(rows: DataFrame, crm: Crm) -> DataFrame:
+def _account_versions(crm: Crm) -> DataFrame:
+    details = [*TYPE_AND_TIER, "partner_tier1", "geo"]
+    history = crm.account_history.select("id", "snapshot_day", *details, *named(lag=days_stale()))
+    return materialize(pack_days(history))
+
+
+def _with_account_snapshots(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Look the account up on three days. Its history is scanned and packed once for all of them.
 
     The effective start is matched by load day, and the contract's own start by snapshot day.
     """
-    details = [*TYPE_AND_TIER, "partner_tier1", "geo"]
-    history = crm.account_history.select("id", "snapshot_day", *details, *named(lag=days_stale()))
-    versions = materialize(pack_days(history))
     by_load_day = merge_days(
         shift_days(versions, -F.col("lag")),
         "id",
