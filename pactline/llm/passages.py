@@ -38,6 +38,7 @@ _PASSAGES = pa.schema({"shard": pa.int64(), "passage": pa.string(), "elsewhere":
 
 _STRETCH_WORDS = 4096
 _SHARDS_PER_TASK = 4
+_SLICE_COPIES = 128
 _AUTOMATON_CHARACTERS = 500_000
 
 
@@ -123,7 +124,9 @@ def _suspect_ranges(anchors: DataFrame, window: int, shard_words: int) -> DataFr
     counted = anchors.groupBy("anchor").agg(
         *named(owner=F.min("row_hash"), places=F.count("*"), words=words)
     )
-    slices = F.ceil(F.sum("words").over(Window.partitionBy("owner")) / shard_words)
+    owned = Window.partitionBy("owner")
+    loads = F.sum("words").over(owned) / shard_words, F.max("places").over(owned) / _SLICE_COPIES
+    slices = F.ceil(F.greatest(*loads))
     recurring = counted.where(F.col("places") > 1).select("anchor", "owner", slices.alias("slices"))
     suspects = join_groups(anchors, recurring, ["anchor"]).drop("anchor").distinct()
 
