@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import holds, named, zero_if_null
 from pactline.llm.license_templates import TEMPLATES, Template
-from pactline.llm.tables import ROW_KEY, row_key, whole_text
+from pactline.llm.tables import ROW_KEY, repeated, row_key, whole_text
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -44,7 +44,7 @@ def scan_licenses(
     Returns ``doc_id``, ``n_words``, the sorted ``labels``, the best containment as ``score`` (0
     without a match) and ``matches``: structs of ``start``, ``template`` (its index), ``label`` and
     ``containment``. ``start`` is the word at which the block begins, or for a verbatim template
-    the phrase itself. A null text is empty. Rows equal in id (null included) and text give one row.
+    the phrase itself. A null text is empty. Every row gives one, also with a null or repeated id.
     """
     wordings = [template_words(template.text) for template in templates]
     if not 0 < threshold <= 1:
@@ -58,9 +58,9 @@ def scan_licenses(
     index = _prefix_index(documents.sparkSession, templates, order, Fraction(str(threshold)))
     candidates = _candidates(_blocks(texts, max(stride, *map(len, wordings)), order), index)
 
-    found = F.array_sort(F.array_distinct(F.flatten(F.collect_list("matches"))))
-    verified = candidates.select(*ROW_KEY, "n_words", _verified_matches().alias("matches"))
-    scanned = verified.groupBy(*ROW_KEY, "n_words").agg(found.alias("matches"))
+    found = F.array_sort(F.array_distinct(F.flatten(F.collect_set("matches"))))
+    by_text = candidates.withColumn("matches", _verified_matches()).groupBy(*ROW_KEY, "n_words")
+    scanned = repeated(by_text.agg(*named(matches=found, rows=F.count_if("is_marker"))), "rows")
     labels = F.array_sort(F.array_distinct("matches.label"))
     score = zero_if_null(F.array_max("matches.containment"))
     return scanned.select("doc_id", "n_words", *named(labels=labels, score=score), "matches")
@@ -108,17 +108,19 @@ def _blocks(texts: DataFrame, stride: int, order: list[str]) -> DataFrame:
 
 
 def _candidates(blocks: DataFrame, index: DataFrame) -> DataFrame:
-    """Pairs of a block and a template that pass the filters, and one row for any other text."""
-    probes = blocks.select("*", F.posexplode_outer("tokens").alias("place", "token"))
+    """Pairs of a block and a template that pass the filters, and one marker for each text."""
+    is_first = F.col("number") == 0
+    marked = F.when(is_first, F.array_append("tokens", F.lit(None))).otherwise(F.col("tokens"))
+    probes = blocks.select("*", F.posexplode_outer(marked).alias("place", "token"))
     shares_prefix = F.col("token") == F.col("template_token")
     long_enough = F.size("tokens") >= F.col("needed")
     still_possible = F.least(
         F.size("tokens") - F.col("place"), F.size("template_tokens") - F.col("template_place")
     )
     passes = shares_prefix & long_enough & (still_possible >= F.col("needed"))
-    stands_for_text = (F.col("number") == 0) & (zero_if_null("place") == 0)
     paired = probes.join(F.broadcast(index), passes, "left")
-    return paired.where(F.col("template").isNotNull() | stands_for_text)
+    paired = paired.withColumn("is_marker", is_first & F.col("token").isNull())
+    return paired.where(F.col("template").isNotNull() | F.col("is_marker"))
 
 
 def _verified_matches() -> Column:

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import named, sum_if, zero_if_null
-from pactline.llm.tables import ROW_KEY, keyed_rows, leaves_only_its_result, row_key, whole_text
+from pactline.llm.tables import (
+    ROW_KEY,
+    keyed_rows,
+    leaves_only_its_result,
+    repeated,
+    row_key,
+    whole_text,
+)
 from pactline.llm.words import words_of
 from pactline.operators.joins import join_groups
 from pactline.sources.scratch import materialize
@@ -64,7 +71,7 @@ def plan_mix(
     )
     rounded = _round_long_first(fractions, sources.agg(F.max(leaves)).first()[0] or 1, fan_in)
     copies = (F.col("whole") + F.round("chance")).cast("int").alias("copies")
-    return _repeated(rounded, "rows").select(*_UNIT, "size", "source_size", "target", copies)
+    return repeated(rounded, "rows").select(*_UNIT, "size", "source_size", "target", copies)
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -72,7 +79,7 @@ def mix_documents(documents: DataFrame, weights: DataFrame, **options) -> DataFr
     plan = plan_mix(documents, weights, **options)
     taken = plan.where(F.col("copies") > 0).select(*_UNIT, "copies").distinct()
     chosen = join_groups(keyed_rows(documents, source="source"), taken, _UNIT)
-    return _repeated(chosen, "copies").select("row.*")
+    return repeated(chosen, "copies").select("row.*")
 
 
 def settle_pairs(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -150,7 +157,3 @@ def _settle_nodes(fractions: DataFrame, height: int) -> DataFrame:
         return node.set_column(node.column_names.index("chance"), "chance", pa.array(chances))
 
     return fractions.groupBy("source", "node").applyInArrow(settle, fractions.schema.toNullable())
-
-
-def _repeated(rows: DataFrame, times: str) -> DataFrame:
-    return rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), times)))

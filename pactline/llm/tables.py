@@ -11,6 +11,7 @@ from pactline.llm.batches import use_small_batches
 from pactline.sources.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_REPEATS_AT_ONCE = 65_536
 
 ROW_KEY = ["doc_id", "row_hash"]
 
@@ -36,6 +37,18 @@ def keyed_rows(documents: DataFrame, **more: ColumnOrName) -> DataFrame:
     return documents.select(*row_key(), *named(row=F.struct("*"), **more))
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, which is at least 1."""
+
+    def numbers_below(count: Column, step: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1, F.lit(step)))
+
+    # Two steps keep the arrays short even for a row that makes up much of a corpus.
+    runs = rows.withColumn("_done", numbers_below(F.col(times), _REPEATS_AT_ONCE))
+    length = F.least(F.col(times) - F.col("_done"), F.lit(_REPEATS_AT_ONCE))
+    return runs.withColumn("_repeat", numbers_below(length, 1)).drop("_done", "_repeat")
+
+
 def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator run at once and store its result in the shared checkpoint folder.
 

@@ -53,7 +53,7 @@ def test_notices_phrases_and_odd_rows(spark):
             (4, 4, 0),
             (5, 0, 0),
             (6, 0, 0),
-            (None, 3, "cc-by-nc", 1),
+            *[(None, 3, "cc-by-nc", 1)] * 2,
         ]
     )
 
