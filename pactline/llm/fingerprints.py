@@ -67,8 +67,8 @@ def near_copy_classes(
 
     Every link is verified to be within ``max_edits``. A pair is found with high probability if its
     edits are well below the square root of its length. Equal texts are always in one class, null
-    and empty ones included. Rows without an id take no part, and of rows that share an id, that
-    with the greatest hash counts.
+    and empty ones included. Every row gives one: those that share an id are judged each by its own
+    text, and one without an id is linked with nothing and has a null class.
     """
     texts = keyed_texts(documents)
     profiles = texts.withColumn("fingerprint", fingerprint("text", seed)).select(

@@ -43,11 +43,13 @@ def jaccard_classes(
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of too few words is
     one shingle; a null or wordless one has none and is linked with nothing. Returns ``doc_id``,
-    ``row_hash``, ``n_shingles`` and ``component_id``, the least id that can be reached. With
-    ``count_links``, ``n_links`` counts a document's direct partners; that takes time quadratic in
-    the number of different near copies of one text, which the classes alone don't.
+    ``row_hash``, ``n_shingles``, ``component_id`` (the least id that can be reached) and
+    ``is_first`` (the row leads its class by id, then hash). With ``count_links``, ``n_links``
+    counts a document's direct partners; that takes time quadratic in the number of different near
+    copies of one text, which the classes alone don't.
 
-    Rows without an id take no part. Of rows that share an id, that with the greatest hash counts.
+    Every row gives one. Rows that share an id are judged each by its own text, and repeated rows
+    are copies of each other. A row without an id is linked with nothing, and its class is null.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -69,7 +71,7 @@ def jaccard_classes(
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One unchanged row of each class, that with the least id, and all rows that have no id."""
     classes = jaccard_classes(documents, **options)
-    least = classes.where(F.col("doc_id") == F.col("component_id"))
+    least = classes.where("is_first").select(*ROW_KEY).distinct()
     kept = keyed_rows(documents).dropDuplicates(ROW_KEY).join(least, ROW_KEY, "left_semi")
     return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 

@@ -14,7 +14,7 @@ from pactline.llm.packing import pack_documents
 from pactline.llm.passages import remove_repeated_passages
 from pactline.llm.search import quantize, top_inner_products
 from pactline.llm.sharding import assign_shards
-from pactline.llm.tables import whole_text
+from pactline.llm.tables import repeated, whole_text
 from pactline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from pactline.llm.warc import assemble_captures, metadata_field, read_records, write_archives
 from pactline.llm.words import words_of
@@ -120,7 +120,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and links among those that share 90 percent of their word triples."""
     documents = read_table(spark, folder, "documents")
     classes = jaccard_classes(documents, shingle_words=3, threshold=0.9, count_links=True)
-    return classes.drop("row_hash")
+    return classes.drop("row_hash", "is_first")
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -129,7 +129,7 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     write_archives(read_table(spark, folder, "pages"), output, min_revisit_bytes=0)
     captures = assemble_captures(read_records(spark, output, payloads=False))
     stored = F.coalesce("original.response", "response")
-    return captures.select(
+    return repeated(captures, "copies").select(
         *named(
             page_id=metadata_field("metadata", "page-id").cast("long"),
             payload_bytes=stored["payload_bytes"],

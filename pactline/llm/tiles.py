@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import named, sum_if, zero_if_null
 from pactline.llm.batches import map_groups
-from pactline.llm.tables import ROW_KEY
+from pactline.llm.tables import ROW_KEY, repeated
 from pactline.operators.components import connected_components
 from pactline.operators.joins import join_groups, with_group_aggregates
 from pactline.sources.scratch import materialize
@@ -61,17 +61,17 @@ def link_classes(
     count_links: bool,
     block_rows: int,
 ) -> DataFrame:
-    """Each document's ``size``, ``component_id`` and, if they are counted, ``n_links``.
+    """Each row's ``size``, ``component_id``, ``is_first`` and, if they are counted, ``n_links``.
 
     Counting must test every pair of a group of near copies. Classes alone need not: blocks are
     first joined along a tree, and only documents that are then still outside the largest class of
     their neighbourhood are compared with all of it.
     """
-    profiles = materialize(profiles.where(F.col("doc_id").isNotNull()))
-    documents = materialize(_with_representatives(profiles))
+    profiles = materialize(profiles)
+    documents = materialize(_with_representatives(_nodes(profiles)))
     seats = materialize(_seats(profiles, documents, block_rows))
     compare = partial(_compare_in_tiles, texts, comparison, count_links)
-    dealt = seats.withColumns({"block": _any_of("blocks"), "component": F.col("doc_id")})
+    dealt = seats.withColumns({"block": _any_of("blocks"), "component": F.col("node")})
     if count_links:
         links = compare(dealt, _blocks_below(F.col("blocks")))
         counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
@@ -84,41 +84,58 @@ def link_classes(
         if not (rest := _unsettled(seats, components)).isEmpty():
             components = _components(links.unionByName(compare(rest, F.col("partners"))))
     classed = documents.join(components, "id", "left")
-    component = F.coalesce("component", "id").alias("component_id")
-    return classed.select(*ROW_KEY, "size", component, *["n_links"] * count_links)
-
-
-def _with_representatives(profiles: DataFrame) -> DataFrame:
-    """One row per document, with the least ``id`` of its ``copies``, which stands for them all."""
-    row = F.max(F.struct("row_hash", "digest", "size")).alias("row")
-    documents = profiles.groupBy("doc_id").agg(row).select("doc_id", "row.*")
-    alone = F.col("doc_id").cast("string").cast("binary")
-    keyed = documents.withColumn("digest", F.coalesce("digest", alone))
-    grouped = with_group_aggregates(keyed, ["digest"], id=F.min("doc_id"), copies=F.count("*"))
-    return grouped.drop("digest")
+    classed = _with_least_ids(classed.withColumn("component", F.coalesce("component", "id")))
+    results = ["size", "component_id", "is_first", *["n_links"] * count_links]
+    return repeated(classed, "rows").select(*ROW_KEY, *results)
+
+
+def _nodes(profiles: DataFrame) -> DataFrame:
+    """One ``node`` for all ``rows`` equal in id and text: the id, or a hash if that is taken."""
+    digest = F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest")
+    distinct = profiles.groupBy(*ROW_KEY, digest, "size").agg(F.count("*").alias("rows"))
+    claimed = with_group_aggregates(distinct, ["doc_id"], holder=F.min("row_hash"))
+    own_id = F.when(F.col("row_hash") == F.col("holder"), F.col("doc_id"))
+    return claimed.withColumn("node", F.coalesce(own_id, "row_hash")).drop("holder")
+
+
+def _with_representatives(nodes: DataFrame) -> DataFrame:
+    """Give each node the least ``id`` among those of its ``copies``, which stands for them all."""
+    alone = F.col("node").cast("string").cast("binary")
+    keyed = nodes.withColumn("kind", F.coalesce("digest", alone))
+    copies = F.sum(F.when(F.col("digest").isNull(), 1).otherwise(F.col("rows")))
+    grouped = with_group_aggregates(keyed, ["kind"], id=F.min("node"), copies=copies)
+    return grouped.drop("digest", "kind")
+
+
+def _with_least_ids(classed: DataFrame) -> DataFrame:
+    """Name each class by its least ``doc_id``, and mark its first row."""
+    row = F.struct(*ROW_KEY)
+    return with_group_aggregates(classed, ["component"], first=F.min(row)).withColumns(
+        {"component_id": F.col("first.doc_id"), "is_first": row == F.col("first")}
+    )
 
 
 def _seats(profiles: DataFrame, documents: DataFrame, block_rows: int) -> DataFrame:
     """Each representative in each of its neighbourhoods, and how many ``blocks`` that needs."""
-    representatives = documents.where(F.col("doc_id") == F.col("id")).select(*ROW_KEY, "copies")
-    distinct = profiles.join(representatives, ROW_KEY)
-    in_bands = distinct.select("doc_id", "keys", F.explode("bands").alias("band"))
-    entries = in_bands.select("doc_id", "band", F.explode("keys").alias("key"))
-    ends = entries.groupBy("band", "key").agg(*named(hub=F.min("doc_id"), last=F.max("doc_id")))
+    representatives = documents.where(F.col("node") == F.col("id"))
+    distinct = profiles.join(representatives.select(*ROW_KEY, "node", "copies"), ROW_KEY)
+    in_bands = distinct.select("node", "keys", F.explode("bands").alias("band"))
+    entries = in_bands.select("node", "band", F.explode("keys").alias("key"))
+    ends = entries.groupBy("band", "key").agg(*named(hub=F.min("node"), last=F.max("node")))
     shared = join_groups(entries, ends.where(F.col("hub") < F.col("last")), ["band", "key"])
-    members = materialize(shared.groupBy("doc_id", "band").agg(F.collect_set("hub").alias("hubs")))
+    members = materialize(shared.groupBy("node", "band").agg(F.collect_set("hub").alias("hubs")))
 
     details = distinct.select(
-        *ROW_KEY, "size", "signature", "copies", F.get("bands", 0).alias("own_band")
+        *ROW_KEY, "node", "size", "signature", "copies", F.get("bands", 0).alias("own_band")
     )
     block_share = F.greatest(F.lit(1 / block_rows), F.least(F.col("size") / _BLOCK_SIZE, F.lit(1)))
-    described = members.join(details.distinct(), "doc_id").withColumn("block_share", block_share)
+    described = members.join(details.distinct(), "node").withColumn("block_share", block_share)
     seats = described.withColumn("hub", F.explode("hubs"))
     return with_group_aggregates(seats, _NEIGHBOURHOOD, blocks=F.ceil(F.sum("block_share")))
 
 
 def _any_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _blocks_below(count: Column) -> Column:
@@ -134,9 +151,9 @@ def _tree_neighbours() -> Column:
 def _unsettled(seats: DataFrame, components: DataFrame) -> DataFrame:
     """Divided neighbourhoods that span classes, dealt so that the largest never meets itself."""
     classed = seats.where(F.col("blocks") > 1).join(
-        components.withColumnRenamed("id", "doc_id"), "doc_id", "left"
+        components.withColumnRenamed("id", "node"), "node", "left"
     )
-    classed = classed.withColumn("component", F.coalesce("component", "doc_id"))
+    classed = classed.withColumn("component", F.coalesce("component", "node"))
     classed = with_group_aggregates(classed, _NEIGHBOURHOOD, largest=F.mode("component", True))
     outside = F.col("component") != F.col("largest")
     sized = with_group_aggregates(

@@ -86,9 +86,10 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
     ``WARC-Concurrent-To`` ids, whichever side names the other, directly or by way of one more
     record, and across files. Of several captures, a record joins the nearest, then the least.
 
-    A record that joins none is a capture of its own without a response. Repeated records count
-    once; those without an id, and file headers, are left out. If a capture has more than
-    ``records_per_row`` companions, they are spread over further rows, numbered by ``part``.
+    A record that joins none is a capture of its own without a response. Repeated records are listed
+    once, and ``copies`` says how often the response occurred. Records without an id, and file
+    headers, are left out. If a capture has more than ``records_per_row`` companions, they are
+    spread over further rows, numbered by ``part``.
     """
     is_header = holds(F.col("type") == "warcinfo")
     usable = records.where(F.col("record_id").isNotNull() & ~is_header)
@@ -102,7 +103,7 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
 
     def listed(condition: Column) -> Column:
         record = F.struct(*records.columns)
-        return F.sort_array(F.array_distinct(F.collect_list(F.when(condition, record))))
+        return F.sort_array(F.collect_set(F.when(condition, record)))
 
     capture = named(
         capture_id=F.coalesce("capture_id", "record_id"),
@@ -112,6 +113,7 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1000) -> Dat
         response=F.get(listed(is_capture), 0),
         requests=listed(is_request),
         metadata=listed(~is_capture & ~holds(is_request)),
+        copies=F.count_if(is_capture),
     )
     return _with_originals(materialize(placed.groupBy(*capture).agg(*nested)))
 

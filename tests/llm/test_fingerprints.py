@@ -72,7 +72,7 @@ def test_planted_near_copies_are_found_and_no_others(spark):
     rows = [*enumerate(texts), (0, texts[0]), (None, "x"), (900, None), (901, "")]
     documents = with_clashing_columns(corpus(spark, rows))
     found = dict(near_copy_classes(documents, block_rows=16).collect())
-    assert len(found) == 402 and found[901] == 900
+    assert len(found) == 403 and found[901] == 900 and found[None] is None
     assert all(found[n] == n and found[200 + n] == 200 + n for n in range(100))
     assert sum(found[100 + n] == n for n in range(100)) >= 95
     assert {found[300 + n] for n in range(100)} == {0}

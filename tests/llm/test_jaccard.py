@@ -58,7 +58,7 @@ def test_classes_and_counts_equal_brute_force(spark, width, percent, block_rows,
         block_rows=block_rows,
     )
     expected = [row[: 3 + count_links] for row in brute_force(rows, width, percent)]
-    assert bag(found.drop("row_hash")) == bag(expected)
+    assert bag(found.drop("row_hash", "is_first")) == bag(expected)
 
 
 def test_bitmaps_pass_a_pair_at_the_threshold_and_rule_out_an_unrelated_one():
@@ -77,7 +77,19 @@ def test_one_row_of_each_class_stays(spark):
     documents = with_clashing_columns(corpus(spark, [*rows, (None, "a b"), (7, "c"), (7, "d")]))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 5, 6, 7, None])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 5, 6, 7, 7, None])
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    one, two, three = (prose(100, random.Random(seed)) for seed in range(3))
+    rows = [(1, one), (5, f"{one} more"), (5, two), (5, three), (8, f"{two} more"), (9, three)]
+    rows += [(9, three), (None, one), (4, ""), (4, "")]
+    found = jaccard_classes(corpus(spark, rows), count_links=True)
+    expected = [(1, 1, 1), (5, 1, 1), (5, 5, 1), (5, 5, 2), (8, 5, 1), (9, 5, 2)]
+    expected += [(9, 5, 2), (None, None, 0), (4, 4, 0), (4, 4, 0)]
+    assert bag(found.select("doc_id", "component_id", "n_links")) == bag(expected)
+    kept = [(1, one), (5, two), (5, three), (None, one), (4, "")]
+    assert bag(drop_near_duplicates(corpus(spark, rows))) == bag(kept)
 
 
 def test_an_empty_table(spark):

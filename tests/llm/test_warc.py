@@ -78,6 +78,15 @@ def test_an_empty_table(spark, tmp_path):
     assert assemble_captures(read_records(spark, f"{tmp_path}/out")).collect() == []
 
 
+def test_a_repeated_page_is_listed_as_often_as_it_was_archived(spark, tmp_path):
+    pages = [*[(1, "u", "same")] * 3, *[(2, "u", "same")] * 2, (2, "v", "other")]
+    table(spark, pages, PAGES).repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
+    listed = queries.archived_pages(spark, str(tmp_path))
+    expected = [(1, "response", None)] * 3 + [(2, "revisit", 1)] * 2 + [(2, "response", None)]
+    assert bag(listed.select("page_id", "record_type", "refers_to")) == bag(expected)
+    assert {row.n_requests for row in listed.collect()} == {1}
+
+
 def test_the_sample_pages(spark, sample):
     first, expected = {}, []
     for page in sorted(queries.read_table(spark, sample, "pages").collect()):
