@@ -1,17 +1,24 @@
 -- For every hundredth embedding, the ten others with the highest quantized inner product.
 WITH vectors AS (
-    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    SELECT
+        row_number() OVER () AS number,
+        vec_id,
+        [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scores AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    SELECT
+        q.number,
+        q.vec_id AS query_id,
+        c.vec_id,
+        list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors AS q JOIN vectors AS c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 )
 SELECT
     query_id,
-    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY number ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id,
     score
 FROM scores

@@ -49,8 +49,9 @@ def top_inner_products(
     ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. A task holds about
     ``block_rows`` queries and as many candidates, however many have the same length.
 
-    A row with a null id, vector or component takes no part. Of rows that share an id, the greatest
-    vector counts. Shorter vectors are padded with zeros, and scores stop at the ends of 64 bits.
+    A row with a null id, vector or component takes no part. Every other row counts on its own, also
+    a repeated one; ``skip_own_id`` leaves out all candidates with the query's id. Shorter vectors
+    are padded with zeros, and scores stop at the ends of 64 bits.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be positive")
@@ -64,34 +65,36 @@ def top_inner_products(
     )
     stored = join_groups(candidates, F.broadcast(bands), ["band"]).select(
         *candidates.columns,
-        F.pmod(F.xxhash64("vec_id"), "parts").alias("part"),
+        F.pmod(F.xxhash64("number"), "parts").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
-    asking = _to_reachable_parts(_with_floors(queries, candidates, k + skip_own_id), bands)
-    asking = asking.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+    asking = _to_reachable_parts(_with_floors(queries, candidates, k, skip_own_id), bands)
+    asking = asking.withColumn("block", F.pmod(F.hash("number"), F.lit(blocks)))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _search_part(asked, held, k, skip_own_id)
 
     tile = ["band", "part", "block"]
     tiles = asking.groupBy(*tile).cogroup(stored.groupBy(*tile))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = tiles.applyInArrow(search, "number long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _measured(vectors: DataFrame) -> DataFrame:
-    """One usable vector per id, with its ``length`` and its ``band`` of similar lengths."""
+    """The usable rows, each with a unique ``number``, its ``length`` and its length ``band``."""
     usable = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-    single = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.max(F.col("vector").cast("array<long>")).alias("vector")
+    numbered = usable.select(
+        F.col("vec_id").cast("long"),
+        F.col("vector").cast("array<long>"),
+        F.monotonically_increasing_id().alias("number"),
     )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     band = F.floor(F.log(_BAND_RATIO, F.col("length") + 1))
-    return materialize(single.withColumn("length", length).withColumn("band", band))
+    return materialize(numbered.withColumn("length", length).withColumn("band", band))
 
 
-def _with_floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _with_floors(queries: DataFrame, candidates: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
     """Add ``floor``, a score that ``k`` vectors of the longest bucket reach for the query."""
     longest = candidates.orderBy(F.desc("length"), "vec_id").limit(max(k, _BUCKET_ROWS)).toArrow()
     bucket = _Vectors.of(longest, _dimensions(longest))
@@ -103,11 +106,13 @@ def _with_floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
                 floors = np.full(len(rows), _LOWEST)
                 if len(bucket.ids) >= k:
                     asked = _Vectors.of(pa.table(rows), bucket.values.shape[1])
-                    floors = np.partition(asked.products(bucket), -k)[:, -k]
+                    skipped = skip_own_id & (asked.ids[:, None] == bucket.ids)
+                    scores = np.where(skipped, _LOWEST, asked.products(bucket))
+                    floors = np.partition(scores, -k)[:, -k]
                 yield rows.append_column("floor", pa.array(floors))
 
-    schema = "vec_id long, vector array<long>, length double, floor long"
-    return queries.select("vec_id", "vector", "length").mapInArrow(add_floors, schema)
+    schema = "number long, vec_id long, vector array<long>, length double, floor long"
+    return queries.select("number", "vec_id", "vector", "length").mapInArrow(add_floors, schema)
 
 
 def _to_reachable_parts(queries: DataFrame, bands: DataFrame) -> DataFrame:
@@ -159,14 +164,18 @@ def _search_part(asked: pa.Table, held: pa.Table, k: int, skip_own_id: bool) ->
     found = [np.empty((3, 0), np.int64)]
     for start in range(0, len(asked), _QUERIES_AT_ONCE):
         rows = slice(start, start + _QUERIES_AT_ONCE)
-        found.append(_search_buckets(queries[rows], floors[rows], candidates, k, skip_own_id))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+        best = _search_buckets(queries[rows], floors[rows], candidates, k, skip_own_id)
+        best[0] += start
+        found.append(best)
+    places, ids, scores = np.hstack(found)
+    askers = asked.select(["number", "vec_id"]).take(places)
+    return pa.table([*askers.columns, ids, scores], ["number", "query_id", "vec_id", "score"])
 
 
 def _search_buckets(
     queries: _Vectors, floors: np.ndarray, candidates: _Vectors, k: int, skip_own_id: bool
 ) -> np.ndarray:
-    """Query ids, candidate ids and scores. The floors rise from each bucket to the shorter next."""
+    """Query rows, candidate ids and scores. Floors rise from each bucket to the shorter next."""
     best, floors = np.empty((3, 0), np.int64), floors.copy()
     for start in range(0, len(candidates.ids), _BUCKET_ROWS):
         bucket, found = candidates[start : start + _BUCKET_ROWS], [best]
@@ -182,7 +191,7 @@ def _search_buckets(
         rank = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) + 1
         floors[best[0, rank == k]] = best[2, rank == k]
         best = best[:, rank <= k]
-    return np.stack([queries.ids[best[0]], best[1], best[2]])
+    return best
 
 
 def _prune(

@@ -62,7 +62,16 @@ def test_odd_rows(spark):
     embeddings = table(spark, rows, "vec_id long, embedding array<float>")
     vectors = with_clashing_columns(embeddings.withColumn("vector", quantize("embedding", 4)))
     found = top_inner_products(vectors.where("vec_id < 6"), vectors, skip_own_id=False)
-    assert bag(found) == bag([(1, 1, 1, 20), (1, 2, 7, 8), (1, 3, 6, 0)])
+    expected = [(1, 1, 1, 20), (1, 2, 7, 8), (1, 3, 7, 8), (1, 4, 6, 0), (1, 5, 7, 0)]
+    assert bag(found) == bag(expected)
+
+
+def test_rows_that_share_an_id_count_each_on_their_own(spark):
+    rng = random.Random(1)
+    rows = [(n % 400, [rng.randint(-9, 9) for _ in range(4)]) for n in range(600)]
+    rows += [(0, [50, 50, 50, 50])] * 300
+    found = top_inner_products(table(spark, rows[::3], VECTORS), table(spark, rows, VECTORS), 5)
+    assert bag(found) == bag(brute_force(rows[::3], rows, 5))
 
 
 def test_empty_tables(spark):
