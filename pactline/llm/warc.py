@@ -5,10 +5,11 @@ retried task leaves no second copy.
 """
 
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from pactline.functions.columns import holds, named, zero_if_null
 from pactline.llm import warc_format
-from pactline.llm.batches import map_rows
+from pactline.llm.batches import map_rows, use_small_batches
 from pactline.llm.tables import leaves_only_its_result
 from pactline.operators.joins import with_group_aggregates
 from pactline.sources.files import Folder
@@ -32,6 +33,7 @@ _RECORDS = (
 _CAPTURE_TYPES = ("response", "resource", "revisit")
 # The standard's name for a revisit record that leaves out a payload which is stored elsewhere.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_NEXT_RECORD = "\nWARC/"
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 _EPOCH = datetime.fromtimestamp(0, timezone.utc)
 
@@ -71,10 +73,17 @@ def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> Da
 
     ``fields`` are the HTTP headers, or the content of a metadata record. ``payload_bytes`` and
     ``payload_digest`` are measured on the stored payload, which is left out unless ``payloads``.
-    A task holds one compressed file at a time. A damaged file stops the job and is named.
+    Files named ``.gz`` are streamed record by record and may be of any size; a task holds a plain
+    file whole. A damaged file stops the job and is named.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return map_rows(files, partial(_parse_files, payloads), _RECORDS)
+    use_small_batches(spark)
+    file = F.col("_metadata.file_path")
+    gzipped = F.col("_metadata.file_name").endswith(".gz")
+    # Spark never divides a gzipped file, so its pieces reach one task, in order and unchanged.
+    streamed = spark.read.text(path, lineSep=_NEXT_RECORD).where(gzipped)
+    pieces = streamed.select(*named(path=file, content=F.col("value").cast("binary")))
+    plain = spark.read.format("binaryFile").load(path).where(~gzipped).select("path", "content")
+    return map_rows(pieces.union(plain), partial(_parse_files, payloads), _RECORDS)
 
 
 @leaves_only_its_result
@@ -171,12 +180,15 @@ def _record_id(key: bytes, number: int) -> str:
     return f"<{uuid.UUID(int=int.from_bytes(key, 'big') ^ number, version=4).urn}>"
 
 
-def _parse_files(payloads: bool, files: Iterator[tuple]) -> Iterator[tuple]:
-    for path, content in files:
+def _parse_files(payloads: bool, pieces: Iterator[tuple]) -> Iterator[tuple]:
+    separator = _NEXT_RECORD.encode()
+    for path, own in groupby(pieces, attrgetter("path")):
+        # A payload may hold the separator too, so only the stated lengths say where records end.
+        chunks = (separator + content if n else content for n, (_, content) in enumerate(own))
         try:
-            for headers, block in warc_format.parse_records(content):
+            for headers, block in warc_format.parse_records(chunks):
                 yield _record_row(headers, block, payloads)
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             raise ValueError(f"{path} is not a sound WARC file: {error}") from error
 
 

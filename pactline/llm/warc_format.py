@@ -8,9 +8,7 @@ from collections.abc import Iterable, Iterator
 
 Fields = list[tuple[str, str]]
 
-_GZIP_MAGIC = b"\x1f\x8b"
 _GZIP = 16 + zlib.MAX_WBITS
-_PIECE_BYTES = 1 << 14
 _LONGEST_HEAD = 1 << 20
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_HEAD = re.compile(rb"\s*WARC/.*\n((?:[^\r\n].*\n)*)\r?\n")
@@ -52,10 +50,10 @@ def parse_fields(lines: bytes) -> Fields:
     return [(name.strip().lower(), value.strip()) for name, colon, value in parts if colon]
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
-    """The headers and block of each record of a plain or gzipped archive, one at a time."""
+def parse_records(chunks: Iterable[bytes]) -> Iterator[tuple[Fields, bytes]]:
+    """The headers and block of each record of an archive, which may be cut into any chunks."""
     pending, headers, length = bytearray(), None, 0
-    for chunk in _chunks(archive):
+    for chunk in chunks:
         pending += chunk
         while True:
             if headers is None and (head := _RECORD_HEAD.match(pending)):
@@ -82,20 +80,3 @@ def parse_block(content_type: str, block: bytes) -> tuple[str | None, Fields, by
     head, *payload = _END_OF_HEAD.split(block, maxsplit=1)
     first_line, _, lines = head.partition(b"\n")
     return first_line.decode(errors="replace").strip(), parse_fields(lines), b"".join(payload)
-
-
-def _chunks(archive: bytes) -> Iterator[bytes]:
-    """The archive in small pieces, decompressed if it is a series of gzip members."""
-    pieces = (archive[at : at + _PIECE_BYTES] for at in range(0, len(archive), _PIECE_BYTES))
-    if not archive.startswith(_GZIP_MAGIC):
-        yield from pieces
-        return
-    member = zlib.decompressobj(_GZIP)
-    for piece in pieces:
-        while piece:
-            if member.eof:
-                member = zlib.decompressobj(_GZIP)
-            yield member.decompress(piece)
-            piece = member.unused_data
-    if not member.eof:
-        raise ValueError("the last gzip member is incomplete")

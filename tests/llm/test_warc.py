@@ -3,8 +3,10 @@
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from pactline.llm import queries
@@ -12,6 +14,7 @@ from pactline.llm.warc import assemble_captures, metadata_field, read_records, w
 from pactline.llm.warc_format import format_record
 from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import bag
+from tests.support.settings import session_with
 
 PAGES = "page_id long, url string, html string"
 
@@ -73,6 +76,25 @@ def test_a_damaged_file_is_named(spark, tmp_path):
         read_records(spark, str(tmp_path)).collect()
 
 
+def test_a_truncated_gzip_file_is_named(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes((gzip.compress(record("response", "a")) * 2)[:-12])
+    with pytest.raises(Py4JJavaError, match="cut.warc.gz"):
+        read_records(spark, str(tmp_path)).collect()
+
+
+def test_a_gzipped_file_far_above_the_split_size_keeps_every_byte(spark, tmp_path):
+    rng = random.Random(0)
+    # Made-up payloads that are no UTF-8 and are full of what looks like the start of a record.
+    parts = [b"\r\n\r\nWARC/1.1\r\n", b"\nWARC/", b"\nWAR", b"\n", b"\xff\xfe", b"\xef\xbb\xbf"]
+    payloads = [b"".join(rng.choices(parts, k=rng.randrange(200))) for _ in range(2000)]
+    records = [format_record([("WARC-Record-ID", n)], body) for n, body in enumerate(payloads)]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4k"})
+    found = read_records(session, str(tmp_path)).select("record_id", "payload").collect()
+    assert sorted((int(n), body) for n, body in found) == sorted([*enumerate(payloads)] * 2)
+
+
 def test_an_empty_table(spark, tmp_path):
     write_archives(table(spark, [], PAGES), f"{tmp_path}/out")
     assert assemble_captures(read_records(spark, f"{tmp_path}/out")).collect() == []
