@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import named, sum_if, zero_if_null
@@ -51,7 +51,7 @@ def plan_mix(
     Gives each input row its ``doc_id``, ``row_hash``, ``source``, ``size`` in words,
     ``source_size``, ``target`` and ``copies``. Null is a source like any other, and one without a
     positive weight gives nothing. A null or wordless text is not taken. Rows that are equal in id
-    (null included), source and text are rounded together, as one document of their joint size.
+    (null included), source and text share their copies, of which none has two more than another.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -62,24 +62,32 @@ def plan_mix(
     sources = _with_targets(_weighed_sources(units, weights), share, max_copies)
     leaves = F.ceil(F.col("units") / fan_in)
     rate = F.least(F.col("target") / F.col("source_size"), F.lit(max_copies))
-    rate = F.when(F.col("size") > 0, rate).otherwise(0.0)
+    due = F.when(F.col("size") > 0, rate * F.col("rows")).otherwise(0.0)
     ticket = F.xxhash64(F.lit(seed), *_UNIT)
     fractions = join_groups(units, sources, ["source"]).select(
         *units.columns,
-        *("source_size", "target", "units"),
-        *named(whole=F.floor(rate), chance=rate % 1, ticket=ticket, node=F.pmod(ticket, leaves)),
+        *("source_size", "target", "units", "unit_words"),
+        *named(whole=F.floor(due), chance=due % 1, ticket=ticket, node=F.pmod(ticket, leaves)),
     )
     rounded = _round_long_first(fractions, sources.agg(F.max(leaves)).first()[0] or 1, fan_in)
-    copies = (F.col("whole") + F.round("chance")).cast("int").alias("copies")
-    return repeated(rounded, "rows").select(*_UNIT, "size", "source_size", "target", copies)
+    total = F.least(F.col("whole") + F.round("chance").cast("long"), F.col("rows") * max_copies)
+    return _dealt_to_rows(rounded, total).select(*_UNIT, "size", "source_size", "target", "copies")
 
 
 def mix_documents(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row, unchanged, as many times as ``plan_mix`` takes it."""
-    plan = plan_mix(documents, weights, **options)
-    taken = plan.where(F.col("copies") > 0).select(*_UNIT, "copies").distinct()
-    chosen = join_groups(keyed_rows(documents, source="source"), taken, _UNIT)
-    return repeated(chosen, "copies").select("row.*")
+    """The mix itself: each row, unchanged, as many times as ``plan_mix`` takes it.
+
+    Where equal rows can't share their copies evenly, one of them stands for all in the remainder.
+    """
+    each = F.min("copies")
+    shares = named(each=each, remainder=F.sum("copies") - each * F.count("*"))
+    units = materialize(plan_mix(documents, weights, **options).groupBy(*_UNIT).agg(*shares))
+    rows = keyed_rows(documents, source="source")
+    mix = repeated(join_groups(rows, units.where(F.col("each") > 0), _UNIT), "each")
+    if not (uneven := units.where(F.col("remainder") > 0)).isEmpty():
+        stand_ins = join_groups(rows, uneven, _UNIT).dropDuplicates(_UNIT)
+        mix = mix.unionByName(repeated(stand_ins, "remainder", spread=True))
+    return mix.select("row.*")
 
 
 def settle_pairs(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -99,7 +107,8 @@ def settle_pairs(chances: np.ndarray, sizes: np.ndarray, random: np.random.Gener
 
 def _weighed_sources(units: DataFrame, weights: DataFrame) -> DataFrame:
     sizes = units.groupBy("source").agg(
-        *named(source_size=F.sum(F.col("size") * F.col("rows")), units=F.count("*"))
+        F.sum(F.col("size") * F.col("rows")).alias("source_size"),
+        *named(units=F.count("*"), unit_words=F.sum("size")),
     )
     positive = weights.where(F.col("weight") > 0).groupBy("source")
     stated = positive.agg(F.max("weight").cast("double").alias("weight"))
@@ -120,11 +129,21 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
         level = words / weight
 
 
+def _dealt_to_rows(units: DataFrame, total: Column) -> DataFrame:
+    """Each of a unit's equal ``rows`` with its even share of the unit's total ``copies``."""
+    each, remainder = F.call_function("div", total, F.col("rows")), total % F.col("rows")
+    shares = F.array(
+        F.struct(*named(copies=each.cast("int"), takers=F.col("rows") - remainder)),
+        F.struct(*named(copies=each.cast("int") + 1, takers=remainder)),
+    )
+    return repeated(units.select("*", F.inline(shares)).where(F.col("takers") > 0), "takers")
+
+
 def _round_long_first(fractions: DataFrame, nodes: int, fan_in: int) -> DataFrame:
-    words, chance = F.col("size") * F.col("rows"), F.col("chance")
-    is_long = words > F.col("source_size") / F.col("units")
+    words, chance = F.col("size"), F.col("chance")
+    is_long = words > F.col("unit_words") / F.col("units")
     long = materialize(_round_through_tree(fractions.where(is_long), nodes, fan_in))
-    short_words = F.max("source_size") - F.sum(words)
+    short_words = F.max("unit_words") - F.sum(words)
     shifts = long.groupBy("source").agg(
         F.try_divide(F.sum((chance - F.round(chance)) * words), short_words).alias("shift")
     )
@@ -152,8 +171,7 @@ def _settle_nodes(fractions: DataFrame, height: int) -> DataFrame:
         # Pairing documents of like size lets the long ones settle each other.
         node = node.sort_by([("size", "descending"), ("ticket", "ascending")])
         random = np.random.default_rng([height, node["ticket"][0].as_py() % 2**64])
-        sizes = node["size"].to_numpy() * node["rows"].to_numpy()
-        chances = settle_pairs(node["chance"].to_numpy(), sizes, random)
+        chances = settle_pairs(node["chance"].to_numpy(), node["size"].to_numpy(), random)
         return node.set_column(node.column_names.index("chance"), "chance", pa.array(chances))
 
     return fractions.groupBy("source", "node").applyInArrow(settle, fractions.schema.toNullable())

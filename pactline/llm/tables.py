@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import ColumnOrName, named
 from pactline.llm.batches import use_small_batches
+from pactline.session import shuffle_partitions
 from pactline.sources.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -37,14 +38,19 @@ def keyed_rows(documents: DataFrame, **more: ColumnOrName) -> DataFrame:
     return documents.select(*row_key(), *named(row=F.struct("*"), **more))
 
 
-def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, which is at least 1."""
+def repeated(rows: DataFrame, times: str, *, spread: bool = False) -> DataFrame:
+    """Each row as often as its column ``times`` says, which is at least 1.
+
+    With ``spread``, many tasks make the repeats of one row, at the cost of a shuffle of the rows.
+    """
 
     def numbers_below(count: Column, step: int) -> Column:
         return F.explode(F.sequence(F.lit(0), count - 1, F.lit(step)))
 
     # Two steps keep the arrays short even for a row that makes up much of a corpus.
     runs = rows.withColumn("_done", numbers_below(F.col(times), _REPEATS_AT_ONCE))
+    if spread:
+        runs = runs.repartition(shuffle_partitions(rows.sparkSession))
     length = F.least(F.col(times) - F.col("_done"), F.lit(_REPEATS_AT_ONCE))
     return runs.withColumn("_repeat", numbers_below(length, 1)).drop("_done", "_repeat")
 

@@ -61,6 +61,19 @@ def test_the_mix_repeats_whole_rows_however_odd(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 3, 2: 6, None: 3}
 
 
+@pytest.mark.parametrize("share", [0.5, 1.37, 2.9])
+def test_a_row_that_is_a_third_of_the_corpus_does_not_upset_the_target(spark, share):
+    rows = [(0, "w " * 10, "a")] * 101 + [(n, "w " * 10, "a") for n in range(1, 200)]
+    documents, weights = table(spark, rows, DOCUMENTS), table(spark, [("a", 1)], WEIGHTS)
+    plan = plan_mix(documents, weights, share=share).collect()
+    assert len(plan) == len(rows)
+    assert {row.copies for row in plan} == {int(share), int(share) + 1}
+    assert sum(row.copies for row in plan) == round(share * len(rows))
+    mixed = mix_documents(documents, weights, share=share).collect()
+    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed) == planned
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_a_corpus_without_words(spark, rows):
     documents = table(spark, rows, DOCUMENTS)
