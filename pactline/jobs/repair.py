@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pactline.functions.columns import named
 from pactline.jobs.landing import landed_table, with_landed_history
 from pactline.operators.multisets import union_padded
-from pactline.operators.snapshots import latest_state, record_timeline
+from pactline.operators.snapshots import record_timeline, timeline_states
 from pactline.plans.daily.history import HISTORY_DAY, daily_contract_history
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.session import run_together
@@ -45,7 +45,7 @@ def repair_snapshots(
 
 
 def _repaired(history: DataFrame, table: Table, max_gap_days: int) -> DataFrame:
-    kept = latest_state(history, [*table.texts[1:], LOAD_TS], per=["snapshot_day"])
+    kept = timeline_states(history, [*table.texts[1:], LOAD_TS])
     gap = F.datediff(F.lead("snapshot_day").over(record_timeline()), "snapshot_day") - 1
     measured = kept.withColumn("filled", F.when(gap <= max_gap_days, gap).otherwise(0))
     copies = measured.withColumn("days_on", F.explode(F.sequence(F.lit(0), "filled")))

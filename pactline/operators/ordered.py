@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import ColumnOrName, named, zero_if_null
 from pactline.operators.joins import drop_matching, keep_matching
-from pactline.session import max_group_rows
+from pactline.session import max_group_rows, shuffle_partitions
 from pactline.sources.scratch import materialize
 
+_TOLERATED_LOAD = 1.5
+
 
 class WindowValue(Protocol):
     """A window function that can be continued from one slice into the next."""
@@ -129,6 +131,18 @@ def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return (largest or 0) > max_group_rows(rows.sparkSession)
 
 
+def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by these keys would overload no task.
+
+    This runs a job that reads only the keys, and shuffles one count per task and partition.
+    """
+    spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
+    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count()
+    counts = [count for _, count in loads.collect()]
+    return max(counts, default=0) <= _TOLERATED_LOAD * sum(counts) / tasks + max_group_rows(spark)
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], add_values: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import all_of
 from pactline.functions.text import is_filled
+from pactline.operators.ordered import spreads_evenly
 from pactline.operators.ranking import greatest_row, top_ranked
 from pactline.sources.schemas import SNAPSHOT_TS
 
@@ -30,6 +31,20 @@ def daily_states(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     return latest_state(history, columns, per=["snapshot_day"]).drop(SNAPSHOT_TS)
 
 
+def timeline_states(history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``daily_states`` with their timestamps, laid out for a ``record_timeline`` that follows.
+
+    Few snapshots are repeats, so one shuffle and one sort serve both steps. Only if some record was
+    delivered so often that it would overload its task are the days reduced in a shuffle before.
+    """
+    if not spreads_evenly(history, ["id"]):
+        return latest_state(history, columns, per=["snapshot_day"])
+    day, order = F.struct("snapshot_day"), ["snapshot_day", SNAPSHOT_TS, *columns]
+    next_day = F.lead(day).over(Window.partitionBy("id").orderBy(*order))
+    marked = history.select("id", *order, day.eqNullSafe(next_day).alias("_outdated"))
+    return marked.where(~F.col("_outdated")).drop("_outdated")
+
+
 def state_runs(states: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """The first row of every run of daily states with equal ``tracked`` values.
 

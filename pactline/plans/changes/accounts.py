@@ -9,7 +9,7 @@ from pactline.functions.contracts import effective_end_text
 from pactline.functions.dates import days_between, lenient_date, month_start
 from pactline.functions.text import blank_to_null, label_blank
 from pactline.operators.intervals import join_nearest_day
-from pactline.operators.snapshots import daily_states, latest_state, record_timeline, state_runs
+from pactline.operators.snapshots import latest_state, record_timeline, state_runs, timeline_states
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Source, open_crm
 from pactline.sources.scratch import materialize_all
@@ -30,7 +30,7 @@ def account_versions(spark: SparkSession, source: Source) -> DataFrame:
 
     A return to earlier values is a new version. The last version has no ``valid_to``.
     """
-    states = daily_states(open_crm(spark, source).account_history, VERSIONED_COLUMNS)
+    states = timeline_states(open_crm(spark, source).account_history, VERSIONED_COLUMNS)
     timeline = record_timeline()
     return state_runs(states, VERSIONED_COLUMNS).select(
         *named(
@@ -94,11 +94,18 @@ def account_as_of_contract_start(spark: SparkSession, source: Source) -> DataFra
     """
     crm = open_crm(spark, source)
     details = ["msp_type", "partner_tier1", "geo"]
-    states = daily_states(crm.account_history, details).withColumnRenamed("id", "accountid")
+    # Consecutive days share their distance to the row number, so a run has no day missing.
+    unbroken = F.date_sub("snapshot_day", F.row_number().over(record_timeline()))
+    states = timeline_states(crm.account_history, details).withColumn("unbroken", unbroken)
+    runs = state_runs(states, ["unbroken", *details]).select(
+        *named(accountid="id", first_day="snapshot_day"), "days_seen", *details
+    )
     contracts = crm.distinct_contracts("accountid", lenient_date("startdate").alias("start_date"))
-    found = join_nearest_day(contracts, states, "accountid", "start_date", "snapshot_day")
-    age = days_between("snapshot_day", "start_date").alias("age_days")
-    return found.select(*contracts.columns, "snapshot_day", age, *details)
+    found = join_nearest_day(contracts, runs, "accountid", "start_date", "first_day")
+    days_in = F.least(F.datediff("start_date", "first_day"), F.col("days_seen").cast("int") - 1)
+    seen = F.date_add("first_day", days_in)
+    dated = named(snapshot_day=seen, age_days=days_between(seen, "start_date"))
+    return found.select(*contracts.columns, *dated, *details)
 
 
 def tier_migration_matrix(

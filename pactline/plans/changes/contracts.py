@@ -8,7 +8,7 @@ from pactline.functions.contracts import effective_end_text, grace_cutoff, is_ac
 from pactline.functions.dates import days_between, lenient_date, month_start
 from pactline.functions.text import blank_to_null
 from pactline.operators.calendar import with_calendar_position
-from pactline.operators.snapshots import daily_states, record_timeline, state_runs
+from pactline.operators.snapshots import record_timeline, state_runs, timeline_states
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Source, open_crm
 from pactline.sources.schemas import CONTRACT_HISTORY
@@ -18,7 +18,7 @@ AGE_PERCENTILES = (50, 90, 99)
 
 def contract_status_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Every change of a contract's status, with the days that it was seen in the old one."""
-    states = daily_states(open_crm(spark, source).contract_history, ["status", "sub_status"])
+    states = timeline_states(open_crm(spark, source).contract_history, ["status", "sub_status"])
     timeline = record_timeline()
     changes = state_runs(states, ["status"]).select(
         *named(
@@ -40,7 +40,7 @@ def contract_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """
     history = open_crm(spark, source).contract_history
     compared = [name for name in CONTRACT_HISTORY.texts if name != "id"]
-    states = with_calendar_position(daily_states(history, compared), history, "snapshot_day")
+    states = with_calendar_position(timeline_states(history, compared), history, "snapshot_day")
     timeline, day_number = record_timeline(), F.col("day_number")
     neighboured = states.withColumns(
         {

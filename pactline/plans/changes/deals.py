@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pactline.functions.columns import named
 from pactline.functions.dates import days_between, lenient_date, same_month
 from pactline.functions.text import is_filled
-from pactline.operators.snapshots import daily_states, record_timeline, state_runs
+from pactline.operators.snapshots import record_timeline, state_runs, timeline_states
 from pactline.sources.crm import Source, open_crm
 
 
@@ -17,7 +17,7 @@ def opportunity_stage_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """
     staged = open_crm(spark, source).opportunity_history.where(is_filled("stagename"))
     timeline = record_timeline()
-    stays = state_runs(daily_states(staged, ["stagename"]), ["stagename"]).select(
+    stays = state_runs(timeline_states(staged, ["stagename"]), ["stagename"]).select(
         "id",
         *named(
             from_stage="stagename",
@@ -41,7 +41,7 @@ def close_date_slips(spark: SparkSession, source: Source) -> DataFrame:
     history = open_crm(spark, source).opportunity_history
     dated = history.withColumn("close", lenient_date("closedate")).dropna(subset=["close"])
     slip = F.datediff("close", F.lag("close").over(record_timeline()))
-    days = daily_states(dated, ["close"]).withColumn("slip", slip)
+    days = timeline_states(dated, ["close"]).withColumn("slip", slip)
     first, last = F.min_by("close", "snapshot_day"), F.max_by("close", "snapshot_day")
     deals = days.groupBy(F.col("id").alias("opportunity_id")).agg(
         *named(

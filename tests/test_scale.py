@@ -16,7 +16,7 @@ from pactline.sources.schemas import ALL_TABLES, CONTRACT_HISTORY, ORDER_HISTORY
 from pactline.sources.stored import store
 from tests.support.compare import bag, plan_of
 from tests.support.settings import AS_IF_HUGE, session_with
-from tests.support.tables import account, order
+from tests.support.tables import account, account_snapshot, order
 
 _FULL_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
 _TINY_SKEW_LIMITS = {
@@ -47,6 +47,30 @@ def test_a_key_with_a_third_of_the_rows_is_split_among_tasks(spark, join):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(
+    "report", [plans.account_versions, plans.contract_status_changes, plans.close_date_slips]
+)
+def test_a_timeline_shuffles_its_history_once(spark, sample, report):
+    assert plan_of(report(spark, sample)).count("Exchange") == 1
+
+
+def test_a_record_with_a_third_of_the_snapshots_is_reduced_before_its_timeline(spark, crm_of):
+    others = [account_snapshot(f"a{n}", "2021-03-01") for n in range(600)]
+    hot = [
+        account_snapshot("hot", f"2021-03-0{day} 10:{minute:02}", geo=geo and f"{geo}{minute}")
+        for day in (1, 2)
+        for minute in range(49 + day)
+        for geo in (None, "APAC", "NA")
+    ]
+    folder = crm_of(account_history=[*others, *hot])
+    session = session_with(spark, AS_IF_HUGE | _TINY_SKEW_LIMITS)
+    split, plain = (plans.account_versions(each, folder) for each in (session, spark))
+    assert "partial_max" in plan_of(split) and "partial_max" not in plan_of(plain)
+    assert bag(split) == bag(plain)
+    versions = plain.where("account_id = 'hot'").select("version_number", "geo")
+    assert bag(versions) == bag([(1, "NA49"), (2, "NA50")])
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample):
     report = plans.first_filled_account_type(session_with(spark, _FULL_PLAN_TEXT), sample)
     [scan] = scans_of(plan_of(report), "sf_account_cds_history")
