@@ -79,10 +79,9 @@ def link_classes(
         documents = documents.join(materialize(counts), "id", "left").withColumn("n_links", n_links)
         components = _components(links)
     else:
-        links = compare(dealt, _tree_neighbours())
-        components = _components(links)
+        components = _components(compare(dealt, _tree_neighbours()))
         if not (rest := _unsettled(seats, components)).isEmpty():
-            components = _components(links.unionByName(compare(rest, F.col("partners"))))
+            components = _merged(components, _components(compare(rest, F.col("partners"))))
     classed = documents.join(components, "id", "left")
     classed = _with_least_ids(classed.withColumn("component", F.coalesce("component", "id")))
     results = ["size", "component_id", "is_first", *["n_links"] * count_links]
@@ -188,6 +187,15 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(connected_components(downward))
 
 
+def _merged(components: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Move members on with their class. ``mergers`` are the components among the classes' ids."""
+    onward = mergers.select(*named(component="id", onward="component"))
+    moved = components.join(onward, "component", "left").select(
+        "id", F.coalesce("onward", "component").alias("component")
+    )
+    return materialize(moved.unionByName(mergers).distinct())
+
+
 def _candidate_pairs(comparison: Comparison, tile: list[tuple]) -> np.ndarray:
     """The pairs that pass the screen, of those for which this tile is responsible.
 

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pactline.llm import jaccard, queries
+from pactline.llm import jaccard, queries, tiles
 from pactline.llm.jaccard import drop_near_duplicates, jaccard_classes
-from tests.llm.support import classes, corpus, prose, with_clashing_columns, words
+from tests.llm.support import classes, corpus, prose, table, with_clashing_columns, words
 from tests.support.compare import bag
 
 
@@ -61,6 +61,14 @@ def test_classes_and_counts_equal_brute_force(spark, width, percent, block_rows,
     assert bag(found.drop("row_hash", "is_first")) == bag(expected)
 
 
+def test_late_links_move_whole_classes(spark):
+    schema = "id long, component long"
+    before = table(spark, [(2, 2), (3, 2), (5, 5), (6, 5), (8, 8), (9, 8)], schema)
+    mergers = table(spark, [(1, 1), (2, 1), (5, 1), (7, 1)], schema)
+    expected = [*((n, 1) for n in (1, 2, 3, 5, 6, 7)), (8, 8), (9, 8)]
+    assert bag(tiles._merged(before, mergers)) == bag(expected)
+
+
 def test_bitmaps_pass_a_pair_at_the_threshold_and_rule_out_an_unrelated_one():
     rng, measure = random.Random(0), jaccard._Jaccard(1, 9, 10)
     base = [f"w{n}" for n in range(100)]
