@@ -48,9 +48,11 @@ def land_snapshots(spark: SparkSession, source: Source, output: str | None = Non
     )
 
 
-def landed_table(spark: SparkSession, landing: str, table: Table) -> StoredTable:
+def landed_table(
+    spark: SparkSession, landing: str, table: Table, laid_out: bool = False
+) -> StoredTable:
     """A landed history table, with ``snapshot_day`` and ``load_day``."""
-    return StoredTable(spark, f"{landing}/{table.name}", "snapshot_day")
+    return StoredTable(spark, f"{landing}/{table.name}", "snapshot_day", laid_out=laid_out)
 
 
 def review_table(spark: SparkSession, landing: str) -> StoredTable:

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import named
+from pactline.functions.columns import named, zero_if_null
 from pactline.jobs.landing import landed_table, with_landed_history
+from pactline.operators.layout import lay_out, small_splits, split_strays
 from pactline.operators.multisets import union_padded
-from pactline.operators.snapshots import record_timeline, timeline_states
-from pactline.plans.daily.history import HISTORY_DAY, daily_contract_history
+from pactline.operators.packed import compare_by_day, day_census, days_before_gaps, possible_repeats
+from pactline.operators.sieve import Sieve
+from pactline.operators.snapshots import timeline_states
+from pactline.plans.daily.history import HISTORY_DAY, daily_contract_history, history_parts
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.session import run_together
-from pactline.sources.crm import Source, open_crm, with_days
+from pactline.sources.crm import Crm, Source, open_crm, with_days
 from pactline.sources.schemas import HISTORY_TABLES, LOAD_TS, SNAPSHOT_TS, Table
-from pactline.sources.scratch import scratch_scope
+from pactline.sources.scratch import materialize, scratch_scope
 from pactline.sources.stored import output_folder, store
 
+_KEY = ["id", "snapshot_day"]
+
 
 def repair_snapshots(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, output: str | None = None
@@ -25,44 +30,72 @@ def repair_snapshots(
     its next one. Any report reads the copies through ``with_landed_history``; a rerun replaces
     them, and the sources stay as they are. The counts, stored as ``repairs``, cover the five tables
     and the daily contract history that is built from them.
+
+    Faults are found from ids and days alone. Only the rows that they may touch are shuffled and
+    compared; all others are copied as they are read.
     """
     crm, output = open_crm(spark, source), output_folder(spark, output)
 
-    def land(table: Table) -> None:
-        landed_table(spark, output, table).replace(_repaired(crm[table], table, rules.max_gap_days))
+    def mend(table: Table) -> tuple[Sieve, DataFrame, DataFrame]:
+        census = materialize(day_census(crm[table]))
+        gaps = materialize(days_before_gaps(census).where(F.col("gap") <= rules.max_gap_days))
+        faults = Sieve.of(possible_repeats(census).union(gaps.select(_KEY))).stored()
+        touched = materialize(faults.passing(crm[table]))
+        return faults, touched, materialize(_repaired(touched, table, gaps))
 
-    def history_from(tables: Source) -> DataFrame:
-        history = daily_contract_history(spark, tables, rules)
-        return history.withColumnRenamed(HISTORY_DAY, "snapshot_day")
+    def land(table: Table) -> DataFrame:
+        faults, touched, mended = mends[table]
+        settled, strays = (
+            with_days(faults.rest(rows).select(table.columns)) for rows in split_strays(crm[table])
+        )
+        landed = landed_table(spark, output, table, laid_out=True)
+        landed.replace(lay_out(settled, strays.unionByName(mended)))
+        sizes = _copies(crm[table].select("snapshot_day"), landed.read().select("snapshot_day"))
+        return _changes(table.name, [sizes, _surplus(_copies(touched, mended))])
 
-    run_together(spark, land, HISTORY_TABLES)
-    repaired = with_landed_history(crm, output)
     with scratch_scope():
-        changes = [_changes(table.name, crm[table], repaired[table]) for table in HISTORY_TABLES]
-        histories = run_together(spark, history_from, [crm, repaired])
-        changes.append(_changes(daily_contract_history.__name__, *histories))
+        mends = dict(zip(HISTORY_TABLES, run_together(spark, mend, HISTORY_TABLES), strict=True))
+        with small_splits(spark):
+            changes = run_together(spark, land, HISTORY_TABLES)
+        changes.append(_history_changes(crm, with_landed_history(crm, output), rules))
         return store(union_padded(changes), f"{output}/repairs")
 
 
-def _repaired(history: DataFrame, table: Table, max_gap_days: int) -> DataFrame:
-    kept = timeline_states(history, [*table.texts[1:], LOAD_TS])
-    gap = F.datediff(F.lead("snapshot_day").over(record_timeline()), "snapshot_day") - 1
-    measured = kept.withColumn("filled", F.when(gap <= max_gap_days, gap).otherwise(0))
-    copies = measured.withColumn("days_on", F.explode(F.sequence(F.lit(0), "filled")))
+def _repaired(history: DataFrame, table: Table, gaps: DataFrame) -> DataFrame:
+    kept = timeline_states(history, [*table.texts[1:], LOAD_TS]).join(gaps, _KEY, "left")
+    copies = kept.withColumn("days_on", F.explode(F.sequence(F.lit(0), zero_if_null("gap"))))
     moved = {name: F.col(name) + F.make_dt_interval("days_on") for name in (SNAPSHOT_TS, LOAD_TS)}
     return with_days(copies.withColumns(moved).select(table.columns))
 
 
-def _changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Whole rows are compared, and each surplus copy of one counts."""
+def _history_changes(before: Crm, after: Crm, rules: Rules) -> DataFrame:
+    """Contract rows are compared while they are packed. None of them can equal a pending row."""
+    parts = run_together(before.spark, lambda crm: history_parts(crm, rules), [before, after])
+    contracts, orders = zip(*parts, strict=True)
+    pending = _copies(*(rows.withColumnRenamed(HISTORY_DAY, "snapshot_day") for rows in orders))
+    counts = [_surplus(rows, "before", "after") for rows in (compare_by_day(*contracts), pending)]
+    return _changes(daily_contract_history.__name__, counts)
+
+
+def _copies(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each whole row, with how often it occurs ``before`` and ``after``."""
     both = before.withColumn("is_after", F.lit(False)).unionByName(
         after.withColumn("is_after", F.lit(True))
     )
-    copies = both.groupBy(before.columns).agg(
+    return both.groupBy(before.columns).agg(
         *named(before=F.count_if(~F.col("is_after")), after=F.count_if("is_after"))
     )
-    surplus = F.col("after") - F.col("before")
-    return copies.groupBy(F.lit(name).alias("table_name"), "snapshot_day").agg(
+
+
+def _surplus(copies: DataFrame, *kept: str) -> DataFrame:
+    return copies.select("snapshot_day", *kept, *named(surplus=F.col("after") - F.col("before")))
+
+
+def _changes(name: str, counts: list[DataFrame]) -> DataFrame:
+    """Each surplus copy of a row counts."""
+    days = union_padded(counts).groupBy(F.lit(name).alias("table_name"), "snapshot_day")
+    surplus = F.col("surplus")
+    return days.agg(
         *named(
             rows_before=F.sum("before"),
             rows_after=F.sum("after"),

@@ -38,11 +38,61 @@ def unpack_days(packed: DataFrame, *spread_by: str) -> DataFrame:
     that follows, the window needs no shuffle of its own.
     """
     spread = packed.repartition(shuffle_partitions(packed.sparkSession), *spread_by)
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1)))
-    seen = spread.withColumn("_offset", offsets).where(F.bit_get(_DAYS, "_offset") == 1)
+    return unpack_in_place(spread)
+
+
+def unpack_in_place(packed: DataFrame) -> DataFrame:
+    """Like ``unpack_days`` without a shuffle, for rows that are reduced again at once."""
+    seen = _with_offsets(packed).where(F.bit_get(_DAYS, "_offset") == 1)
     return seen.select(*_values(packed), _day_at(F.col("_offset")))
 
 
+def compare_by_day(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each row and day of two merged tables, with 1 or 0 for being there ``before``, ``after``."""
+    sides = {"before": old, "after": new}
+    both = union_padded(rows.withColumn(side, F.col(_DAYS)) for side, rows in sides.items())
+    united = both.groupBy(*_values(old), _BLOCK).agg(
+        *(zero_if_null(F.bit_or(days)).alias(days) for days in (_DAYS, *sides))
+    )
+    seen = _with_offsets(united).where(F.bit_get(_DAYS, "_offset") == 1)
+    found = [F.bit_get(side, "_offset").cast("long").alias(side) for side in sides]
+    return seen.select(*_values(old), _day_at(F.col("_offset")), *found)
+
+
+def day_census(history: DataFrame) -> DataFrame:
+    """The packed days of each ``id``, and among them those on which it may be ``repeated``.
+
+    Parity shows the days with an even number of rows. If two rows on each of those don't explain
+    the record's count, all its days in the block are in doubt.
+    """
+    bit = _bit_of("snapshot_day")
+    days = F.bit_or(bit)
+    even = days.bitwiseXOR(F.bit_xor(bit))
+    is_explained = F.count("*") == F.bit_count(days) + F.bit_count(even)
+    return history.groupBy("id", _block_of("snapshot_day").alias(_BLOCK)).agg(
+        days.alias(_DAYS), F.when(is_explained, even).otherwise(days).alias("repeated")
+    )
+
+
+def possible_repeats(census: DataFrame) -> DataFrame:
+    """Pairs of ``id`` and ``snapshot_day`` that include all with several rows or without a day."""
+    doubtful = _with_offsets(census.where(~F.col("repeated").eqNullSafe(0)))
+    is_listed = F.coalesce(F.bit_get("repeated", "_offset") == 1, F.col("_offset") == 0)
+    return doubtful.where(is_listed).select("id", _day_at(F.col("_offset")))
+
+
+def days_before_gaps(census: DataFrame) -> DataFrame:
+    """Each ``id`` and ``snapshot_day`` after which ``gap`` days are missing until the next row."""
+    days = F.col(_DAYS)
+    ends = days.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(days, 1)))
+    starts = days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1)))
+    edges = _with_offsets(census).where(F.bit_get(starts.bitwiseOR(ends), "_offset") == 1)
+    dated = edges.select("id", _day_at(F.col("_offset")), F.bit_get(ends, "_offset").alias("ends"))
+    following = F.lead("snapshot_day").over(Window.partitionBy("id").orderBy("snapshot_day"))
+    measured = dated.withColumn("gap", F.datediff(following, "snapshot_day") - 1)
+    return measured.where((F.col("ends") == 1) & (F.col("gap") > 0)).drop("ends")
+
+
 def first_days(packed: DataFrame) -> DataFrame:
     """Like ``unpack_days``, but with only the earliest day of each packed row."""
     offset = F.instr(F.reverse(F.bin(_DAYS)), "1") - 1
@@ -119,6 +169,10 @@ def _values(packed: DataFrame) -> list[str]:
     return [column for column in packed.columns if column not in (_BLOCK, _DAYS)]
 
 
+def _with_offsets(packed: DataFrame) -> DataFrame:
+    return packed.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1))))
+
+
 def _whole_blocks(days: Column) -> Column:
     return F.floor(days / _BLOCK_LENGTH).cast("int")
 

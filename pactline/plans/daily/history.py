@@ -75,7 +75,8 @@ def current_contract_daily(
     orders, conflicting snapshots and differing load days give more.
     """
     crm = open_crm(spark, source)
-    return _contract_rows(*materialize_all(*_packed(crm, rules)), crm, F.lit(True), rules)
+    contracts = _contract_rows(*materialize_all(*_packed(crm, rules)), crm, rules)
+    return _as_reported(unpack_days(contracts))
 
 
 def pending_orders_daily(
@@ -116,12 +117,26 @@ def history_of_days(
     return _history(crm.on_days(load_days.with_rivals(days)), is_on_days(days), rules)
 
 
+def history_parts(crm: Crm, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The daily contract history as its contract rows, still packed, and its pending rows."""
+    return _parts(crm, F.lit(True), rules)
+
+
 def _history(competing: Crm, is_wanted: Column, rules: Rules) -> DataFrame:
     """The rows of the wanted days, among the snapshots of all the days that compete with them."""
+    contracts, orders = _parts(competing, is_wanted, rules)
+    return union_padded([_as_reported(unpack_days(contracts).where(is_wanted)), orders])
+
+
+def _parts(competing: Crm, is_wanted: Column, rules: Rules) -> tuple[DataFrame, DataFrame]:
     wanted = competing.where_history(is_wanted)
     *packed, waiting = materialize_all(*_packed(competing, rules), _waiting(wanted, rules))
     orders = _pending_rows(waiting, wanted, rules).withColumn("contract_rank", F.lit(1))
-    return union_padded([_contract_rows(*packed, competing, is_wanted, rules), orders])
+    return _contract_rows(*packed, competing, rules), orders
+
+
+def _as_reported(contracts: DataFrame) -> DataFrame:
+    return contracts.withColumnRenamed("snapshot_day", HISTORY_DAY).select(*HISTORY_COLUMNS)
 
 
 def _packed(crm: Crm, rules: Rules) -> tuple[DataFrame, DataFrame]:
@@ -134,9 +149,7 @@ def _packed(crm: Crm, rules: Rules) -> tuple[DataFrame, DataFrame]:
     return packed_contracts(crm, rules, *copied, *reshaped), partners
 
 
-def _contract_rows(
-    versions: DataFrame, partners: DataFrame, crm: Crm, is_wanted: Column, rules: Rules
-) -> DataFrame:
+def _contract_rows(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
     """Everything is joined while it is packed. Only the finished rows are expanded into days."""
     contracts = winning_versions(versions, merge_days(partners, "accountid"), crm, rules)
     described = join_by_day(contracts, partners, ["accountid"]).withColumns(
@@ -151,9 +164,7 @@ def _contract_rows(
             "contract_rank": F.lit(1).cast("long"),
         }
     )
-    rows = unpack_days(merge_days(with_first_orders(described, crm, rules), *HISTORY_COLUMNS[1:]))
-    dated = rows.where(is_wanted).withColumnRenamed("snapshot_day", HISTORY_DAY)
-    return dated.select(*HISTORY_COLUMNS)
+    return merge_days(with_first_orders(described, crm, rules), *HISTORY_COLUMNS[1:])
 
 
 def _waiting(crm: Crm, rules: Rules) -> DataFrame:

@@ -45,15 +45,24 @@ class StoredTable:
 
     Nothing is overwritten or removed; see ``unused_folders``. There is one writer at a time.
     ``catalog.publish_name`` makes the table readable without this class.
+
+    Rows are shuffled by day as they are written, unless the table's writers give them ``laid_out``
+    so that each task holds long runs of a few days.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, day_column: str | None = None, key: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        day_column: str | None = None,
+        key: str | None = None,
+        laid_out: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.day_column = day_column
         self.key = key
+        self.laid_out = laid_out
         self.data_folder = f"{path}/data"
         self._versions = Folder(spark, f"{path}/versions")
         self._latest = _Version()
@@ -157,8 +166,10 @@ class StoredTable:
         if buckets:
             rows, column = rows.withColumn(_BUCKET, self._bucket(buckets)), _BUCKET
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
-        writer.parquet(f"{self.data_folder}/{write}")
+        if column and not self.laid_out:
+            rows = rows.hint("rebalance", column)
+        path = f"{self.data_folder}/{write}"
+        rows.write.parquet(path, partitionBy=column, compression=_codec(self.spark))
         return self._folders_of(write)
 
     def _commit(
@@ -231,5 +242,10 @@ def store_plainly(rows: DataFrame, output: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(output)
 
 
+def _codec(spark: SparkSession) -> str:
+    """The session's choice, or zstd: a day holds each id once, and snappy hardly shrinks ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
