@@ -35,7 +35,7 @@ def update_daily_history(
     reads the snapshots of any other days. Those keep the first orders and overrides that were
     current when they were last restated.
     """
-    history = StoredTable(crm.spark, output, HISTORY_DAY)
+    history = StoredTable(crm.spark, output, HISTORY_DAY, laid_out=True)
     if delivery not in history.steps():
         pairs = StoredTable(crm.spark, f"{output}/load_days")
         arrived = on_days(crm.contract_history, days).select(*DAY_PAIR)

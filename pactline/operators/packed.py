@@ -6,6 +6,7 @@ a ``day_block`` of 64 consecutive days, and ``days``, with one bit for each day
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from pactline.functions.columns import ColumnOrName, zero_if_null
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import before
-from pactline.session import shuffle_partitions
+from pactline.session import shuffle_partitions, sorting_tasks
+from pactline.sources.scratch import materialize
 
 _BLOCK, _DAYS = "day_block", "days"
 _BLOCK_LENGTH = 64
+_SPAN_LENGTH = 16
 
 
 def pack_days(snapshots: DataFrame) -> DataFrame:
@@ -47,6 +50,36 @@ def unpack_in_place(packed: DataFrame) -> DataFrame:
     return seen.select(*_values(packed), _day_at(F.col("_offset")))
 
 
+def unpack_laid_out(packed: DataFrame) -> DataFrame:
+    """Like ``unpack_days``, for rows that are then written by day without another shuffle.
+
+    The packed rows are stored, counted and cut into spans of days. Each task gets a bounded
+    number of them from neighbouring spans, so a day lies in few files and a large one is shared.
+    """
+    packed = materialize(packed)
+    spans = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1), F.lit(_SPAN_LENGTH)))
+    span_days = F.call_function("shiftleft", F.lit(2**_SPAN_LENGTH - 1).cast("long"), "_span")
+    pieces = _only_on(packed.withColumn("_span", spans), span_days)
+    tasks = sorting_tasks(packed.sparkSession, count_days(packed))
+    spread = pieces.repartitionByRange(tasks, _BLOCK, "_span", F.xxhash64(*_values(packed)))
+    return unpack_in_place(spread.drop("_span"))
+
+
+def count_days(packed: DataFrame) -> int:
+    """The number of rows that unpacking would give. This runs a counting job."""
+    return packed.agg(F.sum(F.bit_count(_DAYS))).first()[0] or 0
+
+
+def block_start() -> Column:
+    """The first day of a packed row's block."""
+    return F.date_from_unix_date(F.col(_BLOCK) * _BLOCK_LENGTH)
+
+
+def block_start_of(day: date) -> date:
+    """The first day of the block that holds this day."""
+    return day - timedelta((day - date(1970, 1, 1)).days % _BLOCK_LENGTH)
+
+
 def compare_by_day(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each row and day of two merged tables, with 1 or 0 for being there ``before``, ``after``."""
     sides = {"before": old, "after": new}

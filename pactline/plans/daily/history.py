@@ -16,6 +16,7 @@ from pactline.operators.packed import (
     merge_days,
     pack_days,
     unpack_days,
+    unpack_laid_out,
 )
 from pactline.plans.daily.candidates import packed_contracts, winning_versions
 from pactline.plans.daily.load_days import LoadDays, days_bearing_on
@@ -123,9 +124,13 @@ def history_parts(crm: Crm, rules: Rules) -> tuple[DataFrame, DataFrame]:
 
 
 def _history(competing: Crm, is_wanted: Column, rules: Rules) -> DataFrame:
-    """The rows of the wanted days, among the snapshots of all the days that compete with them."""
+    """The rows of the wanted days, among the snapshots of all the days that compete with them.
+
+    They are laid out to be written by day.
+    """
     contracts, orders = _parts(competing, is_wanted, rules)
-    return union_padded([_as_reported(unpack_days(contracts).where(is_wanted)), orders])
+    current = _as_reported(unpack_laid_out(contracts).where(is_wanted))
+    return union_padded([current, orders.hint("rebalance", HISTORY_DAY)])
 
 
 def _parts(competing: Crm, is_wanted: Column, rules: Rules) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ _DEFAULT_MAX_GROUP_ROWS = 500_000
 KEY_BUCKETS = "spark.pactline.keyBuckets"
 _DEFAULT_KEY_BUCKETS = 32
 _JOBS_AT_ONCE = 8
+_ROWS_PER_SORT = 400_000
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -62,6 +63,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sorting_tasks(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep the cluster busy, and for each to sort its share of rows in memory."""
+    busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(busy, rows // _ROWS_PER_SORT + 1)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -10,6 +10,7 @@ from pactline.functions.text import label_blank
 from pactline.jobs.landing import with_landed_history
 from pactline.jobs.updates import update_daily_history
 from pactline.operators.joins import join_groups
+from pactline.operators.multisets import union_padded
 from pactline.plans.daily.history import HISTORY_DAY
 from pactline.plans.daily.partners import on_partner_days
 from pactline.plans.daily.pending import is_waiting_order, pending_snapshots
@@ -23,6 +24,7 @@ from pactline.sources.schemas import (
     ORDER_HISTORY,
 )
 from pactline.sources.stored import StoredTable
+from pactline.streaming.contracts import ContractArrivals
 from pactline.streaming.job import Arrivals, StreamJob, merge_streams, split_streams
 
 
@@ -42,13 +44,17 @@ def stream_daily_history(
     """
     streams = {CONTRACT_HISTORY: contracts, ORDER_HISTORY: orders.where(is_waiting_order(rules))}
     history = StoredTable(contracts.sparkSession, output, HISTORY_DAY)
-    arrivals = Arrivals(history)
+    arrivals, versions = Arrivals(history), ContractArrivals(history)
+    is_contract = F.col("table_name") == CONTRACT_HISTORY.name
 
     def restate(batch: DataFrame, step: str) -> None:
-        days = arrivals.add(batch, step)
+        days = arrivals.add(batch.where(~is_contract), step)
+        days |= versions.add(batch.where(is_contract), step)
+        arrived = split_streams(arrivals.read(), streams)
+        # A stream that was begun before contracts were packed still has some among its arrivals.
+        arrived[CONTRACT_HISTORY] = union_padded([arrived[CONTRACT_HISTORY], versions.read(days)])
         static = with_landed_history(open_crm(history.spark, source), landing)
-        crm = static.with_tables(split_streams(arrivals.read(), streams))
-        update_daily_history(crm, days, output, step, rules)
+        update_daily_history(static.with_tables(arrived), days, output, step, rules)
 
     return StreamJob(merge_streams(streams), history, restate)
 

@@ -1,16 +1,19 @@
 """Jobs must not shuffle every snapshot of a history that seldom changes."""
 
+import shutil
 from datetime import date, timedelta
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pactline import Crm, jobs
+from pactline import Crm, jobs, streaming
 from pactline.operators import sieve
 from pactline.operators.packed import day_census, days_before_gaps, possible_repeats
 from pactline.sources import schemas
-from tests.support.compare import bag
+from pactline.sources.crm import read_stream, table_path
+from tests.support.compare import assert_matches_definition, bag
 from tests.support.movement import shuffled_by
 from tests.support.settings import session_with
 from tests.support.tables import (
@@ -85,3 +88,37 @@ def test_repair_shuffles_no_sound_snapshots(session, steady):
     assert bag(changed) == bag([(tables[0], *days[0]), *((name, *days[1]) for name in tables)])
     assert counts.where("rows_before + rows_added - rows_removed != rows_after").isEmpty()
     assert moved < 1.5 * HISTORY_BYTES
+
+
+def stream_of(spark, folder: str, table: schemas.Table, inbox: Path, deliveries: int = 1):
+    files = Path(table_path(str(inbox), table))
+    files.mkdir()
+    for number in range(deliveries):
+        shutil.copy(table_path(folder, table), files / f"{number}.parquet")
+    return read_stream(spark, str(inbox), table, 1)
+
+
+def streamed_history(spark, folder: str, inbox: Path):
+    tables = (schemas.CONTRACT_HISTORY, schemas.ORDER_HISTORY)
+    streams = [stream_of(spark, folder, table, inbox) for table in tables]
+    return streaming.stream_daily_history(*streams, folder, f"{inbox}/out").catch_up()
+
+
+def test_the_streamed_history_shuffles_versions_and_not_days(session, steady, tmp_path):
+    history, moved = shuffled_by(session, lambda: streamed_history(session, steady, tmp_path))
+    assert history.count() == SNAPSHOTS + 2
+    assert moved < HISTORY_BYTES / 2
+
+
+def test_a_streamed_grace_period_ends_exactly_at_midnight(spark, crm_of, tmp_path):
+    loads = {"a": "2021-03-10 00:00:00", "b": "2021-03-10 00:00:00.000001", "c": "2021-03-09 23:00"}
+    ended = {"status": "Expired", "enddate": "2021-01-10"}
+    folder = crm_of(
+        account_history=[account_snapshot(id, "2021-03-10") for id in loads],
+        contract_history=[
+            contract_snapshot(id, 1, "2021-03-10 04:00", at, **ended) for id, at in loads.items()
+        ],
+    )
+    history = streamed_history(spark, folder, tmp_path)
+    found = assert_matches_definition(history, "daily_contract_history", folder)
+    assert sorted(row[1] for row in found) == ["a/1", "c/1"]
