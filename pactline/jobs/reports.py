@@ -20,7 +20,10 @@ from pactline.sources.stored import StoredTable
 
 @dataclass(frozen=True)
 class Report:
-    """``day`` dates a row. The table is stored by that day, or by ``key`` if it has one."""
+    """``day`` dates a row. The table is stored by that day, or by ``key`` if it has one.
+
+    A report that is stored by day builds its rows laid out for that.
+    """
 
     build: Callable[[SparkSession, Source, Rules], DataFrame]
     day: str
@@ -33,7 +36,9 @@ class Report:
 
     def table(self, spark: SparkSession, path: str) -> StoredTable:
         """The report as it is stored at ``path``."""
-        return StoredTable(spark, path, None if self.key else self.day, self.key)
+        if self.key:
+            return StoredTable(spark, path, key=self.key)
+        return StoredTable(spark, path, self.day, laid_out=True)
 
 
 NET_NEW = Report(net_new_churn_report, "effective_startdate", key="sf_account_id")

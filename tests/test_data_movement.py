@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pactline import Crm, jobs, streaming
+from pactline.jobs.nightly import publish_to_catalog
 from pactline.operators import sieve
 from pactline.operators.packed import day_census, days_before_gaps, possible_repeats
 from pactline.sources import schemas
@@ -122,3 +123,10 @@ def test_a_streamed_grace_period_ends_exactly_at_midnight(spark, crm_of, tmp_pat
     history = streamed_history(spark, folder, tmp_path)
     found = assert_matches_definition(history, "daily_contract_history", folder)
     assert sorted(row[1] for row in found) == ["a/1", "c/1"]
+
+
+def test_catalog_tables_are_written_without_shuffling_their_days(session, steady, tmp_path):
+    session.sql(f"CREATE DATABASE steady LOCATION '{tmp_path}'")
+    counts, moved = shuffled_by(session, lambda: publish_to_catalog(session, steady, "steady"))
+    assert counts.agg(F.sum("row_count")).first()[0] == SNAPSHOTS + 2
+    assert moved < HISTORY_BYTES / 2
