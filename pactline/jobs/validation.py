@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pactline.functions.columns import first_match, named, zero_if_null
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import labels, union_padded
+from pactline.operators.packed import day_census, possible_repeats
+from pactline.operators.sieve import Sieve
 from pactline.sources.checks import require_declared_schemas
 from pactline.sources.crm import Crm, open_crm
 from pactline.sources.schemas import CRM_TABLES, LOAD_TS, SNAPSHOT_TS, Table
@@ -24,8 +26,9 @@ def validate_source_keys(spark: SparkSession, source: str, output: str | None =
     """
     require_declared_schemas(spark, source, CRM_TABLES)
     crm = open_crm(spark, source)
-    rows = union_padded(_comparable_rows(crm, table) for table in CRM_TABLES)
-    repeated = materialize(_repeated_keys(rows))
+    rows = union_padded(_comparable_rows(crm[table], table) for table in CRM_TABLES)
+    suspects = union_padded(_comparable_rows(_suspects(crm, table), table) for table in CRM_TABLES)
+    repeated = materialize(_repeated_keys(materialize(suspects)))
     conflicts = F.col("versions") > 1
     store(repeated.where(conflicts), output)
 
@@ -49,13 +52,23 @@ def validate_source_keys(spark: SparkSession, source: str, output: str | None =
     return tables.withColumn("verdict", first_match(faults, "clean"))
 
 
-def _comparable_rows(crm: Crm, table: Table) -> DataFrame:
+def _suspects(crm: Crm, table: Table) -> DataFrame:
+    """All rows of the keys that may repeat. The other rows are never shuffled."""
+    rows = crm[table]
+    if table.is_history:
+        keys = possible_repeats(day_census(rows))
+    else:
+        keys = rows.groupBy("id").count().where(F.col("count") > 1).select("id")
+    return Sieve.of(keys).passing(rows)
+
+
+def _comparable_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The table in a layout that all tables share, so that one job compares them all."""
     stamps = [SNAPSHOT_TS, LOAD_TS]
     values = [F.col(name).cast("string") for name in table.columns if name not in ["id", *stamps]]
     when = ["snapshot_day", F.array(stamps).alias("stamps")] if table.is_history else []
     shared = named(table_name=F.lit(table.name), id="id", content=F.array(values))
-    return crm[table].select(*shared, *when)
+    return rows.select(*shared, *when)
 
 
 def _repeated_keys(rows: DataFrame) -> DataFrame:

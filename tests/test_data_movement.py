@@ -130,3 +130,9 @@ def test_catalog_tables_are_written_without_shuffling_their_days(session, steady
     counts, moved = shuffled_by(session, lambda: publish_to_catalog(session, steady, "steady"))
     assert counts.agg(F.sum("row_count")).first()[0] == SNAPSHOTS + 2
     assert moved < HISTORY_BYTES / 2
+
+
+def test_validation_shuffles_only_the_rows_of_repeated_keys(session, steady):
+    found, moved = shuffled_by(session, lambda: bag(jobs.validate_source_keys(session, steady)))
+    assert ("sf_contract_cds_history", SNAPSHOTS, SNAPSHOTS - 1, 1, 1, 0, "repeats") in found
+    assert moved < HISTORY_BYTES / 10
