@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.operators.joins import join_groups
+from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import SumBefore, has_large_group, with_window_values
-from pactline.plans.daily.history import HISTORY_DAY, daily_contract_history
+from pactline.operators.packed import count_days, unpack_in_place, unpack_with
+from pactline.plans.daily.history import HISTORY_COLUMNS, HISTORY_DAY, history_parts
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.session import shuffle_partitions
-from pactline.sources.crm import Source
-from pactline.sources.scratch import materialize, scratch_scope
+from pactline.session import sorting_tasks
+from pactline.sources.crm import Source, open_crm
+from pactline.sources.scratch import materialize, materialize_all, scratch_scope
 from pactline.sources.stored import output_folder, store_plainly
 
 # Spark numbers its files with five digits, so more files would no longer sort by name.
@@ -24,13 +26,17 @@ def daily_history_sorted_export(
     Within a day, pending orders come first and then the contracts by falling creation date.
     ``sort_position`` is a row's rank in the whole export; rows that tie share it. It is summed
     from the sizes of the ties, so the rows themselves never pass through a single task.
+    They get it while they are packed, and are shuffled only once, into their order.
     ``output`` becomes a plain Parquet folder, which a rerun replaces.
     """
     output = output_folder(spark, output)
-    sort_key = [HISTORY_DAY, "createddate"]
+    sort_key = ["snapshot_day", "createddate"]
     with scratch_scope():
-        history = materialize(daily_contract_history(spark, source, rules))
-        ties = history.groupBy(sort_key).count()
+        contracts, orders = materialize_all(*history_parts(open_crm(spark, source), rules))
+        orders = orders.withColumnRenamed(HISTORY_DAY, "snapshot_day")
+        orders = orders.withColumn("createddate", F.lit(None).cast("string"))
+        history = union_padded([unpack_in_place(contracts), orders])
+        ties = materialize(history.groupBy(sort_key).count())
         positions = with_window_values(
             ties,
             [],
@@ -38,9 +44,15 @@ def daily_history_sorted_export(
             has_large_group(ties, []),
             rows_before=SumBefore("count"),
         ).select(*sort_key, (F.col("rows_before") + 1).alias("sort_position"))
-        files = min(shuffle_partitions(spark), _MOST_FILES)
+        files = min(sorting_tasks(spark, count_days(contracts) + orders.count()), _MOST_FILES)
+        placed = [
+            unpack_with(contracts, positions, ["createddate"], "sort_position", files),
+            join_groups(orders, positions, sort_key),
+        ]
         in_order = (
-            join_groups(history, positions, sort_key)
+            union_padded(placed)
+            .withColumnRenamed("snapshot_day", HISTORY_DAY)
+            .select(*HISTORY_COLUMNS, "sort_position")
             .repartitionByRange(files, "sort_position", "contract_id", "orderid")
             .sortWithinPartitions("sort_position")
         )

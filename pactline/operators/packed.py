@@ -65,6 +65,19 @@ def unpack_laid_out(packed: DataFrame) -> DataFrame:
     return unpack_in_place(spread.drop("_span"))
 
 
+def unpack_with(
+    packed: DataFrame, daily: DataFrame, keys: Sequence[str], column: str, tasks: int
+) -> DataFrame:
+    """Unpack in so many tasks, adding the ``column`` that ``daily`` has for a row's keys and day.
+
+    ``daily`` has one row for each. A block's values are joined before the rows grow.
+    """
+    by_day = F.map_from_entries(F.collect_list(F.struct("snapshot_day", column))).alias(column)
+    blocks = daily.groupBy(*keys, _block_of("snapshot_day").alias(_BLOCK)).agg(by_day)
+    joined = join_groups(packed, blocks, [*keys, _BLOCK]).repartition(tasks)
+    return unpack_in_place(joined).withColumn(column, F.col(column)[F.col("snapshot_day")])
+
+
 def count_days(packed: DataFrame) -> int:
     """The number of rows that unpacking would give. This runs a counting job."""
     return packed.agg(F.sum(F.bit_count(_DAYS))).first()[0] or 0

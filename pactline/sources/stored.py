@@ -235,7 +235,7 @@ def store_plainly(rows: DataFrame, output: str) -> DataFrame:
     """
     spark, output, write = rows.sparkSession, output.rstrip("/"), uuid.uuid4().hex
     draft, target = Folder(spark, f"{output}.draft-{write}"), Folder(spark, output)
-    rows.write.parquet(draft.path)
+    rows.write.parquet(draft.path, compression=_codec(spark))
     if target.has("."):
         target.move_to(f"{output}.replaced-{write}")
     draft.move_to(output)

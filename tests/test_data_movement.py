@@ -136,3 +136,14 @@ def test_validation_shuffles_only_the_rows_of_repeated_keys(session, steady):
     found, moved = shuffled_by(session, lambda: bag(jobs.validate_source_keys(session, steady)))
     assert ("sf_contract_cds_history", SNAPSHOTS, SNAPSHOTS - 1, 1, 1, 0, "repeats") in found
     assert moved < HISTORY_BYTES / 10
+
+
+def test_the_export_shuffles_its_rows_once(session, steady):
+    crm = Crm.from_folder(session, steady)
+    crm = crm.with_tables({schemas.ORDER_HISTORY: crm.order_history.limit(0)})
+    rows, moved = shuffled_by(session, lambda: jobs.daily_history_sorted_export(session, crm))
+    assert rows.agg(F.count("*"), F.max("sort_position")).first() == (
+        SNAPSHOTS - 1,
+        SNAPSHOTS - RECORDS,
+    )
+    assert moved < 0.8 * HISTORY_BYTES
