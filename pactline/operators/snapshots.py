@@ -13,6 +13,7 @@ from pactline.functions.columns import all_of
 from pactline.functions.text import is_filled
 from pactline.operators.ordered import spreads_evenly
 from pactline.operators.ranking import greatest_row, top_ranked
+from pactline.operators.sieve import Sieve
 from pactline.sources.schemas import SNAPSHOT_TS
 
 
@@ -22,7 +23,14 @@ def record_timeline() -> WindowSpec:
 
 
 def latest_state(history: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """Each record's newest snapshot, overall or per period. Ties take the greatest ``columns``."""
+    """Each record's newest snapshot, overall or per period. Ties take the greatest ``columns``.
+
+    Choosing a row sorts all that a task reads. For the newest overall, each record's last time is
+    therefore found first, and older rows are set aside.
+    """
+    if not per:
+        last_seen = history.groupBy("id").agg(F.max(SNAPSHOT_TS).alias(SNAPSHOT_TS))
+        history = Sieve.of(last_seen).passing(history)
     return greatest_row(history, ["id", *per], [SNAPSHOT_TS, *columns])
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pactline import Crm, jobs, streaming
 from pactline.jobs.nightly import publish_to_catalog
-from pactline.operators import sieve
+from pactline.jobs.updates import update_latest_contracts
+from pactline.operators import sieve, snapshots
 from pactline.operators.packed import day_census, days_before_gaps, possible_repeats
 from pactline.sources import schemas
 from pactline.sources.crm import read_stream, table_path
@@ -147,3 +148,23 @@ def test_the_export_shuffles_its_rows_once(session, steady):
         SNAPSHOTS - RECORDS,
     )
     assert moved < 0.8 * HISTORY_BYTES
+
+
+@pytest.fixture
+def sorted_rows(monkeypatch) -> list[int]:
+    """The number of rows given to each choice of a greatest row, which sorts them."""
+    counts, greatest_row = [], snapshots.greatest_row
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return greatest_row(rows, *arguments)
+
+    monkeypatch.setattr(snapshots, "greatest_row", counting)
+    return counts
+
+
+def test_an_upsert_sorts_only_the_newest_snapshots(spark, steady, sorted_rows, tmp_path):
+    history = Crm.from_folder(spark, steady).contract_history
+    latest = update_latest_contracts(history, str(tmp_path), "all").read()
+    assert bag(latest.select(F.to_date(schemas.SNAPSHOT_TS))) == {(DAYS[-1],): RECORDS}
+    assert max(sorted_rows) < 2 * RECORDS
