@@ -18,6 +18,7 @@ from pactline.operators.packed import (
     unpack_days,
     unpack_laid_out,
 )
+from pactline.operators.sieve import Sieve
 from pactline.plans.daily.candidates import packed_contracts, winning_versions
 from pactline.plans.daily.load_days import LoadDays, days_bearing_on
 from pactline.plans.daily.partners import ACCOUNT_DAY, owner_snapshots, partner_snapshots
@@ -189,7 +190,9 @@ def _waiting(crm: Crm, rules: Rules) -> DataFrame:
 
 
 def _pending_rows(waiting: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
-    orders = waiting.join(partner_snapshots(crm, rules), ACCOUNT_DAY)
+    """However many orders wait, only the account snapshots that they may need are shuffled."""
+    partners = Sieve.of(waiting.select(ACCOUNT_DAY)).passing(partner_snapshots(crm, rules))
+    orders = waiting.join(partners, ACCOUNT_DAY)
     owned = orders.join(owner_snapshots(crm), ["ownerid", "snapshot_day"], "left")
     reported = named(
         cds_insert_date="snapshot_day",

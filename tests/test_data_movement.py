@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pactline import Crm, jobs, streaming
+from pactline import Crm, jobs, plans, streaming
 from pactline.jobs.nightly import publish_to_catalog
 from pactline.jobs.updates import update_latest_contracts
 from pactline.operators import sieve, snapshots
@@ -168,3 +168,9 @@ def test_an_upsert_sorts_only_the_newest_snapshots(spark, steady, sorted_rows, t
     latest = update_latest_contracts(history, str(tmp_path), "all").read()
     assert bag(latest.select(F.to_date(schemas.SNAPSHOT_TS))) == {(DAYS[-1],): RECORDS}
     assert max(sorted_rows) < 2 * RECORDS
+
+
+def test_pending_orders_shuffle_only_the_accounts_that_have_one(session, steady):
+    found, moved = shuffled_by(session, lambda: bag(plans.pending_orders_daily(session, steady)))
+    assert sorted(row[:2] for row in found.elements()) == [(day, "a7") for day in DAYS[:3]]
+    assert moved < HISTORY_BYTES / 10
