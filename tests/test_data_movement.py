@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pactline import Crm, jobs, plans, streaming
 from pactline.jobs.nightly import publish_to_catalog
-from pactline.jobs.updates import update_latest_contracts
+from pactline.jobs.updates import update_daily_history, update_latest_contracts
 from pactline.operators import sieve, snapshots
 from pactline.operators.packed import day_census, days_before_gaps, possible_repeats
 from pactline.sources import schemas
@@ -174,3 +174,10 @@ def test_pending_orders_shuffle_only_the_accounts_that_have_one(session, steady)
     found, moved = shuffled_by(session, lambda: bag(plans.pending_orders_daily(session, steady)))
     assert sorted(row[:2] for row in found.elements()) == [(day, "a7") for day in DAYS[:3]]
     assert moved < HISTORY_BYTES / 10
+
+
+def test_a_delivery_is_restated_without_shuffling_its_days(session, steady, tmp_path):
+    crm, output = Crm.from_folder(session, steady), str(tmp_path)
+    history, moved = shuffled_by(session, lambda: update_daily_history(crm, DAYS, output, "all"))
+    assert history.read().count() == SNAPSHOTS + 2
+    assert moved < HISTORY_BYTES / 2
