@@ -84,6 +84,10 @@ class StoredTable:
         folders = self._current().folders
         return [dict(level.split("=") for level in folder.split("/")) for folder in folders]
 
+    def days(self) -> set[date]:
+        """The days that hold rows."""
+        return set(map(self._day_of, self._current().folders))
+
     def last_written_days(self) -> set[date]:
         """The days to which the latest change wrote rows."""
         return set(map(self._day_of, self._current().written))
@@ -148,7 +152,10 @@ class StoredTable:
         folders = Counter(map(self._day_of, base.folders))
         kept = [f for f in base.folders if folders[self._day_of(f)] < _FOLDERS_PER_DAY]
         if scattered := sorted({*base.folders} - {*kept}):
-            rows = rows.unionByName(self._read(rows.schema, scattered))
+            gathered = self._read(rows.schema, scattered)
+            if self.laid_out:
+                gathered = gathered.hint("rebalance", self.day_column)
+            rows = rows.unionByName(gathered)
         self._commit(base, rows.schema, kept, self._write(rows), step)
 
     def _read(

@@ -1,5 +1,7 @@
 """Streams whose results are grouped by snapshot day. A batch restates the days that it touches."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,14 @@ from pactline.functions.contracts import is_won_new_business
 from pactline.functions.text import label_blank
 from pactline.jobs.landing import with_landed_history
 from pactline.jobs.updates import update_daily_history
-from pactline.operators.joins import join_groups
 from pactline.operators.multisets import union_padded
+from pactline.operators.packed import flag_by_day, pack_days, unpack_laid_out
+from pactline.operators.sieve import Sieve
 from pactline.plans.daily.history import HISTORY_DAY
 from pactline.plans.daily.partners import on_partner_days
 from pactline.plans.daily.pending import is_waiting_order, pending_snapshots
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.sources.crm import Crm, Source, days_stale, open_crm, snapshot_days
+from pactline.sources.crm import Crm, Source, days_stale, on_days, open_crm, snapshot_days
 from pactline.sources.schemas import (
     ACCOUNT_HISTORY,
     CONTRACT_HISTORY,
@@ -98,16 +101,28 @@ def stream_snapshot_dedup(contracts: DataFrame, output: str) -> StreamJob:
     """Store each contract snapshot once, however often and however late it is delivered again.
 
     Snapshots are the same if they agree in all text and in both days; the time of day may differ.
+    They are compared while packed, and only with stored rows whose contract and day may recur.
     """
     snapshots = contracts.select(*CONTRACT_HISTORY.texts, "snapshot_day", "load_day")
-    kept = StoredTable(contracts.sparkSession, output, "snapshot_day")
+    kept = StoredTable(contracts.sparkSession, output, "snapshot_day", laid_out=True)
+
+    def packed(rows: DataFrame) -> DataFrame:
+        day = F.col("snapshot_day")
+        stand_in = F.coalesce(day, F.lit(date(1970, 1, 1)))
+        dated = rows.withColumns({"is_dated": day.isNotNull(), "snapshot_day": stand_in})
+        return pack_days(dated.withColumn("days_stale", days_stale()).drop("load_day"))
 
     def append_unseen(batch: DataFrame, step: str) -> None:
-        unseen = batch.distinct()
-        if kept.exists():
-            seen = kept.read(snapshot_days(batch))
-            unseen = join_groups(unseen, seen, seen.columns, "left_anti")
-        kept.append(unseen, step)
+        unseen = packed(batch)
+        if kept.exists() and (days := snapshot_days(batch) & kept.days()):
+            recurring = Sieve.of(on_days(batch, days).select("id", "snapshot_day"))
+            seen = packed(recurring.passing(kept.read(days)))
+            unseen = flag_by_day(unseen, seen, "is_seen").where(~F.col("is_seen"))
+        both_days = named(
+            snapshot_day=F.when(F.col("is_dated"), F.col("snapshot_day")),
+            load_day=F.date_sub("snapshot_day", "days_stale"),
+        )
+        kept.append(unpack_laid_out(unseen).select(*CONTRACT_HISTORY.texts, *both_days), step)
 
     return StreamJob(snapshots, kept, append_unseen)
 

@@ -181,3 +181,11 @@ def test_a_delivery_is_restated_without_shuffling_its_days(session, steady, tmp_
     history, moved = shuffled_by(session, lambda: update_daily_history(crm, DAYS, output, "all"))
     assert history.read().count() == SNAPSHOTS + 2
     assert moved < HISTORY_BYTES / 2
+
+
+def test_a_second_delivery_is_dropped_without_shuffling_its_days(session, steady, tmp_path):
+    stream = stream_of(session, steady, schemas.CONTRACT_HISTORY, tmp_path, deliveries=2)
+    job = streaming.stream_snapshot_dedup(stream, f"{tmp_path}/out")
+    kept, moved = shuffled_by(session, job.catch_up)
+    assert kept.count() == SNAPSHOTS - 1
+    assert moved < HISTORY_BYTES
