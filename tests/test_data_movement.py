@@ -189,3 +189,10 @@ def test_a_second_delivery_is_dropped_without_shuffling_its_days(session, steady
     kept, moved = shuffled_by(session, job.catch_up)
     assert kept.count() == SNAPSHOTS - 1
     assert moved < HISTORY_BYTES
+
+
+def test_the_daily_history_is_stored_in_few_files_without_shuffling_its_days(session, steady):
+    history, moved = shuffled_by(session, lambda: jobs.publish_daily_history(session, steady))
+    assert history.count() == SNAPSHOTS + 2
+    assert len(history.inputFiles()) <= 3 * len(DAYS)
+    assert moved < HISTORY_BYTES / 2
