@@ -196,3 +196,9 @@ def test_the_daily_history_is_stored_in_few_files_without_shuffling_its_days(ses
     assert history.count() == SNAPSHOTS + 2
     assert len(history.inputFiles()) <= 3 * len(DAYS)
     assert moved < HISTORY_BYTES / 2
+
+
+def test_the_nightly_run_shuffles_no_whole_history(session, steady):
+    record, moved = shuffled_by(session, lambda: jobs.nightly_run(session, steady))
+    assert ("daily_contract_history", SNAPSHOTS + 2, RECORDS, 3, DAYS[0], DAYS[-1]) in bag(record)
+    assert moved < HISTORY_BYTES / 2
