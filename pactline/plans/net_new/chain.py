@@ -85,7 +85,7 @@ def _with_neighbours(links: DataFrame, sliced: bool) -> DataFrame:
 
 def _links(crm: Crm, rules: Rules, wanted: Column, may_be_long: bool) -> DataFrame:
     parts = [
-        lambda: _account_versions(crm),
+        lambda: packed_accounts(crm),
         lambda: base_rows(reportable_contracts(crm, rules).where(wanted), crm, rules, may_be_long),
         lambda: uncontracted_deals(crm.spark, crm, rules).where(wanted),
     ]
@@ -97,7 +97,8 @@ def _links(crm: Crm, rules: Rules, wanted: Column, may_be_long: bool) -> DataFra
     return typed.select(*BASE_COLUMNS, "msp_type_new", tier.alias("partner_tier"), "geo").distinct()
 
 
-def _account_versions(crm: Crm) -> DataFrame:
+def packed_accounts(crm: Crm) -> DataFrame:
+    """All that chains read of the account history. ``lag`` is the days from load to snapshot."""
     details = [*TYPE_AND_TIER, "partner_tier1", "geo"]
     history = crm.account_history.select("id", "snapshot_day", *details, *named(lag=days_stale()))
     return materialize(pack_days(history))

@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactline.functions.columns import holds, named
 from pactline.functions.dates import is_month_end, month_start
 from pactline.operators.calendar import each_day
 from pactline.operators.multisets import union_padded
+from pactline.operators.packed import unpack_in_place
 from pactline.operators.ranking import greatest_row
+from pactline.operators.sieve import Sieve
+from pactline.plans.net_new.chain import packed_accounts
 from pactline.plans.net_new.report import net_new_churn_report
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.session import run_together
@@ -50,7 +53,8 @@ def net_new_report_as_of(
     to the audit trail. Records that were entered or first seen later are left out.
     """
     crm = open_crm(spark, source)
-    return net_new_churn_report(spark, _rewound(crm, _last_sightings(crm, [as_of]), as_of), rules)
+    past = _rewound(crm, _past_records(crm, [as_of]), crm.account_history, as_of)
+    return net_new_churn_report(spark, past, rules)
 
 
 def net_new_restatements(
@@ -65,10 +69,13 @@ def net_new_restatements(
     span = crm.contract_history.agg(*named(first=F.min("snapshot_day"), last=F.max("snapshot_day")))
     ends = materialize(each_day(span, "first", "last", "day").where(is_month_end("day")))
     days = [row.day for row in ends.collect()]
-    sightings = dict(zip(_HISTORY_OF, materialize_all(*_last_sightings(crm, days).values())))
+    records = _past_records(crm, days)
+    account_history = unpack_in_place(packed_accounts(crm)).withColumn(
+        "load_day", F.date_sub("snapshot_day", "lag")
+    )
 
     def counted_then(day: date) -> DataFrame:
-        report = net_new_churn_report(spark, _rewound(crm, sightings, day), rules)
+        report = net_new_churn_report(spark, _rewound(crm, records, account_history, day), rules)
         counted = _counted(report, "then")
         return materialize(counted.where(F.col("month_start") == day.replace(day=1)))
 
@@ -101,58 +108,78 @@ def _counted(report: DataFrame, label: str) -> DataFrame:
     return counted.withColumn("report", F.lit(label))
 
 
-def _last_sightings(crm: Crm, days: Sequence[date]) -> dict[Table, DataFrame]:
-    """Each history cut down to when a record's states were last seen between these days.
+def _past_records(crm: Crm, days: Sequence[date]) -> dict[Table, DataFrame]:
+    """Each table as it was on every one of the days, ``as_of``. Its joins serve all days."""
+    calendar = F.lit(days).cast("array<date>")
 
-    Every task folds the repeats of a state before the shuffle, and one scan serves all the days.
-    """
-    period = F.size(F.filter(F.lit(days).cast("array<date>"), lambda d: d < F.col("snapshot_day")))
-    return {
-        table: crm[history]
-        .groupBy(*history.texts, period.alias("period"))
-        .agg(F.max(SNAPSHOT_TS).alias(SNAPSHOT_TS))
-        for table, history in _HISTORY_OF.items()
-    }
+    def on_each_day(table: Table) -> DataFrame:
+        records = (
+            crm[table]
+            .distinct()
+            .join(_last_sightings(crm, table, calendar), "id", "left")
+            .join(_first_changes(crm, table, calendar), "id", "left")
+            .withColumn("as_of", F.explode(calendar))
+        )
+        return _before_changes(_as_last_seen(records, table), table).select(*table.columns, "as_of")
 
+    return dict(zip(_HISTORY_OF, materialize_all(*map(on_each_day, _HISTORY_OF))))
 
-def _rewound(crm: Crm, sightings: dict[Table, DataFrame], day: date) -> Crm:
-    later = crm.field_changes.where(F.col("changed_ts").cast("date") > day)
-    records = (
-        _before_changes(_as_last_seen(crm[table], sightings[table], table, day), later, table)
-        for table in _HISTORY_OF
-    )
-    tables = dict(zip(_HISTORY_OF, materialize_all(*records)))
-    known = crm.account_history.where(F.col("snapshot_day") <= day)
+
+def _rewound(
+    crm: Crm, records: dict[Table, DataFrame], account_history: DataFrame, day: date
+) -> Crm:
+    is_then = F.col("as_of") == day
+    tables = {table: rows.where(is_then).drop("as_of") for table, rows in records.items()}
+    known = account_history.where(F.col("snapshot_day") <= day)
     return crm.with_tables({**tables, ACCOUNT_HISTORY: known})
 
 
-def _as_last_seen(records: DataFrame, sightings: DataFrame, table: Table, day: date) -> DataFrame:
-    """Snapshots of the same moment are decided by all their columns, also those not restored."""
-    columns = _HISTORY_OF[table].texts[1:]
-    by_then = F.when(F.col(SNAPSHOT_TS).cast("date") <= day, F.col(SNAPSHOT_TS))
-    latest = greatest_row(sightings.withColumn("seen", by_then), ["id"], ["seen", *columns])
-    states = latest.select("id", F.struct("seen", *columns).alias("state"))
-    joined = records.distinct().join(states, "id", "left")
-    was_seen = F.col("state.seen").isNotNull()
+def _period(day: Column, calendar: Column) -> Column:
+    return F.size(F.filter(calendar, lambda end: end < day))
+
+
+def _last_sightings(crm: Crm, table: Table, calendar: Column) -> DataFrame:
+    """Each record's ``states``: its last snapshot in each period between the calendar's days.
+
+    Snapshots of the same moment are decided by all their columns, also those not restored.
+    """
+    history, keys = _HISTORY_OF[table], ["id", "period"]
+    state = [SNAPSHOT_TS, *history.texts[1:]]
+    rows = crm[history].withColumn("period", _period(F.col("snapshot_day"), calendar))
+    moments = rows.groupBy(keys).agg(F.max(SNAPSHOT_TS).alias(SNAPSHOT_TS)).drop("period")
+    latest = greatest_row(Sieve.of(moments).passing(rows), keys, state)
+    return latest.groupBy("id").agg(F.collect_list(F.struct(state)).alias("states"))
+
+
+def _first_changes(crm: Crm, table: Table, calendar: Column) -> DataFrame:
+    """Each record's ``changes``: its creation and each field's first change in every period."""
+    day, field = F.col("changed_ts").cast("date"), F.col("field")
+    change = F.struct("changed_ts", "change_id", "old_value")
+    own = crm.field_changes.where(F.col("table_name") == table.name)
+    firsts = {name: F.min(F.when(field == name, change)) for name in _AUDITED.get(table, ())}
+    summary = F.struct(*named(day=F.min(day), is_created=F.bool_or(field == "created"), **firsts))
+    later = own.withColumn("period", _period(day, calendar)).where(F.col("period") > 0)
+    periods = later.groupBy(*named(id="record_id"), "period").agg(summary.alias("summary"))
+    return periods.groupBy("id").agg(F.collect_list("summary").alias("changes"))
+
+
+def _as_last_seen(records: DataFrame, table: Table) -> DataFrame:
+    by_then = F.filter("states", lambda state: state[SNAPSHOT_TS].cast("date") <= F.col("as_of"))
+    was_seen = F.col("state").isNotNull()
     restored = {
         name: F.when(was_seen, F.col("state")[name]).otherwise(F.col(name))
-        for name in columns
+        for name in _HISTORY_OF[table].texts[1:]
         if name in table.texts
     }
-    return joined.where(was_seen | F.col("state").isNull()).withColumns(restored).drop("state")
+    dated = records.withColumn("state", F.array_max(by_then))
+    return dated.where(was_seen | F.col("states").isNull()).withColumns(restored)
 
 
-def _before_changes(records: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    fields = _AUDITED.get(table, ())
-    change = F.struct("changed_ts", "change_id", "old_value")
-    own = changes.where(F.col("table_name") == table.name)
-    earliest = own.groupBy(F.col("record_id").alias("id")).agg(
-        F.bool_or(F.col("field") == "created").alias("is_newer"),
-        *(F.min(F.when(F.col("field") == name, change)).alias(f"first_{name}") for name in fields),
-    )
+def _before_changes(records: DataFrame, table: Table) -> DataFrame:
+    later = F.filter("changes", lambda period: period["day"] > F.col("as_of"))
+    firsts = {name: F.array_min(later[name]) for name in _AUDITED.get(table, ())}
     restored = {
-        name: F.nvl2(F.col(f"first_{name}"), F.col(f"first_{name}.old_value"), F.col(name))
-        for name in fields
+        name: F.when(first.isNull(), F.col(name)).otherwise(first["old_value"])
+        for name, first in firsts.items()
     }
-    joined = records.join(earliest, "id", "left").where(~holds("is_newer"))
-    return joined.withColumns(restored).select(table.columns)
+    return records.where(~holds(F.array_contains(later["is_created"], True))).withColumns(restored)

@@ -20,6 +20,7 @@ from tests.support.movement import shuffled_by
 from tests.support.settings import session_with
 from tests.support.tables import (
     account_snapshot,
+    contract,
     contract_snapshot,
     deal,
     order,
@@ -202,3 +203,16 @@ def test_the_nightly_run_shuffles_no_whole_history(session, steady):
     record, moved = shuffled_by(session, lambda: jobs.nightly_run(session, steady))
     assert ("daily_contract_history", SNAPSHOTS + 2, RECORDS, 3, DAYS[0], DAYS[-1]) in bag(record)
     assert moved < HISTORY_BYTES / 2
+
+
+def test_further_months_do_not_shuffle_the_snapshots_again(session, crm_of):
+    texts = ["".join(sha256(bytes([n, k])).hexdigest() for k in range(200)) for n in range(100)]
+    rows = [contract_snapshot("a", n, "2021-01-31", paymentterms=t) for n, t in enumerate(texts)]
+
+    def moved_until(last: str) -> int:
+        folder = crm_of(
+            contracts=[contract("a", 0)], contract_history=[*rows, contract_snapshot("a", 0, last)]
+        )
+        return shuffled_by(session, lambda: plans.net_new_restatements(session, folder))[1]
+
+    assert moved_until("2021-02-28") < 1.2 * moved_until("2021-02-01")
