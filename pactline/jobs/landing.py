@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from pactline.functions.columns import any_of, named
 from pactline.functions.dates import is_unreadable
+from pactline.operators.layout import lay_out, small_splits, split_strays
 from pactline.operators.multisets import union_padded
 from pactline.session import run_together
 from pactline.sources.crm import Crm, Source, open_crm
 from pactline.sources.schemas import HISTORY_TABLES, Table
+from pactline.sources.scratch import scratch_scope
 from pactline.sources.stored import StoredTable, output_folder
 
 _JSON_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -25,11 +27,12 @@ def land_snapshots(spark: SparkSession, source: Source, output: str | None = Non
     crm, output = open_crm(spark, source), output_folder(spark, output)
 
     def land(table: Table) -> set[date]:
-        stored = landed_table(spark, output, table)
-        stored.replace_days(crm[table])
+        stored = landed_table(spark, output, table, laid_out=True)
+        stored.replace_days(lay_out(*split_strays(crm[table])))
         return stored.last_written_days()
 
-    days = set().union(*run_together(spark, land, HISTORY_TABLES))
+    with scratch_scope(), small_splits(spark):
+        days = set().union(*run_together(spark, land, HISTORY_TABLES))
 
     def read_back(table: Table) -> DataFrame:
         rows = landed_table(spark, output, table).read(days)

@@ -216,3 +216,11 @@ def test_further_months_do_not_shuffle_the_snapshots_again(session, crm_of):
         return shuffled_by(session, lambda: plans.net_new_restatements(session, folder))[1]
 
     assert moved_until("2021-02-28") < 1.2 * moved_until("2021-02-01")
+
+
+def test_whole_loads_are_landed_without_a_shuffle(session, steady):
+    session.conf.set("spark.sql.files.maxPartitionBytes", "77m")
+    counts, moved = shuffled_by(session, lambda: jobs.land_snapshots(session, steady))
+    assert counts.agg(F.sum("landed_rows")).first()[0] == 2 * (SNAPSHOTS + len(DAYS))
+    assert moved < HISTORY_BYTES / 10
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "77m"
