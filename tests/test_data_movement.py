@@ -224,3 +224,9 @@ def test_whole_loads_are_landed_without_a_shuffle(session, steady):
     assert counts.agg(F.sum("landed_rows")).first()[0] == 2 * (SNAPSHOTS + len(DAYS))
     assert moved < HISTORY_BYTES / 10
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "77m"
+
+
+def test_drift_sorts_only_the_newest_snapshots(spark, steady, sorted_rows):
+    findings = plans.contract_history_drift(spark, steady).select("finding")
+    assert bag(findings) == {("only_history",): RECORDS}
+    assert max(sorted_rows) < 2 * RECORDS
