@@ -21,6 +21,8 @@ from pactline.sources.scratch import materialize
 _BLOCK, _DAYS = "day_block", "days"
 _BLOCK_LENGTH = 64
 _SPAN_LENGTH = 16
+_STACKED = "_stacked"
+_LONGEST_LIST = 256
 
 
 def pack_days(snapshots: DataFrame) -> DataFrame:
@@ -202,6 +204,89 @@ def greatest_by_day(packed: DataFrame, keys: Sequence[str], column: str) -> Data
     return unbeaten(unbeaten(packed, salt))
 
 
+def keep_greatest(packed: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each row on the days on which none of its group has a greater ``column``; ties all stay.
+
+    Like ``with_greatest`` and ``keep_offered``, this needs a whole group in one task, and no
+    shuffle if the rows are already partitioned by some of the ``keys``.
+    """
+    falling = Window.partitionBy(*keys, _BLOCK).orderBy(F.desc(column))
+    leads_ties = F.rank().over(falling) == F.row_number().over(falling)
+    marked = packed.withColumn("_beaten", F.when(leads_ties, F.bit_or(_DAYS).over(before(falling))))
+    so_far = falling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beaten_on = zero_if_null(F.bit_or("_beaten").over(so_far))
+    return _only_on(marked, F.bitwise_not(beaten_on)).drop("_beaten")
+
+
+def with_greatest(
+    packed: DataFrame, keys: Sequence[str], column: str, takes_part: Column
+) -> DataFrame:
+    """Replace ``column`` by a list of its group's greatest values, each with the row's days for it.
+
+    The list has at most one entry per day. It is empty for a row that doesn't take part.
+    """
+    falling = Window.partitionBy(*keys, _BLOCK).orderBy(F.desc(column))
+    days = zero_if_null(F.when(takes_part, F.col(_DAYS)))
+    led_on = days.bitwiseAND(F.bitwise_not(zero_if_null(F.bit_or(days).over(before(falling)))))
+    marked = packed.withColumn("_led", led_on)
+    whole = falling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leader = F.when(F.col("_led") != 0, _offer(F.col(column), F.col("_led")))
+    listed = marked.withColumn(column, F.collect_list(leader).over(whole)).drop("_led")
+    own = F.transform(column, lambda entry: _offer(entry["_value"], entry["_on"].bitwiseAND(days)))
+    return listed.withColumn(column, F.filter(own, lambda entry: entry["_on"] != 0))
+
+
+def keep_offered(
+    packed: DataFrame, keys: Sequence[str], column: str, offers: str, exempt: Column
+) -> DataFrame:
+    """Each row on the days for which a row of its group lists its ``column`` among the ``offers``.
+
+    Those are lists as made by ``with_greatest``. Rows that are ``exempt`` keep all their days.
+    """
+    request = F.array(_offer(F.col(column), F.lit(None).cast("long")))
+    entries = packed.select("*", F.inline(F.concat(request, offers))).drop(offers)
+    offered_on = F.bit_or("_on").over(Window.partitionBy(*keys, _BLOCK, "_value"))
+    answered = _only_on(entries, F.when(exempt, F.col(_DAYS)).otherwise(offered_on))
+    return answered.where(F.col("_on").isNull()).drop("_value", "_on")
+
+
+def stack_by(packed: DataFrame, other: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Both tables as one, partitioned by ``key``, so that ``join_stacked`` needs no shuffle.
+
+    The rows of ``other`` meet ``is_stacked`` and are null in all further columns of ``packed``.
+    """
+    folded = other.select(key, _BLOCK, _DAYS, F.struct(*_values(other), _DAYS).alias(_STACKED))
+    return union_padded([packed, folded]).repartition(tasks, key)
+
+
+def is_stacked() -> Column:
+    """Whether a row of ``stack_by`` stems from its second table."""
+    return F.col(_STACKED).isNotNull()
+
+
+def join_stacked(both: DataFrame, key: str) -> DataFrame:
+    """``join_by_day`` for the tables of ``stack_by``. The second has few rows per key and block."""
+    matches = F.collect_list(_STACKED).over(Window.partitionBy(key, _BLOCK))
+    listed = both.withColumn("_matches", matches).where(~is_stacked())
+    joined = listed.withColumn(_STACKED, F.explode("_matches"))
+    match, names = F.col(_STACKED), both.schema[_STACKED].dataType.names
+    added = {name: match[name] for name in names if name not in (key, _DAYS)}
+    return _only_on(joined, match[_DAYS]).withColumns(added).drop(_STACKED, "_matches")
+
+
+def keys_sharing_records(packed: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that have an ``id`` on a day on which another value has it too."""
+    held = merge_days(packed.repartition("id", _BLOCK), "id", key)
+    record = Window.partitionBy("id", _BLOCK)
+    overlap = F.sum(F.bit_count(_DAYS)).over(record) > F.bit_count(F.bit_or(_DAYS).over(record))
+    return held.withColumn("_shared", overlap).where("_shared").select(key)
+
+
+def keys_too_long_to_list(packed: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` with more rows in a block than ``join_stacked`` should be given."""
+    return packed.groupBy(key, _BLOCK).count().where(F.col("count") > _LONGEST_LIST).select(key)
+
+
 def flag_by_day(packed: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Split each row into the days that its match among the distinct ``keys`` has, and the rest."""
     joined = _side_by_side(packed, keys, _values(keys), "left")
@@ -215,6 +300,10 @@ def _values(packed: DataFrame) -> list[str]:
     return [column for column in packed.columns if column not in (_BLOCK, _DAYS)]
 
 
+def _offer(value: Column, days: Column) -> Column:
+    return F.struct(value.alias("_value"), days.alias("_on"))
+
+
 def _with_offsets(packed: DataFrame) -> DataFrame:
     return packed.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1))))
 

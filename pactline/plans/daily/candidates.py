@@ -22,20 +22,33 @@ from pactline.operators.ordered import DenseRank, has_large_group, with_window_v
 from pactline.operators.packed import (
     flag_by_day,
     greatest_by_day,
+    is_stacked,
     join_by_day,
+    join_stacked,
+    keep_greatest,
+    keep_offered,
+    keys_sharing_records,
+    keys_too_long_to_list,
     merge_days,
     pack_days,
     shift_days,
+    stack_by,
     unpack_days,
+    with_greatest,
 )
+from pactline.operators.sieve import Sieve
 from pactline.plans.daily.partners import partner_days
 from pactline.rules import DEFAULT_RULES, Rules
+from pactline.session import max_group_rows, sorting_tasks
 from pactline.sources.checks import require_readable_dates
 from pactline.sources.crm import Crm, Source, days_stale, open_crm
 from pactline.sources.overrides import MAX_END, with_override
 from pactline.sources.schemas import CONTRACT_HISTORY
 from pactline.sources.scratch import materialize
 
+# A task that judges whole accounts holds several sorts of its rows at once.
+_SORTS_AT_ONCE = 4
+
 
 def latest_open_end(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per started contract and snapshot day, the latest end of its account's like contracts.
@@ -91,7 +104,7 @@ def daily_exclusion_reasons(
     snapshots = crm.contract_history.groupBy(
         "id", "accountid", "enddate", "snapshot_day", *named(**_entry_columns(), **own)
     )
-    versions, partners = _versions(crm, rules), _packed_partners(crm, rules)
+    versions, partners = _versions(crm, rules), materialize(_packed_partners(crm, rules))
     winners = winning_versions(versions, partners, crm, rules)
     tested = flag_by_day(pack_days(snapshots.count()), partners, "is_partner")
     tested = flag_by_day(tested, _latest_ends(versions, crm, rules), "ends_last")
@@ -122,12 +135,36 @@ def current_contracts(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
     They hold ``id``, ``accountid``, ``status`` and ``enddate``, and any further ``columns``.
     """
     versions = _versions(crm, rules, *columns)
-    return winning_versions(versions, _packed_partners(crm, rules), crm, rules)
+    return winning_versions(versions, materialize(_packed_partners(crm, rules)), crm, rules)
 
 
 def winning_versions(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
-    """``current_contracts`` from stored ``packed_contracts`` and the packed days of partners."""
-    return _winners(_candidates(versions, partners, crm, rules))
+    """``current_contracts`` from stored ``packed_contracts`` and the stored days of partners."""
+    return union_padded(winning_parts(versions, partners, crm, rules))
+
+
+def winning_parts(
+    versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules
+) -> list[DataFrame]:
+    """The winning versions joined to those of their partners, in parts that share no account.
+
+    An ordinary account is sent to one task once and judged there. Accounts that are too large for
+    that, or that claim the same contract on one day, are judged by joins. This runs counting jobs.
+    """
+    sizes = versions.groupBy("accountid").count()
+    reasons = [
+        sizes.where(F.col("count") > max_group_rows(crm.spark)).drop("count"),
+        keys_sharing_records(versions, "accountid"),
+        keys_too_long_to_list(partners, "accountid"),
+    ]
+    unusual = Sieve.of(union_padded(reasons)).stored()
+    tasks = sorting_tasks(crm.spark, _SORTS_AT_ONCE * (versions.count() + partners.count()))
+    if unusual.words.isEmpty():
+        return [_judged_in_place(versions, partners, crm, rules, tasks)]
+    return [
+        _judged_in_place(unusual.rest(versions), unusual.rest(partners), crm, rules, tasks),
+        _judged_by_joins(unusual.passing(versions), unusual.passing(partners), crm, rules),
+    ]
 
 
 def packed_contracts(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
@@ -167,6 +204,24 @@ def _versions(crm: Crm, rules: Rules, *columns: str) -> DataFrame:
     return materialize(packed_contracts(crm, rules, *columns))
 
 
+def _judged_in_place(
+    versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules, tasks: int
+) -> DataFrame:
+    """The rows of ``_judged_by_joins``, found by windows that share one shuffle by account."""
+    relevant = _with_compared_end(versions.where("has_started or is_eligible"), crm, rules)
+    both = stack_by(relevant, partners, "accountid", tasks)
+    ends = with_greatest(both, ["accountid", "status"], "latest", F.col("has_started"))
+    has_no_end = is_stacked() | is_blank("enddate")
+    passed = keep_offered(ends, ["accountid", "id"], "enddate", "latest", has_no_end)
+    candidates = join_stacked(passed.where(is_stacked() | F.col("is_eligible")), "accountid")
+    return _by_snapshot_day(keep_greatest(_by_load_day(candidates), ["accountid"], "standing"))
+
+
+def _judged_by_joins(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
+    winners = _winners(_candidates(versions, merge_days(partners, "accountid"), crm, rules))
+    return join_by_day(winners, partners, ["accountid"])
+
+
 def _candidates(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
     """The versions on those days on which they pass all tests."""
     eligible, is_open = versions.where("is_eligible"), is_blank("enddate")
@@ -177,23 +232,36 @@ def _candidates(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
-    """The candidates with the highest number of their load day. A missing number beats all."""
-    standing = F.struct(*named(missing=F.col("number").isNull(), number="number"))
-    by_load_day = shift_days(candidates.withColumn("standing", standing), -F.col("days_stale"))
+    """The candidates with the highest standing of their load day."""
+    by_load_day = _by_load_day(candidates)
     best = greatest_by_day(by_load_day, ["accountid"], "standing")
-    winners = join_by_day(by_load_day, best, ["accountid", "standing"])
+    return _by_snapshot_day(join_by_day(by_load_day, best, ["accountid", "standing"]))
+
+
+def _by_load_day(candidates: DataFrame) -> DataFrame:
+    """The candidates by load day, with a ``standing`` by number. A missing one beats all."""
+    standing = F.struct(*named(missing=F.col("number").isNull(), number="number"))
+    return shift_days(candidates.withColumn("standing", standing), -F.col("days_stale"))
+
+
+def _by_snapshot_day(winners: DataFrame) -> DataFrame:
     return shift_days(winners.drop("standing"), F.col("days_stale"))
 
 
 def _latest_ends(versions: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
     """The ``enddate`` that contract ``id`` must have in order to end last, packed by day."""
-    started = with_override(versions.where("has_started"), crm.overrides, MAX_END, "accountid")
+    started, alike = versions.where("has_started"), ["accountid", "status"]
+    latest = greatest_by_day(_with_compared_end(started, crm, rules), alike, "latest")
+    compared = join_by_day(started, latest, alike)
+    return merge_days(compared, "id", F.col("latest").alias("enddate"))
+
+
+def _with_compared_end(versions: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
+    """Add ``latest``, the end with which a version enters the comparison of ends."""
+    overridden = with_override(versions, crm.overrides, MAX_END, "accountid")
     dated_end = F.coalesce(F.col(MAX_END.column).cast("string"), "enddate")
     end = F.when(is_blank("enddate"), rules.open_end.isoformat()).otherwise(dated_end)
-    alike = ["accountid", "status"]
-    latest = greatest_by_day(started.withColumn("latest", end), alike, "latest")
-    compared = join_by_day(versions.where("has_started"), latest, alike)
-    return merge_days(compared, "id", F.col("latest").alias("enddate"))
+    return overridden.withColumn("latest", end).drop(MAX_END.column)
 
 
 def _packed_partners(crm: Crm, rules: Rules) -> DataFrame:

@@ -19,7 +19,7 @@ from pactline.operators.packed import (
     unpack_laid_out,
 )
 from pactline.operators.sieve import Sieve
-from pactline.plans.daily.candidates import packed_contracts, winning_versions
+from pactline.plans.daily.candidates import packed_contracts, winning_parts
 from pactline.plans.daily.load_days import LoadDays, days_bearing_on
 from pactline.plans.daily.partners import ACCOUNT_DAY, owner_snapshots, partner_snapshots
 from pactline.plans.daily.pending import pending_snapshots
@@ -146,19 +146,24 @@ def _as_reported(contracts: DataFrame) -> DataFrame:
 
 
 def _packed(crm: Crm, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """The versions of contracts, and those of partners with their owners."""
+    """The versions of contracts with their first orders, and of partners with their owners."""
     copied = ["createddate", "currencyisocode", "paymentmethod", "paymentterms"]
     reshaped = ["name", "mspbillingtype", "startdate", "date_of_cancellation"]
     partners = left_join_by_day(
         pack_days(partner_snapshots(crm, rules)), pack_days(owner_snapshots(crm)), ["ownerid"]
     )
-    return packed_contracts(crm, rules, *copied, *reshaped), partners
+    contracts = packed_contracts(crm, rules, *copied, *reshaped)
+    ordered = with_first_orders(contracts.withColumnRenamed("id", "contract_id"), crm, rules)
+    return ordered.withColumnRenamed("contract_id", "id"), partners
 
 
 def _contract_rows(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
     """Everything is joined while it is packed. Only the finished rows are expanded into days."""
-    contracts = winning_versions(versions, merge_days(partners, "accountid"), crm, rules)
-    described = join_by_day(contracts, partners, ["accountid"]).withColumns(
+    return union_padded(map(_described, winning_parts(versions, partners, crm, rules)))
+
+
+def _described(winners: DataFrame) -> DataFrame:
+    described = winners.withColumns(
         {
             "contract_id": F.col("id"),
             "sf_account_id": F.col("accountid"),
@@ -170,7 +175,7 @@ def _contract_rows(versions: DataFrame, partners: DataFrame, crm: Crm, rules: Ru
             "contract_rank": F.lit(1).cast("long"),
         }
     )
-    return merge_days(with_first_orders(described, crm, rules), *HISTORY_COLUMNS[1:])
+    return merge_days(described, *HISTORY_COLUMNS[1:])
 
 
 def _waiting(crm: Crm, rules: Rules) -> DataFrame:
