@@ -31,6 +31,27 @@ def pack_days(snapshots: DataFrame) -> DataFrame:
     return merge_days(snapshots.withColumns(own_day), *snapshots.drop("snapshot_day").columns)
 
 
+def pack_copies(snapshots: DataFrame) -> DataFrame:
+    """Like ``pack_days``, but repeated rows stay, so that joins and unpacking multiply them.
+
+    A version's n-th row in a span of days has the days on which it occurs at least n times.
+    Rows without a day are left out.
+    """
+    values = snapshots.drop("snapshot_day").columns
+    offset = F.pmod(F.unix_date("snapshot_day"), _BLOCK_LENGTH)
+    place = offset % _SPAN_LENGTH
+    placed = snapshots.where(F.col("snapshot_day").isNotNull()).withColumns(
+        {_BLOCK: _block_of("snapshot_day"), "_span": offset - place, "_place": place}
+    )
+    counts = [f"_count_{n}" for n in range(_SPAN_LENGTH)]
+    counted = placed.groupBy(*values, _BLOCK, "_span").agg(
+        *(F.count_if(F.col("_place") == n).alias(count) for n, count in enumerate(counts))
+    )
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest(*counts))))
+    bits = sum((F.col(c) >= F.col("_copy")).cast("long") * 2**n for n, c in enumerate(counts))
+    return copies.select(*values, _BLOCK, F.call_function("shiftleft", bits, "_span").alias(_DAYS))
+
+
 def merge_days(packed: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Cut packed rows down to ``columns``, and unite the days of those that are then equal."""
     return packed.groupBy(*columns, _BLOCK).agg(F.bit_or(_DAYS).alias(_DAYS))
@@ -59,10 +80,15 @@ def unpack_laid_out(packed: DataFrame) -> DataFrame:
     number of them from neighbouring spans, so a day lies in few files and a large one is shared.
     """
     packed = materialize(packed)
+    return unpack_by_span(packed, count_days(packed))
+
+
+def unpack_by_span(packed: DataFrame, expected_rows: int) -> DataFrame:
+    """``unpack_laid_out`` without storing the rows, if their unpacked number is roughly known."""
     spans = F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1), F.lit(_SPAN_LENGTH)))
     span_days = F.call_function("shiftleft", F.lit(2**_SPAN_LENGTH - 1).cast("long"), "_span")
     pieces = _only_on(packed.withColumn("_span", spans), span_days)
-    tasks = sorting_tasks(packed.sparkSession, count_days(packed))
+    tasks = sorting_tasks(packed.sparkSession, expected_rows)
     spread = pieces.repartitionByRange(tasks, _BLOCK, "_span", F.xxhash64(*_values(packed)))
     return unpack_in_place(spread.drop("_span"))
 

@@ -11,18 +11,22 @@ from pactline.functions.dates import is_month_end_or_running, lenient_date
 from pactline.functions.text import filled_or
 from pactline.operators.multisets import union_padded
 from pactline.operators.packed import (
+    count_days,
     join_by_day,
     left_join_by_day,
     merge_days,
+    pack_copies,
     pack_days,
+    unpack_by_span,
     unpack_days,
+    unpack_in_place,
     unpack_laid_out,
 )
 from pactline.operators.sieve import Sieve
 from pactline.plans.daily.candidates import packed_contracts, winning_parts
 from pactline.plans.daily.load_days import LoadDays, days_bearing_on
 from pactline.plans.daily.partners import ACCOUNT_DAY, owner_snapshots, partner_snapshots
-from pactline.plans.daily.pending import pending_snapshots
+from pactline.plans.daily.pending import packed_pending
 from pactline.plans.orders import with_first_orders
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Crm, Source, is_on_days, open_crm
@@ -89,7 +93,7 @@ def pending_orders_daily(
     Repeated snapshots of the order, its deal, its account or the owner each repeat the row.
     """
     crm = open_crm(spark, source)
-    return _pending_rows(materialize(_waiting(crm, rules)), crm, rules)
+    return _pending_rows(unpack_in_place(_pending(materialize(_waiting(crm, rules)), crm, rules)))
 
 
 def daily_contract_history(
@@ -121,7 +125,8 @@ def history_of_days(
 
 def history_parts(crm: Crm, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """The daily contract history as its contract rows, still packed, and its pending rows."""
-    return _parts(crm, F.lit(True), rules)
+    contracts, waiting = _parts(crm, crm, rules)
+    return contracts, _ranked_pending_rows(unpack_in_place(_pending(waiting, crm, rules)))
 
 
 def _history(competing: Crm, is_wanted: Column, rules: Rules) -> DataFrame:
@@ -129,16 +134,16 @@ def _history(competing: Crm, is_wanted: Column, rules: Rules) -> DataFrame:
 
     They are laid out to be written by day.
     """
-    contracts, orders = _parts(competing, is_wanted, rules)
+    wanted = competing.where_history(is_wanted)
+    contracts, waiting = _parts(competing, wanted, rules)
     current = _as_reported(unpack_laid_out(contracts).where(is_wanted))
-    return union_padded([current, orders.hint("rebalance", HISTORY_DAY)])
+    orders = unpack_by_span(_pending(waiting, wanted, rules), count_days(waiting))
+    return union_padded([current, _ranked_pending_rows(orders)])
 
 
-def _parts(competing: Crm, is_wanted: Column, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    wanted = competing.where_history(is_wanted)
+def _parts(competing: Crm, wanted: Crm, rules: Rules) -> tuple[DataFrame, DataFrame]:
     *packed, waiting = materialize_all(*_packed(competing, rules), _waiting(wanted, rules))
-    orders = _pending_rows(waiting, wanted, rules).withColumn("contract_rank", F.lit(1))
-    return _contract_rows(*packed, competing, rules), orders
+    return _contract_rows(*packed, competing, rules), waiting
 
 
 def _as_reported(contracts: DataFrame) -> DataFrame:
@@ -179,30 +184,30 @@ def _described(winners: DataFrame) -> DataFrame:
 
 
 def _waiting(crm: Crm, rules: Rules) -> DataFrame:
-    """The pending orders before their accounts are looked up.
+    """The packed pending orders before their accounts are looked up."""
+    reported = named(orderid="id", paymentmethod="payment_method", paymentterms="sbqq__paymentterm")
+    copied = ["accountid", "currencyisocode", "msp_billing_type"]
+    return packed_pending(crm, rules, *copied, *reported).where(F.col("accountid").isNotNull())
 
-    Once they are stored Spark knows their size. If they are few, it sends them to the account
-    snapshots instead of shuffling all of those.
-    """
-    reported = named(
-        orderid="id",
-        latest_contract_start_date="effective_date",
-        paymentmethod="payment_method",
-        paymentterms="sbqq__paymentterm",
-    )
-    orders = pending_snapshots(crm, rules)
-    return orders.select(*ACCOUNT_DAY, "currencyisocode", "msp_billing_type", *reported)
+
+def _pending(waiting: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
+    """Add accounts and owners. Only the account snapshots that orders may need are packed."""
+    needed = Sieve.of(unpack_in_place(waiting).select(ACCOUNT_DAY))
+    partners = pack_copies(needed.passing(partner_snapshots(crm, rules)))
+    owners = pack_copies(owner_snapshots(crm).where(F.col("ownerid").isNotNull()))
+    return left_join_by_day(join_by_day(waiting, partners, ["accountid"]), owners, ["ownerid"])
 
 
-def _pending_rows(waiting: DataFrame, crm: Crm, rules: Rules) -> DataFrame:
-    """However many orders wait, only the account snapshots that they may need are shuffled."""
-    partners = Sieve.of(waiting.select(ACCOUNT_DAY)).passing(partner_snapshots(crm, rules))
-    orders = waiting.join(partners, ACCOUNT_DAY)
-    owned = orders.join(owner_snapshots(crm), ["ownerid", "snapshot_day"], "left")
+def _pending_rows(orders: DataFrame) -> DataFrame:
     reported = named(
         cds_insert_date="snapshot_day",
         sf_account_id="accountid",
+        latest_contract_start_date="effective_date",
         mspbillingtype1=filled_or("msp_billing_type", "account_billing_type"),
     )
     columns = [name for name in HISTORY_COLUMNS if name not in _CONTRACT_ONLY_COLUMNS]
-    return owned.select("*", *reported).select(columns)
+    return orders.select("*", *reported).select(columns)
+
+
+def _ranked_pending_rows(orders: DataFrame) -> DataFrame:
+    return _pending_rows(orders).withColumn("contract_rank", F.lit(1))

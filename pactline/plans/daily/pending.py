@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactline.functions.columns import first_match, holds, named
+from pactline.functions.columns import ColumnOrName, first_match, holds, named
 from pactline.functions.contracts import is_recent_active_order, is_won_new_business
 from pactline.functions.dates import lenient_date
 from pactline.operators.joins import lookup, with_match_flag
+from pactline.operators.packed import join_by_day, pack_copies
 from pactline.plans.daily.partners import on_partner_days
 from pactline.rules import DEFAULT_RULES, Rules
 from pactline.sources.crm import Crm, Source, open_crm
@@ -23,15 +24,16 @@ def pending_snapshots(crm: Crm, rules: Rules) -> DataFrame:
 
     Adds ``effective_date``, which must be after the deal's close. Accounts are not yet checked.
     """
-    orders = crm.order_history.where(is_waiting_order(rules))
-    deals = crm.opportunity_history.where(is_won_new_business(rules)).select(
-        "snapshot_day", *named(opportunityid="id", close_date=lenient_date("closedate"))
-    )
-    return (
-        orders.withColumn("effective_date", lenient_date("effectivedate"))
-        .join(deals, ["opportunityid", "snapshot_day"])
-        .where(F.col("effective_date") > F.col("close_date"))
-    )
+    orders, deals = _waiting_orders(crm, rules), _won_deals(crm, rules)
+    return _after_close(orders.join(deals, ["opportunityid", "snapshot_day"]))
+
+
+def packed_pending(crm: Crm, rules: Rules, *columns: ColumnOrName) -> DataFrame:
+    """``effective_date`` and the ``columns`` of ``pending_snapshots``, packed with all repeats."""
+    orders = _waiting_orders(crm, rules).where(F.col("opportunityid").isNotNull())
+    kept = orders.select("snapshot_day", "opportunityid", "effective_date", *columns)
+    won = join_by_day(pack_copies(kept), pack_copies(_won_deals(crm, rules)), ["opportunityid"])
+    return _after_close(won).drop("opportunityid", "close_date")
 
 
 def pending_order_outcomes(
@@ -66,3 +68,18 @@ def pending_order_outcomes(
         (F.col("expected_start") > F.lit(rules.as_of), "waiting"),
     ]
     return now.select(*orders.columns, first_match(outcomes, "overdue").alias("outcome"))
+
+
+def _waiting_orders(crm: Crm, rules: Rules) -> DataFrame:
+    orders = crm.order_history.where(is_waiting_order(rules))
+    return orders.withColumn("effective_date", lenient_date("effectivedate"))
+
+
+def _won_deals(crm: Crm, rules: Rules) -> DataFrame:
+    return crm.opportunity_history.where(is_won_new_business(rules)).select(
+        "snapshot_day", *named(opportunityid="id", close_date=lenient_date("closedate"))
+    )
+
+
+def _after_close(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("effective_date") > F.col("close_date"))

@@ -5,13 +5,14 @@ from hashlib import sha256
 
 import pytest
 
-from pactline import Crm, plans
+from pactline import Crm, jobs, plans
 from pactline.jobs.updates import update_daily_history
+from pactline.operators.packed import pack_copies, unpack_days
 from pactline.session import MAX_GROUP_ROWS
-from tests.support.compare import assert_matches_definition
+from tests.support.compare import assert_matches_definition, bag
 from tests.support.movement import shuffled_by
 from tests.support.settings import session_with
-from tests.support.tables import account_snapshot, contract_snapshot
+from tests.support.tables import account_snapshot, contract_snapshot, deal, order, snapshot
 
 DAYS = [date(2021, 3, 10) + timedelta(n) for n in range(30)]
 TEXT_LENGTH = 6_400
@@ -58,3 +59,24 @@ def test_conflicting_snapshots_lend_each_other_their_latest_end(spark, crm_of, m
     rows = plans.daily_contract_history(session_with(spark, {MAX_GROUP_ROWS: most_rows}), folder)
     found = assert_matches_definition(rows, "daily_contract_history", folder)
     assert sorted(row[1] for row in found) == ["a/2", "a/2", "c/2", "d/1", "e/1", "e/2"]
+
+
+def test_pending_orders_are_published_without_shuffling_their_days(session, crm_of):
+    won = deal("d", closedate="2021-02-01")
+    waiting = {"opportunityid": "d", "effectivedate": "2021-06-01"}
+    loads = [(id, str(day)) for day in DAYS for id in TEXTS]
+    folder = crm_of(
+        account_history=[account_snapshot(id, day, name=TEXTS[id]) for id, day in loads],
+        opportunity_history=[snapshot(won, str(day)) for day in [*DAYS, DAYS[3]]],
+        order_history=[snapshot(order(id, id, **waiting), day) for id, day in loads],
+    )
+    history, moved = shuffled_by(session, lambda: jobs.publish_daily_history(session, folder))
+    assert history.count() == len(loads) + len(TEXTS)
+    assert moved < len(DAYS) * TEXT_BYTES / 2
+
+
+def test_packed_copies_unpack_to_the_same_repeats(spark):
+    numbers = {"a": [-1, 0, 15, 15, 16, 63, 63, 63, 64], None: [5, 5]}
+    rows = [(id, date(1970, 1, 1) + timedelta(n)) for id, days in numbers.items() for n in days]
+    snapshots = spark.createDataFrame([*rows, ("a", None)], "id string, snapshot_day date")
+    assert bag(unpack_days(pack_copies(snapshots))) == bag(rows)
