@@ -12,7 +12,7 @@ from pactline.jobs.landing import landed_table, with_landed_history
 from pactline.jobs.reports import Report, published_reports, row_counts
 from pactline.operators.multisets import union_padded
 from pactline.rules import DEFAULT_RULES, Rules
-from pactline.session import run_together
+from pactline.session import folding_tasks, run_together
 from pactline.sources.catalog import publish_name, retire_copies
 from pactline.sources.checks import require_declared_schemas
 from pactline.sources.crm import CATALOG, open_as_stored, open_crm, table_path
@@ -48,7 +48,8 @@ def nightly_run(
         table = report.table(spark, f"{output}/{report.name}")
         rows = _ensure(table, run, lambda: report.build(spark, crm, rules))
         span = named(first_day=F.min(report.day), last_day=F.max(report.day))
-        return rows.agg(F.lit(report.name).alias("output_name"), *row_counts(), *span)
+        name = F.lit(report.name).alias("output_name")
+        return rows.coalesce(folding_tasks(spark)).agg(name, *row_counts(), *span)
 
     summaries = run_together(spark, publish, published_reports(month_ends))
     record = StoredTable(spark, f"{output}/{RUN_RECORD}")

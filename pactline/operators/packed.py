@@ -15,7 +15,7 @@ from pactline.functions.columns import ColumnOrName, zero_if_null
 from pactline.operators.joins import join_groups
 from pactline.operators.multisets import union_padded
 from pactline.operators.ordered import before
-from pactline.session import shuffle_partitions, sorting_tasks
+from pactline.session import folding_tasks, shuffle_partitions, sorting_tasks
 from pactline.sources.scratch import materialize
 
 _BLOCK, _DAYS = "day_block", "days"
@@ -28,7 +28,8 @@ _LONGEST_LIST = 256
 def pack_days(snapshots: DataFrame) -> DataFrame:
     """The distinct rows apart from ``snapshot_day``, each with the days on which it occurs."""
     own_day = {_BLOCK: _block_of("snapshot_day"), _DAYS: _bit_of("snapshot_day")}
-    return merge_days(snapshots.withColumns(own_day), *snapshots.drop("snapshot_day").columns)
+    placed = _gathered(snapshots).withColumns(own_day)
+    return merge_days(placed, *snapshots.drop("snapshot_day").columns)
 
 
 def pack_copies(snapshots: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def pack_copies(snapshots: DataFrame) -> DataFrame:
     values = snapshots.drop("snapshot_day").columns
     offset = F.pmod(F.unix_date("snapshot_day"), _BLOCK_LENGTH)
     place = offset % _SPAN_LENGTH
-    placed = snapshots.where(F.col("snapshot_day").isNotNull()).withColumns(
+    placed = _gathered(snapshots.where(F.col("snapshot_day").isNotNull())).withColumns(
         {_BLOCK: _block_of("snapshot_day"), "_span": offset - place, "_place": place}
     )
     counts = [f"_count_{n}" for n in range(_SPAN_LENGTH)]
@@ -326,6 +327,10 @@ def _values(packed: DataFrame) -> list[str]:
     return [column for column in packed.columns if column not in (_BLOCK, _DAYS)]
 
 
+def _gathered(snapshots: DataFrame) -> DataFrame:
+    return snapshots.coalesce(folding_tasks(snapshots.sparkSession))
+
+
 def _offer(value: Column, days: Column) -> Column:
     return F.struct(value.alias("_value"), days.alias("_on"))
 

@@ -17,6 +17,8 @@ KEY_BUCKETS = "spark.pactline.keyBuckets"
 _DEFAULT_KEY_BUCKETS = 32
 _JOBS_AT_ONCE = 8
 _ROWS_PER_SORT = 400_000
+# A cluster that is still starting reports fewer cores than it will have.
+_FEWEST_FOLDING_TASKS = 12
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,6 +71,15 @@ def sorting_tasks(spark: SparkSession, rows: int) -> int:
     return max(busy, rows // _ROWS_PER_SORT + 1)
 
 
+def folding_tasks(spark: SparkSession) -> int:
+    """The most tasks that should read a history whose days are folded into a row per record.
+
+    Each of them shuffles a row for every record that it meets, and every day holds all records.
+    With a task per file split, that shuffle would grow with the square of the number of records.
+    """
+    return max(_FEWEST_FOLDING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

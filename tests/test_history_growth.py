@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
@@ -9,10 +10,19 @@ from pactline import Crm, jobs, plans
 from pactline.jobs.updates import update_daily_history
 from pactline.operators.packed import pack_copies, unpack_days
 from pactline.session import MAX_GROUP_ROWS
+from pactline.sources.crm import table_path
+from pactline.sources.schemas import ACCOUNT_HISTORY, ALL_TABLES, CONTRACT_HISTORY
 from tests.support.compare import assert_matches_definition, bag
 from tests.support.movement import shuffled_by
 from tests.support.settings import session_with
-from tests.support.tables import account_snapshot, contract_snapshot, deal, order, snapshot
+from tests.support.tables import (
+    account_snapshot,
+    contract_snapshot,
+    deal,
+    order,
+    snapshot,
+    write_file,
+)
 
 DAYS = [date(2021, 3, 10) + timedelta(n) for n in range(30)]
 TEXT_LENGTH = 6_400
@@ -80,3 +90,22 @@ def test_packed_copies_unpack_to_the_same_repeats(spark):
     rows = [(id, date(1970, 1, 1) + timedelta(n)) for id, days in numbers.items() for n in days]
     snapshots = spark.createDataFrame([*rows, ("a", None)], "id string, snapshot_day date")
     assert bag(unpack_days(pack_copies(snapshots))) == bag(rows)
+
+
+def test_more_file_splits_do_not_make_the_nightly_run_shuffle_more(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(session.sparkContext), "defaultParallelism", 4)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    days = [str(DAYS[0] + timedelta(n)) for n in range(100)]
+    ids = list(TEXTS.values())[:20]
+    loads = {
+        ACCOUNT_HISTORY: account_snapshot,
+        CONTRACT_HISTORY: lambda id, day: contract_snapshot(id, 1, day, id=id[:18]),
+    }
+    for table in ALL_TABLES:
+        for day in days if table in loads else days[:1]:
+            rows = [loads[table](id, day) for id in ids if table in loads]
+            write_file(Path(table_path(str(tmp_path), table), f"{day}.parquet"), table, rows)
+    record, moved = shuffled_by(session, lambda: jobs.nightly_run(session, str(tmp_path)))
+    counts = bag(record.select("output_name", "row_count", "account_count"))
+    assert ("daily_contract_history", len(days) * len(ids), len(ids)) in counts
+    assert moved < len(days) * len(ids) * TEXT_LENGTH
